@@ -1,0 +1,183 @@
+"""Pages that resemble each other: cited together, linking alike, or close for a random walk."""
+
+import math
+from fractions import Fraction
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from linkrank.operators.links import between_pages, simple_links
+from linkrank.operators.report import first_rows
+from linkrank.operators.steps import DAMPING
+from linkrank.plans.lineage import store
+from linkrank.plans.numbering import number_rows
+from linkrank.plans.skew import join_ends, skew_join, top_per_group
+
+# A linker with more links than this is a hub, whose destinations are never paired up one by one.
+HUB_LINKS = 100
+# Size bound of the broadcast hub list. Linkers beyond it are counted pair by pair, in pieces.
+MAX_HUBS = 4_096
+
+# Partners per row to plan for in a self-join; see `skew_join`.
+SELF_JOIN_FAN_OUT = 50
+
+
+def _jaccard(shared: str, size: str, other_size: str) -> Column:
+    return F.col(shared) / (F.col(size) + F.col(other_size) - F.col(shared))
+
+
+def cocited_pages(
+    links: DataFrame, k: int = 5, hub_links: int = HUB_LINKS, max_hubs: int = MAX_HUBS
+) -> DataFrame:
+    """Each page's ``k`` partners with the most similar set of linkers, among those sharing two or more.
+
+    The result is exact. Pairs that share an ordinary linker are counted directly and then credited with
+    their shared hubs. Pairs that share only hubs could be quadratic in number, but few of them can win.
+    """
+    links = store(simple_links(links))
+    sizes = links.groupBy("src").count().where(F.col("count") > hub_links)
+    hubs = store(first_rows(sizes, [F.desc("count"), "src"], max_hubs).select("src", F.col("place").alias("hub")))
+    marked = links.join(F.broadcast(hubs), "src", "left")
+    pages = store(
+        marked.groupBy(F.col("dst").alias("page_id")).agg(
+            F.count("*").alias("linkers"), F.sort_array(F.collect_list("hub")).alias("hubs")
+        ).where(F.col("linkers") > 1)
+    )
+    ordinary = marked.where(F.col("hub").isNull()).select(F.col("src").alias("linker"), F.col("dst").alias("page_id"))
+    candidates = store(_pairs_by_ordinary_linkers(ordinary, pages).union(_best_pairs_by_hubs(pages, k)))
+    shared_hubs = F.size(F.array_intersect("src_hubs", "dst_hubs"))
+    scored = (
+        join_ends(candidates, pages)
+        .groupBy(F.col("src").alias("page_id"), F.col("dst").alias("related_id"), "src_linkers", "dst_linkers")
+        .agg(F.max(F.col("ordinary") + shared_hubs).alias("shared_linkers"))
+        .where(F.col("shared_linkers") > 1)
+        .withColumn("similarity", _jaccard("shared_linkers", "src_linkers", "dst_linkers"))
+    )
+    best = top_per_group(scored, ["page_id"], [F.desc("similarity"), "related_id"], k)
+    return best.select("page_id", "place", "related_id", "shared_linkers", "similarity")
+
+
+def _pairs_by_ordinary_linkers(citations: DataFrame, pages: DataFrame) -> DataFrame:
+    """Ordered pairs and their shared ``ordinary`` linkers, where shared hubs could bring those to two."""
+    hub_bits = F.expr("aggregate(hubs, 0L, (bits, hub) -> bits | shiftleft(1L, hub % 64))").alias("hub_bits")
+    cited = store(skew_join(citations, pages.select("page_id", hub_bits), "page_id"))
+    other = cited.withColumnsRenamed({"page_id": "other_id", "hub_bits": "other_bits"})
+    may_share_hub = F.col("hub_bits").bitwiseAND(F.col("other_bits")) != 0
+    return (
+        skew_join(cited, other, "linker", fan_out=SELF_JOIN_FAN_OUT)
+        .where(F.col("page_id") < F.col("other_id"))
+        .groupBy("page_id", "other_id", may_share_hub.alias("may_share_hub"))
+        .agg(F.count("*").alias("ordinary"))
+        .where((F.col("ordinary") > 1) | F.col("may_share_hub"))
+        .select(F.stack(F.lit(2), "page_id", "other_id", "other_id", "page_id").alias("src", "dst"), "ordinary")
+    )
+
+
+def _best_pairs_by_hubs(pages: DataFrame, k: int) -> DataFrame:
+    """The partners that can reach a page's list on shared hubs alone.
+
+    Among partners that share equally many hubs with a page, fewer linkers mean higher similarity. So
+    ``k`` of them are enough, plus one in case the page itself is among them, and pages with the same set
+    of hubs have the same such partners.
+    """
+    cited = pages.where(F.size("hubs") > 1)
+    leanest_first = ["linkers", "page_id"]
+    # Sets that share two hubs share one that is the largest of neither, so each set's largest is skipped.
+    lesser_hub = F.explode(F.slice("hubs", 2, F.size("hubs"))).alias("hub")
+    hub_sets = store(cited.select("hubs").distinct().select(F.col("hubs").alias("own_hubs"), lesser_hub))
+    contenders = top_per_group(cited, ["hubs"], leanest_first, k + 1).select("page_id", "linkers", "hubs", lesser_hub)
+    shared = F.array_intersect("own_hubs", "hubs")
+    meetings = skew_join(hub_sets, contenders, "hub", fan_out=SELF_JOIN_FAN_OUT)
+    once_each = meetings.where(F.col("hub") == F.array_max(shared)).withColumn("shared", F.size(shared))
+    partners = top_per_group(once_each, ["own_hubs", "shared"], leanest_first, k + 1).select("own_hubs", "page_id")
+    paired = skew_join(cited, partners.toDF("hubs", "dst"), "hubs", fan_out=k)
+    return paired.select(F.col("page_id").alias("src"), "dst", F.lit(0).cast("bigint").alias("ordinary"))
+
+
+def mirror_pairs(links: DataFrame, min_similarity: float = 0.8, min_links: int = 10) -> DataFrame:
+    """All pairs of pages with ``min_links`` destinations or more whose destination sets nearly coincide.
+
+    Exact copies are compared once, through their lowest id. The remaining pages meet only if they share
+    one of their rarest destinations, which every similar pair must (prefix filtering; Bayardo, Ma and
+    Srikant, 2007). Popular destinations therefore pair nothing up, and no pair is missed.
+    """
+    links = store(simple_links(links))
+    fingerprint = F.struct(*(F.bit_xor(F.xxhash64(F.lit(half), "dst")).alias(half) for half in ("high", "low")))
+    pages = links.groupBy("src").agg(F.count("*").alias("size"), fingerprint.alias("fingerprint"))
+    pages = store(pages.where(F.col("size") >= min_links))
+    originals = pages.groupBy("fingerprint", "size").agg(F.min("src").alias("original"))
+    copies = store(skew_join(pages, originals, ["fingerprint", "size"]).select("original", "src", "size"))
+    sizes = copies.where(F.col("src") == F.col("original")).select("src", "size")
+
+    similar = _similar_sets(store(skew_join(links, sizes, "src")), Fraction(str(min_similarity)))
+    identical = sizes.select("src", "src", "size", F.lit(1.0))
+    matches = store(similar.union(identical))
+    one_side = store(skew_join(copies.select("original", "src").toDF("first", "one"), matches, "first"))
+    other_side = copies.select("original", "src").toDF("second", "other")
+    return (
+        skew_join(other_side, one_side, "second", fan_out=SELF_JOIN_FAN_OUT)
+        .where((F.col("first") != F.col("second")) | (F.col("one") < F.col("other")))
+        .select(
+            F.least("one", "other").alias("page_id"),
+            F.greatest("one", "other").alias("mirror_id"),
+            "shared_links",
+            "similarity",
+        )
+    )
+
+
+def _similar_sets(links: DataFrame, threshold: Fraction) -> DataFrame:
+    """``first``, ``second``, ``shared_links`` and ``similarity``, from links that carry their source's ``size``."""
+
+    def reaches_threshold(part: Column, whole: Column) -> Column:
+        return part * threshold.denominator >= whole * threshold.numerator
+
+    def overlap_suffices(overlap: Column) -> Column:
+        return reaches_threshold(overlap, F.col("first_size") + F.col("second_size") - overlap)
+
+    popularity = links.groupBy("dst").agg(F.count("*").alias("popularity"))
+    ordered = number_rows(skew_join(links, popularity, "dst"), ["popularity", "dst"], "position", within=["src"])
+    from_here = ordered.select("dst", "src", "size", (F.col("size") - F.col("position") + 1).alias("left"))
+    rarest = store(from_here.where(reaches_threshold(F.col("left"), F.col("size"))))
+    first, second = (rarest.toDF("dst", side, f"{side}_size", f"{side}_left") for side in ("first", "second"))
+    pair = ["first", "second", "first_size", "second_size"]
+    candidates = store(
+        skew_join(first, second, "dst", fan_out=SELF_JOIN_FAN_OUT)
+        .where((F.col("first") < F.col("second")) & overlap_suffices(F.least("first_left", "second_left")))
+        .select(*pair)
+        .distinct()
+    )
+    return (
+        skew_join(links.select(F.col("src").alias("first"), "dst"), candidates, "first")
+        .join(links.select(F.col("src").alias("second"), "dst"), ["second", "dst"])
+        .groupBy(*pair)
+        .agg(F.count("*").alias("shared_links"))
+        .where(overlap_suffices(F.col("shared_links")))
+        .select("first", "second", "shared_links", _jaccard("shared_links", "first_size", "second_size").alias("similarity"))
+    )
+
+
+def personalized_neighbors(links: DataFrame, k: int = 5, damping: float = DAMPING, resolution: float = 0.01) -> DataFrame:
+    """For every page, the ``k`` other pages where a random walk from it most likely stops.
+
+    A table of walks holds, per start (``src``) and page (``dst``), the expected ``visits`` within n steps
+    and the chance of being there after exactly n (``moving``). Joining it to itself doubles n. Routes
+    less likely than ``resolution`` are not followed, which bounds the rows per page; this is where the
+    scores are estimates. A page's direct links always count.
+    """
+    counted = store(links.groupBy("src", "dst").count())
+    chance = damping * F.col("count") / F.col("links")
+    out_degrees = counted.groupBy("src").agg(F.sum("count").alias("links"))
+    walks = store(skew_join(counted, out_degrees, "src").select("src", "dst", chance.alias("visits"), chance.alias("moving")))
+    for _ in range(math.ceil(math.log2(math.log(resolution, damping)))):
+        halfway = walks.where(F.col("moving") >= resolution).select("src", "dst", "moving").toDF("src", "via", "there")
+        onward = walks.where(F.col("visits") >= resolution).withColumnRenamed("src", "via")
+        longer = skew_join(halfway, onward, "via").select(
+            "src", "dst", *((F.col("there") * F.col(name)).alias(name) for name in ("visits", "moving"))
+        )
+        both_halves = walks.withColumn("moving", F.lit(0.0)).union(longer.where(F.col("visits") >= resolution))
+        walks = store(both_halves.groupBy("src", "dst").agg(F.sum("visits").alias("visits"), F.sum("moving").alias("moving")))
+    scores = between_pages(walks).select("src", "dst", (1 - damping) * F.col("visits"))
+    scores = scores.toDF("page_id", "related_id", "estimated_score")
+    best = top_per_group(scores, ["page_id"], [F.desc("estimated_score"), "related_id"], k)
+    return best.select("page_id", "place", "related_id", "estimated_score")
