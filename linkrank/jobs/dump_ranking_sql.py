@@ -33,14 +33,15 @@ RANK_CONVERGENCE_TRACE = statement(
     DUMP,
     BOTH_VARIANTS,
     select="""
-SELECT r.g AS variant, r.i AS round_no, count(r.page_rank) AS ranked_pages,
-       coalesce(sum(r.page_rank), 0) AS total_rank,
-       coalesce(sum(r.page_rank) FILTER (src IS NULL), 0) AS dead_end_rank,
-       sum(abs(coalesce(r.page_rank, 0) - coalesce(e.page_rank, 0))) AS total_change
-FROM dump_ranks_trace r
-JOIN dump_ranks_trace e ON e.i = r.i - 1 AND e.g = r.g AND e.page_id = r.page_id
-LEFT JOIN (SELECT DISTINCT src FROM dump_links) ON src = r.page_id
-GROUP BY r.g, r.i""",
+SELECT g AS variant, i::INT AS round_no, count(page_rank) AS ranked_pages,
+       coalesce(sum(page_rank), 0) AS total_rank,
+       coalesce(sum(page_rank) FILTER (src IS NULL), 0) AS dead_end_rank,
+       sum(abs(coalesce(page_rank, 0) - coalesce(earlier, 0))) AS total_change
+FROM (FROM variants, range(1, 26) r(i))
+LEFT JOIN dump_ranks_trace USING (g, i)
+LEFT JOIN (SELECT g, i + 1 AS i, page_id, page_rank AS earlier FROM dump_ranks_trace) USING (g, i, page_id)
+LEFT JOIN (SELECT DISTINCT src FROM dump_links) ON src = page_id
+GROUP BY g, i""",
 )
 
 VARIANT_COMPARISON = statement(

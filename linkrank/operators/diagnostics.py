@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from linkrank.functions.ordering import best_first
-from linkrank.operators.pagerank import DAMPING, ITERATIONS, both_variants, by_variant, line_loop, rank_lines
+from linkrank.operators.pagerank import DAMPING, ITERATIONS, as_rows, both_variants, by_variant, line_loop, rank_lines
 from linkrank.operators.report import REPORT_LENGTH, attach_titles
 from linkrank.plans.lineage import cut, store
 from linkrank.plans.numbering import number_rows
@@ -26,8 +26,11 @@ def convergence_trace(lines: DataFrame, iterations: int = ITERATIONS, damping: f
     numbered = (state.withColumn("round_no", F.lit(number)) for number, state in enumerate(states))
     history = store(reduce(DataFrame.union, numbered))
     earlier = history.select("page_id", (F.col("round_no") + 1).alias("round_no"), F.struct(*variants).alias("earlier"))
+    # A row without ranks per iteration adds nothing to the sums, but keeps the trace whole for an empty dump.
+    blanks = lines.sparkSession.range(1, iterations + 1).select(F.col("id").cast("int").alias("round_no"))
     return (
         history.join(earlier, ["page_id", "round_no"])
+        .unionByName(blanks, allowMissingColumns=True)
         .groupBy("round_no")
         .agg(*(_summary(variant).alias(variant) for variant in variants))
         .unpivot("round_no", list(variants), "variant", "summary")
@@ -76,9 +79,11 @@ def damping_sweep(
     lines: DataFrame, titles: DataFrame, percents: Sequence[int] = SWEEP_PERCENTS, k: int = REPORT_LENGTH
 ) -> DataFrame:
     """The ``k`` best titled pages for each damping factor, all computed in one loop."""
-    ranks = by_variant(rank_lines(lines, {str(percent): percent / 100 for percent in percents}))
-    best = top_per_group(attach_titles(ranks, titles), ["variant"], best_first(), k)
-    return best.select(F.col("variant").cast("int").alias("damping_percent"), "place", "page_id", "title", "page_rank")
+    labels = {f"rank_{percent}": percent for percent in percents}
+    ranks = rank_lines(lines, {name: percent / 100 for name, percent in labels.items()})
+    titled = attach_titles(as_rows(ranks, labels, "damping_percent", "int"), titles)
+    best = top_per_group(titled, ["damping_percent"], best_first(), k)
+    return best.select("damping_percent", "place", "page_id", "title", "page_rank")
 
 
 def top_contributors(

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from linkrank.functions.ordering import best_first
 from linkrank.functions.time import utc_week
 from linkrank.operators.convergence import settled_pagerank
-from linkrank.operators.pagerank import MAX_RANKINGS, weighted_pagerank
+from linkrank.operators.pagerank import MAX_RANKINGS, as_rows, weighted_pagerank
 from linkrank.operators.report import REPORT_LENGTH, attach_titles
 from linkrank.plans.lineage import store
 from linkrank.plans.numbering import number_rows
@@ -112,8 +112,7 @@ def weekly_ranks(links: DataFrame, link_edits: DataFrame) -> DataFrame:
         history = unedited_states(links).join(edits.groupBy(*LINK).agg(*last_by_week), LINK, "full")
         weights = [F.coalesce(f"{name}.is_live", "is_live", F.lit(False)).cast("int").alias(name) for name in weeks]
         ranks = weighted_pagerank(store(history.select(*LINK, *weights)), list(weeks))
-        lanes = [F.struct(F.lit(week).alias("week_start"), F.col(name).alias("page_rank")) for name, week in weeks.items()]
-        results.append(ranks.select("page_id", F.inline(F.array(*lanes))).dropna())
+        results.append(as_rows(ranks, weeks, "week_start", "date"))
     return reduce(DataFrame.unionByName, results)
 
 

@@ -9,7 +9,7 @@ source or destination at least ``(1 - damping) / N``.
 import copy
 from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
-from typing import NamedTuple
+from typing import Any, NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -141,9 +141,18 @@ def taxation_pagerank(lines: DataFrame, iterations: int = ITERATIONS, damping: f
     return rank_lines(lines, {"page_rank": damping}, iterations).dropna()
 
 
+def as_rows(ranks: DataFrame, labels: Mapping[str, Any], label_name: str, label_type: str) -> DataFrame:
+    """Side-by-side rank columns as rows of ``page_id``, the column's label and ``page_rank``, without nulls."""
+    entries = [
+        F.struct(F.lit(label).cast(label_type).alias(label_name), F.col(name).alias("page_rank"))
+        for name, label in labels.items()
+    ]
+    return ranks.select("page_id", F.inline(F.array(*entries))).dropna()
+
+
 def by_variant(ranks: DataFrame) -> DataFrame:
-    """Rank columns as rows of ``page_id``, ``variant`` (the column's name) and ``page_rank``, without nulls."""
-    return ranks.unpivot("page_id", None, "variant", "page_rank").dropna()
+    """Columns ``ideal`` and ``taxation`` as rows of ``page_id``, ``variant`` and ``page_rank``."""
+    return as_rows(ranks, {variant: variant for variant in both_variants()}, "variant", "string")
 
 
 def equal_share() -> Column:

@@ -1,12 +1,14 @@
 """Shortest paths: routes from chosen pages, and the pages that many routes pass through."""
 
+import math
+from collections.abc import Iterable
 from functools import reduce
 from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from linkrank.operators.links import between_pages, reversed_links
+from linkrank.operators.links import between_pages, reversed_links, simple_links
 from linkrank.operators.report import first_rows
 from linkrank.plans.adjacency import Adjacency, adjacency
 from linkrank.plans.lineage import cut, store
@@ -41,31 +43,36 @@ def shortest_paths(links: DataFrame, watched_pages: DataFrame) -> DataFrame:
     return reached.select("watched_id", "page_id", "hops", "previous_id")
 
 
-def estimate_betweenness(links: DataFrame, end_count: int = 1024, pair_count: int = 16_384) -> DataFrame:
+def estimate_betweenness(links: DataFrame, start_count: int = 512, pair_count: int = 8_192) -> DataFrame:
     """Each page's share of the shortest paths between all ordered pairs, estimated from sampled pairs.
 
-    ``end_count`` random starts and as many random goals are drawn, and ``pair_count`` of the pairs they
-    form. All starts search at once, as one bit each in a few integer columns, so the whole graph is
-    walked once rather than once per start. Paths are then counted as by Brandes (2001), but only on the
-    links that lie on a sampled pair's shortest paths. A graph small enough to fit the samples is exact.
+    About ``pair_count`` pairs join random goals to ``start_count`` random starts. All starts search at once,
+    as one bit each in a few integer columns, so the graph is walked once rather than once per start.
+    Paths are then counted as by Brandes (2001), but only on the links that lie on a sampled pair's
+    shortest paths. On a graph so small that the sample holds all its pairs, the result is exact.
     """
-    links = between_pages(links)
-    words = [f"bits_{word}" for word in range(-(-end_count // WORD_BITS))]
+    links = store(simple_links(links))
     with adjacency(links) as forward, adjacency(reversed_links(links)) as backward:
-        pages = forward.pages
-        starts = first_rows(pages.where("out_degree > 0"), [F.xxhash64("page_id")], end_count)
-        goals = pages.where("in_degree > 0").orderBy(F.xxhash64(F.lit("goal"), "page_id")).limit(end_count)
+        pages, page_count = forward.pages, forward.pages.count()
+        start_count = max(min(start_count, forward.source_count), 1)
+        goal_count = max(min(pair_count, backward.source_count), 1)
+        per_goal = min(start_count, pair_count // goal_count)
+        starts = first_rows(pages.where("out_degree > 0"), [F.xxhash64("page_id")], start_count)
+        goals = first_rows(pages.where("in_degree > 0"), [F.xxhash64(F.lit("goal"), "page_id")], goal_count)
+        drawn = goals.withColumn("draw", F.explode(F.sequence(F.lit(1), F.lit(per_goal)))).select(
+            "page_id", ((F.col("place") * per_goal + F.col("draw")) % start_count).alias("start")
+        )
+
+        words = [f"bits_{word}" for word in range(math.ceil(start_count / WORD_BITS))]
         levels = _search_levels(forward, starts.select("page_id", (F.col("place") - 1).alias("start")), words)
-        reached = reduce(DataFrame.union, levels).join(F.broadcast(goals), "page_id", "left_semi")
-        far_pairs = cut(reached.where("hops > 1").select(F.explode(_set_bits(words)).alias("start"), "page_id", "hops"))
-        pairs = cut(far_pairs.orderBy(F.xxhash64("start", "page_id")).limit(pair_count))
-        sampled, farthest = pairs.agg(F.count("*"), F.max("hops")).first()
-        if not sampled:
+        met = reduce(DataFrame.union, levels).join(F.broadcast(drawn), "page_id").where(_has_start(words))
+        pairs = store(met.where("hops > 1").select("start", "page_id", "hops"))
+        farthest = pairs.agg(F.max("hops")).first()[0]
+        if farthest is None:
             return pages.select("page_id", F.lit(0.0).alias("betweenness"))
-        routes = store(_route_links(backward, levels[: farthest + 1], pairs, words).distinct())
-        page_count = pages.count()
-        ends_left_out = max(forward.source_count / end_count, 1) * max(backward.source_count / end_count, 1)
-        pair_weight = ends_left_out * far_pairs.count() / sampled / (page_count * (page_count - 1))
+        routes = store(_route_links(backward, levels[: farthest + 1], pairs, words))
+    pairs_per_draw = forward.source_count * backward.source_count / (goal_count * per_goal)
+    pair_weight = pairs_per_draw / (page_count * (page_count - 1))
 
     origins = routes.where("hops = 0").select(F.col("src").alias("page_id"), F.lit(1.0).alias("amount")).distinct()
     paths_in = path_sums(routes, origins).withColumnRenamed("arrived", "paths")
@@ -102,7 +109,7 @@ def _route_links(backward: Adjacency, levels: list[DataFrame], pairs: DataFrame,
     wanted = {f"wanted_{word}": word for word in words}
     wanted_bits = [F.bit_or(word).alias(name) for name, word in wanted.items()]
     shared_bits = [F.col(word).bitwiseAND(F.col(name)).alias(word) for name, word in wanted.items()]
-    goals = pairs.select("page_id", "hops", *_start_bit(words))
+    goals = store(pairs.select("page_id", "hops", *_start_bit(words)))
     found = []
     for hops in range(len(levels) - 1, 0, -1):
         on_route = goals.where(F.col("hops") == hops)
@@ -127,7 +134,12 @@ def _start_bit(words: list[str]) -> list[Column]:
     ]
 
 
-def _any_bit(words) -> Column:
+def _has_start(words: list[str]) -> Column:
+    word = F.get(F.array(*words), F.floor(F.col("start") / WORD_BITS).cast("int"))
+    return F.getbit(word, F.col("start") % WORD_BITS) == 1
+
+
+def _any_bit(words: Iterable[Column]) -> Column:
     return reduce(or_, (word != 0 for word in words))
 
 

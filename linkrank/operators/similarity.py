@@ -1,14 +1,12 @@
 """Pages that resemble each other: cited together, linking alike, or close for a random walk."""
 
-import math
 from fractions import Fraction
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from linkrank.operators.links import between_pages, simple_links
+from linkrank.operators.links import simple_links
 from linkrank.operators.report import first_rows
-from linkrank.operators.steps import DAMPING
 from linkrank.plans.lineage import store
 from linkrank.plans.numbering import number_rows
 from linkrank.plans.skew import join_ends, skew_join, top_per_group
@@ -90,7 +88,7 @@ def _best_pairs_by_hubs(pages: DataFrame, k: int) -> DataFrame:
     meetings = skew_join(hub_sets, contenders, "hub", fan_out=SELF_JOIN_FAN_OUT)
     once_each = meetings.where(F.col("hub") == F.array_max(shared)).withColumn("shared", F.size(shared))
     partners = top_per_group(once_each, ["own_hubs", "shared"], leanest_first, k + 1).select("own_hubs", "page_id")
-    paired = skew_join(cited, partners.toDF("hubs", "dst"), "hubs", fan_out=k)
+    paired = skew_join(cited, partners.toDF("hubs", "dst"), "hubs", fan_out=k).where("page_id <> dst")
     return paired.select(F.col("page_id").alias("src"), "dst", F.lit(0).cast("bigint").alias("ordinary"))
 
 
@@ -155,29 +153,3 @@ def _similar_sets(links: DataFrame, threshold: Fraction) -> DataFrame:
         .where(overlap_suffices(F.col("shared_links")))
         .select("first", "second", "shared_links", _jaccard("shared_links", "first_size", "second_size").alias("similarity"))
     )
-
-
-def personalized_neighbors(links: DataFrame, k: int = 5, damping: float = DAMPING, resolution: float = 0.01) -> DataFrame:
-    """For every page, the ``k`` other pages where a random walk from it most likely stops.
-
-    A table of walks holds, per start (``src``) and page (``dst``), the expected ``visits`` within n steps
-    and the chance of being there after exactly n (``moving``). Joining it to itself doubles n. Routes
-    less likely than ``resolution`` are not followed, which bounds the rows per page; this is where the
-    scores are estimates. A page's direct links always count.
-    """
-    counted = store(links.groupBy("src", "dst").count())
-    chance = damping * F.col("count") / F.col("links")
-    out_degrees = counted.groupBy("src").agg(F.sum("count").alias("links"))
-    walks = store(skew_join(counted, out_degrees, "src").select("src", "dst", chance.alias("visits"), chance.alias("moving")))
-    for _ in range(math.ceil(math.log2(math.log(resolution, damping)))):
-        halfway = walks.where(F.col("moving") >= resolution).select("src", "dst", "moving").toDF("src", "via", "there")
-        onward = walks.where(F.col("visits") >= resolution).withColumnRenamed("src", "via")
-        longer = skew_join(halfway, onward, "via").select(
-            "src", "dst", *((F.col("there") * F.col(name)).alias(name) for name in ("visits", "moving"))
-        )
-        both_halves = walks.withColumn("moving", F.lit(0.0)).union(longer.where(F.col("visits") >= resolution))
-        walks = store(both_halves.groupBy("src", "dst").agg(F.sum("visits").alias("visits"), F.sum("moving").alias("moving")))
-    scores = between_pages(walks).select("src", "dst", (1 - damping) * F.col("visits"))
-    scores = scores.toDF("page_id", "related_id", "estimated_score")
-    best = top_per_group(scores, ["page_id"], [F.desc("estimated_score"), "related_id"], k)
-    return best.select("page_id", "place", "related_id", "estimated_score")

@@ -35,8 +35,7 @@ class Propagation:
 
     def step(self, state: DataFrame) -> DataFrame:
         """The plan of one more iteration."""
-        payload = [name for name in (*state.columns, *self._graph.lists.columns) if name not in ("page_id", "dsts")]
-        rows = self._graph.attach(state, "left").select(self._receivers, *payload)
+        rows = self._graph.attach(state, "left").select(self._receivers, F.expr("* EXCEPT (page_id, dsts)"))
         return rows.groupBy(*self._key).agg(*self._gather).select(*self._key, *self._update)
 
     def settle(self, state: DataFrame, pause_after: float = math.inf) -> DataFrame:

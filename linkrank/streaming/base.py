@@ -9,6 +9,7 @@ from abc import ABC, abstractmethod
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from linkrank.plans.lineage import cut
 from linkrank.sources.versions import KeyedTable
 
 
@@ -59,11 +60,7 @@ class StreamJob(ABC):
 
     def _handle(self, batch: DataFrame, batch_id: int) -> None:
         # Computing the batch commits its state, also on a replay that finds its tables written already.
-        batch.persist().count()
-        try:
-            self.apply(batch, batch_id)
-        finally:
-            batch.unpersist()
+        self.apply(cut(batch), batch_id)
 
 
 class UpsertJob(StreamJob):
