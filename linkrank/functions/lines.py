@@ -5,8 +5,9 @@ from pyspark.sql import functions as F
 
 from linkrank.functions.text import is_blank
 
-# Spark's casts also skip control characters, so an id's characters are checked separately.
-FOREIGN_CHARACTER = r"[^0-9+\-\s]"
+# Spark's casts also skip control characters, so the characters are checked separately: digits, signs and
+# ASCII white space. Spelled out, they make a class that Java matches several times faster than ranges.
+ONLY_ID_CHARACTERS = r"^[0123456789+\- \t\n\x0B\f\r]*+\z"
 
 
 def _field(line: Column | str, index: int) -> Column:
@@ -16,7 +17,7 @@ def _field(line: Column | str, index: int) -> Column:
 def line_source(line: Column | str) -> Column:
     """The id before the first colon, or null if it is no signed 64-bit decimal integer."""
     text = _field(line, 0)
-    return F.when(~text.rlike(FOREIGN_CHARACTER), text.try_cast("bigint"))
+    return F.when(text.rlike(ONLY_ID_CHARACTERS), text.try_cast("bigint"))
 
 
 def line_destinations(line: Column | str) -> Column:
@@ -26,7 +27,7 @@ def line_destinations(line: Column | str) -> Column:
     """
     text = _field(line, 1)
     tokens = F.array_remove(F.split(F.regexp_replace(text, r"[\t-\r]", " "), " "), "")
-    return F.when(~text.rlike(FOREIGN_CHARACTER), tokens.try_cast("array<bigint>"))
+    return F.when(text.rlike(ONLY_ID_CHARACTERS), tokens.try_cast("array<bigint>"))
 
 
 def line_fault(line: str, src: str = "src", dsts: str = "dsts") -> Column:

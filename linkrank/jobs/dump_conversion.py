@@ -6,16 +6,14 @@ from linkrank.operators import dumps
 from linkrank.operators.pagerank import link_pagerank, taxation_pagerank
 from linkrank.plans.lineage import store
 from linkrank.sources.dump import dump_lines, dump_titles
-from linkrank.sources.folders import require_absent
-from linkrank.sources.sinks import output_folder, publish, quarantine_folder, write_lines
+from linkrank.sources.sinks import new_outputs, output_folder, quarantine_folder, write_lines, write_table
 from linkrank.sources.tables import read_table, stored_links
 
 
 def normalize_link_dump(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Write the text folder ``normalized_links``: one clean line per page, so that no line creates rank."""
     output = output_folder(spark, output_dir)
-    folder = f"{output}/normalized_links"
-    require_absent(spark, folder)
+    [folder] = new_outputs(spark, output, "normalized_links")
     lines = store(dumps.normalize_lines(dump_lines(spark, data_dir, quarantine_folder(output))))
     write_lines(lines, "line_text", ["src"], folder)
     return lines
@@ -23,23 +21,23 @@ def normalize_link_dump(spark: SparkSession, data_dir: str, output_dir: str | No
 
 def export_link_dump(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Write the stored graph as the text folders ``titles`` and ``links``, with line numbers for ids."""
-    output = output_folder(spark, output_dir)
-    require_absent(spark, f"{output}/titles", f"{output}/links")
+    titles_folder, links_folder = new_outputs(spark, output_dir, "titles", "links")
     pages = store(dumps.to_dump(read_table(spark, data_dir, "page_links"), read_table(spark, data_dir, "page_titles")))
-    write_lines(pages, "title", ["dump_id"], f"{output}/titles")
-    write_lines(pages, "line_text", ["dump_id"], f"{output}/links")
+    write_lines(pages, "title", ["dump_id"], titles_folder)
+    write_lines(pages, "line_text", ["dump_id"], links_folder)
     return pages
 
 
 def backlink_index(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store which pages link to each page as table ``backlinks``, sorted so that a lookup skips other files."""
-    return publish(dumps.backlink_blocks(dump_lines(spark, data_dir)).orderBy("dst", "block_no"), output_dir, "backlinks")
+    [table] = new_outputs(spark, output_dir, "backlinks")
+    return write_table(dumps.backlink_blocks(dump_lines(spark, data_dir)).orderBy("dst", "block_no"), table)
 
 
 def dump_id_crosswalk(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Map the dump's line-number ids to stored page ids by title, as table ``crosswalk``."""
-    crosswalk = dumps.crosswalk(dump_titles(spark, data_dir), read_table(spark, data_dir, "page_titles"))
-    return publish(crosswalk, output_dir, "crosswalk")
+    [table] = new_outputs(spark, output_dir, "crosswalk")
+    return write_table(dumps.crosswalk(dump_titles(spark, data_dir), read_table(spark, data_dir, "page_titles")), table)
 
 
 def dump_link_diff(spark: SparkSession, data_dir: str) -> DataFrame:

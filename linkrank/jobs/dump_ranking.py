@@ -3,28 +3,28 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from linkrank.operators import components, diagnostics, pagerank, report
+from linkrank.operators import diagnostics, pagerank, regions, report
 from linkrank.operators.links import links_of
 from linkrank.operators.resumable import ResumableRun
 from linkrank.sources.dump import dump_lines, dump_titles
-from linkrank.sources.folders import require_absent
-from linkrank.sources.sinks import output_folder, publish, write_ranking
+from linkrank.sources.sinks import new_outputs, output_folder, write_ranking, write_table
 
 
 def ideal_pagerank(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store the undamped rank of every page that still holds one, as table ``ideal_ranks``."""
-    return publish(pagerank.ideal_pagerank(dump_lines(spark, data_dir)), output_dir, "ideal_ranks")
+    [table] = new_outputs(spark, output_dir, "ideal_ranks")
+    return write_table(pagerank.ideal_pagerank(dump_lines(spark, data_dir)), table)
 
 
 def taxation_pagerank(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store the damped rank of every page, as table ``taxation_ranks``."""
-    return publish(pagerank.taxation_pagerank(dump_lines(spark, data_dir)), output_dir, "taxation_ranks")
+    [table] = new_outputs(spark, output_dir, "taxation_ranks")
+    return write_table(pagerank.taxation_pagerank(dump_lines(spark, data_dir)), table)
 
 
 def full_ranking_export(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Place all titled pages by damped rank, and write them best first to the text folder ``full_ranking``."""
-    folder = f"{output_folder(spark, output_dir)}/full_ranking"
-    require_absent(spark, folder)
+    [folder] = new_outputs(spark, output_dir, "full_ranking")
     ranks = pagerank.taxation_pagerank(dump_lines(spark, data_dir))
     ranking = report.place_all(report.attach_titles(ranks, dump_titles(spark, data_dir)))
     write_ranking(ranking, folder)
@@ -75,4 +75,4 @@ def rank_contributors(spark: SparkSession, data_dir: str) -> DataFrame:
 def spider_traps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the closed groups of pages that soak up undamped rank, and how much each holds."""
     lines = dump_lines(spark, data_dir)
-    return components.spider_traps(links_of(lines), pagerank.ideal_pagerank(lines))
+    return regions.spider_traps(links_of(lines), pagerank.ideal_pagerank(lines))

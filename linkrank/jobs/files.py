@@ -10,8 +10,7 @@ from linkrank.operators.pagerank import DAMPING, ITERATIONS, both_variants, rank
 from linkrank.operators.report import REPORT_LENGTH, format_ranking, top_titled
 from linkrank.plans.lineage import cut
 from linkrank.sources.dump import read_links, read_titles
-from linkrank.sources.folders import require_absent
-from linkrank.sources.sinks import quarantine_folder, write_ranking, write_table
+from linkrank.sources.sinks import new_outputs, quarantine_folder, write_ranking, write_table
 
 VARIANTS = tuple(both_variants())
 
@@ -33,14 +32,13 @@ def write_reports(
     with ``strict`` fail the job. Returns ``variant``, ``place``, ``page_id``, ``title``, ``page_rank`` and
     ``report_line``. The variants are computed side by side, in one loop.
     """
-    folders = {variant: f"{output_dir}/top{k}{variant}" for variant in variants}
-    require_absent(spark, *folders.values())
+    dampings = {variant: both_variants(damping)[variant] for variant in variants}
+    folders = new_outputs(spark, output_dir, *(f"top{k}{variant}" for variant in dampings))
     titles = read_titles(spark, titles_path)
     lines = read_links(spark, links_path, None if strict else quarantine_folder(output_dir))
-    dampings = {variant: both_variants(damping)[variant] for variant in variants}
     ranks = rank_lines(lines.select("src", "dsts"), dampings, iterations)
     reports = []
-    for variant, folder in folders.items():
+    for variant, folder in zip(dampings, folders, strict=True):
         ranked = ranks.select("page_id", F.col(variant).alias("page_rank")).dropna()
         best = cut(top_titled(ranked, titles, k))
         write_ranking(best, folder)
@@ -50,13 +48,11 @@ def write_reports(
 
 def load_links(spark: SparkSession, links_path: str, output_dir: str, strict: bool = False) -> DataFrame:
     """Load link files into the table ``links``. With ``strict``, a malformed line fails the job first."""
-    table = f"{output_dir}/links"
-    require_absent(spark, table)
+    [table] = new_outputs(spark, output_dir, "links")
     return write_table(read_links(spark, links_path, None if strict else quarantine_folder(output_dir)), table)
 
 
 def load_titles(spark: SparkSession, titles_path: str, output_dir: str) -> DataFrame:
     """Load title files into the table ``titles``, in which a page's id is its line number."""
-    table = f"{output_dir}/titles"
-    require_absent(spark, table)
+    [table] = new_outputs(spark, output_dir, "titles")
     return write_table(read_titles(spark, titles_path), table)

@@ -6,7 +6,7 @@ from linkrank.operators import edits, recrawl
 from linkrank.operators.pagerank import link_pagerank
 from linkrank.plans.lineage import store
 from linkrank.sources.dump import dump_lines
-from linkrank.sources.sinks import output_folder, publish, quarantine_folder, write_table
+from linkrank.sources.sinks import new_outputs, output_folder, quarantine_folder, write_table
 from linkrank.sources.tables import read_table, stored_links
 from linkrank.sources.versions import VersionedFolder
 
@@ -42,8 +42,9 @@ def apply_link_edits(spark: SparkSession, data_dir: str, output_dir: str | None
 
 def link_validity_history(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store the periods in which each link existed as table ``link_history``, to read the graph as of any time."""
+    [table] = new_outputs(spark, output_dir, "link_history")
     periods = edits.validity_periods(stored_links(spark, data_dir), read_table(spark, data_dir, "link_edits"))
-    return publish(periods, output_dir, "link_history")
+    return write_table(periods, table)
 
 
 def refresh_rank_table(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from linkrank.operators.components import weak_components
 from linkrank.operators.links import between_pages, link_ends, undirected
-from linkrank.plans.adjacency import adjacency
+from linkrank.plans.adjacency import Adjacency, adjacency
 from linkrank.plans.lineage import store
 from linkrank.plans.skew import join_ends, skew_join
 
@@ -37,29 +37,33 @@ def find_communities(pairs: DataFrame, levels: int = 2, sweeps: int = 6) -> Data
 
 
 def _move_pages(links: DataFrame, degrees: DataFrame, total_degree: int, sweeps: int) -> DataFrame:
+    """``page_id``, ``degree`` and ``community`` after ``sweeps`` sweeps, starting with every page alone."""
     state = store(degrees.withColumn("community", F.col("page_id")))
-    others = F.col("volume") - F.when(F.col("offer") == F.col("community"), F.col("degree")).otherwise(0)
-    loss = F.col("degree") * (others / max(total_degree, 1)) - F.col("ties")
     with adjacency(links) as graph:
         for sweep in range(sweeps):
-            volumes = state.groupBy("community").agg(F.sum("degree").alias("volume"))
-            offers = skew_join(state, volumes, "community").select("page_id", F.col("community").alias("offer"), "volume")
-            staying = offers.withColumn("copies", F.lit(0).cast("bigint"))
             rests = F.xxhash64("page_id", F.lit(sweep)) % REST_EVERY == 0
-            best_offer = F.min(F.struct(loss, F.xxhash64("offer"), "offer"))["offer"]
-            state = store(
-                graph.send(offers, "offer", "volume", "copies")
-                .union(staying)
-                .groupBy("page_id", "offer", "volume")
-                .agg(F.sum("copies").alias("ties"))
-                .transform(graph.join_sources, state)
-                .groupBy("page_id", "degree", "community")
-                .agg(best_offer.alias("best"))
-                .select("page_id", "degree", F.when(rests, F.col("community")).otherwise(F.col("best")).alias("community"))
-            )
+            community = F.when(rests, F.col("community")).otherwise(F.col("best")).alias("community")
+            state = store(_best_offers(graph, state, total_degree).select("page_id", "degree", community))
     return state
 
 
+def _best_offers(graph: Adjacency, state: DataFrame, total_degree: int) -> DataFrame:
+    """Add ``best``: of a page's own and its neighbors' communities, the one it is tied to most beyond chance."""
+    volumes = state.groupBy("community").agg(F.sum("degree").alias("volume"))
+    offers = skew_join(state, volumes, "community").select("page_id", F.col("community").alias("offer"), "volume")
+    staying = offers.withColumn("copies", F.lit(0).cast("bigint"))
+    ties = (
+        graph.send(offers, "offer", "volume", "copies")
+        .unionByName(staying)
+        .groupBy("page_id", "offer", "volume")
+        .agg(F.sum("copies").alias("ties"))
+    )
+    volume_of_others = F.col("volume") - F.when(F.col("offer") == F.col("community"), F.col("degree")).otherwise(0)
+    shortfall = F.col("degree") * (volume_of_others / max(total_degree, 1)) - F.col("ties")
+    best = F.min(F.struct(shortfall, F.xxhash64("offer"), "offer"))["offer"]
+    return graph.join_sources(ties, state).groupBy(*state.columns).agg(best.alias("best"))
+
+
 def modularity(communities: DataFrame, pairs: DataFrame) -> float | None:
     """The share of neighbor pairs inside communities, less the share expected by chance."""
     pair_count = max(pairs.count(), 1)

@@ -1,177 +1,119 @@
-"""Which pages can reach which: components, the bow tie, and groups that trap rank."""
+"""Weakly and strongly connected components.
+
+Both work by spreading *labels*, which are hashes of the page ids. For 64-bit integers that hash is one to
+one, so a label stands for its page; and unlike ids, labels are in no order along a path.
+"""
 
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from linkrank.operators.links import between_pages, both_ways, counted_links, link_ends, simple_links, undirected
+from linkrank.operators.links import between_pages, both_ways, simple_links, undirected
 from linkrank.plans.adjacency import adjacency
 from linkrank.plans.lineage import store
 from linkrank.plans.propagation import Propagation, is_own_row, is_settled, own
 from linkrank.plans.skew import join_ends, skew_join
 
 # Iterations after which a graph whose labels still move is contracted instead of followed further.
-CONTRACT_AFTER = 20
+CONTRACT_AFTER = 25
+
+LOWEST_LABEL = -(2**63)
+
 
-LOWEST_LONG = -(2**63)
+def weak_components(pages: DataFrame, links: DataFrame) -> DataFrame:
+    """Each ``page_id`` of ``pages`` with the lowest id and the size of its island, ignoring direction."""
+    return _with_loners(pages, _weak_groups(links))
+
+
+def strong_components(pages: DataFrame, links: DataFrame) -> DataFrame:
+    """Each ``page_id`` of ``pages`` with the lowest id and the size of its set of mutually reachable pages."""
+    return _with_loners(pages, _strong_groups(links))
 
 
-def weak_groups(links: DataFrame) -> DataFrame:
+def _weak_groups(links: DataFrame) -> DataFrame:
     """``page_id`` and ``group`` for the pages that have a neighbor; connected pages share their group.
 
-    Pages adopt the lowest label around them. Where long paths keep that from settling, pages of one label
-    merge into a single page and the much smaller graph is labeled in turn. Labels are hashes of the ids
-    (a one-to-one mapping for 64-bit integers), so that paths shrink even if their ids are in order.
+    Pages adopt the lowest label around them. Where long paths keep that from settling, the pages of each
+    label merge into one and the much smaller graph is grouped in turn, so the depth is logarithmic.
     """
     gather = [F.min("group").alias("group"), own("group").alias("before")]
     update = ["group", (F.col("group") < F.col("before")).alias("active")]
     with adjacency(undirected(links)) as graph:
-        state = graph.pages.select("page_id").withColumns({"group": F.xxhash64("page_id"), "active": F.lit(True)})
-        state = Propagation(graph, gather, update).settle(state, CONTRACT_AFTER)
-    groups = store(state.select("page_id", "group"))
+        label = _label(graph.pages, lowest_for_most="out_degree")
+        state = graph.pages.select("page_id", label.alias("group"), F.lit(True).alias("active"))
+        state = Propagation(graph, gather, update).settle(state, pause_after=CONTRACT_AFTER)
+    groups = state.select("page_id", "group")
     if is_settled(state):
         return groups
-    contracted = store(simple_links(join_ends(links, groups).select("src_group", "dst_group").toDF("src", "dst")))
-    merged = skew_join(groups, _lowest_of_group(weak_groups(contracted)).toDF("group", "merged"), "group", "left")
-    return store(merged.select("page_id", F.coalesce("merged", "group").alias("group")))
+    contracted = simple_links(join_ends(links, groups).select("src_group", "dst_group").toDF("src", "dst"))
+    merged = _named(_weak_groups(store(contracted))).select(F.col("page_id").alias("group"), "component_id")
+    regrouped = skew_join(groups, merged, "group", "left")
+    return store(regrouped.select("page_id", F.coalesce("component_id", "group").alias("group")))
 
 
-def _lowest_of_group(groups: DataFrame) -> DataFrame:
-    return name_groups(groups).select("page_id", "component_id")
-
-
-def strong_groups(links: DataFrame) -> DataFrame:
-    """``page_id`` and ``group`` such that pages share a group exactly if they reach each other.
-
-    Pages that form a group of their own may be left out.
+def _strong_groups(links: DataFrame) -> DataFrame:
+    """``page_id`` and ``group`` for at least the pages on a cycle; those that reach each other share a group.
 
     Each pass finds, for every page, the lowest label upstream and the lowest downstream. Where the two
-    agree, the page lies on a cycle through that label's page. Other cycles keep to pages that share both
-    labels, so all other links are dropped before the next pass.
+    agree, the page lies on a cycle through that label's page. Any other cycle keeps to pages that share
+    both labels, so all other links are dropped before the next pass.
     """
-    found = []
-    links = between_pages(links).select("src", "dst")
+    passes = []
+    links = between_pages(links)
+    is_found = F.col("upstream") == F.col("downstream")
     while True:
         labels = store(_lowest_labels_around(links))
-        is_found = F.col("upstream") == F.col("downstream")
-        group = F.struct(F.lit(len(found)).alias("pass_no"), F.col("upstream").alias("label"))
-        found.append(labels.where(is_found).select("page_id", group.alias("group")))
+        group = F.struct(F.lit(len(passes)).alias("pass_no"), "upstream")
+        passes.append(labels.where(is_found).select("page_id", group.alias("group")))
         unfinished = labels.where(~is_found).select("page_id", F.struct("upstream", "downstream").alias("labels"))
         links = store(simple_links(join_ends(links, unfinished).where("src_labels = dst_labels")))
         if links.isEmpty():
-            return reduce(DataFrame.union, found)
+            return reduce(DataFrame.union, passes)
 
 
 def _lowest_labels_around(links: DataFrame) -> DataFrame:
-    directions = {"upstream": F.col("forward"), "downstream": ~F.col("forward")}
-    gather = [F.min(F.when(is_own_row() | way, F.col(name))).alias(name) for name, way in directions.items()]
-    gather += [own(name).alias(f"{name}_before") for name in directions]
-    # A page without links in or out is on no cycle. It gets no labels, and passes none on.
-    has_labels = F.col("upstream_before").isNotNull()
-    lowered = (F.col("upstream") < F.col("upstream_before")) | (F.col("downstream") < F.col("downstream_before"))
-    update = [*(F.when(has_labels, F.col(name)).alias(name) for name in directions), lowered.alias("active")]
+    """A page that lacks links in or out is on no cycle; it gets null labels and passes none on."""
+    arrives_by = {"upstream": F.col("forward"), "downstream": ~F.col("forward")}
+    gather = [
+        *(F.min(F.when(is_own_row() | way, F.col(side))).alias(side) for side, way in arrives_by.items()),
+        *(own(side).alias(f"own_{side}") for side in arrives_by),
+    ]
+    update = [
+        *(F.when(F.col(f"own_{side}").isNotNull(), F.col(side)).alias(side) for side in arrives_by),
+        F.expr("upstream < own_upstream OR downstream < own_downstream").alias("active"),
+    ]
     with adjacency(both_ways(links)) as graph:
-        links_each_way = [F.sum(F.when(way, F.size("dsts")).otherwise(0)) for way in directions.values()]
-        pages = graph.lists.groupBy(F.col("src").alias("page_id")).agg(F.least(*links_each_way).alias("through"))
-        pages = pages.where(F.col("through") > 0).withColumn("hash", F.xxhash64("page_id"))
-        # The best connected page gets the lowest label, so that a giant component goes in one pass.
-        center = pages.agg(F.max(F.struct("through", "hash"))["hash"]).first()[0] or 0
-        label = F.col("hash").bitwiseXOR(F.lit(center ^ LOWEST_LONG).cast("bigint"))
-        state = pages.select("page_id", *(label.alias(name) for name in directions), F.lit(True).alias("active"))
+        links_each_way = [F.sum(F.when(way, F.size("dsts")).otherwise(0)) for way in arrives_by.values()]
+        pages = (
+            graph.lists.groupBy(F.col("src").alias("page_id"))
+            .agg(F.least(*links_each_way).alias("links_through"))
+            .where(F.col("links_through") > 0)
+        )
+        label = _label(pages, lowest_for_most="links_through")
+        state = pages.select("page_id", *(label.alias(side) for side in arrives_by), F.lit(True).alias("active"))
         return Propagation(graph, gather, update).settle(state).drop("active")
 
 
-def name_groups(groups: DataFrame) -> DataFrame:
-    """Replace ``group`` by ``component_id``, its lowest page id, and ``component_size``."""
+def _label(pages: DataFrame, lowest_for_most: str) -> Column:
+    """Labels of which the best connected page has the lowest, so that a giant component settles early."""
+    page_hash = F.xxhash64("page_id")
+    center_hash = pages.agg(F.max_by(page_hash, lowest_for_most)).first()[0] or 0
+    return page_hash.bitwiseXOR(F.lit(center_hash ^ LOWEST_LABEL).cast("bigint"))
+
+
+def _named(groups: DataFrame) -> DataFrame:
     names = groups.groupBy("group").agg(F.min("page_id").alias("component_id"), F.count("*").alias("component_size"))
-    return skew_join(groups, names, "group").select("page_id", "component_id", "component_size")
+    return skew_join(groups, names, "group").drop("group")
 
 
-def _components(pages: DataFrame, groups: DataFrame) -> DataFrame:
+def _with_loners(pages: DataFrame, groups: DataFrame) -> DataFrame:
     return (
         pages.distinct()
-        .join(name_groups(groups), "page_id", "left")
+        .join(_named(groups), "page_id", "left")
         .select(
             "page_id",
             F.coalesce("component_id", "page_id").alias("component_id"),
             F.coalesce("component_size", F.lit(1)).alias("component_size"),
         )
     )
-
-
-def weak_components(pages: DataFrame, links: DataFrame) -> DataFrame:
-    """Each ``page_id`` of ``pages`` with the lowest id and the size of its island, ignoring direction."""
-    return _components(pages, weak_groups(links))
-
-
-def strong_components(pages: DataFrame, links: DataFrame) -> DataFrame:
-    """Each ``page_id`` of ``pages`` with the lowest id and the size of its set of mutually reachable pages."""
-    return _components(pages, strong_groups(links))
-
-
-def bow_tie_regions(links: DataFrame) -> DataFrame:
-    """Each page's place relative to the largest strong component (Broder et al., 2000).
-
-    The regions are core, in, out, tube (on a path from in to out), tendril and disconnected. All five
-    reachability questions spread together as flags, over the links that are not inside the core.
-    """
-    links = between_pages(links)
-    components = store(strong_components(link_ends(links), links))
-    core_id = components.agg(F.min_by("component_id", F.struct(-F.col("component_size"), "component_id"))).first()[0]
-    pages = components.select("page_id", F.col("component_id").eqNullSafe(core_id).alias("in_core"))
-    outer_links = store(join_ends(links, pages).where("NOT (src_in_core AND dst_in_core)").select("src", "dst"))
-
-    forward, backward = ~is_own_row() & F.col("forward"), ~is_own_row() & ~F.col("forward")
-    passed_on = {
-        "from_core": forward & F.col("from_core"),
-        "to_core": backward & F.col("to_core"),
-        "from_in": forward & (F.col("from_in") | F.col("to_core")),
-        "to_out": backward & (F.col("to_out") | F.col("from_core")),
-        "connected": F.col("connected"),
-    }
-    flag_count = sum(F.col(flag).cast("int") for flag in passed_on)
-    gather = [F.bool_or((is_own_row() & F.col(flag)) | passed).alias(flag) for flag, passed in passed_on.items()]
-    gather.append(F.max(F.when(is_own_row(), flag_count).otherwise(0)).alias("flags_before"))
-    update = [*passed_on, (flag_count > F.col("flags_before")).alias("active")]
-    with adjacency(both_ways(outer_links)) as graph:
-        state = pages.where("in_core").select("page_id", *(F.lit(True).alias(flag) for flag in [*passed_on, "active"]))
-        flags = Propagation(graph, gather, update).settle(state)
-
-    region = (
-        F.when(F.col("in_core"), "core")
-        .when(F.col("to_core"), "in")
-        .when(F.col("from_core"), "out")
-        .when(F.col("from_in") & F.col("to_out"), "tube")
-        .when(F.col("connected"), "tendril")
-        .otherwise("disconnected")
-    )
-    return pages.join(flags, "page_id", "left").select("page_id", region.alias("bow_tie_region"))
-
-
-def spider_traps(links: DataFrame, ranks: DataFrame) -> DataFrame:
-    """The strong components that have a link inside and none leaving, with the ``page_rank`` they hold."""
-    counted = store(counted_links(links))
-    components = store(strong_components(link_ends(counted), counted).select("page_id", "component_id"))
-    is_inner = F.col("src_component_id") == F.col("dst_component_id")
-    ends = join_ends(counted, components).select(
-        F.stack(F.lit(2), "src_component_id", F.lit(True), "dst_component_id", F.lit(False)).alias("trap_id", "is_src"),
-        is_inner.alias("is_inner"),
-        "copies",
-    )
-    borders = ends.groupBy("trap_id").agg(
-        _links_where(F.col("is_inner")).alias("inner_links"),
-        _links_where(~F.col("is_inner") & F.col("is_src")).alias("leaving_links"),
-        _links_where(~F.col("is_inner") & ~F.col("is_src")).alias("entering_links"),
-    )
-    holdings = (
-        components.join(ranks, "page_id", "left")
-        .groupBy(F.col("component_id").alias("trap_id"))
-        .agg(F.count("*").alias("page_count"), F.coalesce(F.sum("page_rank"), F.lit(0.0)).alias("trapped_rank"))
-    )
-    traps = borders.where("inner_links > 0 AND leaving_links = 0").join(holdings, "trap_id")
-    return traps.select("trap_id", "page_count", "entering_links", "trapped_rank")
-
-
-def _links_where(condition: Column) -> Column:
-    return F.sum(F.when(condition, F.col("copies")).otherwise(0))

@@ -1,14 +1,16 @@
 """PageRank that stops by accuracy instead of after a fixed number of iterations."""
 
 import math
+from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from linkrank.operators.pagerank import CHECKPOINT_EVERY, DAMPING, ITERATIONS, RankLoop, plain_ranking
-from linkrank.operators.report import first_rows
 from linkrank.plans.adjacency import adjacency
 from linkrank.plans.lineage import cut
+from linkrank.plans.numbering import first_rows
 
 MAX_ITERATIONS = 500
 
@@ -39,12 +41,12 @@ def settled_pagerank(
         else:
             known = graph.pages.join(earlier_ranks.select("page_id", "page_rank"), "page_id", "left")
             ranks = cut(known.fillna(least_rank, "page_rank"))
+        change = F.abs(F.col("rank_1") - F.col("rank_0"))
         done = 0
         while done < max_iterations:
             stride = min(CHECKPOINT_EVERY, max_iterations - done)
             before, ranks, done = ranks, loop.advance(ranks, stride), done + stride
-            change = F.abs(F.col("page_rank") - F.col("before"))
-            largest, total = _beside(ranks, before, "before").agg(F.max(change / F.col("page_rank")), F.sum(change)).first()
+            largest, total = _side_by_side([before, ranks]).agg(F.max(change / F.col("rank_1")), F.sum(change)).first()
             if not total or error_bound(largest, total / least_rank, damping**stride) <= tolerance:
                 return ranks.select("page_id", "page_rank", F.lit(done).alias("rounds_run"))
     raise NotSettledError(f"Ranks are not within {tolerance} of the solution after {max_iterations} iterations.")
@@ -83,36 +85,39 @@ def estimate_top_pages(
 
     Ranks approach their limit geometrically, so each page's last two changes predict its remaining ones.
     Changes are taken over two iterations, because pages that link to each other swing with that period.
-    The loop stops once no forecast on the list moves by more than ``tolerance``.
+    The loop stops once no forecast on the list has moved by more than ``tolerance``.
     """
-    order = [F.desc("estimated_rank"), F.asc("page_id")]
     with adjacency(links) as graph:
         loop = RankLoop(graph, graph.pages, [plain_ranking(graph, damping=damping)])
-        left = max(iterations - 1, 0) // 2
-        states = [loop.run(iterations - 2 * left)]
-        while left:
-            left -= 1
-            states.append(loop.advance(states[-1], 2))
-            if len(states) > 3:
-                recent = _beside(_beside(_beside(states[-1], states[-2], "back_1"), states[-3], "back_2"), states[-4], "back_3")
-                forecasts = recent.select(
-                    "page_id",
-                    _forecast(["back_2", "back_1", "page_rank"], left, damping**2).alias("estimated_rank"),
-                    _forecast(["back_3", "back_2", "back_1"], left + 1, damping**2).alias("earlier_estimate"),
-                )
-                best = cut(first_rows(forecasts, order, k))
-                if best.where(F.abs(F.try_divide("earlier_estimate", "estimated_rank") - 1) > tolerance).isEmpty():
-                    return best.select("page_id", "estimated_rank", "place")
-    exact = states[-1].select("page_id", F.col("page_rank").alias("estimated_rank"))
-    return first_rows(exact, order, k).select("page_id", "estimated_rank", "place")
-
-
-def _forecast(last_three: list[str], changes_left: int, slowest_decay: float) -> Column:
+        changes = max(iterations - 1, 0) // 2
+        states = [loop.run(iterations - 2 * changes)]
+        for changes_left in reversed(range(changes)):
+            states = [*states[-3:], loop.advance(states[-1], 2)]
+            if len(states) < 4:
+                continue
+            forecasts = _side_by_side(states).select(
+                "page_id",
+                _forecast(["rank_0", "rank_1", "rank_2"], changes_left + 1, damping**2).alias("earlier_estimate"),
+                _forecast(["rank_1", "rank_2", "rank_3"], changes_left, damping**2).alias("estimated_rank"),
+            )
+            best = cut(_best_estimates(forecasts, k))
+            if best.where(F.abs(F.try_divide("earlier_estimate", "estimated_rank") - 1) > tolerance).isEmpty():
+                return best.drop("earlier_estimate")
+    return _best_estimates(states[-1].select("page_id", F.col("page_rank").alias("estimated_rank")), k)
+
+
+def _best_estimates(estimates: DataFrame, k: int) -> DataFrame:
+    return first_rows(estimates, [F.desc("estimated_rank"), "page_id"], k).select(*estimates.columns, "place")
+
+
+def _forecast(last_three: Sequence[str], changes_left: int, slowest_decay: float) -> Column:
     first, second, third = map(F.col, last_three)
     decay = F.least(F.greatest(F.try_divide(third - second, second - first), F.lit(0.0)), F.lit(slowest_decay))
     to_come = F.try_divide(decay * (1 - F.pow(decay, changes_left)), 1 - decay)
     return third + (third - second) * F.coalesce(to_come, F.lit(changes_left))
 
 
-def _beside(ranks: DataFrame, other: DataFrame, name: str) -> DataFrame:
-    return ranks.join(other.select("page_id", F.col("page_rank").alias(name)).hint("shuffle_hash"), "page_id")
+def _side_by_side(states: Sequence[DataFrame]) -> DataFrame:
+    """The ``page_rank`` of each state as ``rank_0``, ``rank_1`` ... The states share their partitioning."""
+    ranks = [state.select("page_id", F.col("page_rank").alias(f"rank_{age}")) for age, state in enumerate(states)]
+    return reduce(lambda left, right: left.join(right.hint("shuffle_hash"), "page_id"), ranks)

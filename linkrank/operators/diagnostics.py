@@ -10,8 +10,7 @@ from linkrank.functions.ordering import best_first
 from linkrank.operators.pagerank import DAMPING, ITERATIONS, as_rows, both_variants, by_variant, line_loop, rank_lines
 from linkrank.operators.report import REPORT_LENGTH, attach_titles
 from linkrank.plans.lineage import cut, store
-from linkrank.plans.numbering import number_rows
-from linkrank.plans.skew import top_per_group
+from linkrank.plans.numbering import number_rows, top_per_group
 
 SWEEP_PERCENTS = (50, 70, 85, 95)
 

@@ -98,5 +98,5 @@ def rank_changes(old_ranks: DataFrame, new_ranks: DataFrame, matches: DataFrame)
     """``old_rank`` (by stored id) and ``new_rank`` (by dump id) of every matched page that has both."""
     old = old_ranks.select("page_id", F.col("page_rank").alias("old_rank"))
     new = new_ranks.select(F.col("page_id").alias("dump_id"), F.col("page_rank").alias("new_rank"))
-    both = matches.join(new, "dump_id").join(old, "page_id")
-    return both.select("page_id", "dump_id", "old_rank", "new_rank", F.try_divide("new_rank", "old_rank").alias("rank_ratio"))
+    both = matches.join(new, "dump_id").join(old, "page_id").select("page_id", "dump_id", "old_rank", "new_rank")
+    return both.withColumn("rank_ratio", F.try_divide("new_rank", "old_rank"))

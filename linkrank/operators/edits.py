@@ -8,15 +8,13 @@ from pyspark.sql import functions as F
 from linkrank.functions.ordering import best_first
 from linkrank.functions.time import utc_week
 from linkrank.operators.convergence import settled_pagerank
+from linkrank.operators.links import LINK
 from linkrank.operators.pagerank import MAX_RANKINGS, as_rows, weighted_pagerank
 from linkrank.operators.report import REPORT_LENGTH, attach_titles
 from linkrank.plans.lineage import store
-from linkrank.plans.numbering import number_rows
-from linkrank.plans.skew import top_per_group
+from linkrank.plans.numbering import number_rows, top_per_group
 from linkrank.sources.versions import KeyedTable
 
-LINK = ["src", "dst"]
-
 # Removed links keep their row, so that an older edit that arrives later cannot bring them back.
 LINK_TABLE_SCHEMA = "src bigint, dst bigint, edited_at timestamp, edit_id bigint, is_live boolean"
 RANK_TABLE_SCHEMA = "page_id bigint, page_rank double"
@@ -108,15 +106,17 @@ def weekly_ranks(links: DataFrame, link_edits: DataFrame) -> DataFrame:
     results = [links.sparkSession.createDataFrame([], "week_start date, page_id bigint, page_rank double")]
     for first in range(0, len(all_weeks), MAX_RANKINGS):
         weeks = {f"week_{lane}": week for lane, week in enumerate(all_weeks[first : first + MAX_RANKINGS])}
-        last_by_week = [F.max(F.when(F.col("week_start") <= week, _state())).alias(name) for name, week in weeks.items()]
-        history = unedited_states(links).join(edits.groupBy(*LINK).agg(*last_by_week), LINK, "full")
+        last = [F.max(F.when(F.col("week_start") <= week, _state())).alias(name) for name, week in weeks.items()]
+        history = unedited_states(links).join(edits.groupBy(*LINK).agg(*last), LINK, "full")
         weights = [F.coalesce(f"{name}.is_live", "is_live", F.lit(False)).cast("int").alias(name) for name in weeks]
         ranks = weighted_pagerank(store(history.select(*LINK, *weights)), list(weeks))
         results.append(as_rows(ranks, weeks, "week_start", "date"))
     return reduce(DataFrame.unionByName, results)
 
 
-def weekly_leaders(links: DataFrame, link_edits: DataFrame, page_titles: DataFrame, k: int = REPORT_LENGTH) -> DataFrame:
+def weekly_leaders(
+    links: DataFrame, link_edits: DataFrame, page_titles: DataFrame, k: int = REPORT_LENGTH
+) -> DataFrame:
     """The ``k`` best titled pages of each week in :func:`weekly_ranks`."""
     best = top_per_group(attach_titles(weekly_ranks(links, link_edits), page_titles), ["week_start"], best_first(), k)
     return best.select("week_start", "place", "page_id", "title", "page_rank")
@@ -134,4 +134,5 @@ def refresh_ranks(table: KeyedTable, links: DataFrame, tolerance: float = 1e-3)
     """
     earlier = table.read()
     ranks = settled_pagerank(links, tolerance, earlier).select("page_id", "page_rank")
-    table.upsert(ranks.join(earlier, ["page_id", "page_rank"], "left_anti"), earlier.join(ranks, "page_id", "left_anti"))
+    changed = ranks.join(earlier, ["page_id", "page_rank"], "left_anti")
+    table.upsert(changed, deleted=earlier.join(ranks, "page_id", "left_anti"))

@@ -7,7 +7,8 @@ from linkrank.operators.links import simple_links
 from linkrank.operators.seeded import review_labels
 from linkrank.plans.adjacency import degrees
 from linkrank.plans.lineage import store
-from linkrank.plans.skew import join_ends, skew_join, top_per_group
+from linkrank.plans.numbering import top_per_group
+from linkrank.plans.skew import join_ends, skew_join
 
 
 def link_farms(links: DataFrame, page_reviews: DataFrame, min_boosters: int = 5, min_share: float = 0.1) -> DataFrame:
@@ -25,7 +26,8 @@ def link_farms(links: DataFrame, page_reviews: DataFrame, min_boosters: int = 5,
     links = store(simple_links(links))
     boosters = store(_boosters(links, store(degrees(links)), min_share))
     targets = boosters.select("target_id", F.col("target_id").alias("page_id")).distinct()
-    members = store(boosters.unionByName(targets, allowMissingColumns=True).join(review_labels(page_reviews), "page_id", "left"))
+    members = boosters.unionByName(targets, allowMissingColumns=True)
+    members = store(members.join(review_labels(page_reviews), "page_id", "left"))
     farms = (
         members.groupBy("target_id")
         .agg(

@@ -1,20 +1,11 @@
-"""Shortest paths: routes from chosen pages, and the pages that many routes pass through."""
+"""Shortest routes from chosen pages, by one breadth-first search for all of them."""
 
-import math
-from collections.abc import Iterable
-from functools import reduce
-from operator import or_
-
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from linkrank.operators.links import between_pages, reversed_links, simple_links
-from linkrank.operators.report import first_rows
-from linkrank.plans.adjacency import Adjacency, adjacency
-from linkrank.plans.lineage import cut, store
-from linkrank.plans.propagation import Propagation, is_own_row, is_settled, own, path_sums
-
-WORD_BITS = 64
+from linkrank.operators.links import between_pages
+from linkrank.plans.adjacency import adjacency
+from linkrank.plans.propagation import Propagation, own
 
 
 def shortest_paths(links: DataFrame, watched_pages: DataFrame) -> DataFrame:
@@ -41,112 +32,3 @@ def shortest_paths(links: DataFrame, watched_pages: DataFrame) -> DataFrame:
     with adjacency(between_pages(links)) as graph:
         reached = Propagation(graph, gather, update, per=["watched_id"]).settle(state)
     return reached.select("watched_id", "page_id", "hops", "previous_id")
-
-
-def estimate_betweenness(links: DataFrame, start_count: int = 512, pair_count: int = 8_192) -> DataFrame:
-    """Each page's share of the shortest paths between all ordered pairs, estimated from sampled pairs.
-
-    About ``pair_count`` pairs join random goals to ``start_count`` random starts. All starts search at once,
-    as one bit each in a few integer columns, so the graph is walked once rather than once per start.
-    Paths are then counted as by Brandes (2001), but only on the links that lie on a sampled pair's
-    shortest paths. On a graph so small that the sample holds all its pairs, the result is exact.
-    """
-    links = store(simple_links(links))
-    with adjacency(links) as forward, adjacency(reversed_links(links)) as backward:
-        pages, page_count = forward.pages, forward.pages.count()
-        start_count = max(min(start_count, forward.source_count), 1)
-        goal_count = max(min(pair_count, backward.source_count), 1)
-        per_goal = min(start_count, pair_count // goal_count)
-        starts = first_rows(pages.where("out_degree > 0"), [F.xxhash64("page_id")], start_count)
-        goals = first_rows(pages.where("in_degree > 0"), [F.xxhash64(F.lit("goal"), "page_id")], goal_count)
-        drawn = goals.withColumn("draw", F.explode(F.sequence(F.lit(1), F.lit(per_goal)))).select(
-            "page_id", ((F.col("place") * per_goal + F.col("draw")) % start_count).alias("start")
-        )
-
-        words = [f"bits_{word}" for word in range(math.ceil(start_count / WORD_BITS))]
-        levels = _search_levels(forward, starts.select("page_id", (F.col("place") - 1).alias("start")), words)
-        met = reduce(DataFrame.union, levels).join(F.broadcast(drawn), "page_id").where(_has_start(words))
-        pairs = store(met.where("hops > 1").select("start", "page_id", "hops"))
-        farthest = pairs.agg(F.max("hops")).first()[0]
-        if farthest is None:
-            return pages.select("page_id", F.lit(0.0).alias("betweenness"))
-        routes = store(_route_links(backward, levels[: farthest + 1], pairs, words))
-    pairs_per_draw = forward.source_count * backward.source_count / (goal_count * per_goal)
-    pair_weight = pairs_per_draw / (page_count * (page_count - 1))
-
-    origins = routes.where("hops = 0").select(F.col("src").alias("page_id"), F.lit(1.0).alias("amount")).distinct()
-    paths_in = path_sums(routes, origins).withColumnRenamed("arrived", "paths")
-    ends = paths_in.join(pairs.select(_stop("page_id").alias("page_id")), "page_id", "left_semi")
-    onward = path_sums(reversed_links(routes), ends.withColumn("amount", 1 / F.col("paths")))
-    through = (
-        paths_in.join(onward, "page_id")
-        .groupBy(F.col("page_id.page").alias("page_id"))
-        .agg(F.least(F.sum(F.col("paths") * F.col("arrived")) * pair_weight, F.lit(1.0)).alias("betweenness"))
-    )
-    return pages.select("page_id").join(through, "page_id", "left").fillna(0.0, "betweenness")
-
-
-def _search_levels(graph: Adjacency, starts: DataFrame, words: list[str]) -> list[DataFrame]:
-    """Per distance, the pages first reached at it, with the bits of the starts that they are reached from."""
-    gather = [F.bit_or(F.when(is_own_row(), F.col(f"seen_{w}")).otherwise(F.col(w))).alias(f"seen_{w}") for w in words]
-    gather += [F.coalesce(own(f"seen_{word}"), F.lit(0)).alias(f"before_{word}") for word in words]
-    fresh = {word: F.col(f"seen_{word}").bitwiseXOR(F.col(f"before_{word}")) for word in words}
-    update = [*(bits.alias(word) for word, bits in fresh.items()), *(f"seen_{word}" for word in words)]
-    search = Propagation(graph, gather, [*update, _any_bit(fresh.values()).alias("active")])
-
-    seen = {f"seen_{word}": F.col(word) for word in words}
-    state = cut(starts.select("page_id", *_start_bit(words)).withColumns({**seen, "active": F.lit(True)}))
-    levels = []
-    while True:
-        levels.append(state.where("active").select("page_id", F.lit(len(levels)).alias("hops"), *words))
-        state = cut(search.step(state))
-        if is_settled(state):
-            return levels
-
-
-def _route_links(backward: Adjacency, levels: list[DataFrame], pairs: DataFrame, words: list[str]) -> DataFrame:
-    """Walk back from the goals, level by level, keeping for each start the links that lead one hop nearer."""
-    wanted = {f"wanted_{word}": word for word in words}
-    wanted_bits = [F.bit_or(word).alias(name) for name, word in wanted.items()]
-    shared_bits = [F.col(word).bitwiseAND(F.col(name)).alias(word) for name, word in wanted.items()]
-    goals = store(pairs.select("page_id", "hops", *_start_bit(words)))
-    found = []
-    for hops in range(len(levels) - 1, 0, -1):
-        on_route = goals.where(F.col("hops") == hops)
-        if found:
-            on_route = on_route.unionByName(found[-1].drop("src"))
-        linkers = backward.send(on_route.groupBy("page_id").agg(*wanted_bits), "src", *wanted)
-        steps = linkers.join(levels[hops - 1].hint("shuffle_hash"), "page_id")
-        found.append(cut(steps.select("page_id", "src", "hops", *shared_bits).where(_any_bit(map(F.col, words)))))
-    per_start = reduce(DataFrame.union, found).withColumn("start", F.explode(_set_bits(words)))
-    return per_start.select(_stop("page_id").alias("src"), _stop("src").alias("dst"), "hops", F.lit(1.0).alias("weight"))
-
-
-def _stop(page: str) -> Column:
-    """A page as seen from one start; the routes of different starts share no stop."""
-    return F.struct("start", F.col(page).alias("page"))
-
-
-def _start_bit(words: list[str]) -> list[Column]:
-    return [
-        F.expr(f"IF(start div {WORD_BITS} = {index}, shiftleft(1L, start % {WORD_BITS}), 0L)").alias(word)
-        for index, word in enumerate(words)
-    ]
-
-
-def _has_start(words: list[str]) -> Column:
-    word = F.get(F.array(*words), F.floor(F.col("start") / WORD_BITS).cast("int"))
-    return F.getbit(word, F.col("start") % WORD_BITS) == 1
-
-
-def _any_bit(words: Iterable[Column]) -> Column:
-    return reduce(or_, (word != 0 for word in words))
-
-
-def _set_bits(words: list[str]) -> Column:
-    def of_word(index: int, word: str) -> Column:
-        starts = F.sequence(F.lit(index * WORD_BITS), F.lit((index + 1) * WORD_BITS - 1))
-        is_set = F.filter(starts, lambda start: F.getbit(word, start % WORD_BITS) == 1)
-        return F.when(F.col(word) != 0, is_set).otherwise(F.array())
-
-    return F.concat(*(of_word(index, word) for index, word in enumerate(words)))

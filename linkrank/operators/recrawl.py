@@ -27,12 +27,13 @@ def latest_fetches(fetches: DataFrame) -> DataFrame:
     """
     is_gone = F.col("outcome") == "gone"
     dsts = F.when(is_gone, F.array()).otherwise(F.col("dsts"))
+    last = F.max(F.struct("fetched_at", "fetch_id", "is_gone", "dsts"))
     return (
         fetches.where(F.col("fault").isNull())
         .select("src", "fetch_id", "fetched_at", is_gone.alias("is_gone"), dsts.alias("dsts"))
         .dropDuplicates(["fetch_id"])
         .groupBy("src")
-        .agg(F.max(F.struct("fetched_at", "fetch_id", "is_gone", "dsts")).alias("last"), F.count("*").alias("fetch_count"))
+        .agg(last.alias("last"), F.count("*").alias("fetch_count"))
         .select("src", "last.fetch_id", "last.fetched_at", "last.is_gone", "last.dsts", "fetch_count")
     )
 

@@ -1,13 +1,10 @@
 """From ranks to titled, ordered and formatted reports."""
 
-from collections.abc import Sequence
-
-from pyspark.sql import Column, DataFrame, Window
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
 from linkrank.functions.lines import preview_line, report_line
 from linkrank.functions.ordering import best_first
-from linkrank.plans.numbering import number_rows
+from linkrank.plans.numbering import first_rows, number_rows
 
 REPORT_LENGTH = 10
 PREVIEW_LENGTH = 5
@@ -18,15 +15,9 @@ def attach_titles(ranks: DataFrame, titles: DataFrame) -> DataFrame:
     return ranks.join(titles.select("page_id", "title").dropna(), "page_id")
 
 
-def sort_by_rank(ranks: DataFrame, score: str = "page_rank") -> DataFrame:
+def sort_by_rank(ranks: DataFrame) -> DataFrame:
     """Highest rank first; ranks equal to nine significant digits go by ascending ``page_id``."""
-    return ranks.orderBy(*best_first(score))
-
-
-def first_rows(rows: DataFrame, order: Sequence[Column | str], k: int) -> DataFrame:
-    """The first ``k`` rows with their ``place``. Each task keeps its own first ``k``; nothing is fully sorted."""
-    place = F.row_number().over(Window.orderBy(*order))
-    return rows.orderBy(*order).limit(k).select(place.alias("place"), *rows.columns)
+    return ranks.orderBy(*best_first())
 
 
 def top_k(ranks: DataFrame, k: int = REPORT_LENGTH) -> DataFrame:

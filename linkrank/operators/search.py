@@ -9,7 +9,8 @@ from linkrank.operators.pagerank import DAMPING, ITERATIONS, Ranking, RankLoop,
 from linkrank.operators.report import REPORT_LENGTH
 from linkrank.plans.adjacency import adjacency
 from linkrank.plans.lineage import store
-from linkrank.plans.skew import skew_join, top_per_group
+from linkrank.plans.numbering import top_per_group
+from linkrank.plans.skew import skew_join
 
 
 def match_titles(page_titles: DataFrame, search_terms: DataFrame) -> DataFrame:
@@ -19,9 +20,9 @@ def match_titles(page_titles: DataFrame, search_terms: DataFrame) -> DataFrame:
     """
     terms = search_terms.select("term_id", words("term_text").alias("term_words"))
     titles = page_titles.select("page_id", "title", words("title").alias("title_words"))
+    by_every_word = titles.withColumn("word", F.explode("title_words"))
     return (
-        titles.withColumn("word", F.explode("title_words"))
-        .join(terms.withColumn("word", F.get("term_words", 0)), "word")
+        skew_join(by_every_word, terms.withColumn("word", F.get("term_words", 0)), "word")
         .where(F.size(F.array_except("term_words", "title_words")) == 0)
         .select("term_id", "page_id", "title")
     )

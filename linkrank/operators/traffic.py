@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from linkrank.functions.ordering import best_first, rounded_key
@@ -51,19 +51,19 @@ def traffic_agreement(ranks: DataFrame, page_visits: DataFrame, top: int = 100)
         .pivot("measure", [*scores, "visit_count"])
         .agg(F.max("position").alias("position"), F.max("place").alias("place"))
     )
-    per_score = [
-        F.struct(
-            F.lit(score).alias("score_name"),
-            F.count("*").alias("page_count"),
-            F.try_divide(
-                F.covar_pop(f"{score}_position", "visit_count_position"),
-                F.stddev_pop(f"{score}_position") * F.stddev_pop("visit_count_position"),
-            ).alias("spearman"),
-            F.count_if(F.greatest(f"{score}_place", "visit_count_place") <= top).cast("int").alias("top_overlap"),
-        )
-        for score in scores
-    ]
-    return pages.agg(F.array(*per_score).alias("rows")).select(F.inline("rows"))
+    return _rows_of_totals(pages, [_agreement(score, top) for score in scores])
+
+
+def _agreement(score: str, top: int) -> Column:
+    by_score, by_views = f"{score}_position", "visit_count_position"
+    # Unlike `corr`, this gives null rather than an error when one side is constant.
+    spearman = F.try_divide(F.covar_pop(by_score, by_views), F.stddev_pop(by_score) * F.stddev_pop(by_views))
+    return F.struct(
+        F.lit(score).alias("score_name"),
+        F.count("*").alias("page_count"),
+        spearman.alias("spearman"),
+        F.count_if(F.greatest(f"{score}_place", "visit_count_place") <= top).cast("int").alias("top_overlap"),
+    )
 
 
 def fit_damping(links: DataFrame, page_visits: DataFrame, percents: Sequence[int] = CANDIDATE_PERCENTS) -> DataFrame:
@@ -72,15 +72,18 @@ def fit_damping(links: DataFrame, page_visits: DataFrame, percents: Sequence[int
     with adjacency(links) as graph:
         rankings = [plain_ranking(graph, name, percent / 100) for percent, name in names.items()]
         ranks = RankLoop(graph, graph.pages, rankings).run()
-    fits = [
-        F.struct(
-            F.lit(percent).alias("damping_percent"),
-            (F.try_divide(F.sum(F.col("visit_count") * F.log(name)), F.sum("visit_count")) - F.log(F.sum(name))).alias(
-                "mean_log_likelihood"
-            ),
-        )
-        for percent, name in names.items()
-    ]
-    likelihoods = with_views(ranks, page_visits).agg(F.array(*fits).alias("rows")).select(F.inline("rows")).dropna()
+    fits = [_likelihood(percent, name) for percent, name in names.items()]
+    likelihoods = _rows_of_totals(with_views(ranks, page_visits), fits).dropna()
     place = F.row_number().over(Window.orderBy(*best_first("mean_log_likelihood", "damping_percent")))
     return likelihoods.withColumn("is_best", place == 1)
+
+
+def _likelihood(percent: int, rank: str) -> Column:
+    mean_log_rank = F.try_divide(F.sum(F.col("visit_count") * F.log(rank)), F.sum("visit_count"))
+    mean_log_share = mean_log_rank - F.log(F.sum(rank))
+    return F.struct(F.lit(percent).alias("damping_percent"), mean_log_share.alias("mean_log_likelihood"))
+
+
+def _rows_of_totals(pages: DataFrame, rows: Sequence[Column]) -> DataFrame:
+    """One result row per struct of aggregates in ``rows``, all from a single pass over ``pages``."""
+    return pages.agg(F.array(*rows).alias("rows")).select(F.inline("rows"))

@@ -1,19 +1,18 @@
 """Page views over time: reading sessions, and the use of newly added links."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from linkrank.functions.time import HOUR, MINUTE, bucket_no, micros_between
+from linkrank.operators.links import LINK
 
 SESSION_GAP = 30 * MINUTE
 USE_WINDOW_HOURS = 24
 
-LINK = ["src", "dst"]
 
-
-def _combine(spans: DataFrame, *key) -> DataFrame:
+def _combine(spans: DataFrame, part: Column | str) -> DataFrame:
     return (
-        spans.groupBy("reader_id", *key)
+        spans.groupBy("reader_id", part)
         .agg(
             F.min(F.struct("started_at", "first_visit_id", "entry_page_id")).alias("first"),
             F.max(F.struct("ended_at", "last_visit_id", "exit_page_id")).alias("last"),

@@ -3,11 +3,18 @@
 import re
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import ExitStack, contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
+from linkrank.sources.folders import locate
+
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+_scratch_cleanup: ContextVar[ExitStack | None] = ContextVar("scratch_cleanup", default=None)
+
 
 def shared_folder(spark: SparkSession) -> str:
     """This application's folder under ``spark.checkpoint.dir``.
@@ -37,12 +44,30 @@ def cut(rows: DataFrame) -> DataFrame:
 
 
 def store(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` into a scratch Parquet table and read it back.
+    """Compute ``rows`` into a new scratch table and read it back.
 
-    Unlike a checkpoint, a table can be read column by column and tells the optimizer its true size.
+    Unlike a checkpoint, a Parquet table is read column by column and tells the optimizer its true size.
     Loops that join a result to itself need that: their size estimates would square with every pass.
+    The table is removed when the application ends, or the enclosing :func:`scratch_scope`.
     """
     spark = rows.sparkSession
     path = new_folder(spark, "scratch")
-    rows.write.parquet(path)
+    # Page ids hardly repeat within a file, so trying a dictionary on them only costs time.
+    rows.write.option("parquet.enable.dictionary", "false").parquet(path, mode="errorifexists")
+    file_system, just_written = locate(spark, path)
+    if (cleanup := _scratch_cleanup.get()) is None:
+        file_system.deleteOnExit(just_written)
+    else:
+        cleanup.callback(file_system.delete, just_written, True)
     return spark.read.schema(rows.schema).parquet(path)
+
+
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Remove, after the block, the scratch tables that :func:`store` made inside it.
+
+    This keeps a long-running application from piling them up. The block must write out its results.
+    """
+    with ExitStack() as cleanup:
+        cleanup.callback(_scratch_cleanup.reset, _scratch_cleanup.set(cleanup))
+        yield

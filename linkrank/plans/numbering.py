@@ -1,4 +1,4 @@
-"""Row numbers over a whole table, or over groups of any size, without sorting either in one task."""
+"""Places and row numbers in a whole table, or in groups of any size, without sorting either in one task."""
 
 from collections.abc import Sequence
 
@@ -8,6 +8,21 @@ from pyspark.sql import functions as F
 from linkrank.plans.lineage import cut
 
 
+def first_rows(rows: DataFrame, order: Sequence[Column | str], k: int) -> DataFrame:
+    """The first ``k`` rows with their ``place``. Each task keeps its own first ``k``; nothing is fully sorted."""
+    place = F.row_number().over(Window.orderBy(*order))
+    return rows.orderBy(*order).limit(k).select(place.alias("place"), *rows.columns)
+
+
+def top_per_group(rows: DataFrame, group: Sequence[str], order: Sequence[Column | str], k: int) -> DataFrame:
+    """The first ``k`` rows of each group, numbered from 1 in ``place``.
+
+    Spark applies the limit on both sides of the shuffle, so a hot group sends ``k`` rows per task.
+    """
+    place = F.row_number().over(Window.partitionBy(*group).orderBy(*order))
+    return rows.withColumn("place", place).where(F.col("place") <= k)
+
+
 def total_before(amount: str, group: Sequence[str], order: Sequence[str]) -> Column:
     """The sum of ``amount`` over the earlier rows of the group. Only for groups of bounded size."""
     earlier = Window.partitionBy(*group).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)

@@ -1,4 +1,4 @@
-"""Joins and per-group selections that stay balanced when one key holds much of a table.
+"""Joins that stay balanced when one key holds much of a table.
 
 A hot key is cut into *pieces*: its rows on the large side are dealt to the pieces by hash, and its
 rows on the other side are repeated once per piece. Hashing, unlike a random salt, deals the rows the
@@ -7,7 +7,7 @@ same way when a task is retried.
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linkrank.plans.lineage import cut
@@ -22,6 +22,9 @@ MAX_HOT_KEYS = 1_000_000
 # Sampled rows that reveal a key of one full piece.
 SAMPLES_PER_PIECE = 200
 
+# The `fan_out` to plan for when a table is joined to itself.
+SELF_JOIN_FAN_OUT = 50
+
 
 def rows_per_piece(spark: SparkSession) -> int:
     """How many rows one key may have before it is cut into pieces."""
@@ -94,12 +97,3 @@ def join_in_pieces(
         return large.join(other, keys, how)
     dealt, repeated = deal_to_pieces(large, hot, keys), repeat_for_pieces(other, hot, keys)
     return dealt.join(repeated, [*keys, "piece"], how).drop("piece")
-
-
-def top_per_group(rows: DataFrame, group: Sequence[str], order: Sequence[Column | str], k: int) -> DataFrame:
-    """The first ``k`` rows of each group, numbered from 1 in ``place``.
-
-    Spark applies the limit on both sides of the shuffle, so a hot group sends ``k`` rows per task.
-    """
-    place = F.row_number().over(Window.partitionBy(*group).orderBy(*order))
-    return rows.withColumn("place", place).where(F.col("place") <= k)

@@ -14,6 +14,12 @@ RECOMMENDED_SETTINGS = {
     # Equal stages share one compiled class, which the JVM then has to warm up only once.
     "spark.sql.codegen.useIdInClassName": "false",
     "spark.sql.codegen.cache.maxEntries": "2000",
+    # Streaming state grows with the feeds, so it is kept off the heap.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    # Loops build thousands of column expressions; recording each one's call site slows that down.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 

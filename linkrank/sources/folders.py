@@ -1,29 +1,24 @@
-"""Questions about paths on any file system that Spark can read. Nothing here changes a file."""
+"""Questions about paths on any file system that Spark can read."""
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
 
-def _locate(spark: SparkSession, path: str):
+def locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
+    """The Hadoop file system that holds ``path``, and the path as that file system takes it."""
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether a file or folder is at ``path``."""
-    file_system, location = _locate(spark, path)
+    file_system, location = locate(spark, path)
     return file_system.exists(location)
 
 
-def require_absent(spark: SparkSession, *paths: str) -> None:
-    """Fail before any work is done if one of a job's outputs is already there."""
-    for path in paths:
-        if exists(spark, path):
-            raise FileExistsError(f"Output {path} already exists.")
-
-
 def child_names(spark: SparkSession, path: str) -> list[str]:
     """The names inside a folder in ascending order; none if the folder is missing."""
-    file_system, location = _locate(spark, path)
+    file_system, location = locate(spark, path)
     if not file_system.exists(location):
         return []
     return sorted(status.getPath().getName() for status in file_system.listStatus(location))

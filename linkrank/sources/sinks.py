@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from linkrank.functions.lines import report_line
 from linkrank.plans.lineage import new_folder
 from linkrank.session import scoped_settings
+from linkrank.sources.folders import exists
 
 # Part files carry a five-digit number, so their names sort in order only up to this many.
 MAX_ORDERED_FILES = 100_000
@@ -19,6 +20,16 @@ def output_folder(spark: SparkSession, output_dir: str | None) -> str:
     return output_dir or new_folder(spark, "output")
 
 
+def new_outputs(spark: SparkSession, output_dir: str | None, *names: str) -> list[str]:
+    """The paths of a job's outputs. Fails at once, rather than after the work, if one of them exists."""
+    folder = output_folder(spark, output_dir)
+    paths = [f"{folder}/{name}" for name in names]
+    for path in paths:
+        if exists(spark, path):
+            raise FileExistsError(f"Output {path} already exists.")
+    return paths
+
+
 def quarantine_folder(output_dir: str, name: str = "malformed_lines") -> str:
     """A new partition, ``run``, of the quarantine table ``name``, so that repeated runs never collide."""
     return f"{output_dir}/{name}/run={time.strftime('%Y%m%dT%H%M%SZ', time.gmtime())}-{uuid.uuid4().hex[:8]}"
@@ -30,11 +41,6 @@ def write_table(rows: DataFrame, path: str) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
-def publish(rows: DataFrame, output_dir: str | None, name: str) -> DataFrame:
-    """Write a job's result as the table ``name`` in its output folder, and return that table."""
-    return write_table(rows, f"{output_folder(rows.sparkSession, output_dir)}/{name}")
-
-
 def write_lines(rows: DataFrame, line: Column | str, order: Sequence[Column | str], path: str) -> None:
     """Write one text line per row into a folder whose files, read in name order, follow ``order``."""
     spark = rows.sparkSession

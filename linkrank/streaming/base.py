@@ -9,7 +9,7 @@ from abc import ABC, abstractmethod
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from linkrank.plans.lineage import cut
+from linkrank.plans.lineage import cut, scratch_scope
 from linkrank.sources.versions import KeyedTable
 
 
@@ -60,7 +60,8 @@ class StreamJob(ABC):
 
     def _handle(self, batch: DataFrame, batch_id: int) -> None:
         # Computing the batch commits its state, also on a replay that finds its tables written already.
-        self.apply(cut(batch), batch_id)
+        with scratch_scope():
+            self.apply(cut(batch), batch_id)
 
 
 class UpsertJob(StreamJob):

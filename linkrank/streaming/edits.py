@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from linkrank.functions.time import HOUR, MINUTE, bucket_start, micros_between
 from linkrank.operators import edits
-from linkrank.operators.edits import LINK
+from linkrank.operators.links import LINK
 from linkrank.operators.pagerank import link_pagerank
 from linkrank.operators.report import top_titled
 from linkrank.plans.lineage import cut

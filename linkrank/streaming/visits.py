@@ -3,7 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from linkrank.operators.visits import LINK, join_spans, link_use, visit_spans
+from linkrank.operators.links import LINK
+from linkrank.operators.visits import join_spans, link_use, visit_spans
 from linkrank.plans.lineage import cut
 from linkrank.sources.versions import KeyedTable
 from linkrank.streaming.base import UpsertJob

@@ -29,6 +29,7 @@ ODD_LINES = [
     *["5", "5:", "5::2", "+9: 007 -2", " 8 :2\t 3 ", "7: 2 2 7: note", "99:", f"{LOWEST}: {HIGHEST}"],
     *["", " \t", ":", "a: 1", "1 2: 3", "1: 2,3", "1: 2.0", "1: -", "1: 2\u00a03", f"1: {HIGHEST + 1}"],
 ]
+VERDICTS = [None, "good", "good", "spam", "Spam"]
 WORDS = ["Red", "red", "fox", "FOX_den", "Übel", "e\u0301te", "река", "\U00020000", "a, b", "(x)", " ", ""]
 
 
@@ -93,7 +94,7 @@ def tables():
         "page_links": [(*link, rng.choice([None, text(), " See\t ALSO "])) for link in [*graph, (1, None), (92, None)]],
         "page_titles": [(page, (titles | renamed).get(page), redirects.get(page)) for page in pages],
         "page_topics": [(rng.choice(pages), rng.choice([None, "", "art", "Art", "art", "a/b"])) for _ in range(90)],
-        "page_reviews": [(row_id, rng.choice(pages), rng.choice([None, "good", "good", "spam", "Spam"]), MONDAY) for row_id in range(60)],
+        "page_reviews": [(row_id, rng.choice(pages), rng.choice(VERDICTS), MONDAY) for row_id in range(60)],
         "watched_pages": [(page, None) for page in (HUB, 50, 54, 72, 404, LOWEST)],
         "search_terms": list(enumerate([None, "", "?!", "RED", " red ", "fox, red", "den", "ÜBEL", "река", "nothing"])),
         "recrawl_lines": feed(90, fetch),

@@ -95,8 +95,10 @@ def check_supporters(rows, links):
 
 def check_harmonic_centrality(rows, links):
     within, estimates = brute_force.supporters(links), column(rows, "centrality")
-    distances = range(1, len(within))
-    truth = {page: sum((within[hops][page] - within[hops - 1][page]) / hops for hops in distances) for page in within[0]}
+    truth = {
+        page: sum((within[hops][page] - within[hops - 1][page]) / hops for hops in range(1, len(within)))
+        for page in within[0]
+    }
     assert estimates.keys() == truth.keys()
     assert all(estimates[page] == 0 for page, true in truth.items() if not true)
     assert share(abs(estimates[page] - true) <= 0.15 * true for page, true in truth.items() if true) >= 0.95

@@ -91,7 +91,8 @@ def test_only_training_tags_of_graph_pages_are_predicted(spark, tags, expected):
 
 
 def test_embeddings_place_held_out_neighbors_close(spark, medium_tables, tmp_path):
-    vectors = {page: np.array(vector) for page, vector in models.page_embeddings(spark, medium_tables, str(tmp_path)).collect()}
+    rows = models.page_embeddings(spark, medium_tables, str(tmp_path)).collect()
+    vectors = {page: np.array(vector) for page, vector in rows}
     pairs = {tuple(sorted(link)) for link in brute_force.simple(links_in(medium_tables))}
     assert sorted(vectors) == brute_force.pages_of(pair for pair in pairs if sum(pair) % 10)
     assert all(len(vector) == 32 and abs(vector @ vector - 1) < 1e-9 for vector in vectors.values())
@@ -113,8 +114,8 @@ def test_communities_are_connected_and_modular(spark, small_tables, tmp_path):
 
 def test_recommendations_beat_popularity(spark, medium_tables, tmp_path):
     recommended = {(row.src, row.dst) for row in models.link_recommender(spark, medium_tables, str(tmp_path)).collect()}
-    last_week = """SELECT DISTINCT src, dst FROM link_edits
-                   WHERE edit_kind = 'add' AND edited_at >= (SELECT max(edited_at) FROM link_edits) - INTERVAL 168 HOUR"""
+    last_week = """SELECT DISTINCT src, dst FROM link_edits WHERE edit_kind = 'add'
+                   AND edited_at >= (SELECT max(edited_at) FROM link_edits) - INTERVAL 168 HOUR"""
     added = {(row["src"], row["dst"]) for row in run_sql(last_week, medium_tables).to_pylist()}
     quality = reported(tmp_path / "link_quality")
     assert set(Counter(src for src, _ in recommended).values()) == {10}

@@ -9,11 +9,12 @@ from linkrank.functions.ordering import rounded_key
 from linkrank.operators.pagerank import RankLoop, plain_ranking
 from linkrank.operators.report import top_k
 from linkrank.plans.adjacency import LOOP_SETTINGS, adjacency
-from linkrank.plans.lineage import shared_folder
-from linkrank.plans.numbering import number_rows
-from linkrank.plans.skew import ROWS_PER_PIECE_SETTING, skew_join, top_per_group
+from linkrank.plans.lineage import scratch_scope, shared_folder, store
+from linkrank.plans.numbering import number_rows, top_per_group
+from linkrank.plans.skew import ROWS_PER_PIECE_SETTING, skew_join
 from linkrank.session import scoped_settings
 from linkrank.sources.dump import read_links
+from linkrank.sources.folders import exists
 from linkrank.sources.tables import stored_links
 from tests import awkward_site, brute_force
 from tests.frames import frame, links_frame, tuples
@@ -114,6 +115,15 @@ def test_rounded_key_orders_like_nine_digits(spark):
     assert [keys.index(key) for key in keys] == [rounded.index(text) for text in rounded]
 
 
+def test_a_scope_removes_only_its_own_scratch_tables(spark):
+    earlier = store(spark.range(3))
+    with scratch_scope():
+        inside = store(earlier).inputFiles()
+    later = store(earlier)
+    assert inside and not any(exists(spark, path) for path in inside)
+    assert earlier.count() == later.count() == 3
+
+
 def test_a_cluster_gets_no_local_checkpoint_folder():
     cluster = SimpleNamespace(sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None), conf={})
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):

@@ -5,7 +5,18 @@ from itertools import combinations, pairwise
 
 import pytest
 
-from linkrank.operators import cohesion, components, dumps, farms, paths, reach, similarity, walks
+from linkrank.operators import (
+    betweenness,
+    cocitation,
+    cohesion,
+    components,
+    dumps,
+    farms,
+    mirrors,
+    reach,
+    regions,
+    walks,
+)
 from linkrank.operators.links import link_ends
 from tests import awkward_site, brute_force, expectations
 from tests.frames import dicts, frame, lines_frame, links_frame, links_in, tuples
@@ -28,20 +39,20 @@ def test_strong_components_of_cycles_in_a_row(spark):
 
 
 def test_bow_tie_has_all_six_regions(spark, small_pieces):
-    rows = dicts(components.bow_tie_regions(links_frame(spark, AWKWARD)))
+    rows = dicts(regions.bow_tie_regions(links_frame(spark, AWKWARD)))
     expectations.check_bow_tie(rows, AWKWARD)
     assert len({row["bow_tie_region"] for row in rows}) == 6
 
 
 def test_bow_tie_without_a_cycle_centers_on_the_lowest_id(spark):
     links = [(5, 2), (2, 3), (5, 4), (4, 3), (1, 1)]
-    expectations.check_bow_tie(dicts(components.bow_tie_regions(links_frame(spark, links))), links)
+    expectations.check_bow_tie(dicts(regions.bow_tie_regions(links_frame(spark, links))), links)
 
 
 def test_spider_traps(spark):
     lines = list(brute_force.targets_of(AWKWARD).items())
     ranks = frame(spark, brute_force.line_ranks(lines).items(), "page_id bigint, page_rank double")
-    traps = components.spider_traps(links_frame(spark, AWKWARD), ranks).collect()
+    traps = regions.spider_traps(links_frame(spark, AWKWARD), ranks).collect()
     assert {row[0]: pytest.approx(row[1:]) for row in traps} == brute_force.spider_traps(lines)
 
 
@@ -53,8 +64,8 @@ def test_core_numbers_beyond_one_pass(spark):
 @pytest.mark.parametrize(("hub_links", "max_hubs"), [(2, 100), (3, 4)])
 def test_cocitation_is_exact_wherever_hubs_begin(spark, hub_links, max_hubs):
     links = [*AWKWARD, *((hub, page) for hub in (200, 201, 202) for page in range(hub - 190, 140))]
-    partners = {}
-    for a, b, shared, jaccard in brute_force.overlaps(brute_force.targets_of(brute_force.simple(brute_force.turned(links)))):
+    linkers, partners = brute_force.targets_of(brute_force.simple(brute_force.turned(links))), {}
+    for a, b, shared, jaccard in brute_force.overlaps(linkers):
         for page, other in ((a, b), (b, a)) if shared > 1 else ():
             partners.setdefault(page, []).append((other, shared, jaccard))
     expected = [
@@ -62,7 +73,7 @@ def test_cocitation_is_exact_wherever_hubs_begin(spark, hub_links, max_hubs):
         for page in sorted(partners)
         for place, partner in enumerate(sorted(partners[page], key=lambda partner: (-partner[2], partner[0]))[:5], 1)
     ]
-    assert tuples(similarity.cocited_pages(links_frame(spark, links), 5, hub_links, max_hubs)) == expected
+    assert tuples(cocitation.cocited_pages(links_frame(spark, links), 5, hub_links, max_hubs)) == expected
 
 
 def test_no_mirror_is_missed_near_the_threshold(spark):
@@ -71,7 +82,7 @@ def test_no_mirror_is_missed_near_the_threshold(spark):
     large = {src: dsts for src, dsts in brute_force.targets_of(links).items() if len(dsts) >= 10}
     expected = [pair for pair in brute_force.overlaps(large) if pair[3] >= 0.8]
     assert {0.8, 1.0} <= {pair[3] for pair in expected}
-    assert tuples(similarity.mirror_pairs(links_frame(spark, links))) == expected
+    assert tuples(mirrors.mirror_pairs(links_frame(spark, links))) == expected
 
 
 def test_backlinks_are_cut_into_blocks(spark):
@@ -83,7 +94,8 @@ def test_backlinks_are_cut_into_blocks(spark):
 def test_planted_farms_are_found_unless_judged_good(spark):
     def farm(target):
         boosters = range(target + 1, target + 9)
-        return [(3, target), *pairwise(boosters)] + [link for b in boosters for link in ((b, target), (target, b), (b, 2))]
+        spokes = [link for page in boosters for link in ((page, target), (target, page), (page, 2))]
+        return [(3, target), *pairwise(boosters), *spokes]
 
     fans = [(fan, 700) for fan in range(701, 720)]
     # The verdicts are made up for the test.
@@ -95,14 +107,14 @@ def test_planted_farms_are_found_unless_judged_good(spark):
 
 def test_betweenness_is_exact_when_all_pairs_are_drawn(spark):
     links = [(1, 2), (1, 3), (1, 3), (2, 4), (3, 4), (4, 5), (5, 1), (3, 6), (6, 5), (7, 7)]
-    estimates = dict(paths.estimate_betweenness(links_frame(spark, links)).collect())
+    estimates = dict(betweenness.estimate_betweenness(links_frame(spark, links)).collect())
     assert estimates == pytest.approx(brute_force.betweenness(links))
 
 
 @pytest.mark.parametrize(
     ("estimate", "check"),
     [
-        (paths.estimate_betweenness, expectations.check_betweenness),
+        (betweenness.estimate_betweenness, expectations.check_betweenness),
         (reach.supporter_counts, expectations.check_supporters),
         (reach.harmonic_centrality, expectations.check_harmonic_centrality),
         (reach.distance_distribution, expectations.check_distance_distribution),
