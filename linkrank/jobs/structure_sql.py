@@ -62,6 +62,7 @@ MIRROR_PAGE_PAIRS = statement(
     select="""
 SELECT a.src AS page_id, b.src AS mirror_id, count(*) AS shared_links,
        count(*) / (a.size + b.size - count(*)) AS similarity
-FROM sized a JOIN sized b ON a.dst = b.dst AND a.src < b.src
+FROM sized a JOIN sized b
+  ON a.dst = b.dst AND a.src < b.src AND 5 * least(a.size, b.size) >= 4 * greatest(a.size, b.size)
 GROUP BY a.src, b.src, a.size, b.size HAVING 5 * count(*) >= 4 * (a.size + b.size - count(*))""",
 )

@@ -74,7 +74,7 @@ def estimate_betweenness(links: DataFrame, start_count: int = 512, pair_count: i
             return pages.select("page_id", F.lit(0.0).alias("betweenness"))
         routes = store(_route_links(backward, levels[: farthest + 1], pairs, sets))
 
-    page_count = pages.count()
+    page_count = forward.page_count
     pairs_per_draw = forward.source_count * backward.source_count / (goal_count * starts_per_goal)
     estimate = F.coalesce("shares", F.lit(0.0)) * (pairs_per_draw / (page_count * (page_count - 1)))
     scored = pages.join(_path_shares(routes, pairs), "page_id", "left")

@@ -1,6 +1,5 @@
 """PageRank that stops by accuracy instead of after a fixed number of iterations."""
 
-import math
 from collections.abc import Sequence
 from functools import reduce
 
@@ -30,38 +29,35 @@ def settled_pagerank(
 
     ``earlier_ranks`` gives the iteration a head start and has no other effect. Returns ``page_id``,
     ``page_rank`` and ``rounds_run``, or raises :class:`NotSettledError`.
+
+    The stopping test is a proof. Call *inflow* the rank that one stride of iterations builds up from
+    nothing. The true ranks are the inflow plus all that it passes on in further strides, and the remaining
+    error is the last stride's change plus all that this passes on. Passing on keeps inequalities, so if no
+    page changed by more than ``tolerance`` times its inflow, no rank is off by more than ``tolerance``.
     """
-    if not 0 < damping < 1:
-        raise ValueError("Ranks are only sure to settle for a damping strictly between 0 and 1.")
+    if not 0 <= damping < 1:
+        raise ValueError("Ranks are only sure to settle for a damping below 1.")
+    stride = max(min(CHECKPOINT_EVERY, max_iterations), 1)
     with adjacency(links) as graph:
-        loop = RankLoop(graph, graph.pages, [plain_ranking(graph, damping=damping)])
-        least_rank = (1 - damping) / max(graph.source_count, 1)
-        if earlier_ranks is None:
-            ranks = loop.start()
-        else:
-            known = graph.pages.join(earlier_ranks.select("page_id", "page_rank"), "page_id", "left")
-            ranks = cut(known.fillna(least_rank, "page_rank"))
-        change = F.abs(F.col("rank_1") - F.col("rank_0"))
-        done = 0
-        while done < max_iterations:
-            stride = min(CHECKPOINT_EVERY, max_iterations - done)
-            before, ranks, done = ranks, loop.advance(ranks, stride), done + stride
-            largest, total = _side_by_side([before, ranks]).agg(F.max(change / F.col("rank_1")), F.sum(change)).first()
-            if not total or error_bound(largest, total / least_rank, damping**stride) <= tolerance:
-                return ranks.select("page_id", "page_rank", F.lit(done).alias("rounds_run"))
-    raise NotSettledError(f"Ranks are not within {tolerance} of the solution after {max_iterations} iterations.")
-
-
-def error_bound(largest_change: float, total_change: float, decay: float) -> float:
-    """The most by which any rank can still move, relative to its true value.
-
-    No later stride moves a rank by more than the last stride's ``largest_change`` (relative), nor by more
-    than all ranks move together: ``total_change``, in units of the least rank, shrinking by ``decay`` each
-    stride. The bound sums the smaller of the two over all strides to come.
-    """
-    level_strides = max(0, math.floor(math.log(largest_change / total_change, decay)))
-    bound = level_strides * largest_change + total_change * decay ** (level_strides + 1) / (1 - decay)
-    return bound / (1 - bound) if bound < 1 else math.inf
+        ranking = plain_ranking(graph, damping=damping)
+        loop = RankLoop(graph, graph.pages, [ranking, ranking._replace(name="inflow", start=F.lit(0.0))])
+        before = loop.start()
+        if earlier_ranks is not None:
+            earlier = earlier_ranks.select("page_id", F.col("page_rank").alias("earlier"))
+            head_start = F.coalesce("earlier", "page_rank")
+            before = cut(before.join(earlier, "page_id", "left").withColumn("page_rank", head_start))
+        ranks, done = loop.advance(before, stride), stride
+        inflow = ranks.select("page_id", F.col("inflow").alias("page_rank"))
+        while _still_moving(before, ranks, inflow, tolerance):
+            if done + stride > max_iterations:
+                raise NotSettledError(f"Ranks are not yet within {tolerance} of the solution after {done} iterations.")
+            before, ranks, done = ranks, loop.only("page_rank").advance(ranks, stride), done + stride
+    return ranks.select("page_id", "page_rank", F.lit(done).alias("rounds_run"))
+
+
+def _still_moving(before: DataFrame, after: DataFrame, inflow: DataFrame, tolerance: float) -> bool:
+    change = F.abs(F.col("rank_1") - F.col("rank_0"))
+    return not _side_by_side([before, after, inflow]).where(change > tolerance * F.col("rank_2")).isEmpty()
 
 
 def probability_pagerank(

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from linkrank.operators.links import between_pages
-from linkrank.plans.adjacency import adjacency
+from linkrank.plans.adjacency import PAGE_STATE_BYTES, adjacency
 from linkrank.plans.propagation import Propagation, own
 
 
@@ -29,6 +29,6 @@ def shortest_paths(links: DataFrame, watched_pages: DataFrame) -> DataFrame:
         F.when(is_new, F.col("sender")).otherwise(F.col("known_previous")).alias("previous_id"),
         is_new.alias("active"),
     ]
-    with adjacency(between_pages(links)) as graph:
+    with adjacency(between_pages(links), state_bytes=PAGE_STATE_BYTES * watched_pages.count()) as graph:
         reached = Propagation(graph, gather, update, per=["watched_id"]).settle(state)
     return reached.select("watched_id", "page_id", "hops", "previous_id")

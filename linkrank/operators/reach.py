@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from linkrank.operators.links import between_pages
-from linkrank.plans.adjacency import adjacency
+from linkrank.plans.adjacency import PAGE_STATE_BYTES, adjacency
 from linkrank.plans.lineage import cut
 from linkrank.plans.propagation import Propagation, own
 from linkrank.session import scoped_settings
@@ -28,7 +28,10 @@ def supporter_growth(links: DataFrame, precision: int, max_hops: int | None = No
     reach = F.greatest(F.hll_sketch_estimate("sketch"), "before")
     gain = reach - F.col("before")
     update = ["sketch", reach.alias("reach"), F.array_append("gains", gain).alias("gains"), (gain > 0).alias("active")]
-    with adjacency(between_pages(links)) as graph, scoped_settings(links.sparkSession, SKETCH_SETTINGS):
+    with (
+        adjacency(between_pages(links), state_bytes=PAGE_STATE_BYTES + 2**precision) as graph,
+        scoped_settings(links.sparkSession, SKETCH_SETTINGS),
+    ):
         state = graph.pages.groupBy("page_id").agg(F.hll_sketch_agg("page_id", precision).alias("sketch"))
         state = state.withColumns(
             {"reach": F.lit(1).cast("bigint"), "gains": F.array().cast("array<bigint>"), "active": F.lit(True)}

@@ -20,6 +20,10 @@ from linkrank.session import scoped_settings
 MIN_LINKS_PER_PARTITION = 20_000
 MAX_LINKS_PER_PARTITION = 16_000_000
 
+# A hash join holds a partition's page state in memory and cannot spill it.
+MAX_STATE_BYTES_PER_PARTITION = 256 * 2**20
+PAGE_STATE_BYTES = 200
+
 LOOP_SETTINGS = {
     # Partition sizes are known up front; re-planning would only break the shared partitioning.
     "spark.sql.adaptive.enabled": "false",
@@ -55,7 +59,7 @@ def degrees(links: DataFrame) -> DataFrame:
 class Adjacency:
     """A graph laid out for iteration. Open one with :func:`adjacency`.
 
-    ``pages`` is the stored table of :func:`degrees`, and ``source_count`` counts the pages with links.
+    ``pages`` is the stored table of :func:`degrees`, of whose ``page_count`` pages ``source_count`` have links.
     """
 
     def __init__(self, links: DataFrame, cleanup: ExitStack):
@@ -63,12 +67,12 @@ class Adjacency:
         self._cleanup = cleanup
         self._lists = None
         self.pages = store(degrees(links))
-        self.source_count, self.link_count, largest = self.pages.agg(
-            F.count_if(F.col("out_degree") > 0), F.coalesce(F.sum("out_degree"), F.lit(0)), F.max("out_degree")
+        self.page_count, self.source_count, self.link_count, largest = self.pages.selectExpr(
+            "count(*)", "count_if(out_degree > 0)", "coalesce(sum(out_degree), 0)", "coalesce(max(out_degree), 0)"
         ).first()
         self._hubs = None
         self._same_source = F.col("page_id") == F.col("src")
-        if self.link_count and largest > (piece_size := rows_per_piece(links.sparkSession)):
+        if largest > (piece_size := rows_per_piece(links.sparkSession)):
             self._hubs = cut(hot_keys(self.pages.withColumnRenamed("out_degree", "count"), ["page_id"], piece_size))
             self._same_source &= F.col("page_piece") == F.col("piece")
 
@@ -126,15 +130,17 @@ class Adjacency:
 
 
 @contextmanager
-def adjacency(links: DataFrame) -> Iterator[Adjacency]:
+def adjacency(links: DataFrame, state_bytes: int = PAGE_STATE_BYTES) -> Iterator[Adjacency]:
     """Lay out ``links`` (``src``, ``dst`` and any further columns) for the length of a ``with`` block.
 
     A column ``copies`` lets a row stand for that many links. ``links`` is read twice, so store it first if
-    it is costly. The block runs under ``LOOP_SETTINGS``; checkpoint its results before it ends.
+    it is costly. ``state_bytes`` is the most state that the loop keeps per page. The block runs under
+    ``LOOP_SETTINGS``; checkpoint its results before it ends.
     """
     spark = links.sparkSession
     with ExitStack() as cleanup:
         graph = Adjacency(links, cleanup)
-        partitions = {"spark.sql.shuffle.partitions": partition_count(spark, graph.link_count)}
-        with scoped_settings(spark, LOOP_SETTINGS | partitions):
+        for_state = math.ceil(graph.page_count * state_bytes / MAX_STATE_BYTES_PER_PARTITION)
+        partitions = max(partition_count(spark, graph.link_count), for_state)
+        with scoped_settings(spark, LOOP_SETTINGS | {"spark.sql.shuffle.partitions": partitions}):
             yield graph

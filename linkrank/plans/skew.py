@@ -22,6 +22,9 @@ MAX_HOT_KEYS = 1_000_000
 # Sampled rows that reveal a key of one full piece.
 SAMPLES_PER_PIECE = 200
 
+# A key with this many pieces per shuffle partition is spread evenly; more would only repeat rows.
+PIECES_PER_PARTITION = 8
+
 # The `fan_out` to plan for when a table is joined to itself.
 SELF_JOIN_FAN_OUT = 50
 
@@ -64,7 +67,7 @@ def skew_join(
     be a stored table. ``fan_out`` makes the pieces smaller where each row finds that many partners.
     """
     keys = [on] if isinstance(on, str) else list(on)
-    return join_in_pieces(large, other, keys, how, _sample_hot_keys(large.select(*keys), fan_out))
+    return join_in_pieces(large, other, keys, how, sample_hot_keys(large.select(*keys), fan_out))
 
 
 def join_ends(links: DataFrame, pages: DataFrame, how: str = "inner") -> DataFrame:
@@ -72,7 +75,7 @@ def join_ends(links: DataFrame, pages: DataFrame, how: str = "inner") -> DataFra
 
     This is :func:`skew_join` on each end. Both inputs are read twice.
     """
-    hot = _sample_hot_keys(links.select(F.explode(F.array("src", "dst")).alias("page_id")))
+    hot = sample_hot_keys(links.select(F.explode(F.array("src", "dst")).alias("page_id")))
     for end in ("src", "dst"):
         names = {name: end if name == "page_id" else f"{end}_{name}" for name in pages.columns}
         hot_ends = None if hot is None else hot.withColumnRenamed("page_id", end)
@@ -80,13 +83,16 @@ def join_ends(links: DataFrame, pages: DataFrame, how: str = "inner") -> DataFra
     return links
 
 
-def _sample_hot_keys(key_rows: DataFrame, fan_out: int = 1) -> DataFrame | None:
+def sample_hot_keys(key_rows: DataFrame, fan_out: int = 1) -> DataFrame | None:
+    """The hot keys among ``key_rows`` and their ``pieces``, or None if a sample shows no key to be hot."""
     piece_size = max(1, rows_per_piece(key_rows.sparkSession) // fan_out)
     fraction = min(1.0, SAMPLES_PER_PIECE / piece_size)
     sizes = key_rows.sample(fraction, seed=0).groupBy(*key_rows.columns).count()
     if sizes.where(F.col("count") > piece_size * fraction).isEmpty():
         return None
-    return cut(hot_keys(sizes, key_rows.columns, piece_size * fraction))
+    most_pieces = PIECES_PER_PARTITION * int(key_rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    hot = hot_keys(sizes, key_rows.columns, piece_size * fraction)
+    return cut(hot.withColumn("pieces", F.least("pieces", F.lit(most_pieces))))
 
 
 def join_in_pieces(

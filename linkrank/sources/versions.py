@@ -13,7 +13,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from linkrank.plans.skew import skew_join
+from linkrank.plans.skew import join_in_pieces, sample_hot_keys
 from linkrank.sources.folders import child_names, exists
 
 VERSION_FOLDER = re.compile(r"(\d+)-(full|changes)-[0-9a-f]+")
@@ -71,7 +71,7 @@ class VersionedFolder:
 
 
 class KeyedTable:
-    """A table with one row per key. An upsert writes only the changed rows; the newest row of a key wins."""
+    """A table with one row per non-null key. An upsert writes only the changed rows; a key's newest row wins."""
 
     def __init__(self, spark: SparkSession, path: str, schema: str, key: Sequence[str]):
         self.versions = VersionedFolder(spark, path)
@@ -81,12 +81,15 @@ class KeyedTable:
     def read(self, matching: DataFrame | None = None) -> DataFrame:
         """The current rows; with ``matching``, only those that agree with one of its rows of key columns."""
         history = self.versions.history()
-        rows = self._scan(history)
+        rows = self._scan(history[-1:])
+        if len(history) > 1:
+            rows = self._apply(self._scan(history[:-1]), rows)
         if matching is not None and history:
-            # A whole key has one row per version at most, but a part of the key may be hot.
-            join = DataFrame.join if set(matching.columns) == set(self.key) else skew_join
-            rows = join(rows, matching, matching.columns, "left_semi").select(*rows.columns)
-        return (self._newest(rows) if len(history) > 1 else rows).drop("_deleted", "_version")
+            # A whole key has one row, but a part of the key may be hot.
+            is_partial = len(matching.columns) < len(self.key)
+            hot = sample_hot_keys(self._scan(history).select(*matching.columns)) if is_partial else None
+            rows = join_in_pieces(rows, matching, matching.columns, "left_semi", hot).select(*rows.columns)
+        return rows.drop("_deleted", "_version")
 
     def upsert(self, rows: DataFrame, deleted: DataFrame | None = None, version: int | None = None) -> None:
         """Insert or replace ``rows`` and remove the keys in ``deleted``, all or nothing.
@@ -102,15 +105,18 @@ class KeyedTable:
             tombstones = deleted.select(*self.key, F.lit(True).alias("_deleted"))
             changes = changes.unionByName(tombstones, allowMissingColumns=True)
         changes = changes.withColumn("_version", F.lit(version).cast("bigint"))
-        compact = len(history) >= MAX_LIVE_VERSIONS
-        if compact:
-            changes = self._newest(self._scan(history).unionByName(changes))
-        self.versions.write(changes, version, is_full=compact or not history)
-
-    def _scan(self, history: list[Version]) -> DataFrame:
-        return self.versions.spark.read.schema(self._stored_schema).parquet(*(version.path for version in history))
-
-    def _newest(self, rows: DataFrame) -> DataFrame:
-        values = F.struct(*(name for name in rows.columns if name not in self.key))
-        newest = rows.groupBy(*self.key).agg(F.max_by(values, "_version").alias("_row"))
-        return newest.select(*self.key, "_row.*").where(~F.col("_deleted")).select(*rows.columns)
+        if len(history) < MAX_LIVE_VERSIONS:
+            self.versions.write(changes, version, is_full=not history)
+        else:
+            all_changes = self._scan(history[:-1]).unionByName(changes)
+            self.versions.write(self._apply(all_changes, self._scan(history[-1:])), version)
+
+    def _scan(self, versions: Sequence[Version]) -> DataFrame:
+        return self.versions.spark.read.schema(self._stored_schema).parquet(*(version.path for version in versions))
+
+    def _apply(self, changes: DataFrame, full_table: DataFrame) -> DataFrame:
+        """Only the changes are aggregated, so the full table need not be shuffled while they are few."""
+        values = F.struct(*(name for name in changes.columns if name not in self.key))
+        newest = changes.groupBy(*self.key).agg(F.max_by(values, "_version").alias("_row")).select(*self.key, "_row.*")
+        untouched = full_table.join(changes.select(*self.key), self.key, "left_anti").select(*full_table.columns)
+        return untouched.unionByName(newest.where(~F.col("_deleted")))
