@@ -1,15 +1,11 @@
 """PageRank that stops by accuracy instead of after a fixed number of iterations."""
 
-from collections.abc import Sequence
-from functools import reduce
-
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from linkrank.operators.pagerank import CHECKPOINT_EVERY, DAMPING, ITERATIONS, RankLoop, plain_ranking
+from linkrank.operators.pagerank import CHECKPOINT_EVERY, DAMPING, RankLoop, plain_ranking, side_by_side
 from linkrank.plans.adjacency import adjacency
 from linkrank.plans.lineage import cut
-from linkrank.plans.numbering import first_rows
 
 MAX_ITERATIONS = 500
 
@@ -56,8 +52,8 @@ def settled_pagerank(
 
 
 def _still_moving(before: DataFrame, after: DataFrame, inflow: DataFrame, tolerance: float) -> bool:
-    change = F.abs(F.col("rank_1") - F.col("rank_0"))
-    return not _side_by_side([before, after, inflow]).where(change > tolerance * F.col("rank_2")).isEmpty()
+    ranks = side_by_side(before=before, after=after, inflow=inflow)
+    return not ranks.where(F.abs(F.col("after") - F.col("before")) > tolerance * F.col("inflow")).isEmpty()
 
 
 def probability_pagerank(
@@ -72,48 +68,3 @@ def probability_pagerank(
     ranks = settled_pagerank(links, tolerance / (2 + tolerance), None, damping, max_iterations)
     total = ranks.agg(F.sum("page_rank")).first()[0] or 1.0
     return ranks.withColumn("page_rank", F.col("page_rank") / total)
-
-
-def estimate_top_pages(
-    links: DataFrame, k: int = 100, tolerance: float = 0.03, iterations: int = ITERATIONS, damping: float = DAMPING
-) -> DataFrame:
-    """The ``k`` best pages of a run of ``iterations``, forecast from as few iterations as will do.
-
-    Ranks approach their limit geometrically, so each page's last two changes predict its remaining ones.
-    Changes are taken over two iterations, because pages that link to each other swing with that period.
-    The loop stops once no forecast on the list has moved by more than ``tolerance``.
-    """
-    with adjacency(links) as graph:
-        loop = RankLoop(graph, graph.pages, [plain_ranking(graph, damping=damping)])
-        changes = max(iterations - 1, 0) // 2
-        states = [loop.run(iterations - 2 * changes)]
-        for changes_left in reversed(range(changes)):
-            states = [*states[-3:], loop.advance(states[-1], 2)]
-            if len(states) < 4:
-                continue
-            forecasts = _side_by_side(states).select(
-                "page_id",
-                _forecast(["rank_0", "rank_1", "rank_2"], changes_left + 1, damping**2).alias("earlier_estimate"),
-                _forecast(["rank_1", "rank_2", "rank_3"], changes_left, damping**2).alias("estimated_rank"),
-            )
-            best = cut(_best_estimates(forecasts, k))
-            if best.where(F.abs(F.try_divide("earlier_estimate", "estimated_rank") - 1) > tolerance).isEmpty():
-                return best.drop("earlier_estimate")
-    return _best_estimates(states[-1].select("page_id", F.col("page_rank").alias("estimated_rank")), k)
-
-
-def _best_estimates(estimates: DataFrame, k: int) -> DataFrame:
-    return first_rows(estimates, [F.desc("estimated_rank"), "page_id"], k).select(*estimates.columns, "place")
-
-
-def _forecast(last_three: Sequence[str], changes_left: int, slowest_decay: float) -> Column:
-    first, second, third = map(F.col, last_three)
-    decay = F.least(F.greatest(F.try_divide(third - second, second - first), F.lit(0.0)), F.lit(slowest_decay))
-    to_come = F.try_divide(decay * (1 - F.pow(decay, changes_left)), 1 - decay)
-    return third + (third - second) * F.coalesce(to_come, F.lit(changes_left))
-
-
-def _side_by_side(states: Sequence[DataFrame]) -> DataFrame:
-    """The ``page_rank`` of each state as ``rank_0``, ``rank_1`` ... The states share their partitioning."""
-    ranks = [state.select("page_id", F.col("page_rank").alias(f"rank_{age}")) for age, state in enumerate(states)]
-    return reduce(lambda left, right: left.join(right.hint("shuffle_hash"), "page_id"), ranks)

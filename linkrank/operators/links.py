@@ -1,4 +1,8 @@
-"""Views of a graph. *Links* are rows of ``src`` and ``dst``; *lines* are rows of ``src`` and ``dsts``."""
+"""Views of a graph.
+
+Throughout the operators, *links* are rows of ``src`` and ``dst``, and *lines* are rows of ``src`` and the
+array ``dsts``. Ids are 64-bit integers and never null.
+"""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F

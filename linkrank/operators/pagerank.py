@@ -9,6 +9,7 @@ source or destination at least ``(1 - damping) / N``.
 import copy
 from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
+from functools import reduce
 from typing import Any, NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -141,6 +142,12 @@ def taxation_pagerank(lines: DataFrame, iterations: int = ITERATIONS, damping: f
     return rank_lines(lines, {"page_rank": damping}, iterations).dropna()
 
 
+def side_by_side(**states: DataFrame) -> DataFrame:
+    """The ``page_rank`` of each state of one loop, named by its keyword. Their checkpoints join in place."""
+    ranks = [state.select("page_id", F.col("page_rank").alias(name)) for name, state in states.items()]
+    return reduce(lambda left, right: left.join(right.hint("shuffle_hash"), "page_id"), ranks)
+
+
 def as_rows(ranks: DataFrame, labels: Mapping[str, Any], label_name: str, label_type: str) -> DataFrame:
     """Side-by-side rank columns as rows of ``page_id``, the column's label and ``page_rank``, without nulls."""
     entries = [

@@ -2,12 +2,17 @@
 
 import random
 from datetime import datetime, timedelta, timezone
+from itertools import pairwise
 
 import pyarrow as pa
 import pyarrow.parquet as pq
 
+from linkrank.plans.skew import ROWS_PER_PIECE_SETTING
 from linkrank.sources.tables import SCHEMAS
 
+# Keys count as hot from a few rows on, and the session's hours and days differ from those of UTC.
+AWKWARD_SETTINGS = {ROWS_PER_PIECE_SETTING: 6, "spark.sql.session.timeZone": "Asia/Kolkata"}
+
 ARROW_TYPES = {"string": pa.string(), "bigint": pa.int64(), "timestamp": pa.timestamp("us", "UTC")}
 
 MONDAY = datetime(2025, 3, 3, tzinfo=timezone.utc)
@@ -20,6 +25,7 @@ OUTSKIRTS = [
     *[(50, 55), (55, 52), (51, 56), (57, 53), (58, 56)],  # a tube and tendrils
     *[(5, 60), (60, 61), (61, 62), (62, 60), (6, 63), (63, 63)],  # traps
     *[(7, 64), (64, 65), (65, 64), (65, 66), (66, 67), (67, 68), (68, 67)],  # two cycles in a row
+    *[*pairwise(range(300, 308)), *((page + 1, page) for page in range(300, 308, 2))],  # and four more
     *[(70, 71), (71, 70), (72, 72), (LOWEST, HIGHEST), (HIGHEST, 0), (0, -1)],  # islands and extreme ids
     *[(src, dst) for src in (80, 81, 82) for dst in range(10, 22)],  # mirrors
     *[(83, dst) for dst in range(11, 23)],
@@ -88,8 +94,9 @@ def tables():
     burst = [(1_000 + src, src, 8, "add", *[MONDAY + timedelta(minutes=4 * src)] * 2) for src in range(1, 20)]
     last_day = [MONDAY + timedelta(days=22)] * 2
     page_turnover = [(2_000, 72, 72, "remove", *last_day), (2_001, 4, 97, "add", *last_day)]
+    dumped = [line(src) for src in pages if src < 80 or 300 <= src < 400]
     rows = {
-        "link_lines": _as_files("links", [line(src) for src in pages[:-8]] + ODD_LINES + ["3: 2"] * 9),
+        "link_lines": _as_files("links", dumped + ODD_LINES + ["3: 2"] * 9),
         "title_lines": _as_files("titles", list(titles.values())),
         "page_links": [(*link, rng.choice([None, text(), " See\t ALSO "])) for link in [*graph, (1, None), (92, None)]],
         "page_titles": [(page, (titles | renamed).get(page), redirects.get(page)) for page in pages],

@@ -1,9 +1,9 @@
 import os
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
-from linkrank.plans.skew import ROWS_PER_PIECE_SETTING
-from linkrank.session import build_session, scoped_settings
+from linkrank.session import build_session
 from tests import awkward_site
 
 
@@ -12,6 +12,8 @@ def spark():
     settings = {
         "spark.sql.shuffle.partitions": "8",
         "spark.driver.memory": "4g",
+        # Lets the sessions of parallel cases share their compiled code.
+        "spark.sql.artifact.isolation.enabled": "false",
         "spark.ui.enabled": "false",
         "spark.ui.showConsoleProgress": "false",
     }
@@ -35,8 +37,30 @@ def awkward_tables(tmp_path_factory):
     return awkward_site.write_tables(tmp_path_factory.mktemp("awkward"), **awkward_site.tables())
 
 
+@pytest.fixture(scope="session")
+def threads():
+    pool = ThreadPoolExecutor(max_workers=5)
+    yield pool
+    pool.shutdown(cancel_futures=True)
+
+
+@pytest.fixture(scope="session")
+def started_cases():
+    return {}
+
+
 @pytest.fixture
-def small_pieces(spark):
-    """Make keys count as hot from a few rows on, so that small inputs take the paths meant for skew."""
-    with scoped_settings(spark, {ROWS_PER_PIECE_SETTING: 6}):
-        yield
+def in_parallel(request, spark, threads, started_cases):
+    """Run ``check(session, **parameters)`` for this case of a parametrized test.
+
+    On tiny inputs a Spark job mostly waits, so the first case starts all selected cases of the test at
+    once, each in a session of its own.
+    """
+
+    def run(check):
+        for case in request.session.items:
+            if case.function is request.function and case not in started_cases:
+                started_cases[case] = threads.submit(check, spark.newSession(), **case.callspec.params)
+        started_cases[request.node].result()
+
+    return run

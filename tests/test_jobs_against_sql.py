@@ -7,6 +7,7 @@ import pytest
 
 from linkrank.jobs.__main__ import all_jobs
 from linkrank.session import scoped_settings
+from tests.awkward_site import AWKWARD_SETTINGS
 from tests.compare import assert_matches_sql
 
 
@@ -19,9 +20,12 @@ JOBS = {name: job for name, job in all_jobs().items() if statement_of(job)}
 
 
 @pytest.mark.parametrize("name", JOBS)
-def test_awkward_tables_with_hot_keys(spark, awkward_tables, small_pieces, name):
-    with scoped_settings(spark, {"spark.sql.session.timeZone": "Asia/Kolkata"}):
-        assert_matches_sql(JOBS[name](spark, awkward_tables), statement_of(JOBS[name]), awkward_tables)
+def test_awkward_tables_with_hot_keys(in_parallel, awkward_tables, name):
+    def check(spark, name):
+        with scoped_settings(spark, AWKWARD_SETTINGS):
+            assert_matches_sql(JOBS[name](spark, awkward_tables), statement_of(JOBS[name]), awkward_tables)
+
+    in_parallel(check)
 
 
 @pytest.mark.parametrize(
@@ -40,5 +44,8 @@ def test_awkward_tables_with_hot_keys(spark, awkward_tables, small_pieces, name)
         "mirror_page_pairs",
     ],
 )
-def test_sample_tables(spark, small_tables, name):
-    assert_matches_sql(JOBS[name](spark, small_tables), statement_of(JOBS[name]), small_tables)
+def test_sample_tables(in_parallel, small_tables, name):
+    def check(spark, name):
+        assert_matches_sql(JOBS[name](spark, small_tables), statement_of(JOBS[name]), small_tables)
+
+    in_parallel(check)

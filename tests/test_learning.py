@@ -33,22 +33,42 @@ def features(spark):
     return store(page_features(links_frame(spark, awkward_site.links())))
 
 
-def test_spam_scores_separate_held_out_pages(spark, medium_tables, features, tmp_path):
-    rows = models.spam_page_classifier(spark, medium_tables, str(tmp_path)).collect()
+@pytest.fixture(scope="module")
+def output(tmp_path_factory):
+    return tmp_path_factory.mktemp("models")
+
+
+@pytest.fixture(scope="module")
+def result_of(spark, threads, small_tables, medium_tables, output):
+    """Runs the six jobs side by side, all writing to ``output``."""
+    inputs = {
+        models.link_communities: small_tables,
+        models.link_recommender: medium_tables,
+        models.spam_page_classifier: medium_tables,
+        models.traffic_model: medium_tables,
+        models.topic_classifier: medium_tables,
+        models.page_embeddings: medium_tables,
+    }
+    runs = {job: threads.submit(job, spark.newSession(), tables, str(output)) for job, tables in inputs.items()}
+    return lambda job: runs[job].result()
+
+
+def test_spam_scores_separate_held_out_pages(result_of, output, features):
+    rows = result_of(models.spam_page_classifier).collect()
     assert all(0 <= row.spam_score <= 1 and row.held_out == (row.page_id % 4 == 0) for row in rows)
     scores = brute_force.targets_of((row.review_label, row.spam_score) for row in rows if row.held_out)
     area = chance_of_outscoring(scores["spam"], scores["good"])
     assert area >= 0.8
-    assert reported(tmp_path / "spam_quality")["area_under_roc"] == pytest.approx(area)
-    assert "spam_score" in PipelineModel.load(str(tmp_path / "spam_model")).transform(features).columns
+    assert reported(output / "spam_quality")["area_under_roc"] == pytest.approx(area)
+    assert "spam_score" in PipelineModel.load(str(output / "spam_model")).transform(features).columns
 
 
-def test_traffic_predictions_beat_a_constant(spark, medium_tables, tmp_path):
-    rows = models.traffic_model(spark, medium_tables, str(tmp_path)).where("held_out").collect()
+def test_traffic_predictions_beat_a_constant(result_of, output):
+    rows = result_of(models.traffic_model).where("held_out").collect()
     actual, predicted = np.log1p([(row.visit_count, row.predicted_visits) for row in rows]).T
     error = np.mean((predicted - actual) ** 2)
     assert predicted.min() >= 0 and error <= 0.7 * actual.var()
-    assert reported(tmp_path / "traffic_quality")["error"] == pytest.approx(error)
+    assert reported(output / "traffic_quality")["error"] == pytest.approx(error)
 
 
 def test_held_out_labels_do_not_reach_a_saved_model(features, tmp_path):
@@ -69,13 +89,13 @@ def test_one_kind_of_label_gives_equal_scores(features):
     assert page_models.fit_spam_model(pages).transform(pages).select("spam_score").distinct().count() == 1
 
 
-def test_topics_of_held_out_pages_are_inferred(spark, medium_tables, tmp_path):
-    rows = models.topic_classifier(spark, medium_tables, str(tmp_path)).collect()
+def test_topics_of_held_out_pages_are_inferred(result_of, output, medium_tables):
+    rows = result_of(models.topic_classifier).collect()
     tagged = run_sql("SELECT page_id, topic FROM page_topics WHERE topic IS NOT NULL", medium_tables)
     tags = brute_force.targets_of(row.values() for row in tagged.to_pylist())
     tested = [row for row in rows if row.held_out and row.page_id in tags]
     accuracy = expectations.share(row.predicted_topic in tags[row.page_id] for row in tested)
-    quality = reported(tmp_path / "topic_quality")
+    quality = reported(output / "topic_quality")
     assert all(0 <= row.confidence <= 1 for row in rows)
     assert accuracy >= 0.6 and accuracy > quality["baseline_accuracy"]
     assert quality["accuracy"] == pytest.approx(accuracy)
@@ -90,8 +110,8 @@ def test_only_training_tags_of_graph_pages_are_predicted(spark, tags, expected):
     assert dict(predicted.select("page_id", "predicted_topic").collect()) == dict.fromkeys([1, 2, 4, 5], expected)
 
 
-def test_embeddings_place_held_out_neighbors_close(spark, medium_tables, tmp_path):
-    rows = models.page_embeddings(spark, medium_tables, str(tmp_path)).collect()
+def test_embeddings_place_held_out_neighbors_close(result_of, output, medium_tables):
+    rows = result_of(models.page_embeddings).collect()
     vectors = {page: np.array(vector) for page, vector in rows}
     pairs = {tuple(sorted(link)) for link in brute_force.simple(links_in(medium_tables))}
     assert sorted(vectors) == brute_force.pages_of(pair for pair in pairs if sum(pair) % 10)
@@ -102,22 +122,22 @@ def test_embeddings_place_held_out_neighbors_close(spark, medium_tables, tmp_pat
     held_out = [pair for pair in pairs if sum(pair) % 10 == 0 and set(pair) <= vectors.keys()]
     area = chance_of_outscoring(*([vectors[a] @ vectors[b] for a, b in group] for group in (held_out, strangers)))
     assert area >= 0.7
-    assert reported(tmp_path / "vector_quality")["area_under_roc"] == pytest.approx(area, abs=0.03)
+    assert reported(output / "vector_quality")["area_under_roc"] == pytest.approx(area, abs=0.03)
 
 
-def test_communities_are_connected_and_modular(spark, small_tables, tmp_path):
-    rows, links = dicts(models.link_communities(spark, small_tables, str(tmp_path))), links_in(small_tables)
+def test_communities_are_connected_and_modular(result_of, output, small_tables):
+    rows, links = dicts(result_of(models.link_communities)), links_in(small_tables)
     expectations.check_communities(rows, links)
     modularity = brute_force.modularity(links, expectations.column(rows, "community_id"))
-    assert reported(tmp_path / "community_quality")["modularity"] == pytest.approx(modularity)
+    assert reported(output / "community_quality")["modularity"] == pytest.approx(modularity)
 
 
-def test_recommendations_beat_popularity(spark, medium_tables, tmp_path):
-    recommended = {(row.src, row.dst) for row in models.link_recommender(spark, medium_tables, str(tmp_path)).collect()}
+def test_recommendations_beat_popularity(result_of, output, medium_tables):
+    recommended = {(row.src, row.dst) for row in result_of(models.link_recommender).collect()}
     last_week = """SELECT DISTINCT src, dst FROM link_edits WHERE edit_kind = 'add'
                    AND edited_at >= (SELECT max(edited_at) FROM link_edits) - INTERVAL 168 HOUR"""
     added = {(row["src"], row["dst"]) for row in run_sql(last_week, medium_tables).to_pylist()}
-    quality = reported(tmp_path / "link_quality")
+    quality = reported(output / "link_quality")
     assert set(Counter(src for src, _ in recommended).values()) == {10}
     assert len(recommended & added) == quality["found"] >= 1.2 * quality["baseline_found"] > 0
 

@@ -4,7 +4,7 @@ import pytest
 from hypothesis import Phase, given, settings
 from hypothesis import strategies as st
 
-from linkrank.operators import convergence, dead_ends, percentiles, seeded
+from linkrank.operators import convergence, dead_ends, forecast, percentiles, seeded
 from linkrank.operators.pagerank import both_variants, ideal_pagerank, rank_lines, taxation_pagerank
 from linkrank.operators.redirects import resolve_redirects
 from linkrank.operators.resumable import ForeignProgressError, ResumableRun
@@ -51,11 +51,14 @@ KNOWN_RANKS = {
 
 
 @pytest.mark.parametrize(("lines", "ideal", "taxation"), KNOWN_RANKS.values(), ids=KNOWN_RANKS)
-def test_known_ranks(spark, lines, ideal, taxation):
-    ranks = rank_lines(lines_frame(spark, lines), both_variants())
-    for variant, known in {"ideal": ideal, "taxation": taxation}.items():
-        expected = {page: rank for page, rank in enumerate(known, 1) if rank is not None}
-        assert dict(ranks.select("page_id", variant).dropna().collect()) == pytest.approx(expected, rel=1e-9)
+def test_known_ranks(in_parallel, lines, ideal, taxation):
+    def check(spark, lines, **known_by_variant):
+        ranks = rank_lines(lines_frame(spark, lines), both_variants())
+        for variant, known in known_by_variant.items():
+            expected = {page: rank for page, rank in enumerate(known, 1) if rank is not None}
+            assert dict(ranks.select("page_id", variant).dropna().collect()) == pytest.approx(expected, rel=1e-9)
+
+    in_parallel(check)
 
 
 @settings(max_examples=4, deadline=None, derandomize=True, database=None, phases=[Phase.generate])
@@ -85,21 +88,11 @@ def test_damping_above_one_is_refused(spark):
         taxation_pagerank(lines_frame(spark, TRIANGLE), damping=85)
 
 
-def test_probability_ranks_reach_their_tolerance(spark):
-    links = awkward_site.links()
-    expectations.check_probability_ranks(dicts(convergence.probability_pagerank(links_frame(spark, links))), links)
-
-
 def test_unsettled_ranks_are_not_returned(spark):
     with pytest.raises(convergence.NotSettledError):
         convergence.probability_pagerank(links_frame(spark, awkward_site.links()), max_iterations=3)
 
 
-def test_dead_end_removal(spark, small_pieces):
-    links = awkward_site.links()
-    expectations.check_dead_end_ranks(dicts(dead_ends.rank_without_dead_ends(links_frame(spark, links))), links)
-
-
 def test_dead_end_removal_that_keeps_nothing(spark):
     result = dead_ends.rank_without_dead_ends(links_frame(spark, [(1, 2), (2, 3), (1, 3)]), iterations=1)
     assert sorted(result.collect()) == [(1, 3, 0.0), (2, 2, 0.0), (3, 1, 0.0)]
@@ -107,7 +100,7 @@ def test_dead_end_removal_that_keeps_nothing(spark):
 
 def test_top_pages_are_forecast_closely(spark, small_tables):
     links = links_in(small_tables)
-    expectations.check_top_pages(dicts(convergence.estimate_top_pages(links_frame(spark, links))), links)
+    expectations.check_top_pages(dicts(forecast.estimate_top_pages(links_frame(spark, links))), links)
 
 
 def test_percentiles_are_within_half_a_point(spark, medium_tables):

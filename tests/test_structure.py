@@ -32,30 +32,11 @@ def test_weak_components_contract_long_paths(spark, monkeypatch):
     assert dict(found.drop("component_size").collect()) == brute_force.weak_components(links)
 
 
-def test_strong_components_of_cycles_in_a_row(spark):
-    links = [*AWKWARD, *pairwise(range(100, 112)), *((page + 1, page) for page in range(100, 112, 2))]
-    graph = links_frame(spark, links)
-    expectations.check_strong_components(dicts(components.strong_components(link_ends(graph), graph)), links)
-
-
-def test_bow_tie_has_all_six_regions(spark, small_pieces):
-    rows = dicts(regions.bow_tie_regions(links_frame(spark, AWKWARD)))
-    expectations.check_bow_tie(rows, AWKWARD)
-    assert len({row["bow_tie_region"] for row in rows}) == 6
-
-
 def test_bow_tie_without_a_cycle_centers_on_the_lowest_id(spark):
     links = [(5, 2), (2, 3), (5, 4), (4, 3), (1, 1)]
     expectations.check_bow_tie(dicts(regions.bow_tie_regions(links_frame(spark, links))), links)
 
 
-def test_spider_traps(spark):
-    lines = list(brute_force.targets_of(AWKWARD).items())
-    ranks = frame(spark, brute_force.line_ranks(lines).items(), "page_id bigint, page_rank double")
-    traps = regions.spider_traps(links_frame(spark, AWKWARD), ranks).collect()
-    assert {row[0]: pytest.approx(row[1:]) for row in traps} == brute_force.spider_traps(lines)
-
-
 def test_core_numbers_beyond_one_pass(spark):
     links = [*AWKWARD, (3, 100), *combinations(range(100, 104 + cohesion.CORES_PER_PASS), 2)]
     expectations.check_core_numbers(dicts(cohesion.core_numbers(links_frame(spark, links))), links)
@@ -105,12 +86,6 @@ def test_planted_farms_are_found_unless_judged_good(spark):
     assert tuples(found.where("target_id >= 400").select("target_id", "page_id", "role")) == expected
 
 
-def test_betweenness_is_exact_when_all_pairs_are_drawn(spark):
-    links = [(1, 2), (1, 3), (1, 3), (2, 4), (3, 4), (4, 5), (5, 1), (3, 6), (6, 5), (7, 7)]
-    estimates = dict(betweenness.estimate_betweenness(links_frame(spark, links)).collect())
-    assert estimates == pytest.approx(brute_force.betweenness(links))
-
-
 @pytest.mark.parametrize(
     ("estimate", "check"),
     [
@@ -121,6 +96,6 @@ def test_betweenness_is_exact_when_all_pairs_are_drawn(spark):
         (walks.personalized_neighbors, expectations.check_personalized_neighbors),
     ],
 )
-def test_estimates_keep_their_error_bounds(spark, small_tables, estimate, check):
+def test_estimates_keep_their_error_bounds(in_parallel, small_tables, estimate, check):
     links = links_in(small_tables) + [(awkward_site.LOWEST, awkward_site.HIGHEST), (-5, -5)]
-    check(dicts(estimate(links_frame(spark, links))), links)
+    in_parallel(lambda spark, estimate, check: check(dicts(estimate(links_frame(spark, links))), links))
