@@ -5,11 +5,12 @@ import sys
 from collections.abc import Sequence
 from typing import NoReturn
 
+from pyspark.errors import AnalysisException
+
 from linkrank.jobs.files import VARIANTS, write_reports
 from linkrank.operators.pagerank import DAMPING, ITERATIONS
 from linkrank.operators.report import REPORT_LENGTH
 from linkrank.session import build_session
-from linkrank.sources.dump import MalformedLinkError
 
 
 class Arguments(argparse.ArgumentParser):
@@ -34,7 +35,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     options = parser.parse_args(argv)
     try:
         write_reports(build_session(), **vars(options))
-    except (FileExistsError, MalformedLinkError) as error:
+    except (AnalysisException, FileExistsError, ValueError) as error:
         print(f"{parser.prog}: {error}", file=sys.stderr)
         return 1
     return 0

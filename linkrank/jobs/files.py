@@ -32,6 +32,8 @@ def write_reports(
     with ``strict`` fail the job. Returns ``variant``, ``place``, ``page_id``, ``title``, ``page_rank`` and
     ``report_line``. The variants are computed side by side, in one loop.
     """
+    if iterations < 0 or k < 0 or not 0 <= damping <= 1:
+        raise ValueError("Iterations and report length cannot be negative, and damping must lie between 0 and 1.")
     dampings = {variant: both_variants(damping)[variant] for variant in variants}
     folders = new_outputs(spark, output_dir, *(f"top{k}{variant}" for variant in dampings))
     titles = read_titles(spark, titles_path)

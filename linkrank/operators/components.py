@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from linkrank.operators.links import between_pages, both_ways, simple_links, undirected
 from linkrank.plans.adjacency import adjacency
 from linkrank.plans.lineage import store
-from linkrank.plans.propagation import Propagation, is_own_row, is_settled, own
+from linkrank.plans.propagation import Propagation, is_own_row, is_settled, own, received
 from linkrank.plans.skew import join_ends, skew_join
 
 # Iterations after which a graph whose labels still move is contracted instead of followed further.
@@ -73,29 +73,35 @@ def _strong_groups(links: DataFrame) -> DataFrame:
 
 
 def _lowest_labels_around(links: DataFrame) -> DataFrame:
-    """A page that lacks links in or out is on no cycle; it gets null labels and passes none on."""
+    """``upstream`` and ``downstream`` labels, without the pages that trimming shows to be on no cycle.
+
+    Trimming runs in the same loop: a page left without links on one side goes, and tells its neighbors.
+    """
     arrives_by = {"upstream": F.col("forward"), "downstream": ~F.col("forward")}
-    gather = [
-        *(F.min(F.when(is_own_row() | way, F.col(side))).alias(side) for side, way in arrives_by.items()),
-        *(own(side).alias(f"own_{side}") for side in arrives_by),
-    ]
-    update = [
-        *(F.when(F.col(f"own_{side}").isNotNull(), F.col(side)).alias(side) for side in arrives_by),
-        F.expr("upstream < own_upstream OR downstream < own_downstream").alias("active"),
-    ]
+    gather = [own("is_trimmed").alias("was_trimmed")]
+    for side, way in arrives_by.items():
+        gather += [
+            F.min(F.when(is_own_row() | (way & ~F.col("is_trimmed")), F.col(side))).alias(side),
+            own(side).alias(f"{side}_before"),
+            (own(f"{side}_links") - received((way & F.col("is_trimmed")).cast("int"))).alias(f"{side}_links"),
+        ]
+    is_trimmed = F.least("upstream_links", "downstream_links") == 0
+    lowered = F.expr("upstream < upstream_before OR downstream < downstream_before")
+    active = ~F.col("was_trimmed") & (is_trimmed | lowered)
+    update = [*arrives_by, "upstream_links", "downstream_links", is_trimmed.alias("is_trimmed"), active.alias("active")]
+
     with adjacency(both_ways(links)) as graph:
-        links_each_way = [F.sum(F.when(way, F.size("dsts")).otherwise(0)) for way in arrives_by.values()]
-        pages = (
-            graph.lists.groupBy(F.col("src").alias("page_id"))
-            .agg(F.least(*links_each_way).alias("links_through"))
-            .where(F.col("links_through") > 0)
+        link_count = F.size("dsts") * F.col("copies")
+        pages = graph.lists.groupBy(F.col("src").alias("page_id")).agg(
+            *(F.sum(F.when(way, 0).otherwise(link_count)).alias(f"{side}_links") for side, way in arrives_by.items())
         )
-        label = _label(pages, lowest_for_most="links_through")
-        state = pages.select("page_id", *(label.alias(side) for side in arrives_by), F.lit(True).alias("active"))
-        return Propagation(graph, gather, update).settle(state).drop("active")
+        label = _label(pages, lowest_for_most=F.least("upstream_links", "downstream_links"))
+        state = pages.withColumns({**dict.fromkeys(arrives_by, label), "is_trimmed": is_trimmed, "active": F.lit(True)})
+        state = Propagation(graph, gather, update).settle(state)
+    return state.where(~F.col("is_trimmed")).select("page_id", *arrives_by)
 
 
-def _label(pages: DataFrame, lowest_for_most: str) -> Column:
+def _label(pages: DataFrame, lowest_for_most: Column | str) -> Column:
     """Labels of which the best connected page has the lowest, so that a giant component settles early."""
     page_hash = F.xxhash64("page_id")
     center_hash = pages.agg(F.max_by(page_hash, lowest_for_most)).first()[0] or 0

@@ -15,7 +15,7 @@ SIZED_PAIR = ["first", "second", "first_size", "second_size"]
 
 
 def mirror_pairs(links: DataFrame, min_similarity: float = 0.8, min_links: int = 10) -> DataFrame:
-    """All pairs of pages with at least ``min_links`` destinations each and a Jaccard similarity that high.
+    """All pairs of pages with at least ``min_links`` destinations each, and ``min_similarity`` (Jaccard).
 
     Exact copies are compared once, through their lowest id. The remaining pages meet only if they share
     one of their rarest destinations, which every similar pair must (prefix filtering; Bayardo, Ma and

@@ -3,6 +3,7 @@
 import json
 import random
 from collections import Counter
+from datetime import timedelta
 from itertools import combinations
 
 import numpy as np
@@ -142,6 +143,16 @@ def test_recommendations_beat_popularity(result_of, output, medium_tables):
     assert len(recommended & added) == quality["found"] >= 1.2 * quality["baseline_found"] > 0
 
 
+def test_the_last_week_of_edits_is_kept_from_learning(spark):
+    def edit(dst, kind, hours):
+        return 1, dst, kind, awkward_site.MONDAY + timedelta(hours=hours)
+
+    feed = [edit(2, "add", 31.9), edit(3, "add", 32), edit(4, "remove", 0), edit(None, "add", 0), edit(None, "x", 200)]
+    link_edits = frame(spark, feed * 2, "src bigint, dst bigint, edit_kind string, edited_at timestamp")
+    past, later = recommender.split_additions(link_edits)
+    assert (past.collect(), later.collect()) == ([(1, 2)], [(1, 3)])
+
+
 def test_sources_that_know_almost_every_page_get_the_rest(spark):
     links = [*combinations(range(50), 2), (49, 49), (3, 4)]
     past = [(20, 0), (20, 1), (49, 0), (5, 404)]

@@ -138,6 +138,13 @@ def test_missing_paths_print_usage(arguments, capsys):
     assert "usage:" in capsys.readouterr().err
 
 
+def test_bad_arguments_fail_before_writing(spark, tiny_dump, tmp_path):
+    output = ["--output", str(tmp_path / "output")]
+    assert cli.main([*tiny_dump, *output, "--damping", "85"]) == 1
+    assert cli.main([str(tmp_path / "missing.txt"), tiny_dump[1], *output]) == 1
+    assert not (tmp_path / "output").exists()
+
+
 def test_table_jobs_run_from_the_command_line(spark, awkward_tables, tmp_path, capsys):
     job_runner.main(["validate_link_files", awkward_tables, str(tmp_path)])
     assert spark.read.parquet(capsys.readouterr().out.strip()).count() == 2
