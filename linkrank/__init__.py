@@ -1,3 +1,23 @@
-"""PageRank and link analysis for large graphs on Spark DataFrames."""
+"""PageRank and link analysis for large graphs on Spark DataFrames.
 
-__version__ = "0.1.0"
+The names here lead from a dump's text files to its reports; the subpackages hold everything else.
+"""
+
+from linkrank.jobs.files import write_reports
+from linkrank.operators.pagerank import ideal_pagerank, link_pagerank, taxation_pagerank
+from linkrank.operators.report import top_titled
+from linkrank.session import build_session
+from linkrank.sources.dump import read_links, read_titles
+from linkrank.sources.sinks import write_ranking
+
+__all__ = [
+    "build_session",
+    "ideal_pagerank",
+    "link_pagerank",
+    "read_links",
+    "read_titles",
+    "taxation_pagerank",
+    "top_titled",
+    "write_ranking",
+    "write_reports",
+]

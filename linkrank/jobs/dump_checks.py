@@ -3,14 +3,14 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from linkrank.operators import profile, report
-from linkrank.sources.dump import dump_lines, dump_titles, malformed, parse_lines, parsed_dump, well_formed
+from linkrank.sources.dump import dump_lines, dump_titles, leading_lines, malformed, parsed_dump, well_formed
 from linkrank.sources.sinks import output_folder, quarantine_folder
 from linkrank.sources.tables import read_table
 
 
 def preview_links(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show how the first five well-formed lines, in file order, were understood."""
-    return report.preview_links(well_formed(parse_lines(read_table(spark, data_dir, "link_lines"))))
+    return report.preview_links(leading_lines(read_table(spark, data_dir, "link_lines"), report.PREVIEW_LENGTH))
 
 
 def validate_link_files(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

@@ -1,7 +1,6 @@
 """Explanations of a dump's ranks: how they develop, where they come from and how they are spread."""
 
 from collections.abc import Sequence
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -9,7 +8,7 @@ from pyspark.sql import functions as F
 from linkrank.functions.ordering import best_first
 from linkrank.operators.pagerank import DAMPING, ITERATIONS, as_rows, both_variants, by_variant, line_loop, rank_lines
 from linkrank.operators.report import REPORT_LENGTH, attach_titles
-from linkrank.plans.lineage import cut, store
+from linkrank.plans.lineage import cut
 from linkrank.plans.numbering import number_rows, top_per_group
 
 SWEEP_PERCENTS = (50, 70, 85, 95)
@@ -18,23 +17,17 @@ SWEEP_PERCENTS = (50, 70, 85, 95)
 def convergence_trace(lines: DataFrame, iterations: int = ITERATIONS, damping: float = DAMPING) -> DataFrame:
     """Per variant and iteration: the pages with a rank, their total, the part on dead ends, and the change."""
     variants = both_variants(damping)
-    with line_loop(lines, variants) as loop:
-        states = [loop.start()]
-        for _ in range(iterations):
-            states.append(loop.advance(states[-1], 1))
-    numbered = (state.withColumn("round_no", F.lit(number)) for number, state in enumerate(states))
-    history = store(reduce(DataFrame.union, numbered))
-    earlier = history.select("page_id", (F.col("round_no") + 1).alias("round_no"), F.struct(*variants).alias("earlier"))
     # A row without ranks per iteration adds nothing to the sums, but keeps the trace whole for an empty dump.
-    blanks = lines.sparkSession.range(1, iterations + 1).select(F.col("id").cast("int").alias("round_no"))
-    return (
-        history.join(earlier, ["page_id", "round_no"])
-        .unionByName(blanks, allowMissingColumns=True)
-        .groupBy("round_no")
-        .agg(*(_summary(variant).alias(variant) for variant in variants))
-        .unpivot("round_no", list(variants), "variant", "summary")
-        .select("variant", "round_no", "summary.*")
-    )
+    history = lines.sparkSession.range(1, iterations + 1).select(F.col("id").cast("int").alias("round_no"))
+    with line_loop(lines, variants) as loop:
+        ranks = loop.start()
+        for number in range(1, iterations + 1):
+            earlier = ranks.select("page_id", F.struct(*variants).alias("earlier"), F.lit(number).alias("round_no"))
+            ranks = loop.advance(ranks, 1)
+            history = history.unionByName(ranks.join(earlier.hint("shuffle_hash"), "page_id"), allowMissingColumns=True)
+        totals = cut(history.groupBy("round_no").agg(*(_summary(variant).alias(variant) for variant in variants)))
+    by_iteration = totals.unpivot("round_no", list(variants), "variant", "summary")
+    return by_iteration.select("variant", "round_no", "summary.*")
 
 
 def _summary(variant: str) -> Column:

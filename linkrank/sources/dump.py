@@ -15,6 +15,8 @@ from linkrank.sources.sinks import write_table
 from linkrank.sources.tables import read_table
 from linkrank.sources.text import locate_lines, read_lines, scan_splits
 
+FILE_ORDER = ["file_name", "byte_offset"]
+
 
 class MalformedLinkError(ValueError):
     """A strict read met a line that is not of the form ``source: destination ...``."""
@@ -53,7 +55,7 @@ def read_links(spark: SparkSession, path: str, quarantine_path: str | None = Non
     if quarantine_path is not None:
         write_table(malformed(located), quarantine_path)
     elif not parsed.where(F.col("fault").isNotNull()).isEmpty():
-        first = malformed(located).drop("line_text").orderBy("file_name", "byte_offset").first()
+        first = malformed(located).drop("line_text").orderBy(*FILE_ORDER).first()
         raise MalformedLinkError(f"{first.file_name}, byte {first.byte_offset}: {first.fault}")
     return well_formed(located)
 
@@ -76,7 +78,22 @@ def dump_lines(spark: SparkSession, data_dir: str, quarantine_path: str | None =
     return well_formed(parsed_dump(spark, data_dir, quarantine_path)).select("src", "dsts")
 
 
+def leading_lines(link_lines: DataFrame, count: int, lookahead: int = 1_000) -> DataFrame:
+    """Well-formed lines that include the first ``count`` in file order, mostly without reading all the text.
+
+    The position columns alone tell where the first ``lookahead`` lines end. Only if too few of those are
+    well-formed is the rest parsed as well.
+    """
+    last = link_lines.select(*FILE_ORDER).orderBy(*FILE_ORDER).offset(lookahead - 1).first()
+    if last is not None:
+        in_last_file = (F.col("file_name") == last.file_name) & (F.col("byte_offset") <= last.byte_offset)
+        leading = well_formed(parse_lines(link_lines.where((F.col("file_name") < last.file_name) | in_last_file)))
+        if leading.count() >= count:
+            return leading
+    return well_formed(parse_lines(link_lines))
+
+
 def dump_titles(spark: SparkSession, data_dir: str) -> DataFrame:
     """The titles in the table ``title_lines``."""
     lines = read_table(spark, data_dir, "title_lines")
-    return number_rows(lines, ["file_name", "byte_offset"], "page_id").select("page_id", "title")
+    return number_rows(lines, FILE_ORDER, "page_id").select("page_id", "title")

@@ -1,5 +1,7 @@
 """Streaming jobs end up with the batch answer, whatever the arrival order and wherever they are stopped."""
 
+from datetime import timedelta
+
 import pytest
 from pyspark.errors import StreamingQueryException
 
@@ -10,7 +12,9 @@ from linkrank.streaming.edits import LinkBombAlerts, LinkChurn, LiveInDegree, To
 from linkrank.streaming.recrawl import RecrawlUpsert
 from linkrank.streaming.visits import NewLinkUse, SurfSessions
 from tests import awkward_site
+from tests.awkward_site import MONDAY
 from tests.compare import assert_matches_sql
+from tests.frames import tuples
 
 FEED_ROWS = awkward_site.tables()
 
@@ -70,6 +74,28 @@ def test_recrawl_upsert_quarantines_each_unusable_row_once(spark, awkward_tables
     assert len(set(unusable)) + sum(row.fetch_count for row in job.result().collect()) == len(set(delivered))
 
 
+def test_a_late_visit_joins_two_sessions_of_a_running_job(spark, tmp_path):
+    def deliver(*minutes):
+        visits = [(minute, 1, minute, None, MONDAY + timedelta(minutes=minute), MONDAY) for minute in minutes]
+        # The running query must never see half a file, so the file is finished outside the feed.
+        finished = tmp_path / f"{minutes[0]}.parquet"
+        awkward_site.write_rows(finished, "page_visits", visits)
+        (tmp_path / "feed" / finished.name).hardlink_to(finished)
+        # The first call may return on a listing that began before the file arrived.
+        query.processAllAvailable()
+        query.processAllAvailable()
+        return tuples(job.result().select("entry_page_id", "exit_page_id", "visit_count"))
+
+    (tmp_path / "feed").mkdir()
+    job = SurfSessions(spark, str(tmp_path / "job"))
+    [query] = job.start(read_feed(spark, str(tmp_path / "feed"), "page_visits"), every="100 milliseconds")
+    try:
+        assert deliver(0, 60, 91) == [(0, 0, 1), (60, 60, 1), (91, 91, 1)]
+        assert deliver(30, 60) == [(0, 60, 3), (91, 91, 1)]
+    finally:
+        query.stop()
+
+
 def test_live_in_degree(spark, awkward_tables, run_with_a_crash):
     links = stored_links(spark, awkward_tables)
     job = run_with_a_crash(lambda folder: LiveInDegree(spark, folder, links), "link_edits")

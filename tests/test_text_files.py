@@ -11,8 +11,9 @@ from linkrank.jobs import dump_conversion, dump_ranking, files, files_sql
 from linkrank.operators import report
 from linkrank.operators.dumps import normalize_lines
 from linkrank.session import scoped_settings
-from linkrank.sources.dump import MalformedLinkError, parse_lines, read_links, read_titles
+from linkrank.sources.dump import MalformedLinkError, leading_lines, parse_lines, read_links, read_titles
 from linkrank.sources.sinks import write_ranking
+from linkrank.sources.tables import SCHEMAS
 from linkrank.sources.text import read_lines
 from tests.compare import assert_matches_sql
 from tests.frames import frame, links_in, text_lines, tuples
@@ -87,6 +88,14 @@ def test_lines_are_located_across_files_and_splits(spark, tmp_path):
         assert tuples(read_lines(spark, write_files(tmp_path / "text", contents))) == expected
 
 
+@pytest.mark.parametrize("lookahead", [3, 6, 100])
+def test_the_preview_looks_past_malformed_lines(spark, lookahead):
+    rows = [("b", 0, "+07: 1 1"), ("a", 9, "9"), ("c", 0, "1: 2"), ("c", 5, "2"), *(("a", at, "x") for at in range(3))]
+    link_lines = frame(spark, rows, SCHEMAS["link_lines"])
+    preview = report.preview_links(leading_lines(link_lines, 2, lookahead), 2)
+    assert tuples(preview) == [(1, "PageID 9 links: []"), (2, "PageID 7 links: [1, 1]")]
+
+
 def test_reports_match_sql(spark, small_tables, sample_dump, tmp_path):
     reports = files.write_reports(spark, *sample_dump, str(tmp_path))
     assert_matches_sql(reports, files_sql.RANK_REPORT, small_tables)
