@@ -26,6 +26,11 @@ def weak_components(pages: DataFrame, links: DataFrame) -> DataFrame:
     return _with_loners(pages, _weak_groups(links))
 
 
+def linked_components(links: DataFrame) -> DataFrame:
+    """As :func:`weak_components`, for just the pages that have a neighbor."""
+    return _named(_weak_groups(links))
+
+
 def strong_components(pages: DataFrame, links: DataFrame) -> DataFrame:
     """Each ``page_id`` of ``pages`` with the lowest id and the size of its set of mutually reachable pages."""
     return _with_loners(pages, _strong_groups(links))
@@ -47,7 +52,7 @@ def _weak_groups(links: DataFrame) -> DataFrame:
     if is_settled(state):
         return groups
     contracted = simple_links(join_ends(links, groups).select("src_group", "dst_group").toDF("src", "dst"))
-    merged = _named(_weak_groups(store(contracted))).select(F.col("page_id").alias("group"), "component_id")
+    merged = linked_components(store(contracted)).select(F.col("page_id").alias("group"), "component_id")
     regrouped = skew_join(groups, merged, "group", "left")
     return store(regrouped.select("page_id", F.coalesce("component_id", "group").alias("group")))
 

@@ -9,6 +9,7 @@ from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
+from linkrank.session import scoped_settings
 from linkrank.sources.folders import locate
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
@@ -52,8 +53,10 @@ def store(rows: DataFrame) -> DataFrame:
     """
     spark = rows.sparkSession
     path = new_folder(spark, "scratch")
-    # Page ids hardly repeat within a file, so trying a dictionary on them only costs time.
-    rows.write.option("parquet.enable.dictionary", "false").parquet(path, mode="errorifexists")
+    # Nothing reads the shuffle files behind a finished table again, so they need not wait for garbage collection.
+    with scoped_settings(spark, {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}):
+        # Page ids hardly repeat within a file, so trying a dictionary on them only costs time.
+        rows.write.option("parquet.enable.dictionary", "false").parquet(path, mode="errorifexists")
     file_system, just_written = locate(spark, path)
     if (cleanup := _scratch_cleanup.get()) is None:
         file_system.deleteOnExit(just_written)

@@ -19,6 +19,8 @@ DEFAULT_ROWS_PER_PIECE = 50_000
 # millionth of the rows and is joined in one piece.
 MAX_HOT_KEYS = 1_000_000
 
+MAX_BROADCAST_IDS = 2_000_000
+
 # Sampled rows that reveal a key of one full piece.
 SAMPLES_PER_PIECE = 200
 
@@ -44,6 +46,11 @@ def hot_keys(sizes: DataFrame, keys: Sequence[str], piece_size: float) -> DataFr
     )
 
 
+def broadcast_if_few(ids: DataFrame) -> DataFrame:
+    """Mark a stored table of fixed-width ids for broadcast if it is short enough; else joins shuffle as usual."""
+    return F.broadcast(ids) if ids.count() <= MAX_BROADCAST_IDS else ids
+
+
 def deal_to_pieces(rows: DataFrame, hot: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Add ``piece``: one of its key's pieces for a row with a hot key, 0 for any other."""
     piece = F.coalesce(F.pmod(F.xxhash64(*rows.columns), "pieces"), F.lit(0))
