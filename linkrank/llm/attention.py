@@ -45,7 +45,8 @@ class GatedAttention:
             "attention": (ATTENTION_SIZE,),
         }
         self.weights = {name: self.random.normal(0, shape[0] ** -0.5, shape) for name, shape in shapes.items()}
-        self.weights |= {"encoder_bias": np.zeros(ENCODING_SIZE), "output": np.zeros(ENCODING_SIZE), "output_bias": np.zeros(1)}
+        zero_at_first = {"encoder_bias": ENCODING_SIZE, "output": ENCODING_SIZE, "output_bias": 1}
+        self.weights |= {name: np.zeros(size) for name, size in zero_at_first.items()}
 
     def forward(self, features: np.ndarray, offsets: np.ndarray) -> Activations:
         weights, bags, firsts = self.weights, owners(offsets), offsets[:-1]

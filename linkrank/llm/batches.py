@@ -63,6 +63,10 @@ def list_column(values: np.ndarray | pa.Array, offsets: np.ndarray) -> pa.Array:
     return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), values)
 
 
+def matrix_column(rows: np.ndarray) -> pa.Array:
+    return list_column(rows.ravel(), np.arange(len(rows) + 1) * rows.shape[1])
+
+
 def map_texts(
     docs: DataFrame,
     compute: Callable[[Texts], Sequence],

@@ -71,7 +71,9 @@ def load_vocabulary(path: str | None = None, split_pattern: str = SPLIT_PATTERN)
         return Vocabulary({base64.b64decode(token): int(rank) for token, rank in fields}, split_pattern)
 
 
-def encode(docs: DataFrame, vocabulary: Vocabulary, round_trip: bool = False, carry: Sequence[str] = ("doc_id",)) -> DataFrame:
+def encode(
+    docs: DataFrame, vocabulary: Vocabulary, round_trip: bool = False, carry: Sequence[str] = ("doc_id",)
+) -> DataFrame:
     """``carry`` and the ``token_ids`` of ``text``; with ``round_trip`` also the bytes ``decoded`` from those ids.
 
     There are no special tokens: their strings are ordinary text. Every input row gives one row, whatever its

@@ -114,8 +114,8 @@ def read_messages(formatted: Column | str) -> Column:
 
 def read_trained_text(formatted: Column | str, loss_spans: Column | str) -> Column:
     """The original text under the loss spans, with nothing in between."""
-    texts = F.transform(loss_spans, lambda span: unescape(F.substring(formatted, span["start"] + 1, span["end"] - span["start"])))
-    return F.array_join(texts, "")
+    texts = F.transform(loss_spans, lambda span: F.substring(formatted, span["start"] + 1, span["end"] - span["start"]))
+    return F.array_join(F.transform(texts, unescape), "")
 
 
 def summarize_chats(formatted: DataFrame) -> DataFrame:
@@ -124,7 +124,7 @@ def summarize_chats(formatted: DataFrame) -> DataFrame:
     ``turns_sha256`` covers each message's role and text, each followed by a line feed, and ``loss_sha256`` the
     text under the loss spans. SHA-256 cannot be taken piecewise, so here a conversation's parts meet in one row.
     """
-    listing = F.transform("messages", lambda message: F.concat(message["role"], F.lit("\n"), message["text"], F.lit("\n")))
+    listing = F.transform("messages", lambda message: F.concat_ws("\n", message["role"], message["text"], F.lit("")))
     trained = read_trained_text("formatted", "loss_spans")
     part = F.struct("part", F.array_join(listing, "").alias("listing"), trained.alias("trained"))
     chats = (

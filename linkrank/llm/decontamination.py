@@ -39,8 +39,8 @@ def as_questions(benchmark: DataFrame) -> DataFrame:
     """Split items that are one ``text`` as in a completion task: its last third is the ``answer`` to the rest."""
     words = F.regexp_extract_all("text", F.lit(r"\S+"), 0)
     asked = F.ceil(F.size(words) * 2 / 3).cast("int")
-    question, answer = F.slice(words, 1, asked), F.slice(words, asked + 1, F.size(words))
-    return benchmark.select("item_id", F.array_join(question, " ").alias("question"), F.array_join(answer, " ").alias("answer"))
+    parts = {"question": F.slice(words, 1, asked), "answer": F.slice(words, asked + 1, F.size(words))}
+    return benchmark.select("item_id", *(F.array_join(part, " ").alias(name) for name, part in parts.items()))
 
 
 def find_leaks(
@@ -66,7 +66,8 @@ def find_leaks(
     items = items.select("item_id", *parts).distinct()
     size = items.agg(F.sum(F.length("question") + F.length("answer") + 8)).first()[0] or 1
     passes = math.ceil(size / max_index_bytes)
-    leak = f"item_id: {items.schema['item_id'].dataType.simpleString()}, score: double, question_overlap: double, answer_overlap: double"
+    id_type = items.schema["item_id"].dataType.simpleString()
+    leak = f"item_id: {id_type}, score: double, question_overlap: double, answer_overlap: double"
     carry = [name for name in carry if name.lower() != "leaks"]
 
     rows, found = docs, []
@@ -113,10 +114,11 @@ class ItemIndex:
         grams = shingles(words, GRAM_WORDS)
         for row in set(rows):
             grams.row(row).sort()
-        shared = np.array([self._shared_words(*pair) for pair in zip(items, map(grams.row, rows), strict=True)]).reshape(-1, 2)
+        shared = np.array(list(map(self._shared_words, items, map(grams.row, rows)))).reshape(-1, 2)
         lengths = self.part_lengths[items]
         overlaps = shared / np.maximum(lengths, 1)
-        is_leak = (overlaps.max(1) >= self.min_overlap) & (shared.sum(1) >= np.minimum(lengths.sum(1), MIN_SHARED_WORDS))
+        beyond_chance = shared.sum(axis=1) >= np.minimum(lengths.sum(axis=1), MIN_SHARED_WORDS)
+        is_leak = (overlaps.max(axis=1) >= self.min_overlap) & beyond_chance
         fields = [self.ids.take(items[is_leak]), scores[is_leak], *overlaps[is_leak].T]
         leaks = pa.StructArray.from_arrays(fields, ["item_id", "score", "question_overlap", "answer_overlap"])
         return [list_column(leaks, np.searchsorted(rows[is_leak], np.arange(texts.n_rows + 1)))]

@@ -42,14 +42,15 @@ def combined(left: Column, right: Column) -> Column:
 
 def likeness(left: Column, right: Column) -> Column:
     """The estimated Jaccard similarity of two texts' paragraphs: 1 for equal fingerprints, else good to about 0.05."""
-    left_norm, right_norm, shared = _inner_product(left, left), _inner_product(right, right), _inner_product(left, right)
-    estimate = given(shared, lambda both: F.try_divide(both, left_norm + right_norm - both))
+    sizes = _inner_product(left, left) + _inner_product(right, right)
+    estimate = given(_inner_product(left, right), lambda shared: F.try_divide(shared, sizes - shared))
     return F.when(left == right, 1.0).otherwise(F.greatest(estimate, F.lit(0.0)))
 
 
 def as_hex(lanes: Column) -> Column:
     """A fingerprint as lowercase hexadecimal text of fixed length."""
-    digits = F.transform(lanes, lambda lane, at: F.lpad(F.hex(lane), _by_part(at, DIGEST_BITS // 4, SIGN_BITS // 4), "0"))
+    widths = DIGEST_BITS // 4, SIGN_BITS // 4
+    digits = F.transform(lanes, lambda lane, at: F.lpad(F.hex(lane), _by_part(at, *widths), "0"))
     return F.lower(F.array_join(digits, ""))
 
 

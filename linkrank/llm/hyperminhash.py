@@ -66,7 +66,9 @@ def zero_count_odds(sizes: np.ndarray) -> np.ndarray:
     return np.diff(none_below, axis=1)
 
 
-def estimate(one: np.ndarray, others: np.ndarray, odds: np.ndarray, others_odds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def estimate(
+    one: np.ndarray, others: np.ndarray, odds: np.ndarray, others_odds: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
     """The Jaccard similarity of one sketch to others, and the number of buckets that each estimate rests on.
 
     Unlike full hashes, registers also agree by accident. The agreements that disjoint sets of the same sizes

@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from linkrank.llm.arrays import look_up, mix, offsets_of, row_sums, spread
-from linkrank.llm.batches import Texts, list_column, lists_in, map_texts
+from linkrank.llm.batches import Texts, list_column, lists_in, map_texts, matrix_column
 from linkrank.llm.hyperminhash import BUCKETS, band_width, bands, estimate, may_reach, sketch, zero_count_odds
 from linkrank.llm.spans import TEXT_KEY, attach, keyed_texts
 from linkrank.llm.words import Hashes, distinct, shingles, spaced_words
@@ -48,13 +48,12 @@ class Similarity:
         sets = self.sets(texts)
         digest = [row_sums(values, sets.offsets).view(np.int64) for values in (sets.values, mix(sets.values))]
         banded = bands(sketch(sets), band_width(self.threshold))
-        return [np.diff(sets.offsets), *digest, list_column(banded.ravel(), np.arange(texts.n_rows + 1) * banded.shape[1])]
+        return [np.diff(sets.offsets), *digest, matrix_column(banded)]
 
     def describe(self, texts: Texts) -> list[pa.Array]:
         """Each whole set and its registers."""
         sets = self.sets(texts)
-        registers = list_column(sketch(sets).ravel().view(np.int16), np.arange(texts.n_rows + 1) * BUCKETS)
-        return [list_column(sets.values.view(np.int64), sets.offsets), registers]
+        return [list_column(sets.values.view(np.int64), sets.offsets), matrix_column(sketch(sets).view(np.int16))]
 
     def link(self, meeting: pa.Table) -> pa.Table:
         """Enough links to connect every visitor to all residents that are similar to it."""
@@ -85,7 +84,8 @@ class Similarity:
 
     def _confirm(self, sets: Hashes, one: int, others: np.ndarray) -> np.ndarray:
         sizes = sets.offsets[others + 1] - sets.offsets[others]
-        shared = row_sums(look_up(sets.row(one), sets.values[spread(sets.offsets[others], sizes)]) >= 0, offsets_of(sizes))
+        theirs = sets.values[spread(sets.offsets[others], sizes)]
+        shared = row_sums(look_up(sets.row(one), theirs) >= 0, offsets_of(sizes))
         needed = Fraction(self.threshold).limit_denominator(10_000)
         return (shared > 0) & (shared * needed.denominator >= (sizes + len(sets.row(one)) - shared) * needed.numerator)
 
@@ -93,7 +93,7 @@ class Similarity:
 def near_duplicate_groups(
     docs: DataFrame, shingle_words: int = 5, threshold: float = 0.8, block_shingles: int = 400_000
 ) -> DataFrame:
-    """Group ``docs`` (integer ``doc_id``, ``text``) whose shingle sets have a Jaccard similarity of ``threshold`` or more.
+    """Group ``docs`` (integer ``doc_id``, ``text``) whose shingle sets reach a Jaccard similarity of ``threshold``.
 
     Words are what stands between ASCII white space, with A-Z lower-cased; a text shorter than a shingle is one
     shingle. Every link is confirmed on the whole sets, and a pair right at the threshold is linked; the bands miss
@@ -114,7 +114,7 @@ def drop_near_duplicates(
     block_shingles: int = 400_000,
     carry: Sequence[str] = (),
 ) -> DataFrame:
-    """``doc_id``, ``text`` and ``carry`` of the rows that :func:`near_duplicate_groups` keeps; of repeated rows, one."""
+    """``doc_id``, ``text`` and ``carry`` of what :func:`near_duplicate_groups` keeps; of repeated rows, one."""
     groups = _groups(docs, Similarity(shingle_words, threshold), block_shingles)
     texts = keyed_texts(docs, carry)
     kept = attach(texts, groups.where(~F.col("kept")).select(*TEXT_KEY), "left_anti")
@@ -132,15 +132,14 @@ def _groups(docs: DataFrame, similarity: Similarity, block_shingles: int) -> Dat
         sets = store(
             summaries.where("n_shingles > 0 AND doc_id IS NOT NULL")
             .groupBy(*digest)
-            .agg(F.min("doc_id").cast("bigint").alias("doc_id"), *(F.first(name).alias(name) for name in ("n_shingles", "bands")))
+            .agg(F.min("doc_id").cast("bigint"), F.first("n_shingles"), F.first("bands"))
+            .toDF(*digest, "doc_id", "n_shingles", "bands")
         )
         components = _components(texts, store(_neighborhoods(sets)), similarity, block_shingles)
-        named = sets.join(components, "doc_id", "left").select(*digest, F.coalesce("component_id", "doc_id").alias("leader"))
-        component = F.coalesce("leader", "doc_id")
-        result = skew_join(summaries.drop("bands"), named, digest, "left").select(
-            *TEXT_KEY, "n_shingles", component.alias("component_id"), component.eqNullSafe(F.col("doc_id")).alias("kept")
-        )
-        return cut(result)
+        component = F.coalesce("component_id", "doc_id").alias("component_id")
+        named = sets.join(components, "doc_id", "left").select(*digest, component)
+        rows = skew_join(summaries.drop("bands"), named, digest, "left").select(*TEXT_KEY, "n_shingles", component)
+        return cut(rows.withColumn("kept", F.col("component_id").eqNullSafe(F.col("doc_id"))))
 
 
 def _neighborhoods(sets: DataFrame) -> DataFrame:
@@ -158,7 +157,8 @@ def _neighborhoods(sets: DataFrame) -> DataFrame:
 def _components(texts: DataFrame, members: DataFrame, similarity: Similarity, block_shingles: int) -> DataFrame:
     """``doc_id`` and ``component_id`` of the documents that have a confirmed link."""
     candidates = texts.join(broadcast_if_few(members.select("doc_id")), "doc_id", "left_semi")
-    contents = store(map_texts(candidates, similarity.describe, "shingles array<bigint>, registers array<smallint>", ["doc_id"]))
+    schema = "shingles array<bigint>, registers array<smallint>"
+    contents = store(map_texts(candidates, similarity.describe, schema, ["doc_id"]))
 
     def n_blocks(load: Column) -> Column:
         return F.least(F.ceil(F.sum(load) / block_shingles), F.count(load)).cast("int")
@@ -195,8 +195,9 @@ def _meetings(members: DataFrame) -> DataFrame:
         return F.struct(visiting.alias("visiting"), resident.alias("resident"))
 
     party = F.pmod(F.hash("doc_id"), "visiting_blocks")
-    at_home = F.transform(F.sequence(F.lit(0), F.col("visiting_blocks") - 1), lambda guests: meeting(guests, F.col("block")))
-    away = F.transform(F.sequence(F.lit(0), F.col("blocks") - 1), lambda hosts: meeting(party, hosts))
+    parties, blocks = (F.sequence(F.lit(0), F.col(count) - 1) for count in ("visiting_blocks", "blocks"))
+    at_home = F.transform(parties, lambda guests: meeting(guests, F.col("block")))
+    away = F.transform(blocks, lambda hosts: meeting(party, hosts))
     attended = F.when(F.col("visits"), F.array_union(at_home, away)).otherwise(at_home)
     return members.select("*", F.inline(attended)).select(
         "hub",

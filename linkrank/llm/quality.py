@@ -12,9 +12,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from linkrank.llm.arrays import offsets_of, owners, row_groups, run_offsets
+from linkrank.llm.arrays import offsets_of, owners, run_offsets
 from linkrank.llm.attention import GatedAttention
-from linkrank.llm.batches import SLICE_BYTES, Texts, list_column, lists_in, map_texts
+from linkrank.llm.batches import Texts, list_column, lists_in, map_texts
 from linkrank.llm.tables import labelled_sample
 from linkrank.llm.words import spaced_words
 from linkrank.plans.lineage import scratch_scope, store
@@ -38,7 +38,7 @@ BYTE_GROUPS = (
 )
 BYTE_CLASSES = np.unique(
     [next((group[0] for group in BYTE_GROUPS if byte in group), byte) for byte in range(256)], return_inverse=True
-)[1]
+)[1].astype(np.uint8)
 N_BYTE_CLASSES = int(BYTE_CLASSES.max()) + 1
 N_WORD_LENGTHS = 16
 N_FEATURES = N_BYTE_CLASSES + N_WORD_LENGTHS + 5
@@ -99,11 +99,9 @@ def passage_features(texts: Texts) -> tuple[np.ndarray, np.ndarray]:
 
     borders = np.append(words.starts, 0)[offsets_of(n_words)]
     borders[offsets] = texts.offsets
-    byte_counts = [
-        _histogram(owners(borders[first : end + 1]), BYTE_CLASSES[texts.data[borders[first] : borders[end]]], end - first, N_BYTE_CLASSES)
-        for first, end in row_groups(borders, SLICE_BYTES)
-    ]
-    length_counts = _histogram(passages, np.minimum(words.ends - words.starts, N_WORD_LENGTHS) - 1, count, N_WORD_LENGTHS)
+    byte_counts = _histogram(owners(borders), BYTE_CLASSES.take(texts.data), count, N_BYTE_CLASSES)
+    word_lengths = np.minimum(words.ends - words.starts, N_WORD_LENGTHS)
+    length_counts = _histogram(passages, word_lengths - 1, count, N_WORD_LENGTHS)
 
     hashes = words.hashes().values
     previous = np.roll(hashes, 1)
@@ -113,7 +111,7 @@ def passage_features(texts: Texts) -> tuple[np.ndarray, np.ndarray]:
 
     per_word = np.maximum(n_words, 1)[:, None]
     features = [
-        np.sqrt(np.vstack(byte_counts) / np.maximum(np.diff(borders), 1)[:, None]),
+        np.sqrt(byte_counts / np.maximum(np.diff(borders), 1)[:, None]),
         np.sqrt(length_counts / per_word),
         repeat_counts / per_word,
         n_words / PASSAGE_WORDS,

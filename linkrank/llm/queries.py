@@ -1,6 +1,6 @@
 """Each operator applied to the whole of its table in a corpus folder, as a function of ``(spark, data_dir)``."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linkrank.llm.bpe import encode, load_vocabulary
@@ -30,13 +30,9 @@ def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def repeated_string_removal(spark: SparkSession, data_dir: str) -> DataFrame:
     """Remove all copies of every 200-byte string that occurs twice, and report what each document loses and keeps."""
-    return remove_repeated_strings(read_corpus_table(spark, data_dir, "documents"), min_length=200).select(
-        "doc_id",
-        "n_bytes",
-        "n_removed",
-        F.size("removed_spans").cast("bigint").alias("n_spans"),
-        F.sha2("kept_bytes", 256).alias("kept_sha256"),
-    )
+    remaining = remove_repeated_strings(read_corpus_table(spark, data_dir, "documents"), min_length=200)
+    digest = F.sha2("kept_bytes", 256).alias("kept_sha256")
+    return remaining.select("doc_id", "n_bytes", "n_removed", _span_count(), digest)
 
 
 def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -44,7 +40,8 @@ def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
     items = as_questions(read_corpus_table(spark, data_dir, "benchmark"))
     found = find_leaks(read_corpus_table(spark, data_dir, "documents"), items)
     n_leaks = F.size("leaks").cast("bigint")
-    return found.select("doc_id", (n_leaks > 0).alias("contaminated"), n_leaks.alias("n_leaks"), F.to_json("leaks").alias("leaks"))
+    details = F.to_json("leaks").alias("leaks")
+    return found.select("doc_id", (n_leaks > 0).alias("contaminated"), n_leaks.alias("n_leaks"), details)
 
 
 def token_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -67,15 +64,15 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 def repeated_passage_removal(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's text without the passages that an earlier place in the corpus already holds."""
     remaining = remove_repeated_chunks(read_corpus_table(spark, data_dir, "documents"))
-    return remaining.select("doc_id", "n_bytes", "n_removed", F.size("removed_spans").cast("bigint").alias("n_spans"), "text")
+    return remaining.select("doc_id", "n_bytes", "n_removed", _span_count(), "text")
 
 
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score every document for quality, and name the passage, counted from 1, that weighed most."""
     docs = read_corpus_table(spark, data_dir, "documents")
     scored = score_quality(docs, fit_quality(docs, training_labels(spark, data_dir, "quality")))
-    key_passage = F.array_position("attention", F.array_max("attention"))
-    return scored.select(*_judgment(GOOD_FROM), F.size("attention").alias("n_passages"), key_passage.alias("key_passage"))
+    key_passage = F.array_position("attention", F.array_max("attention")).alias("key_passage")
+    return scored.select(*_judgment(GOOD_FROM), F.size("attention").alias("n_passages"), key_passage)
 
 
 def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -83,5 +80,10 @@ def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     return near_duplicate_groups(read_corpus_table(spark, data_dir, "documents"), shingle_words=3, threshold=0.85)
 
 
-def _judgment(threshold: float) -> list:
-    return ["doc_id", is_held_out().alias("held_out"), "score", (F.col("score") >= threshold).cast("int").alias("predicted")]
+def _span_count() -> Column:
+    return F.size("removed_spans").cast("bigint").alias("n_spans")
+
+
+def _judgment(threshold: float) -> list[Column | str]:
+    predicted = (F.col("score") >= threshold).cast("int")
+    return ["doc_id", is_held_out().alias("held_out"), "score", predicted.alias("predicted")]

@@ -18,7 +18,7 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from linkrank.llm.arrays import offsets_of, owners, run_offsets
@@ -91,9 +91,9 @@ def _notes_per_text(entries: DataFrame) -> DataFrame:
         .withColumn("is_alone", F.count("*").over(Window.partitionBy("trigger")) == 1)
     )
     is_alone = F.col("is_alone")
-    to_sort = F.struct("trigger", "is_single", "start", "n_suffixes", "lead")
+    to_sort = F.when(~is_alone, F.struct("trigger", "is_single", "start", "n_suffixes", "lead"))
     notes = distinct.where(F.col("is_single") | ~is_alone).select(
-        *TEXT_KEY, F.when(is_alone, F.col("start")).alias("start"), "n_suffixes", F.when(~is_alone, to_sort).alias("entry")
+        *TEXT_KEY, to_sort.alias("entry"), F.when(is_alone, F.col("start")).alias("start"), "n_suffixes"
     )
     return by_text(
         notes,
@@ -107,12 +107,12 @@ def _sort_shards(texts: DataFrame, notes: DataFrame, depth: int, shard_entries:
     """Per text, the ranges of suffixes that share a shard with others but prove to be unique."""
     requests = notes.select(*TEXT_KEY, "to_sort").where(F.size("to_sort") > 0)
     groups = math.ceil((requests.agg(F.sum(F.size("to_sort"))).first()[0] or 1) / shard_entries)
-    with_bytes = F.transform(
-        "to_sort",
-        lambda entry: entry.withField("content", F.substring("bytes", entry["start"] + 1, entry["n_suffixes"] + depth - 1)),
-    )
+
+    def with_content(entry: Column) -> Column:
+        return entry.withField("content", F.substring("bytes", entry["start"] + 1, entry["n_suffixes"] + depth - 1))
+
     sources = attach(texts.select(*TEXT_KEY, F.col("text").cast("binary").alias("bytes")), requests, "inner")
-    entries = sources.select(*TEXT_KEY, F.inline(with_bytes)).withColumn("group", F.pmod("trigger", F.lit(groups)))
+    entries = sources.select(*TEXT_KEY, F.inline(F.transform("to_sort", with_content)))
 
     def unique_ranges(shards: pa.Table) -> pa.Table:
         repeated = repeated_suffixes(texts_in(shards["content"].combine_chunks()), shards["lead"].to_numpy(), depth)
@@ -126,5 +126,5 @@ def _sort_shards(texts: DataFrame, notes: DataFrame, depth: int, shard_entries:
         return pa.table({**keys, "start": starts.astype(np.int32), "end": (starts + sizes).astype(np.int32)})
 
     schema = entries.select(*TEXT_KEY, "start", F.col("start").alias("end")).schema
-    ranges = entries.groupBy("group").applyInArrow(unique_ranges, schema)
+    ranges = entries.groupBy(F.pmod("trigger", F.lit(groups))).applyInArrow(unique_ranges, schema)
     return by_text(ranges, F.collect_list("start").alias("sorted_starts"), F.collect_list("end").alias("sorted_ends"))

@@ -26,7 +26,8 @@ def is_held_out() -> Column:
 
 def training_labels(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """``doc_id`` and ``label``, taken from column ``name``, of the labels that are not held out."""
-    return read_corpus_table(spark, data_dir, "labels").where(~is_held_out()).select("doc_id", F.col(name).alias("label"))
+    labels = read_corpus_table(spark, data_dir, "labels")
+    return labels.where(~is_held_out()).select("doc_id", F.col(name).alias("label"))
 
 
 def labelled_sample(docs: DataFrame, labels: DataFrame, max_examples: int) -> DataFrame:

@@ -6,7 +6,6 @@ examples in that space vote by their closeness, the vote is calibrated, and the
 """
 
 from collections.abc import Sequence
-from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -74,7 +73,7 @@ class ToxicityModel:
         return counts._replace(weights=weights / np.sqrt(np.bincount(rows, weights**2))[rows])
 
     def _votes(self, nearest: Matches, copies: np.ndarray, toxic: np.ndarray, n_queries: int) -> np.ndarray:
-        """The toxic share of the nearest examples, weighted by inverse distance. Equal examples share the last places."""
+        """The toxic share of the nearest examples, weighted by inverse distance. Equal ones share their places."""
         places = np.clip(self.neighbors - copies_before(nearest.queries, copies), 0, copies)
         weights = places / (1 - nearest.scores + MIN_DISTANCE)
         for_toxic = np.bincount(nearest.queries, weights * toxic / np.maximum(copies, 1), n_queries)
@@ -113,7 +112,8 @@ def fit_toxicity(
         table = (
             vectors.where(F.size("terms") > 0)
             .groupBy("terms", counts.alias("counts"))
-            .agg(F.min("doc_id").cast("string").alias("example_id"), F.count("*").alias("copies"), F.sum("label").alias("toxic"))
+            .agg(F.min("doc_id").cast("string"), F.count("*"), F.sum("label"))
+            .toDF("terms", "counts", "example_id", "copies", "toxic")
             .toArrow()
         )
     return ToxicityModel(vocabulary, _inverse_frequencies(docs, vocabulary), table.sort_by("example_id"), neighbors)
@@ -186,20 +186,20 @@ def _telling_terms(examples: DataFrame, max_terms: int) -> np.ndarray:
 
 
 def _inverse_frequencies(docs: DataFrame, vocabulary: np.ndarray) -> np.ndarray:
-    counted = flat_map_texts(docs, partial(_slice_frequencies, vocabulary=vocabulary), "term int, docs bigint", [], SCORING_BYTES)
+    def count(texts: Texts) -> tuple[np.ndarray, list[np.ndarray]]:
+        """In how many texts each term occurs, followed by the number of texts as if it were one more term."""
+        terms = _count_terms(texts, vocabulary).terms
+        counts = np.append(np.bincount(terms, minlength=len(vocabulary) + 1), texts.n_rows)
+        present = np.flatnonzero(counts)
+        return np.zeros_like(present), [present, counts[present]]
+
     frequencies = np.zeros(len(vocabulary) + 2)
-    for term, count in counted.groupBy("term").sum("docs").collect():
-        frequencies[term] = count
+    counted = flat_map_texts(docs, count, "term int, docs bigint", [], SCORING_BYTES)
+    for term, total in counted.groupBy("term").sum("docs").collect():
+        frequencies[term] = total
     return 1 + np.log((1 + frequencies[-1]) / (1 + frequencies[:-1]))
 
 
-def _slice_frequencies(texts: Texts, vocabulary: np.ndarray) -> tuple[np.ndarray, list[np.ndarray]]:
-    """In how many texts each term occurs, followed by the number of texts as if it were one more term."""
-    counts = np.append(np.bincount(_count_terms(texts, vocabulary).terms, minlength=len(vocabulary) + 1), texts.n_rows)
-    terms = np.flatnonzero(counts)
-    return np.zeros_like(terms), [terms, counts[terms]]
-
-
 def _fit_sigmoid(inputs: np.ndarray, targets: np.ndarray, counts: np.ndarray) -> tuple[float, float]:
     """Slope and intercept by Newton's method, with a slight pull to 0 that defines them for any data."""
     design, line, pull = np.column_stack([inputs, np.ones(len(inputs))]), np.zeros(2), 0.01

@@ -58,7 +58,7 @@ def fitting_rule(host: Column, path: Column, rules: Sequence[Rule]) -> Column:
 
 
 def label_by_rules(pages: DataFrame, rules: Sequence[Rule]) -> DataFrame:
-    """``url`` and ``verdict`` by the rules alone, allowing what they leave open. A model of these blocks look-alikes."""
+    """``url`` and ``verdict`` by the rules alone, allowing what they leave open: labels for finding look-alikes."""
     verdict = fitting_rule(*host_and_path("url"), rules)["verdict"]
     return pages.select("url", F.coalesce(verdict, F.lit("allow")).alias("verdict"))
 
@@ -96,7 +96,11 @@ def fit_url_model(
 
 
 def judge_urls(
-    pages: DataFrame, rules: Sequence[Rule], model: UrlModel, threshold: float = 0.5, carry: Sequence[str] = ("page_id",)
+    pages: DataFrame,
+    rules: Sequence[Rule],
+    model: UrlModel,
+    threshold: float = 0.5,
+    carry: Sequence[str] = ("page_id",),
 ) -> DataFrame:
     """Allow or block every ``url``: as its rule says, or else by whether the model's score exceeds ``threshold``.
 
@@ -108,7 +112,8 @@ def judge_urls(
     rule = fitting_rule(host, path, rules)
     predicted = F.when(F.col("block_probability") > threshold, "block").otherwise("allow")
     carry = [name for name in carry if name.lower() not in ("host", "path", "rule", "verdict", "block_probability")]
-    scored = pages.select(*carry, *host_and_path("url")).withColumn("block_probability", model.block_probability(host, path))
+    parsed = pages.select(*carry, *host_and_path("url"))
+    scored = parsed.withColumn("block_probability", model.block_probability(host, path))
     verdict = F.coalesce(rule["verdict"], predicted)
     return scored.select(*carry, host, path, rule["rule"].alias("rule"), verdict.alias("verdict"), "block_probability")
 
@@ -137,17 +142,20 @@ def _margin(weights: Sequence[float], buckets: Column) -> Column:
     """The log odds of blocking. Dividing by the root of the n-gram count keeps long URLs from dominating."""
     table = F.from_json(F.lit(json.dumps(list(weights))), "array<double>")
 
-    def scaled_sum(known: Column) -> Column:
-        return F.aggregate(known, F.lit(0.0), lambda total, bucket: total + table[bucket]) / F.sqrt(F.size(known))
+    def scaled_sum(terms: Column) -> Column:
+        return F.aggregate(terms, F.lit(0.0), lambda total, term: total + term) / F.sqrt(F.size(terms))
 
-    return given(buckets, scaled_sum) + float(weights[-1])
+    terms = given(table, lambda known: F.transform(buckets, lambda bucket: known[bucket]))
+    return given(terms, scaled_sum) + float(weights[-1])
 
 
 def _sigmoid(margin: Column) -> Column:
     return 1 / (1 + F.exp(-margin))
 
 
-def _minimize(objective: Callable[[np.ndarray], tuple[float, np.ndarray]], point: np.ndarray, max_passes: int) -> np.ndarray:
+def _minimize(
+    objective: Callable[[np.ndarray], tuple[float, np.ndarray]], point: np.ndarray, max_passes: int
+) -> np.ndarray:
     """L-BFGS with backtracking, calling ``objective`` at most ``max_passes`` times."""
     value, gradient = objective(point)
     history, length = [], 1.0
