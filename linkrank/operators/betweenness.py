@@ -6,6 +6,7 @@ centrality", 2001), but only on the links that lie on a sampled pair's shortest
 """
 
 import math
+import statistics
 from collections.abc import Iterable
 from functools import reduce
 from operator import or_
@@ -13,11 +14,13 @@ from operator import or_
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from linkrank.functions.sampling import uniform
 from linkrank.operators.links import reversed_links, simple_links
 from linkrank.plans.adjacency import Adjacency, adjacency
 from linkrank.plans.lineage import cut, store
-from linkrank.plans.numbering import first_rows
-from linkrank.plans.propagation import Propagation, is_own_row, is_settled, own, path_sums
+from linkrank.plans.numbering import number_rows
+from linkrank.plans.propagation import Propagation, path_sums
+from linkrank.plans.skew import skew_join
 
 WORD_BITS = 64
 
@@ -35,81 +38,81 @@ class StartSets:
             for index, word in enumerate(self.words)
         ]
 
-    def has_start(self) -> Column:
-        """Whether the set holds the number in column ``start``."""
-        word = F.get(F.array(*self.words), F.floor(F.col("start") / WORD_BITS).cast("int"))
-        return F.getbit(word, F.col("start") % WORD_BITS) == 1
-
-    def members(self) -> Column:
-        """The set as an array."""
-        return F.concat(*(self._members_in(index, word) for index, word in enumerate(self.words)))
-
-    @staticmethod
-    def _members_in(index: int, word: str) -> Column:
-        starts = F.sequence(F.lit(index * WORD_BITS), F.lit((index + 1) * WORD_BITS - 1))
-        present = F.filter(starts, lambda start: F.getbit(word, start % WORD_BITS) == 1)
-        return F.when(F.col(word) != 0, present).otherwise(F.array())
-
-
-def estimate_betweenness(links: DataFrame, start_count: int = 512, pair_count: int = 8_192) -> DataFrame:
+    def by_member(self, rows: DataFrame) -> DataFrame:
+        """Each row once for every ``start`` in its set, without the set."""
+        others = [name for name in rows.columns if name not in self.words]
+        return (
+            rows.select(*others, F.posexplode(F.array(*self.words)).alias("word_no", "word"))
+            .where(F.col("word") != 0)
+            .withColumn("bit", F.explode(F.sequence(F.lit(0), F.lit(WORD_BITS - 1))))
+            .where(F.getbit("word", "bit") == 1)
+            .select(*others, (F.col("word_no") * WORD_BITS + F.col("bit")).alias("start"))
+        )
+
+
+def estimate_betweenness(
+    links: DataFrame, relative_error: float = 0.15, batch_starts: int = 512, batch_pairs: int = 8_192
+) -> DataFrame:
     """Each page's ``betweenness``: its mean share of the shortest paths between two other pages.
 
-    About ``pair_count`` pairs join random goals to ``start_count`` random starts. On a graph so small
-    that the sample holds all its pairs, the result is exact.
+    Starts are drawn ``batch_starts`` at a time, until ``relative_error`` of the total betweenness is at least
+    three of its standard errors, or no start is left. Every page that a start reaches is a possible goal, and
+    each batch follows the paths of about ``batch_pairs`` of those connected pairs.
     """
     links = store(simple_links(links))
+    sets, totals, shares = StartSets(batch_starts), [], []
+    starts = _starts_in_random_order(links)
+    start_count = starts.count()
     with adjacency(links) as forward, adjacency(reversed_links(links)) as backward:
-        pages = forward.pages
-        start_count = max(min(start_count, forward.source_count), 1)
-        goal_count = max(min(pair_count, backward.source_count), 1)
-        starts_per_goal = min(start_count, pair_count // goal_count)
-        starts, drawn = _draw_pairs(pages, start_count, goal_count, starts_per_goal)
-
-        sets = StartSets(start_count)
-        levels = _search_levels(forward, starts, sets)
-        connected = reduce(DataFrame.union, levels).join(F.broadcast(drawn), "page_id").where(sets.has_start())
-        pairs = store(connected.where("hops > 1").select("start", "page_id", "hops").repartition("page_id"))
-        farthest = pairs.agg(F.max("hops")).first()[0]
-        if farthest is None:
-            return pages.select("page_id", F.lit(0.0).alias("betweenness"))
-        routes = store(_route_links(backward, levels[: farthest + 1], pairs, sets))
-
-    page_count = forward.page_count
-    pairs_per_draw = forward.source_count * backward.source_count / (goal_count * starts_per_goal)
-    estimate = F.coalesce("shares", F.lit(0.0)) * (pairs_per_draw / (page_count * (page_count - 1)))
-    scored = pages.join(_path_shares(routes, pairs), "page_id", "left")
-    return scored.select("page_id", F.least(estimate, F.lit(1.0)).alias("betweenness"))
-
-
-def _draw_pairs(pages: DataFrame, start_count: int, goal_count: int, per_goal: int) -> tuple[DataFrame, DataFrame]:
-    """The start pages, numbered from 0 in ``start``, and each goal page with the starts dealt to it."""
-    starts = first_rows(pages.where("out_degree > 0"), [F.xxhash64("page_id")], start_count)
-    goals = first_rows(pages.where("in_degree > 0"), [F.xxhash64(F.lit("goal"), "page_id")], goal_count)
-    draws = goals.withColumn("draw", F.explode(F.sequence(F.lit(1), F.lit(per_goal))))
-    return (
-        starts.select("page_id", (F.col("place") - 1).alias("start")),
-        draws.select("page_id", ((F.col("place") * per_goal + F.col("draw")) % start_count).alias("start")),
-    )
+        while len(totals) < start_count and not _is_precise(totals, start_count, relative_error):
+            size = min(batch_starts, start_count - len(totals))
+            number = F.col("draw") - len(totals) - 1
+            batch = starts.where(number.between(0, size - 1)).select("page_id", number.cast("int").alias("start"))
+            levels = _search_levels(forward, batch, sets)
+            connected = sets.by_member(reduce(DataFrame.union, levels).where("hops > 1"))
+            # The pages inside a shortest path are one fewer than its links, so each start's total is known exactly.
+            per_start = connected.groupBy("start").agg(F.sum(F.col("hops") - 1), F.count("*")).collect()
+            totals += [total for _, total, _ in per_start] + [0] * (size - len(per_start))
+            if per_start:
+                rate = min(1.0, batch_pairs / sum(goals for _, _, goals in per_start))
+                drawn = connected.where(uniform("start", "page_id", F.lit(len(totals))) < rate)
+                pairs = store(drawn.repartition("page_id"))
+                farthest = pairs.agg(F.max("hops")).first()[0] or 1
+                routes = store(_route_links(backward, levels[: farthest + 1], pairs, sets))
+                shares.append(_path_shares(routes, pairs).withColumn("shares", F.col("shares") / rate))
+
+    scale = start_count / max(len(totals) * forward.page_count * (forward.page_count - 1), 1)
+    credited = reduce(DataFrame.union, shares, forward.pages.select("page_id", F.lit(0.0).alias("shares")))
+    return credited.groupBy("page_id").agg(F.least(F.sum("shares") * scale, F.lit(1.0)).alias("betweenness"))
+
+
+def _starts_in_random_order(links: DataFrame) -> DataFrame:
+    """The pages from which two links lead to another page, numbered from 1 in ``draw``. No other adds anything."""
+    onward = links.groupBy(F.col("src").alias("via")).agg(F.min("dst").alias("lowest"), F.max("dst").alias("highest"))
+    leading_on = skew_join(links.toDF("page_id", "via"), onward, "via").where("lowest <> page_id OR highest <> page_id")
+    return number_rows(leading_on.select("page_id").distinct(), [F.xxhash64("page_id")], "draw")
+
+
+def _is_precise(totals: list[int], start_count: int, relative_error: float) -> bool:
+    if len(totals) < 2 or not any(totals):
+        return False
+    variance = statistics.variance(totals) / len(totals) * (1 - len(totals) / start_count)
+    return 3 * math.sqrt(variance) <= relative_error * statistics.fmean(totals)
 
 
 def _search_levels(graph: Adjacency, starts: DataFrame, sets: StartSets) -> list[DataFrame]:
     """For each number of ``hops``, the pages that far from some start, with the set of those starts."""
-    seen = {word: f"seen_{word}" for word in sets.words}
-    gather = [
-        *(F.bit_or(F.when(is_own_row(), F.col(seen[word])).otherwise(F.col(word))).alias(seen[word]) for word in seen),
-        *(F.coalesce(own(seen[word]), F.lit(0)).alias(f"own_{word}") for word in seen),
-    ]
-    fresh = {word: F.col(seen[word]).bitwiseXOR(F.col(f"own_{word}")) for word in seen}
-    update = [*(fresh[word].alias(word) for word in seen), *seen.values(), _any_bit(fresh.values()).alias("active")]
-    search = Propagation(graph, gather, update)
-
-    state = starts.select("page_id", *sets.of_start(), F.lit(True).alias("active"))
-    state = cut(state.withColumns({seen[word]: F.col(word) for word in seen}))
-    levels = []
-    while not (levels and is_settled(state)):
-        levels.append(state.where("active").select("page_id", F.lit(len(levels)).alias("hops"), *sets.words))
-        state = cut(search.step(state))
-    return levels
+    gather, update = {}, {}
+    for word in sets.words:
+        gather[f"heard_{word}"] = F.coalesce(F.bit_or(word), F.lit(0))
+        seen, heard = F.coalesce(f"seen_{word}", F.lit(0)), F.col(f"heard_{word}")
+        update |= {word: heard.bitwiseAND(F.bitwise_not(seen)), f"seen_{word}": heard.bitwiseOR(seen)}
+    update["active"] = _any_bit(update[word] for word in sets.words)
+
+    origins = cut(starts.select("page_id", *sets.of_start()))
+    state = origins.withColumns({**{f"seen_{word}": F.col(word) for word in sets.words}, "active": F.lit(True)})
+    levels = [origins, *Propagation(graph, gather, update).levels(state, sets.words)]
+    return [level.withColumn("hops", F.lit(hops)) for hops, level in enumerate(levels)]
 
 
 def _route_links(backward: Adjacency, levels: list[DataFrame], pairs: DataFrame, sets: StartSets) -> DataFrame:
@@ -129,7 +132,7 @@ def _route_links(backward: Adjacency, levels: list[DataFrame], pairs: DataFrame,
         nearer = linkers.join(levels[hops - 1].hint("shuffle_hash"), "page_id")
         steps.append(cut(nearer.select("page_id", "next_id", "hops", *shared_sets).where(any_shared)))
     per_start = reduce(DataFrame.union, steps).repartition("page_id", "next_id")
-    return per_start.withColumn("start", F.explode(sets.members())).select(
+    return sets.by_member(per_start).select(
         _stop("page_id").alias("src"), _stop("next_id").alias("dst"), "hops", F.lit(1.0).alias("weight")
     )
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from linkrank.operators.links import link_ends, neighbor_pairs, undirected
 from linkrank.plans.adjacency import Adjacency, adjacency
 from linkrank.plans.lineage import store
-from linkrank.plans.propagation import Propagation, own, received
+from linkrank.plans.propagation import Propagation, received
 from linkrank.plans.skew import join_ends, skew_join
 
 # Core numbers that one pass over the graph peels side by side.
@@ -66,12 +66,12 @@ def _peel(graph: Adjacency, lowest: int) -> DataFrame:
     """
     highest = lowest + CORES_PER_PASS
     support = {k: f"support_{k}" for k in range(lowest + 1, highest + 1)}
-    gather = [own("neighbor_count").alias("neighbor_count"), own("core_number").alias("announced")]
+    gather, update = {}, {"announced": F.col("core_number")}
     for k, name in support.items():
-        left_core = (F.col("core_number") < k) & (F.col("announced") >= k)
-        gather.append((own(name) - received(left_core.cast("int"))).alias(name))
-    estimate = lowest + sum((F.col(name) >= k).cast("bigint") for k, name in support.items())
-    update = ["neighbor_count", "announced", *support.values(), estimate.alias("core_number")]
+        gather[f"left_{k}"] = received(((F.col("core_number") < k) & (F.col("announced") >= k)).cast("int"))
+        update[name] = F.col(name) - F.col(f"left_{k}")
+    update["core_number"] = lowest + sum((update[name] >= k).cast("bigint") for k, name in support.items())
+    update["active"] = update["core_number"] < F.col("core_number")
     degree = F.col("out_degree")
     state = graph.pages.select(
         "page_id",
@@ -80,5 +80,4 @@ def _peel(graph: Adjacency, lowest: int) -> DataFrame:
         F.least(degree, F.lit(highest)).alias("core_number"),
         (degree < highest).alias("active"),
     )
-    peeling = Propagation(graph, gather, [*update, (estimate < F.col("announced")).alias("active")])
-    return peeling.settle(state).select("page_id", "neighbor_count", "core_number")
+    return Propagation(graph, gather, update).settle(state).select("page_id", "neighbor_count", "core_number")

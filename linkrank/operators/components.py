@@ -10,9 +10,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from linkrank.operators.links import between_pages, both_ways, simple_links, undirected
-from linkrank.plans.adjacency import adjacency
+from linkrank.plans.adjacency import adjacency, degrees
 from linkrank.plans.lineage import store
-from linkrank.plans.propagation import Propagation, is_own_row, is_settled, own, received
+from linkrank.plans.propagation import Propagation, is_settled, received
 from linkrank.plans.skew import join_ends, skew_join
 
 # Iterations after which a graph whose labels still move is contracted instead of followed further.
@@ -42,8 +42,8 @@ def _weak_groups(links: DataFrame) -> DataFrame:
     Pages adopt the lowest label around them. Where long paths keep that from settling, the pages of each
     label merge into one and the much smaller graph is grouped in turn, so the depth is logarithmic.
     """
-    gather = [F.min("group").alias("group"), own("group").alias("before")]
-    update = ["group", (F.col("group") < F.col("before")).alias("active")]
+    gather = {"lowest": F.min("group")}
+    update = {"group": F.least("group", "lowest"), "active": F.col("lowest") < F.col("group")}
     with adjacency(undirected(links)) as graph:
         label = _label(graph.pages, lowest_for_most="out_degree")
         state = graph.pages.select("page_id", label.alias("group"), F.lit(True).alias("active"))
@@ -58,14 +58,34 @@ def _weak_groups(links: DataFrame) -> DataFrame:
 
 
 def _strong_groups(links: DataFrame) -> DataFrame:
-    """``page_id`` and ``group`` for at least the pages on a cycle; those that reach each other share a group.
+    """``page_id`` and ``group`` for the pages on a cycle; those that reach each other share a group.
+
+    Labels would crawl along a *chain*, a run of pages with one link in and one out, so each chain first
+    becomes one page. A chain that no link leaves is a ring, and a group of its own.
+    """
+    links = store(simple_links(links))
+    passing = store(degrees(links).where("in_degree = 1 AND out_degree = 1").select("page_id"))
+    chains = linked_components(store(join_ends(links, passing, "left_semi")))
+    chains = store(chains.select("page_id", F.col("component_id").alias("chain")))
+    ends = (F.coalesce(f"{end}_chain", end).alias(end) for end in ("src", "dst"))
+    contracted = store(between_pages(join_ends(links, chains, "left").select(*ends)))
+
+    cycles = _named(_cycle_groups(contracted)).where("component_size > 1").select("page_id", "component_id")
+    with_exit = contracted.selectExpr("src AS page_id").distinct()
+    rings = chains.where("page_id = chain").join(with_exit, "page_id", "left_anti")
+    groups = store(cycles.union(rings)).toDF("chain", "group")
+    followers = skew_join(chains.where("page_id <> chain"), groups, "chain").select("page_id", "group")
+    return store(followers.union(groups))
+
+
+def _cycle_groups(links: DataFrame) -> DataFrame:
+    """As :func:`_strong_groups`, without contracting anything; a page on no cycle may be listed on its own.
 
     Each pass finds, for every page, the lowest label upstream and the lowest downstream. Where the two
     agree, the page lies on a cycle through that label's page. Any other cycle keeps to pages that share
     both labels, so all other links are dropped before the next pass.
     """
     passes = []
-    links = between_pages(links)
     is_found = F.col("upstream") == F.col("downstream")
     while True:
         labels = store(_lowest_labels_around(links))
@@ -83,24 +103,23 @@ def _lowest_labels_around(links: DataFrame) -> DataFrame:
     Trimming runs in the same loop: a page left without links on one side goes, and tells its neighbors.
     """
     arrives_by = {"upstream": F.col("forward"), "downstream": ~F.col("forward")}
-    gather = [own("is_trimmed").alias("was_trimmed")]
+    gather, update = {}, {}
     for side, way in arrives_by.items():
-        gather += [
-            F.min(F.when(is_own_row() | (way & ~F.col("is_trimmed")), F.col(side))).alias(side),
-            own(side).alias(f"{side}_before"),
-            (own(f"{side}_links") - received((way & F.col("is_trimmed")).cast("int"))).alias(f"{side}_links"),
-        ]
-    is_trimmed = F.least("upstream_links", "downstream_links") == 0
-    lowered = F.expr("upstream < upstream_before OR downstream < downstream_before")
-    active = ~F.col("was_trimmed") & (is_trimmed | lowered)
-    update = [*arrives_by, "upstream_links", "downstream_links", is_trimmed.alias("is_trimmed"), active.alias("active")]
+        gather[f"{side}_heard"] = F.min(F.when(way & ~F.col("is_trimmed"), F.col(side)))
+        gather[f"{side}_lost"] = received((way & F.col("is_trimmed")).cast("int"))
+        update[side] = F.least(side, f"{side}_heard")
+        update[f"{side}_links"] = F.col(f"{side}_links") - F.col(f"{side}_lost")
+    update["is_trimmed"] = F.least(update["upstream_links"], update["downstream_links"]) == 0
+    lowered = F.expr("upstream_heard < upstream OR downstream_heard < downstream")
+    update["active"] = ~F.col("is_trimmed") & (update["is_trimmed"] | lowered)
 
     with adjacency(both_ways(links)) as graph:
         link_count = F.size("dsts") * F.col("copies")
         pages = graph.lists.groupBy(F.col("src").alias("page_id")).agg(
             *(F.sum(F.when(way, 0).otherwise(link_count)).alias(f"{side}_links") for side, way in arrives_by.items())
         )
-        label = _label(pages, lowest_for_most=F.least("upstream_links", "downstream_links"))
+        weaker_side = F.least("upstream_links", "downstream_links")
+        label, is_trimmed = _label(pages, lowest_for_most=weaker_side), weaker_side == 0
         state = pages.withColumns({**dict.fromkeys(arrives_by, label), "is_trimmed": is_trimmed, "active": F.lit(True)})
         state = Propagation(graph, gather, update).settle(state)
     return state.where(~F.col("is_trimmed")).select("page_id", *arrives_by)

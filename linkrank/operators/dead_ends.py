@@ -7,22 +7,17 @@ from linkrank.operators.links import counted_links, reversed_links
 from linkrank.operators.pagerank import ITERATIONS, link_pagerank
 from linkrank.plans.adjacency import adjacency
 from linkrank.plans.lineage import store
-from linkrank.plans.propagation import Propagation, own, path_sums, received
+from linkrank.plans.propagation import Propagation, path_sums, received
 from linkrank.plans.skew import join_ends
 
 
 def removal_waves(links: DataFrame) -> DataFrame:
     """Per page: ``out_degree``, and the wave (null for none) in which it is left without a link and removed."""
-    gather = [
-        own("out_degree").alias("out_degree"),
-        own("links_left").alias("links_before"),
-        received(F.lit(1)).alias("links_lost"),
-        F.max("removed_in_wave").alias("last_wave"),
-    ]
-    links_left = F.col("links_before") - F.col("links_lost")
+    gather = {"links_lost": received(F.lit(1)), "last_wave": F.max("removed_in_wave")}
+    links_left = F.col("links_left") - F.col("links_lost")
     goes_now = (links_left == 0) & (F.col("links_lost") > 0)
-    wave = F.when(goes_now, F.col("last_wave") + 1).when(links_left == 0, F.col("last_wave"))
-    update = ["out_degree", links_left.alias("links_left"), wave.alias("removed_in_wave"), goes_now.alias("active")]
+    wave = F.when(goes_now, F.col("last_wave") + 1).otherwise(F.col("removed_in_wave"))
+    update = {"links_left": links_left, "removed_in_wave": wave, "active": goes_now}
     with adjacency(reversed_links(links)) as backward:
         out_degree = F.col("in_degree")
         state = backward.pages.select(

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from linkrank.operators.links import between_pages
 from linkrank.plans.adjacency import PAGE_STATE_BYTES, adjacency
-from linkrank.plans.propagation import Propagation, own
+from linkrank.plans.propagation import Propagation
 
 
 def shortest_paths(links: DataFrame, watched_pages: DataFrame) -> DataFrame:
@@ -17,18 +17,13 @@ def shortest_paths(links: DataFrame, watched_pages: DataFrame) -> DataFrame:
         F.lit(None).cast("bigint").alias("previous_id"),
         F.lit(True).alias("active"),
     )
-    gather = [
-        own("hops").alias("known_hops"),
-        own("previous_id").alias("known_previous"),
-        F.min("hops").alias("sender_hops"),
-        F.min("src").alias("sender"),
-    ]
-    is_new = F.col("known_hops").isNull()
-    update = [
-        F.when(is_new, F.col("sender_hops") + 1).otherwise(F.col("known_hops")).alias("hops"),
-        F.when(is_new, F.col("sender")).otherwise(F.col("known_previous")).alias("previous_id"),
-        is_new.alias("active"),
-    ]
+    gather = {"sender_hops": F.min("hops"), "sender": F.min("src")}
+    is_new = F.col("hops").isNull()
+    update = {
+        "hops": F.coalesce("hops", F.col("sender_hops") + 1),
+        "previous_id": F.when(is_new, F.col("sender")).otherwise(F.col("previous_id")),
+        "active": is_new,
+    }
     with adjacency(between_pages(links), state_bytes=PAGE_STATE_BYTES * watched_pages.count()) as graph:
         reached = Propagation(graph, gather, update, per=["watched_id"]).settle(state)
     return reached.select("watched_id", "page_id", "hops", "previous_id")

@@ -5,71 +5,70 @@ A page's sketch of the pages that reach it in h links is the union of its linker
 passes over the links, where exact answers would need a search from every page.
 """
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+from functools import reduce
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from linkrank.operators.links import between_pages
 from linkrank.plans.adjacency import PAGE_STATE_BYTES, adjacency
-from linkrank.plans.lineage import cut
-from linkrank.plans.propagation import Propagation, own
+from linkrank.plans.propagation import Propagation
 from linkrank.session import scoped_settings
 
 # Sketches that a task merges in memory before it falls back to sorting; Spark's default is 128.
 SKETCH_SETTINGS = {"spark.sql.objectHashAggregate.sortBased.fallbackThreshold": 100_000}
 
 
-def supporter_growth(links: DataFrame, precision: int, max_hops: int | None = None) -> DataFrame:
-    """``page_id`` and ``gains``, whose h-th element estimates the other pages exactly h links upstream.
+@contextmanager
+def _growing_sketches(links: DataFrame, precision: int) -> Iterator[tuple[Propagation, DataFrame]]:
+    """The propagation and its first state. ``gain`` estimates the other pages exactly ``hops`` links upstream.
 
     A sketch has ``2 ** precision`` registers, for a standard error of ``1.04 / sqrt(2 ** precision)``;
-    small counts are close to exact. Without ``max_hops`` the sketches grow until none changes.
+    small counts are close to exact.
     """
-    gather = [F.hll_union_agg("sketch").alias("sketch"), own("reach").alias("before"), own("gains").alias("gains")]
-    reach = F.greatest(F.hll_sketch_estimate("sketch"), "before")
-    gain = reach - F.col("before")
-    update = ["sketch", reach.alias("reach"), F.array_append("gains", gain).alias("gains"), (gain > 0).alias("active")]
+    gather = {"heard": F.hll_union_agg("sketch"), "distance": F.max("hops") + 1}
+    sketch = F.when(F.col("distance").isNull(), F.col("sketch")).otherwise(F.hll_union("sketch", "heard"))
+    gain = F.greatest(F.hll_sketch_estimate(sketch) - F.col("reach"), F.lit(0))
+    update = {
+        "sketch": sketch,
+        "hops": F.col("distance"),
+        "gain": gain,
+        "reach": F.col("reach") + gain,
+        "centrality": F.col("centrality") + gain / F.coalesce("distance", F.lit(1)),
+        "active": gain > 0,
+    }
     with (
         adjacency(between_pages(links), state_bytes=PAGE_STATE_BYTES + 2**precision) as graph,
         scoped_settings(links.sparkSession, SKETCH_SETTINGS),
     ):
-        state = graph.pages.groupBy("page_id").agg(F.hll_sketch_agg("page_id", precision).alias("sketch"))
-        state = state.withColumns(
-            {"reach": F.lit(1).cast("bigint"), "gains": F.array().cast("array<bigint>"), "active": F.lit(True)}
-        )
-        growth = Propagation(graph, gather, update)
-        if max_hops is None:
-            return growth.settle(state).select("page_id", "gains")
-        for _ in range(max_hops):
-            state = growth.step(state)
-        return cut(state.select("page_id", "gains"))
+        sketches = graph.pages.groupBy("page_id").agg(F.hll_sketch_agg("page_id", precision).alias("sketch"))
+        state = sketches.selectExpr("*", "0 AS hops", "0L AS gain", "1L AS reach", "0D AS centrality", "true AS active")
+        yield Propagation(graph, gather, update), state
 
 
 def supporter_counts(links: DataFrame, max_hops: int = 4, precision: int = 9) -> DataFrame:
     """Per page and ``hops`` up to ``max_hops``: the estimated other pages that reach it within that many."""
-    within = F.aggregate(F.slice("gains", 1, F.col("hops")), F.lit(0).cast("bigint"), lambda total, gain: total + gain)
-    return (
-        supporter_growth(links, precision, max_hops)
-        .withColumn("hops", F.explode(F.sequence(F.lit(1), F.lit(max_hops))))
-        .select("page_id", "hops", within.alias("supporters"))
-    )
+    with _growing_sketches(links, precision) as (growth, state):
+        levels = growth.levels(state, ["hops", "gain"], pause_after=max_hops)
+    gains = reduce(DataFrame.union, levels, state.select("page_id", "hops", "gain"))
+    within = [F.sum(F.when(F.col("hops") <= hops, F.col("gain"))) for hops in range(1, max_hops + 1)]
+    counts = gains.groupBy("page_id").agg(F.array(*within).alias("within")).select("page_id", F.posexplode("within"))
+    return counts.selectExpr("page_id", "pos + 1 AS hops", "col AS supporters")
 
 
 def harmonic_centrality(links: DataFrame, precision: int = 10) -> DataFrame:
     """Per page, the estimated sum of 1 / distance over all other pages that reach it."""
-    terms = F.transform("gains", lambda gain, index: gain / (index + 1))
-    centrality = F.aggregate(terms, F.lit(0.0), lambda total, term: total + term)
-    return supporter_growth(links, precision).select("page_id", centrality.alias("centrality"))
+    with _growing_sketches(links, precision) as (growth, state):
+        return growth.settle(state).select("page_id", "centrality")
 
 
 def distance_distribution(links: DataFrame, precision: int = 9, effective_share: float = 0.9) -> DataFrame:
     """The estimated ordered pairs within each number of ``hops``, and where ``effective_share`` is passed."""
-    per_distance = (
-        supporter_growth(links, precision)
-        .select(F.posexplode("gains").alias("index", "gain"))
-        .where(F.col("gain") > 0)
-        .groupBy((F.col("index") + 1).alias("hops"))
-        .agg(F.sum(F.col("gain").cast("double")).alias("gained"))
-    )
+    with _growing_sketches(links, precision) as (growth, state):
+        gains = reduce(DataFrame.union, growth.levels(state, ["hops", "gain"]))
+    per_distance = gains.groupBy("hops").agg(F.sum(F.col("gain").cast("double")).alias("gained"))
     # One row per distance is left, so a window over all of them is small.
     pair_count = F.sum("gained").over(Window.orderBy("hops"))
     threshold = effective_share * F.sum("gained").over(Window.partitionBy())

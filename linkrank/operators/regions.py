@@ -7,7 +7,7 @@ from linkrank.operators.components import strong_components
 from linkrank.operators.links import both_ways, counted_links, link_ends, simple_links
 from linkrank.plans.adjacency import adjacency
 from linkrank.plans.lineage import store
-from linkrank.plans.propagation import Propagation, is_own_row
+from linkrank.plans.propagation import Propagation
 from linkrank.plans.skew import join_ends
 
 
@@ -45,12 +45,10 @@ def _reach_flags(links: DataFrame, core: DataFrame) -> DataFrame:
         "to_out": backward & (F.col("to_out") | F.col("from_core")),
         "connected": F.col("connected"),
     }
-    flag_count = sum(F.col(flag).cast("int") for flag in passed_on)
-    gather = [
-        *(F.bool_or(F.when(is_own_row(), F.col(flag)).otherwise(rule)).alias(flag) for flag, rule in passed_on.items()),
-        F.max(F.when(is_own_row(), flag_count).otherwise(0)).alias("flags_before"),
-    ]
-    update = [*passed_on, (flag_count > F.col("flags_before")).alias("active")]
+    gather = {f"heard_{flag}": F.count_if(rule) > 0 for flag, rule in passed_on.items()}
+    held = {flag: F.col(flag).eqNullSafe(True) for flag in passed_on}
+    update = {flag: held[flag] | F.col(f"heard_{flag}") for flag in passed_on}
+    update["active"] = F.greatest(*(F.col(f"heard_{flag}") & ~held[flag] for flag in passed_on))
     state = core.select("page_id", *(F.lit(True).alias(flag) for flag in [*passed_on, "active"]))
     with adjacency(both_ways(links)) as graph:
         return Propagation(graph, gather, update).settle(state)

@@ -49,10 +49,12 @@ def _with_copies(links: DataFrame) -> DataFrame:
 
 def degrees(links: DataFrame) -> DataFrame:
     """Every end of a link as ``page_id``, with its ``out_degree`` and ``in_degree``."""
-    ends = _with_copies(links).select(F.posexplode(F.array("src", "dst")).alias("end", "page_id"), "copies")
+    targets = F.col("dsts") if "dsts" in links.columns else F.array("dst")
+    pages = F.posexplode(F.array_prepend(targets, F.col("src"))).alias("end", "page_id")
+    ends = _with_copies(links).withColumn("targets", F.size(targets)).select(pages, "copies", "targets")
     return ends.groupBy("page_id").agg(
-        F.sum((1 - F.col("end")) * F.col("copies")).alias("out_degree"),
-        F.sum(F.col("end") * F.col("copies")).alias("in_degree"),
+        F.sum(F.expr("IF(end = 0, copies * targets, 0)")).alias("out_degree"),
+        F.sum(F.expr("IF(end = 0, 0, copies)")).alias("in_degree"),
     )
 
 
@@ -114,6 +116,8 @@ class Adjacency:
 
     def _group_links(self) -> DataFrame:
         links = self._links
+        if "dsts" in links.columns:
+            return links if self._hubs is None else self._cut_lists(links)
         traits = [name for name in links.columns if name not in ("src", "dst", "copies")]
         if self._hubs is not None:
             # Copies of one link would all be dealt to the same piece, so they are merged first.
@@ -122,6 +126,13 @@ class Adjacency:
         groups = links.repartition(*self._keys()).groupBy(*self._keys(), *traits, "copies")
         return groups.agg(F.collect_list("dst").alias("dsts"))
 
+    def _cut_lists(self, lists: DataFrame) -> DataFrame:
+        size = rows_per_piece(lists.sparkSession)
+        slices = F.transform(F.sequence(F.lit(1), F.size("dsts"), F.lit(size)), lambda at: F.slice("dsts", at, size))
+        # The number spreads equal lists over the pieces. They are stored before anything depends on it.
+        short = lists.withColumn("dsts", F.explode(slices)).withColumn("number", F.monotonically_increasing_id())
+        return deal_to_pieces(short, self._hubs.withColumnRenamed("page_id", "src"), ["src"]).drop("number")
+
     def _hold(self, lists: DataFrame) -> DataFrame:
         # A table rather than a checkpoint: Spark finds a cached checkpoint only once in a plan.
         held = store(lists).repartition(*self._keys()).persist()
@@ -133,6 +144,7 @@ class Adjacency:
 def adjacency(links: DataFrame, state_bytes: int = PAGE_STATE_BYTES) -> Iterator[Adjacency]:
     """Lay out ``links`` (``src``, ``dst`` and any further columns) for the length of a ``with`` block.
 
+    Rows with a non-empty array ``dsts`` in place of ``dst`` are kept as lists, which saves shuffling every link.
     A column ``copies`` lets a row stand for that many links. ``links`` is read twice, so store it first if
     it is costly. ``state_bytes`` is the most state that the loop keeps per page. The block runs under
     ``LOOP_SETTINGS``; checkpoint its results before it ends.

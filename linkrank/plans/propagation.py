@@ -1,7 +1,7 @@
 """Passing page state along links until it stops changing."""
 
 import math
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -16,37 +16,77 @@ STRIDE = 5
 class Propagation:
     """A join and an aggregation, repeated over a state table that has ``page_id`` and ``active``.
 
-    In each iteration a page receives the rows of the active pages that link to it, and its own row (at
-    least once), for which :func:`is_own_row` holds. ``gather`` aggregates those rows per page, and
-    ``update`` makes the next state from the aggregates. Sending the own row along, instead of joining
-    it back, keeps the plan a chain, so that several iterations run as one job. Columns named in ``per``
-    tell independent propagations over the same graph apart.
+    In each iteration the active pages send their rows, with the link's columns, along their links. ``gather``
+    names aggregates of the rows that a page receives. ``update`` gives new values to state columns from those
+    aggregates and the page's old state, which is null if it had none; a null ``active`` is false. Columns named
+    in ``per`` tell independent propagations over the same graph apart.
+
+    Only the frontier is shuffled. At each checkpoint the inactive pages come to rest in a table that stays
+    partitioned, where a later message finds them by a local join. Until then a touched page sends its own row
+    along, which keeps the plan a chain, so that a whole stride runs as one job.
     """
 
     def __init__(
-        self, graph: Adjacency, gather: Sequence[Column], update: Sequence[Column | str], per: Sequence[str] = ()
+        self, graph: Adjacency, gather: Mapping[str, Column], update: Mapping[str, Column], per: Sequence[str] = ()
     ):
         self._graph = graph
         self._key = ["page_id", *per]
-        self._gather = gather
-        self._update = update
+        self._gather = [aggregate.alias(name) for name, aggregate in gather.items()]
+        self._update = {**update, "active": F.coalesce(update["active"], F.lit(False))}
         targets = F.coalesce(F.when(F.col("active"), F.col("dsts")), F.array())
         self._receivers = F.posexplode(F.array_prepend(targets, F.col("page_id"))).alias("slot", "page_id")
 
-    def step(self, state: DataFrame) -> DataFrame:
-        """The plan of one more iteration."""
-        rows = self._graph.attach(state, "left").select(self._receivers, F.expr("* EXCEPT (page_id, dsts)"))
-        return rows.groupBy(*self._key).agg(*self._gather).select(*self._key, *self._update)
+    def step(self, touched: DataFrame, resting: DataFrame | None = None) -> DataFrame:
+        """The plan of one iteration: the new state of the ``touched`` pages and of those that they reach."""
+        own = [name for name in touched.columns if name not in self._key]
+        sent = self._graph.attach(touched, "left").select(self._receivers, F.expr("* EXCEPT (page_id, dsts)"))
+        heard = [name for name in sent.columns if name not in ("slot", *self._key)]
+        rows = (
+            sent.selectExpr(
+                *self._key,
+                *(f"IF(slot = 0, {name}, NULL) AS own_{name}" for name in own),
+                *(f"IF(slot > 0, {name}, NULL) AS {name}" for name in heard),
+            )
+            .groupBy(*self._key)
+            .agg(*(F.expr(f"first(own_{name}, true) AS {name}") for name in own), *self._gather)
+        )
+        if resting is not None:
+            at_rest = {name: f"resting_{name}" for name in resting.columns if name not in self._key}
+            found = resting.toDF(*(at_rest.get(name, name) for name in resting.columns))
+            woken = {name: f"IF(active IS NULL, {old}, {name}) AS {name}" for name, old in at_rest.items()}
+            columns = [woken.get(name, name) for name in rows.columns]
+            rows = rows.hint("shuffle_hash").join(found, self._key, "left").selectExpr(*columns)
+        return rows.withColumns(self._update).select(*self._key, *own)
 
     def settle(self, state: DataFrame, pause_after: float = math.inf) -> DataFrame:
-        """Iterate until no page is active, or for ``pause_after`` iterations, and checkpoint the state."""
-        done = 0
+        """Iterate until no page is active, or for ``pause_after`` iterations, and checkpoint the state of all."""
+        return self._run(state, pause_after, [])[0]
+
+    def levels(self, state: DataFrame, names: Sequence[str], pause_after: float = math.inf) -> list[DataFrame]:
+        """Iterate likewise, and return for each iteration the pages active after it, with the columns ``names``."""
+        return self._run(state, pause_after, ["active", *names])[1]
+
+    def _run(self, state: DataFrame, iterations: float, recorded: list[str]) -> tuple[DataFrame, list[DataFrame]]:
+        resting, levels = None, []
         while True:
-            for _ in range(STRIDE):
-                state = self.step(state)
-            state, done = cut(state), done + STRIDE
-            if done >= pause_after or is_settled(state):
-                return state
+            records = [{f"{name}_{turn}": name for name in recorded} for turn in range(min(STRIDE, iterations))]
+            touched = state
+            for record in records:
+                copies = (f"{name} AS {copy}" for copy, name in record.items())
+                touched = self.step(touched, resting).selectExpr("*", *copies)
+            touched, iterations = cut(touched), iterations - len(records)
+            for record in filter(None, records):
+                level = touched.select(*self._key, *record).toDF(*self._key, *recorded)
+                levels.append(level.where("active").drop("active"))
+            touched = touched.select(*state.columns)
+            if resting is None:
+                resting = touched
+            else:
+                untouched = resting.join(touched.hint("shuffle_hash"), self._key, "left_anti")
+                resting = cut(untouched.unionByName(touched))
+            if not iterations or is_settled(touched):
+                return resting, levels
+            state = touched.where("active")
 
 
 def is_settled(state: DataFrame) -> bool:
@@ -54,19 +94,9 @@ def is_settled(state: DataFrame) -> bool:
     return state.where("active").isEmpty()
 
 
-def is_own_row() -> Column:
-    """Inside ``gather``: whether a received row is the page's own state rather than a linker's."""
-    return F.col("slot") == 0
-
-
-def own(name: str) -> Column:
-    """Inside ``gather``: the page's own value of a state column, null if it had no state."""
-    return F.max(F.when(is_own_row(), F.col(name)))
-
-
 def received(amount: Column) -> Column:
-    """Inside ``gather``: the sum of ``amount`` over the links from active pages."""
-    return F.sum(F.when(is_own_row(), 0).otherwise(amount * F.col("copies")))
+    """Inside ``gather``: the sum of ``amount`` over the links from active pages, 0 if there are none."""
+    return F.coalesce(F.sum(amount * F.col("copies")), F.lit(0))
 
 
 def path_sums(links: DataFrame, starts: DataFrame) -> DataFrame:
@@ -75,8 +105,8 @@ def path_sums(links: DataFrame, starts: DataFrame) -> DataFrame:
     Returns ``page_id`` and ``arrived``, the total that reached the page over one link or more.
     """
     state = starts.select("page_id", "amount", F.lit(0.0).alias("arrived"), F.lit(True).alias("active"))
-    gather = [received(F.col("amount") * F.col("weight")).alias("amount"), own("arrived").alias("arrived")]
-    arrived = F.coalesce("arrived", F.lit(0.0)) + F.col("amount")
-    update = ["amount", arrived.alias("arrived"), (F.col("amount") > 0).alias("active")]
+    gather = {"inflow": received(F.col("amount") * F.col("weight"))}
+    inflow = F.col("inflow")
+    update = {"amount": inflow, "arrived": F.coalesce("arrived", F.lit(0.0)) + inflow, "active": inflow > 0}
     with adjacency(links) as graph:
         return Propagation(graph, gather, update).settle(state).select("page_id", "arrived")
