@@ -3,86 +3,126 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from linkrank.functions.sets import jaccard
-from linkrank.operators.links import simple_links
+from linkrank.functions.sets import fingerprint, jaccard
+from linkrank.operators.links import LINK, between_pages, simple_links
 from linkrank.plans.lineage import store
-from linkrank.plans.numbering import first_rows, top_per_group
+from linkrank.plans.numbering import top_per_group
 from linkrank.plans.skew import SELF_JOIN_FAN_OUT, join_ends, skew_join
 
 # A linker with more links than this is a hub, whose destinations are never paired up one by one.
 HUB_LINKS = 100
 
-# Size bound of the broadcast hub list and of a page's hub set. Smaller linkers are treated as ordinary.
-MAX_HUBS = 4_096
+# The most hubs of one page whose combinations are spelled out; under its others it is compared directly.
+MAX_COMBINED_HUBS = 16
 
+LEANEST_FIRST = ["linkers", "page_id"]
 
-def cocited_pages(links: DataFrame, k: int = 5, hub_links: int = HUB_LINKS, max_hubs: int = MAX_HUBS) -> DataFrame:
+
+def cocited_pages(links: DataFrame, k: int = 5, hub_links: int = HUB_LINKS) -> DataFrame:
     """Each page's ``k`` partners with the most similar set of linkers, among those sharing two or more.
 
     The result is exact. Pairs that share an ordinary linker are counted directly and then credited with
     their shared hubs. Pairs that share only hubs could be quadratic in number, but few of them can win.
     """
-    links = store(simple_links(links))
-    sizes = links.groupBy("src").count().where(F.col("count") > hub_links)
-    hubs = store(first_rows(sizes, [F.desc("count"), "src"], max_hubs).select("src", F.col("place").alias("hub")))
-    citations = links.join(F.broadcast(hubs), "src", "left").withColumnsRenamed({"src": "linker", "dst": "page_id"})
-    pages = store(
-        citations.groupBy("page_id")
-        .agg(F.count("*").alias("linkers"), F.sort_array(F.collect_list("hub")).alias("hubs"))
-        .where(F.col("linkers") > 1)
-    )
-    ordinary = citations.where(F.col("hub").isNull()).drop("hub")
-    candidates = store(_pairs_by_ordinary_linkers(ordinary, pages).unionByName(_best_pairs_by_hubs(pages, k)))
+    citations = Citations(links, hub_links)
+    by_hubs = citations.best_pairs_by_hubs(k).select(F.least(*LINK), F.greatest(*LINK), F.lit(0))
+    pairs = citations.pairs_by_ordinary_linkers().union(by_hubs).groupBy(*LINK).agg(F.sum("ordinary").alias("ordinary"))
     scored = (
-        join_ends(candidates, pages)
-        .withColumn("shared_linkers", F.col("ordinary") + F.size(F.array_intersect("src_hubs", "dst_hubs")))
+        citations.with_shared_hubs(store(pairs))
+        .withColumn("shared_linkers", F.col("ordinary") + F.col("shared_hubs"))
         .where(F.col("shared_linkers") > 1)
         .select(
             F.stack(F.lit(2), "src", "dst", "dst", "src").alias("page_id", "related_id"),
             "shared_linkers",
             jaccard("shared_linkers", "src_linkers", "dst_linkers").alias("similarity"),
         )
-        # A pair found both ways is counted in full only by its ordinary linkers.
-        .groupBy("page_id", "related_id")
-        .agg(F.max("shared_linkers").alias("shared_linkers"), F.max("similarity").alias("similarity"))
     )
     best = top_per_group(scored, ["page_id"], [F.desc("similarity"), "related_id"], k)
     return best.select("page_id", "place", "related_id", "shared_linkers", "similarity")
 
 
-def _pairs_by_ordinary_linkers(citations: DataFrame, pages: DataFrame) -> DataFrame:
-    """Pairs and their shared ``ordinary`` linkers, wherever shared hubs could bring the count to two."""
-    hub_bits = F.expr("aggregate(hubs, 0L, (bits, hub) -> bits | shiftleft(1L, hub % 64))")
-    cited = store(skew_join(citations, pages.select("page_id", hub_bits.alias("bits")), "page_id"))
-    one, other = (cited.withColumnsRenamed({"page_id": end, "bits": f"{end}_bits"}) for end in ("src", "dst"))
-    may_share_hub = F.col("src_bits").bitwiseAND(F.col("dst_bits")) != 0
-    return (
-        skew_join(one, other, "linker", fan_out=SELF_JOIN_FAN_OUT)
-        .where(F.col("src") < F.col("dst"))
-        .groupBy("src", "dst", may_share_hub.alias("may_share_hub"))
-        .agg(F.count("*").alias("ordinary"))
-        .where((F.col("ordinary") > 1) | F.col("may_share_hub"))
-        .drop("may_share_hub")
-    )
+class Citations:
+    """Who links to each page, split into ordinary linkers and hubs. No row ever lists all of a page's hubs."""
 
+    def __init__(self, links: DataFrame, hub_links: int):
+        links = store(simple_links(links)).toDF("linker", "page_id")
+        sized = store(skew_join(links, links.groupBy("linker").agg(F.count("*").alias("reach")), "linker"))
+        self._ordinary = sized.where(F.col("reach") <= hub_links).drop("reach")
+        self._by_hubs = sized.where(F.col("reach") > hub_links)
+        hub_sets = self._by_hubs.groupBy("page_id").agg(
+            F.count("*").alias("hubs"),
+            fingerprint("linker").alias("hub_set"),
+            F.expr("bit_or(shiftleft(1L, hash(linker) & 63))").alias("bits"),
+        )
+        cited = links.groupBy("page_id").agg(F.count("*").alias("linkers")).where(F.col("linkers") > 1)
+        self._pages = store(cited.join(hub_sets, "page_id", "left").fillna(0, ["hubs", "bits"]))
 
-def _best_pairs_by_hubs(pages: DataFrame, k: int) -> DataFrame:
-    """The partners that can reach a page's list on shared hubs alone.
+    def pairs_by_ordinary_linkers(self) -> DataFrame:
+        """Pairs and their shared ``ordinary`` linkers, wherever shared hubs could bring the count to two."""
+        cited = store(skew_join(self._ordinary, self._pages.select("page_id", "bits"), "page_id"))
+        one, other = (cited.withColumnsRenamed({"page_id": end, "bits": f"{end}_bits"}) for end in LINK)
+        may_share_hub = F.col("src_bits").bitwiseAND(F.col("dst_bits")) != 0
+        return (
+            one.join(other, "linker")
+            .where(F.col("src") < F.col("dst"))
+            .groupBy(*LINK, may_share_hub.alias("may_share_hub"))
+            .agg(F.count("*").alias("ordinary"))
+            .where((F.col("ordinary") > 1) | F.col("may_share_hub"))
+            .drop("may_share_hub")
+        )
 
-    Among partners that share equally many hubs with a page, fewer linkers mean higher similarity. So
-    ``k`` of them are enough, plus one in case the page itself is among them, and pages with the same set
-    of hubs have the same such partners.
-    """
-    cited = pages.where(F.size("hubs") > 1)
-    leanest_first = ["linkers", "page_id"]
-    # Sets that share two hubs share one that is the largest of neither, so each set's largest is skipped.
-    lesser_hub = F.explode(F.slice("hubs", 2, F.size("hubs"))).alias("hub")
-    hub_sets = store(cited.select("hubs").distinct().select(F.col("hubs").alias("own_hubs"), lesser_hub))
-    contenders = top_per_group(cited, ["hubs"], leanest_first, k + 1).select("page_id", "linkers", "hubs", lesser_hub)
-    shared = F.array_intersect("own_hubs", "hubs")
-    meetings = skew_join(hub_sets, contenders, "hub", fan_out=SELF_JOIN_FAN_OUT)
-    once_each = meetings.where(F.col("hub") == F.array_max(shared)).withColumn("shared", F.size(shared))
-    partners = top_per_group(once_each, ["own_hubs", "shared"], leanest_first, k + 1)
-    partners = partners.select(F.col("own_hubs").alias("hubs"), F.col("page_id").alias("dst"))
-    paired = skew_join(cited, partners, "hubs", fan_out=k).where("page_id <> dst")
-    return paired.select(F.col("page_id").alias("src"), "dst", F.lit(0).cast("bigint").alias("ordinary"))
+    def best_pairs_by_hubs(self, k: int) -> DataFrame:
+        """The partners that can reach a page's list on shared hubs alone.
+
+        Among partners that share equally many hubs with a page, fewer linkers mean higher similarity. So
+        ``k`` of them are enough, plus one in case the page itself is among them, and pages with the same set
+        of hubs have the same such partners.
+        """
+        scored = self.with_shared_hubs(store(self.hub_candidates(k))).where(F.col("shared_hubs") > 1)
+        partners = top_per_group(scored, ["src_hub_set", "shared_hubs"], ["dst_linkers", "dst"], k + 1)
+        pages = self._pages.where(F.col("hubs") > 1).select("page_id", "hub_set").toDF("src", "src_hub_set")
+        return between_pages(skew_join(pages, partners.select("src_hub_set", "dst"), "src_hub_set", fan_out=k))
+
+    def hub_candidates(self, k: int) -> DataFrame:
+        """For one page of each set of hubs, as ``src``, pages ``dst`` that include its best partners by hubs.
+
+        Such a partner is among the ``k + 1`` leanest pages under the combination of hubs that the two share. So
+        a page files itself under every combination of its largest hubs, for as long as that is cheaper than
+        meeting all the pages of the next one, and meets only the leaders there.
+        """
+        contenders = top_per_group(self._pages.where(F.col("hubs") > 1), ["hub_set"], LEANEST_FIRST, k + 1)
+        contenders = contenders.select(*LEANEST_FIRST, (F.col("place") == 1).alias("asks"))
+        entries = store(skew_join(self._by_hubs, contenders, "page_id"))
+        largest = top_per_group(entries, ["page_id"], [F.desc("reach"), "linker"], MAX_COMBINED_HUBS)
+        combined = store(largest.where((k + 1) * (F.pow(2, F.col("place") - 1) - 1) < F.col("reach")))
+
+        masks = F.sequence(F.lit(1), F.pow(2, F.size("hubs")).cast("int") - 1)
+        combination = F.filter("hubs", lambda _, position: F.getbit("mask", position) == 1)
+        filed = store(
+            combined.groupBy(*contenders.columns)
+            .agg(F.sort_array(F.collect_list("linker")).alias("hubs"))
+            .withColumn("mask", F.explode(masks))
+            .where(F.bit_count("mask") > 1)
+            .select(*contenders.columns, combination.alias("combination"))
+        )
+        leaders = top_per_group(filed, ["combination"], LEANEST_FIRST, k + 1)
+        leaders = leaders.selectExpr("combination", "page_id AS dst")
+        led = skew_join(filed.where("asks"), leaders, "combination", fan_out=k).selectExpr("page_id AS src", "dst")
+
+        uncombined = entries.join(combined, ["page_id", "linker"], "left_anti")
+        others = uncombined.select("linker", "page_id", "asks").toDF("linker", "other", "other_asks")
+        both_ways = F.stack(F.lit(2), "page_id", "other", "asks", "other", "page_id", "other_asks").alias(*LINK, "asks")
+        met = skew_join(entries, others, "linker", fan_out=SELF_JOIN_FAN_OUT).select(both_ways).where("asks")
+        return led.union(met.select(*LINK)).distinct()
+
+    def with_shared_hubs(self, pairs: DataFrame) -> DataFrame:
+        """Add both pages' columns, and ``shared_hubs`` by looking up the hubs of the page that has fewer."""
+        sized = store(join_ends(pairs, self._pages))
+        swapped = F.col("src_hubs") > F.col("dst_hubs")
+        fewer, more = (F.when(swapped, F.col(one)).otherwise(F.col(other)) for one, other in (LINK[::-1], LINK))
+        probes = sized.where("src_bits & dst_bits <> 0").select(*LINK, fewer.alias("page_id"), more.alias("other"))
+        hubs = self._by_hubs.select("linker", "page_id")
+        tried = store(skew_join(probes, hubs, "page_id").drop("page_id"))
+        confirmed = skew_join(tried, hubs.toDF("linker", "other"), ["linker", "other"], "left_semi")
+        shared = confirmed.groupBy(*LINK).agg(F.count("*").alias("shared_hubs"))
+        return sized.join(shared, LINK, "left").fillna(0, ["shared_hubs"])

@@ -57,9 +57,9 @@ def _boosters(links: DataFrame, pages: DataFrame, min_share: float) -> DataFrame
         .toDF("page_id", "target_id", "linkers", "target_linkers")
     )
     # A page supports at most 1 / min_share targets, so each link into it is repeated at most that often.
-    chains = skew_join(links.toDF("linker", "page_id"), support.select("page_id", "target_id"), "page_id")
+    chains = store(skew_join(links.toDF("linker", "page_id"), support.select("page_id", "target_id"), "page_id"))
     insiders = links.union(pages.select("page_id", "page_id")).toDF("linker", "target_id")
-    inside = chains.join(insiders, ["linker", "target_id"], "left_semi").groupBy("page_id", "target_id").count()
+    inside = skew_join(chains, insiders, ["linker", "target_id"], "left_semi").groupBy("page_id", "target_id").count()
     return (
         support.join(inside, ["page_id", "target_id"], "left")
         .withColumn("inside_linkers", F.coalesce("count", F.lit(0)))
