@@ -1,61 +1,42 @@
-"""The best pages of a ranking run, forecast after its first iterations.
+"""The best pages of a ranking run, which is stopped once the remaining iterations can hardly change them.
 
-Soon nearly every page's change in rank is its previous change times one common factor, the *trend*, and
-the rest of that series can be summed without following a link. Only where a page departs from the trend,
-as in traps, chains and link farms, is the *surprise* followed through the remaining iterations.
+Each iteration shrinks the changes in rank by the damping factor. So the changes over the latest iterations,
+continued as a geometric series, tell how far ranks may still move. That is a strict bound on all changes
+together; for the largest single one, which is what counts here, it is an estimate and gets a safety margin.
 """
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from linkrank.operators.pagerank import CHECKPOINT_EVERY, DAMPING, ITERATIONS, RankLoop, plain_ranking, side_by_side
-from linkrank.operators.steps import sum_contributions
+from linkrank.operators.pagerank import DAMPING, ITERATIONS, RankLoop, plain_ranking, side_by_side
 from linkrank.plans.adjacency import adjacency
-from linkrank.plans.lineage import cut
 from linkrank.plans.numbering import first_rows
 
-FULL_ITERATIONS = 10
+# Iterations between two looks at the error. An even number, because link farms make ranks swing back and forth.
+CHECK_EVERY = 8
+
+SAFETY_MARGIN = 1.25
 
 
 def estimate_top_pages(
-    links: DataFrame, k: int = 100, resolution: float = 0.002, iterations: int = ITERATIONS, damping: float = DAMPING
+    links: DataFrame, k: int = 100, relative_error: float = 0.1, iterations: int = ITERATIONS, damping: float = DAMPING
 ) -> DataFrame:
     """``page_id``, ``estimated_rank`` and ``place`` of the ``k`` best pages after ``iterations`` iterations.
 
-    Surprises below ``resolution`` times the starting rank are not followed. With a resolution of 0 the
-    estimates are exact.
+    The run ends when no listed page can still move by ``relative_error`` of its rank, nor any other by that
+    share of the last listed rank. With an error of 0 the estimates are exact.
     """
-    if iterations <= FULL_ITERATIONS:
-        raise ValueError(f"A run of up to {FULL_ITERATIONS} iterations leaves nothing to forecast.")
+    best_first = [F.desc("page_rank"), "page_id"]
     with adjacency(links) as graph:
         loop = RankLoop(graph, graph.pages, [plain_ranking(graph, damping=damping)])
-        changes = _last_changes(loop)
-        trend = changes.agg(F.try_divide(F.sum("change"), F.sum("earlier_change"))).first()[0] or 0.0
-        trend = min(max(trend, 0.0), damping)
-        is_noticeable = F.abs("page_rank") >= resolution / max(graph.source_count, 1)
-        surprise = (F.col("change") - trend * F.col("earlier_change")).alias("page_rank")
-        surprises = changes.select("page_id", surprise).where(is_noticeable)
-
-        # Horner's scheme: what enters with `weight` now is passed on once in each iteration still to come.
-        arriving, weight = surprises.where(F.lit(False)), 0.0
-        for done in range(1, iterations - FULL_ITERATIONS + 1):
-            weight = 1 + trend * weight
-            moving = sum_contributions(arriving.union(_scaled(surprises, weight))).where(is_noticeable)
-            arriving = loop.sent(_scaled(moving if done % CHECKPOINT_EVERY else cut(moving), damping))
-
-        on_trend = changes.select("page_id", F.col("page_rank") + trend * weight * F.col("change"))
-        estimates = sum_contributions(arriving.union(on_trend)).withColumnRenamed("page_rank", "estimated_rank")
-        best = cut(first_rows(estimates, [F.desc("estimated_rank"), "page_id"], k))
-    return best.select("page_id", "estimated_rank", "place")
-
-
-def _last_changes(loop: RankLoop) -> DataFrame:
-    """``page_rank`` after the full iterations, and its last two changes."""
-    older = loop.run(FULL_ITERATIONS - 2)
-    old = loop.advance(older, 1)
-    ranks = side_by_side(older=older, old=old, page_rank=loop.advance(old, 1))
-    return cut(ranks.selectExpr("page_id", "page_rank", "page_rank - old AS change", "old - older AS earlier_change"))
-
-
-def _scaled(amounts: DataFrame, factor: float) -> DataFrame:
-    return amounts.withColumn("page_rank", factor * F.col("page_rank"))
+        checks = max(iterations // CHECK_EVERY - 1, 0)
+        ranks = loop.run(iterations - checks * CHECK_EVERY)
+        for left in reversed(range(checks)):
+            earlier, ranks = ranks, loop.advance(ranks, CHECK_EVERY)
+            to_come = sum(damping ** (CHECK_EVERY * later) for later in range(1, left + 1))
+            last_listed = ranks.orderBy(*best_first).limit(k).agg(F.min("page_rank")).scalar()
+            change = F.try_divide(F.abs(F.col("now") - F.col("earlier")), F.greatest("now", last_listed))
+            changes = side_by_side(earlier=earlier, now=ranks).select(change.alias("change"))
+            if to_come and SAFETY_MARGIN * to_come * (changes.agg(F.max("change")).first()[0] or 0) < relative_error:
+                break
+    return first_rows(ranks, best_first, k).select("page_id", F.col("page_rank").alias("estimated_rank"), "place")

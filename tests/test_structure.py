@@ -12,18 +12,28 @@ from linkrank.operators import (
     components,
     dumps,
     farms,
+    forecast,
     mirrors,
     reach,
     regions,
     walks,
 )
 from linkrank.operators.links import link_ends
+from linkrank.operators.pagerank import link_pagerank
+from linkrank.plans.adjacency import Adjacency
+from linkrank.plans.propagation import Propagation
 from tests import awkward_site, brute_force, expectations
 from tests.frames import dicts, frame, lines_frame, links_frame, links_in, tuples
 
 AWKWARD = awkward_site.links()
 
 
+def count_calls(monkeypatch, owner, name):
+    calls, original = [], getattr(owner, name)
+    monkeypatch.setattr(owner, name, lambda *arguments: calls.append(name) or original(*arguments))
+    return calls
+
+
 def test_weak_components_contract_long_paths(spark, monkeypatch):
     monkeypatch.setattr(components, "CONTRACT_AFTER", 5)
     links = [*AWKWARD, *pairwise(range(1_000, 1_400))]
@@ -32,6 +42,25 @@ def test_weak_components_contract_long_paths(spark, monkeypatch):
     assert dict(found.drop("component_size").collect()) == brute_force.weak_components(links)
 
 
+def test_strong_components_contract_rings_and_chains(spark, monkeypatch):
+    def path(*pages):
+        return list(pairwise(pages))
+
+    steps = count_calls(monkeypatch, Propagation, "step")
+    links = path(*range(1_000, 1_400), 1_000) + path(1, 2, 1, *range(2_000, 2_200), 2, *range(3_000, 3_200))
+    graph = links_frame(spark, links)
+    expectations.check_strong_components(dicts(components.strong_components(link_ends(graph), graph)), links)
+    assert len(steps) < 60
+
+
+def test_top_pages_take_fewer_passes_over_the_links_than_the_exact_run(spark, medium_tables, monkeypatch):
+    passes, links = count_calls(monkeypatch, Adjacency, "attach"), links_in(medium_tables)
+    expectations.check_top_pages(dicts(forecast.estimate_top_pages(links_frame(spark, links))), links)
+    estimated = len(passes)
+    link_pagerank(links_frame(spark, links))
+    assert estimated < 0.7 * (len(passes) - estimated)
+
+
 def test_bow_tie_without_a_cycle_centers_on_the_lowest_id(spark):
     links = [(5, 2), (2, 3), (5, 4), (4, 3), (1, 1)]
     expectations.check_bow_tie(dicts(regions.bow_tie_regions(links_frame(spark, links))), links)
@@ -42,9 +71,26 @@ def test_core_numbers_beyond_one_pass(spark):
     expectations.check_core_numbers(dicts(cohesion.core_numbers(links_frame(spark, links))), links)
 
 
-@pytest.mark.parametrize(("hub_links", "max_hubs"), [(2, 100), (3, 4)])
-def test_cocitation_is_exact_wherever_hubs_begin(spark, hub_links, max_hubs):
+def overlapping_hubs(page_count):
+    """Every page is linked from four of twenty hubs, so that nearly all pages have different sets of hubs."""
+    rng = random.Random(5)
+    return [(hub, page) for page in range(1_000, 1_000 + page_count) for hub in rng.sample(range(500, 520), 4)]
+
+
+@pytest.mark.parametrize("hub_links", [2, 20])
+def test_cocitation_is_exact_wherever_hubs_begin(in_parallel, hub_links):
+    in_parallel(check_cocitation)
+
+
+def test_cocitation_candidates_do_not_grow_with_the_size_of_the_hubs(spark):
+    """Each page shares a hub with 1,900 others here, but meets at most six leaders per combination of its hubs."""
+    candidates = cocitation.Citations(links_frame(spark, overlapping_hubs(3_000)), hub_links=100).hub_candidates(k=5)
+    assert candidates.groupBy("src").count().agg({"count": "max"}).first()[0] <= 11 * 6
+
+
+def check_cocitation(spark, hub_links):
     links = [*AWKWARD, *((hub, page) for hub in (200, 201, 202) for page in range(hub - 190, 140))]
+    links += [*overlapping_hubs(220), *((hub, page) for hub in range(500, 520) for page in (2, 3))]
     linkers, partners = brute_force.targets_of(brute_force.simple(brute_force.turned(links))), {}
     for a, b, shared, jaccard in brute_force.overlaps(linkers):
         for page, other in ((a, b), (b, a)) if shared > 1 else ():
@@ -54,7 +100,7 @@ def test_cocitation_is_exact_wherever_hubs_begin(spark, hub_links, max_hubs):
         for page in sorted(partners)
         for place, partner in enumerate(sorted(partners[page], key=lambda partner: (-partner[2], partner[0]))[:5], 1)
     ]
-    assert tuples(cocitation.cocited_pages(links_frame(spark, links), 5, hub_links, max_hubs)) == expected
+    assert tuples(cocitation.cocited_pages(links_frame(spark, links), 5, hub_links)) == expected
 
 
 def test_no_mirror_is_missed_near_the_threshold(spark):
@@ -99,3 +145,25 @@ def test_planted_farms_are_found_unless_judged_good(spark):
 def test_estimates_keep_their_error_bounds(in_parallel, small_tables, estimate, check):
     links = links_in(small_tables) + [(awkward_site.LOWEST, awkward_site.HIGHEST), (-5, -5)]
     in_parallel(lambda spark, estimate, check: check(dicts(estimate(links_frame(spark, links))), links))
+
+
+def copies_of(links, count):
+    numbers = {page: number for number, page in enumerate(brute_force.pages_of(links))}
+    return [(numbers[src] * count + copy, numbers[dst] * count + copy) for src, dst in links for copy in range(count)]
+
+
+def neighbors_among_many_popular_pages(spark, links):
+    links = copies_of(links, 20)
+    expectations.check_personalized_neighbors(dicts(walks.personalized_neighbors(links_frame(spark, links))), links)
+
+
+def betweenness_on_many_islands(spark, links):
+    """The few starts on the large islands carry nearly all of the total, so one batch of starts is not enough."""
+    short_paths = [link for first in range(10**6, 10**6 + 3_000, 3) for link in pairwise(range(first, first + 3))]
+    links = copies_of(AWKWARD, 6) + short_paths
+    expectations.check_betweenness(dicts(betweenness.estimate_betweenness(links_frame(spark, links))), links)
+
+
+@pytest.mark.parametrize("check", [neighbors_among_many_popular_pages, betweenness_on_many_islands])
+def test_estimates_hold_on_graphs_of_many_parts(in_parallel, small_tables, check):
+    in_parallel(lambda spark, check: check(spark, links_in(small_tables)))
