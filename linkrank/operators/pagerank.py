@@ -56,13 +56,14 @@ class RankLoop:
 
     Between checkpoints the state is only what pages have received. A page's rank is worked out from that
     on its way out again, so an iteration needs one join, and the page table is joined only at the end.
+    Without ``per_page``, shares and jumps may not use the page table's columns, and the lists do not carry them.
     """
 
-    def __init__(self, graph: Adjacency, pages: DataFrame, rankings: Sequence[Ranking]):
+    def __init__(self, graph: Adjacency, pages: DataFrame, rankings: Sequence[Ranking], per_page: bool = True):
         for ranking in rankings:
             if ranking.damping is not None and not 0 <= ranking.damping <= 1:
                 raise ValueError(f"Damping must lie between 0 and 1, not {ranking.damping}.")
-        self._graph = graph.with_source_columns(pages)
+        self._graph = graph.with_source_columns(pages) if per_page else graph
         self.pages = pages
         self.rankings = rankings
 
@@ -116,14 +117,13 @@ def line_loop(lines: DataFrame, dampings: Mapping[str, float | None]) -> Iterato
     N counts lines. Lines that share a source are not merged: each passes on the source's whole rank.
     """
     page_count = steps.count_pages(lines)
-    links = steps.drop_dangling(lines).select("src", F.size("dsts").alias("line_length"), "dsts")
-    with adjacency(links.select("src", "line_length", F.explode("dsts").alias("dst"))) as graph:
+    with adjacency(steps.drop_dangling(lines).select("src", F.size("dsts").alias("line_length"), "dsts")) as graph:
         first_ranks = steps.initial_ranks(lines, page_count).withColumnRenamed("page_rank", "first_rank")
         rankings = [
             Ranking(name, F.col("first_rank"), 1 / F.col("line_length"), damping, one_in(page_count))
             for name, damping in dampings.items()
         ]
-        yield RankLoop(graph, store(graph.pages.join(first_ranks, "page_id", "full")), rankings)
+        yield RankLoop(graph, store(graph.pages.join(first_ranks, "page_id", "full")), rankings, per_page=False)
 
 
 def rank_lines(lines: DataFrame, dampings: Mapping[str, float | None], iterations: int = ITERATIONS) -> DataFrame:

@@ -13,7 +13,7 @@ from linkrank.plans.lineage import store
 from linkrank.plans.numbering import number_rows
 from linkrank.sources.sinks import write_table
 from linkrank.sources.tables import read_table
-from linkrank.sources.text import locate_lines, read_lines, scan_splits
+from linkrank.sources.text import locate_lines, locate_some, read_lines, scan_splits
 
 FILE_ORDER = ["file_name", "byte_offset"]
 
@@ -51,13 +51,13 @@ def read_links(spark: SparkSession, path: str, quarantine_path: str | None = Non
     and raises :class:`MalformedLinkError` for the first of them.
     """
     parsed = parse_once(scan_splits(spark, path))
-    located = locate_lines(parsed)
+    has_fault = F.col("fault").isNotNull()
     if quarantine_path is not None:
-        write_table(malformed(located), quarantine_path)
-    elif not parsed.where(F.col("fault").isNotNull()).isEmpty():
-        first = malformed(located).drop("line_text").orderBy(*FILE_ORDER).first()
+        write_table(malformed(locate_some(parsed, has_fault)), quarantine_path)
+    elif not parsed.where(has_fault).isEmpty():
+        first = malformed(locate_some(parsed, has_fault)).drop("line_text").orderBy(*FILE_ORDER).first()
         raise MalformedLinkError(f"{first.file_name}, byte {first.byte_offset}: {first.fault}")
-    return well_formed(located)
+    return well_formed(locate_lines(parsed))
 
 
 def read_titles(spark: SparkSession, path: str) -> DataFrame:

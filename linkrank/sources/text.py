@@ -1,19 +1,23 @@
 """Text files as rows that know their line number and byte offset.
 
-Lines end in LF or CRLF, and the last one may lack its line end. *File order* is by file name, then by
+Lines end in LF, CRLF or CR, and the last one may lack its line end. *File order* is by file name, then by
 position in the file. Spark reads a file in splits and packs them into tasks by size, so positions
 are worked out per split and then shifted by the totals of the splits before it.
 """
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from linkrank.plans.lineage import store
+from linkrank.plans.lineage import cut, store
 from linkrank.plans.numbering import total_before
+from linkrank.plans.skew import broadcast_if_few
 
 SPLIT = ["file_name", "file_path", "split_start"]
 BYTE_ORDER_MARK_SIZE = 3
 
+# A run is 2 ** RUN_BITS consecutive lines.
+RUN_BITS = 7
+
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
     """Every line under ``path``: ``file_name``, ``byte_offset``, ``line_no`` (from 1) and ``line_text``."""
@@ -22,16 +26,36 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
 
 def scan_splits(spark: SparkSession, path: str) -> DataFrame:
     """``line_text`` with the split it came from. Store the rows before passing them to :func:`locate_lines`."""
-    # Splitting on LF alone leaves a CR in the value, so that its length tells the bytes consumed.
-    return spark.read.text(path, lineSep="\n").select(
+    # Spark splits on LF alone here, and each line keeps its line end, so that its length tells the bytes consumed.
+    ended = F.concat("value", F.lit("\n"))
+    has_lone_cr = F.col("value").contains("\r") & F.col("value").rlike(r"\r(?!\z)")
+    lines = spark.read.text(path, lineSep="\n").select(
         F.url_decode(F.replace(F.col("_metadata.file_name"), F.lit("+"), F.lit("%2B"))).alias("file_name"),
         F.col("_metadata.file_path").alias("file_path"),
         F.col("_metadata.file_size").alias("file_size"),
         F.col("_metadata.file_block_start").alias("split_start"),
+        F.explode(F.when(has_lone_cr, F.split(ended, r"(?<=\r)(?!\n)")).otherwise(F.array(ended))).alias("line"),
+    )
+    return lines.select(
+        *SPLIT,
+        "file_size",
         F.monotonically_increasing_id().alias("position"),
-        (F.octet_length("value") + 1).alias("line_bytes"),
-        F.regexp_replace("value", r"\r\z", "").alias("line_text"),
+        F.octet_length("line").alias("line_bytes"),
+        F.regexp_replace("line", r"[\r\n]", "").alias("line_text"),
+    )
+
+
+def locate_some(scanned: DataFrame, is_wanted: Column) -> DataFrame:
+    """The wanted lines with their ``byte_offset``. A run of lines without one is shuffled as a single total."""
+    rows = scanned.withColumn("run", F.shiftright("position", RUN_BITS))
+    runs = broadcast_if_few(rows.where(is_wanted).select("run").distinct())
+    totals = (
+        rows.join(runs, "run", "left_anti")
+        .groupBy(*SPLIT, "file_size", "run")
+        .agg(F.min("position").alias("position"), F.sum("line_bytes").alias("line_bytes"))
     )
+    condensed = rows.join(runs, "run", "left_semi").unionByName(totals, allowMissingColumns=True)
+    return locate_lines(cut(condensed)).where(is_wanted).drop("run", "line_no")
 
 
 def locate_lines(scanned: DataFrame) -> DataFrame:

@@ -6,18 +6,20 @@ import pytest
 from pyspark.sql import functions as F
 
 from linkrank.functions.ordering import rounded_key
-from linkrank.operators.pagerank import RankLoop, plain_ranking
+from linkrank.operators.pagerank import RankLoop, line_loop, plain_ranking
 from linkrank.operators.report import top_k
 from linkrank.plans.adjacency import LOOP_SETTINGS, adjacency
 from linkrank.plans.lineage import scratch_scope, shared_folder, store
 from linkrank.plans.numbering import number_rows, top_per_group
+from linkrank.plans.propagation import Propagation
 from linkrank.plans.skew import ROWS_PER_PIECE_SETTING, skew_join
 from linkrank.session import scoped_settings
-from linkrank.sources.dump import read_links
+from linkrank.sources import text
+from linkrank.sources.dump import MalformedLinkError, read_links
 from linkrank.sources.folders import exists
 from linkrank.sources.tables import stored_links
 from tests import awkward_site, brute_force
-from tests.frames import frame, links_frame, tuples
+from tests.frames import frame, lines_frame, links_frame, tuples
 
 SHUFFLED_JOINS = {"spark.sql.adaptive.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": -1}
 
@@ -36,6 +38,13 @@ def fullest_partition_share(rows):
     return max(sizes) / sum(sizes)
 
 
+def shuffled_rows(node):
+    """The rows written by each shuffle of an executed plan."""
+    own = [node.metrics().apply("shuffleRecordsWritten").value()] if node.nodeName() == "Exchange" else []
+    children = node.children()
+    return own + [rows for number in range(children.size()) for rows in shuffled_rows(children.apply(number))]
+
+
 def test_an_iteration_is_one_shuffle_over_cached_links(spark, small_tables, plan_of):
     with adjacency(stored_links(spark, small_tables)) as graph:
         loop = RankLoop(graph, graph.pages, [plain_ranking(graph)])
@@ -45,6 +54,39 @@ def test_an_iteration_is_one_shuffle_over_cached_links(spark, small_tables, plan
     assert not any(node in longer for node in ("Broadcast", "Sort", "Python", "SinglePartition"))
 
 
+def test_a_late_iteration_shuffles_only_the_frontier(spark):
+    """Labels crawl down a chain, long after the 20,000 other pages have come to rest."""
+    links = spark.range(20_100).selectExpr("id AS src", "if(id < 100, id + 1, id) AS dst")
+    update = {"label": F.least("label", "heard"), "active": F.col("heard") < F.col("label")}
+    with adjacency(links) as graph:
+        propagation = Propagation(graph, {"heard": F.min("label")}, update)
+        state = propagation.settle(graph.pages.selectExpr("page_id", "page_id AS label", "true AS active"), 15)
+        late = propagation.step(state.where("active"), state)
+        assert state.count() == 20_100 and 0 < len(late.collect()) < 100
+    [shuffled] = shuffled_rows(late._jdf.queryExecution().executedPlan())
+    assert shuffled < 200
+
+
+def test_dump_lines_stay_lists_and_are_shuffled_once(spark, monkeypatch, plan_of):
+    plans = []
+    monkeypatch.setattr("linkrank.plans.adjacency.store", lambda rows: plans.append(plan_of(rows)) or store(rows))
+    lines = lines_frame(spark, [(1, list(range(1_000))), *[(2, [1, 1])] * 500, (3, [])])
+    with scoped_settings(spark, {ROWS_PER_PIECE_SETTING: 100}), line_loop(lines, {"page_rank": None}) as loop:
+        sent = loop.sent(loop.start(), "src", F.size("dsts").alias("size"))
+        assert tuples(sent.groupBy("src").agg(F.count("*"), F.max("size"))) == [(1, 1_000, 100), (2, 1_000, 2)]
+    assert "slice" in plans[-1] and "hashpartitioning" not in plans[-1]
+
+
+def test_locating_a_malformed_line_sorts_only_its_neighbors(spark, tmp_path, monkeypatch):
+    sorted_rows, locate = [], text.locate_lines
+    monkeypatch.setattr(text, "locate_lines", lambda rows: sorted_rows.append(rows.count()) or locate(rows))
+    (tmp_path / "links.txt").write_bytes(b"1: 2\r\n" * 20_000 + b"bad\n" + b"1: 2\n" * 20_000)
+    with scoped_settings(spark, {"spark.sql.files.maxPartitionBytes": 50_000}):
+        with pytest.raises(MalformedLinkError, match="byte 120000"):
+            read_links(spark, str(tmp_path))
+    assert sorted_rows[0] < 500
+
+
 def test_ranks_survive_the_loss_of_cached_links(spark):
     links = awkward_site.links()
     with adjacency(links_frame(spark, links)) as graph:
