@@ -12,7 +12,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from linkrank.llm.arrays import BYTE_HASHES, look_up, mix, owners, sigmoid
+from linkrank.llm.arrays import BYTE_HASHES, look_up, mix, owners, row_sums, sigmoid, spread
 from linkrank.llm.batches import Texts, flat_map_texts, list_column, lists_in, map_texts
 from linkrank.llm.block_max import BlockMaxIndex, Matches, SparseRows, copies_before, term_counts
 from linkrank.llm.tables import labelled_sample
@@ -25,8 +25,8 @@ TOXIC_FROM = 0.7
 # A word's stem is its first bytes, which lets the forms of a word share their evidence.
 STEM_BYTES = 5
 
-# The G statistic that chance exceeds once in 10,000 times.
-MIN_ASSOCIATION = 15.1
+# The G statistics that chance exceeds once in ten thousand times, and once in ten million.
+MIN_ASSOCIATION, SURE_ASSOCIATION = 15.1, 28.4
 
 # Min-hashes by which near copies among the examples are recognized.
 COPY_HASHES = 16
@@ -100,23 +100,11 @@ def fit_toxicity(
     """
     with scratch_scope():
         examples = _without_near_copies(store(labelled_sample(docs, labels, max_examples)))
-        vocabulary = _telling_terms(examples, max_terms)
-
-        def as_lists(texts: Texts) -> list[pa.Array]:
-            terms, counts, offsets = _count_terms(texts, vocabulary)
-            return [list_column(terms, offsets), list_column(counts, offsets)]
-
-        vectors = map_texts(examples, as_lists, "terms array<bigint>, counts array<double>", ["doc_id", "label"])
-        # With one term, a vector has the same direction whatever the count.
-        counts = F.when(F.size("terms") == 1, F.array(F.lit(1.0))).otherwise(F.col("counts"))
-        table = (
-            vectors.where(F.size("terms") > 0)
-            .groupBy("terms", counts.alias("counts"))
-            .agg(F.min("doc_id").cast("string"), F.count("*"), F.sum("label"))
-            .toDF("terms", "counts", "example_id", "copies", "toxic")
-            .toArrow()
-        )
-    return ToxicityModel(vocabulary, _inverse_frequencies(docs, vocabulary), table.sort_by("example_id"), neighbors)
+        candidates, associations = _telling_terms(examples, max_terms)
+        toxic_vectors = _distinct_vectors(examples.where("label = 1"), candidates)
+        vocabulary = candidates[~_is_bystander(toxic_vectors, associations)]
+        vectors = _distinct_vectors(examples, vocabulary)
+    return ToxicityModel(vocabulary, _inverse_frequencies(docs, vocabulary), vectors, neighbors)
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel, carry: Sequence[str] = ("doc_id",)) -> DataFrame:
@@ -160,8 +148,8 @@ def _without_near_copies(examples: DataFrame) -> DataFrame:
     return examples.join(F.broadcast(store(originals)), "doc_id", "left_semi")
 
 
-def _telling_terms(examples: DataFrame, max_terms: int) -> np.ndarray:
-    """The sorted hashes of the terms that a G-test finds most clearly more common in toxic examples."""
+def _telling_terms(examples: DataFrame, max_terms: int) -> tuple[np.ndarray, np.ndarray]:
+    """The sorted hashes of the terms that are most clearly more common in toxic examples, and their G statistics."""
 
     def term_sets(texts: Texts) -> tuple[np.ndarray, list[np.ndarray]]:
         terms = distinct(_terms(texts))
@@ -182,7 +170,48 @@ def _telling_terms(examples: DataFrame, max_terms: int) -> np.ndarray:
         .orderBy(association.desc(), "term")
         .limit(max_terms)
     )
-    return np.sort(np.array([row.term for row in best.collect()], np.int64))
+    hashes, associations = best.select("term", association).toArrow().sort_by("term").columns
+    return hashes.to_numpy(), associations.to_numpy()
+
+
+def _is_bystander(toxic_vectors: pa.Table, associations: np.ndarray) -> np.ndarray:
+    """Marks the terms that may owe their place to luck: among so many words, some fall in toxic texts only.
+
+    A term is cleared if it occurs in a toxic example that no sure term explains, or if it keeps so closely to
+    the examples of one sure term, as a word does to its stem, that the two coincidences together make it sure.
+    """
+    terms, offsets = lists_in(toxic_vectors["terms"])
+    rows, is_sure = owners(offsets), np.append(associations >= SURE_ASSOCIATION, False)
+    is_explained = row_sums(is_sure[terms], offsets) > 0
+    shares = np.bincount(terms, minlength=len(is_sure)) / max(toxic_vectors.num_rows, 1)
+    is_bystander = np.zeros(len(associations), bool)
+    for term in np.flatnonzero(associations < SURE_ASSOCIATION):
+        holders = rows[terms == term]
+        companions = np.bincount(terms[spread(offsets[holders], np.diff(offsets)[holders])], minlength=len(shares))
+        rarest = shares[is_sure & (companions == len(holders))].min(initial=1)
+        evidence = associations[term] - 2 * len(holders) * np.log(rarest)
+        is_bystander[term] = is_explained[holders].all() and evidence < SURE_ASSOCIATION
+    return is_bystander
+
+
+def _distinct_vectors(examples: DataFrame, vocabulary: np.ndarray) -> pa.Table:
+    """``terms``, ``counts``, ``example_id``, ``copies`` and ``toxic`` of the examples that have any word."""
+
+    def as_lists(texts: Texts) -> list[pa.Array]:
+        terms, counts, offsets = _count_terms(texts, vocabulary)
+        return [list_column(terms, offsets), list_column(counts, offsets)]
+
+    # With one term, a vector has the same direction whatever the count.
+    counts = F.when(F.size("terms") == 1, F.array(F.lit(1.0))).otherwise(F.col("counts"))
+    return (
+        map_texts(examples, as_lists, "terms array<bigint>, counts array<double>", ["doc_id", "label"])
+        .where(F.size("terms") > 0)
+        .groupBy("terms", counts)
+        .agg(F.min("doc_id").cast("string"), F.count("*"), F.sum("label"))
+        .toDF("terms", "counts", "example_id", "copies", "toxic")
+        .toArrow()
+        .sort_by("example_id")
+    )
 
 
 def _inverse_frequencies(docs: DataFrame, vocabulary: np.ndarray) -> np.ndarray:
