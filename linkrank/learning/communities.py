@@ -13,42 +13,49 @@ from linkrank.plans.skew import join_ends, skew_join
 REST_EVERY = 4
 
 
-def find_communities(pairs: DataFrame, levels: int = 2, sweeps: int = 6) -> DataFrame:
+def find_communities(pairs: DataFrame, min_gain: float = 0.003) -> DataFrame:
     """``page_id``, ``community_id`` (its lowest page id) and ``community_size``, from stored neighbor pairs.
 
     On each level, pages repeatedly move to the neighboring community that raises modularity the most;
-    the communities then become the pages of the next level. Communities that fell apart on the way are
-    finally split into their connected parts, which can only raise modularity.
+    the communities then become the pages of the next level. Sweeps, and levels, go on until one raises modularity
+    by less than ``min_gain``. Communities that fell apart on the way are finally split
+    into their connected parts, which can only raise modularity.
     """
-    total_degree = 2 * pairs.count()
+    total_degree = max(2 * pairs.count(), 1)
     links = undirected(pairs).withColumn("copies", F.lit(1).cast("bigint"))
     degrees = link_ends(pairs).groupBy("page_id").agg(F.count("*").alias("degree"))
-    moved = _move_pages(links, degrees, total_degree, sweeps)
+    moved, gain = _move_pages(links, degrees, total_degree, min_gain)
     membership = moved.select("page_id", "community")
-    for _ in range(levels - 1):
+    while gain >= min_gain:
         merged = join_ends(links, moved).groupBy("src_community", "dst_community").agg(F.sum("copies"))
         links = store(between_pages(merged.toDF("src", "dst", "copies")))
         degrees = moved.groupBy("community").agg(F.sum("degree")).toDF("page_id", "degree")
-        moved = _move_pages(links, degrees, total_degree, sweeps)
+        moved, gain = _move_pages(links, degrees, total_degree, min_gain)
         joined = skew_join(membership, moved.select("page_id", "community").toDF("community", "larger"), "community")
         membership = store(joined.select("page_id", F.col("larger").alias("community")))
     inner_pairs = store(join_ends(pairs, membership).where("src_community = dst_community").select("src", "dst"))
     return weak_components(membership.select("page_id"), inner_pairs).toDF("page_id", "community_id", "community_size")
 
 
-def _move_pages(links: DataFrame, degrees: DataFrame, total_degree: int, sweeps: int) -> DataFrame:
-    """``page_id``, ``degree`` and ``community`` after ``sweeps`` sweeps, starting with every page alone."""
-    state = store(degrees.withColumn("community", F.col("page_id")))
+def _move_pages(links: DataFrame, degrees: DataFrame, total_degree: int, min_gain: float) -> tuple[DataFrame, float]:
+    """``page_id``, ``degree`` and ``community`` after the best sweep, and its gain over every page being alone."""
+    state, reached = store(degrees.withColumn("community", F.col("page_id"))), []
     with adjacency(links) as graph:
-        for sweep in range(sweeps):
-            rests = F.xxhash64("page_id", F.lit(sweep)) % REST_EVERY == 0
+        while len(reached) < 2 or reached[-1][0] - reached[-2][0] >= min_gain:
+            offers = store(_best_offers(graph, state, total_degree))
+            reached.append(((offers.agg(F.sum("fit")).first()[0] or 0) / total_degree, state))
+            rests = F.xxhash64("page_id", F.lit(len(reached))) % REST_EVERY == 0
             community = F.when(rests, F.col("community")).otherwise(F.col("best")).alias("community")
-            state = store(_best_offers(graph, state, total_degree).select("page_id", "degree", community))
-    return state
+            state = offers.select("page_id", "degree", community)
+    level, best = max(reached, key=lambda sweep: sweep[0])
+    return best, level - reached[0][0]
 
 
 def _best_offers(graph: Adjacency, state: DataFrame, total_degree: int) -> DataFrame:
-    """Add ``best``: of a page's own and its neighbors' communities, the one it is tied to most beyond chance."""
+    """Add ``best``: of a page's own and its neighbors' communities, the one it is tied to most beyond chance.
+
+    ``fit`` is that excess for its own community; up to a constant, the pages' fits add up to modularity.
+    """
     volumes = state.groupBy("community").agg(F.sum("degree").alias("volume"))
     offers = skew_join(state, volumes, "community").select("page_id", F.col("community").alias("offer"), "volume")
     staying = offers.withColumn("copies", F.lit(0).cast("bigint"))
@@ -59,9 +66,10 @@ def _best_offers(graph: Adjacency, state: DataFrame, total_degree: int) -> DataF
         .agg(F.sum("copies").alias("ties"))
     )
     volume_of_others = F.col("volume") - F.when(F.col("offer") == F.col("community"), F.col("degree")).otherwise(0)
-    shortfall = F.col("degree") * (volume_of_others / max(total_degree, 1)) - F.col("ties")
+    shortfall = F.col("degree") * (volume_of_others / total_degree) - F.col("ties")
     best = F.min(F.struct(shortfall, F.xxhash64("offer"), "offer"))["offer"]
-    return graph.join_sources(ties, state).groupBy(*state.columns).agg(best.alias("best"))
+    fit = F.sum(F.when(F.col("offer") == F.col("community"), -shortfall))
+    return graph.join_sources(ties, state).groupBy(*state.columns).agg(best.alias("best"), fit.alias("fit"))
 
 
 def modularity(communities: DataFrame, pairs: DataFrame) -> float | None:

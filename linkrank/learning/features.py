@@ -8,9 +8,6 @@ from linkrank.operators.pagerank import link_pagerank
 from linkrank.plans.lineage import store
 from linkrank.plans.skew import skew_join
 
-# Only the logarithm of rank is used, and that hardly moves after this many iterations.
-RANK_ITERATIONS = 9
-
 FEATURES = (
     "log_rank",
     "log_rank_squared",
@@ -33,7 +30,7 @@ def page_features(links: DataFrame) -> DataFrame:
     set of pages that a page both links to and is linked from; the target of a link farm has a large one.
     """
     links = store(simple_links(links))
-    ranks = link_pagerank(links, RANK_ITERATIONS)
+    ranks = link_pagerank(links)
     ties = store(
         both_ways(links)
         .groupBy(F.col("src").alias("page_id"), F.col("dst").alias("neighbor"))

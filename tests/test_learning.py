@@ -13,11 +13,15 @@ from pyspark.sql import functions as F
 
 from linkrank.jobs import models
 from linkrank.learning import page_models, recommender, topics
+from linkrank.learning.embeddings import embed_pages
 from linkrank.learning.features import page_features
+from linkrank.operators.links import neighbor_pairs
 from linkrank.plans.lineage import store
+from linkrank.plans.skew import ROWS_PER_PIECE_SETTING
+from linkrank.session import scoped_settings
 from tests import awkward_site, brute_force, expectations
 from tests.compare import run_sql
-from tests.frames import dicts, frame, links_frame, links_in, text_lines
+from tests.frames import dicts, frame, links_frame, links_in, text_lines, tuples
 
 
 def reported(folder):
@@ -126,6 +130,22 @@ def test_embeddings_place_held_out_neighbors_close(result_of, output, medium_tab
     assert reported(output / "vector_quality")["area_under_roc"] == pytest.approx(area, abs=0.03)
 
 
+def test_embeddings_do_not_depend_on_how_hubs_are_cut(spark):
+    pairs, vectors = store(neighbor_pairs(links_frame(spark, awkward_site.links()))), []
+    for size in (3, 50_000):
+        with scoped_settings(spark, {ROWS_PER_PIECE_SETTING: size}):
+            vectors.append([vector for _, vector in tuples(embed_pages(pairs, dimensions=4))])
+    assert np.allclose(*vectors, rtol=0, atol=1e-12)
+
+
+def test_long_pages_suggest_links_too(spark):
+    """Pages 100 to 299 have nothing in common but one long linker, and ten other pages are far more popular."""
+    links = [(1, page) for page in range(100, 300)] + [(page, 10 + page % 10) for page in range(100, 300)]
+    model = recommender.LinkRecommender(links_frame(spark, links), links_frame(spark, []))
+    by_siblings = model.recommend(dict.fromkeys(recommender.HABITS, 0.0) | {"sibling": 1.0}).where("src >= 100")
+    assert by_siblings.where("dst >= 100 AND link_score > 0").count() == 200 * 10
+
+
 def test_communities_are_connected_and_modular(result_of, output, small_tables):
     rows, links = dicts(result_of(models.link_communities)), links_in(small_tables)
     expectations.check_communities(rows, links)
