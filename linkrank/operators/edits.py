@@ -11,7 +11,7 @@ from linkrank.operators.convergence import settled_pagerank
 from linkrank.operators.links import LINK
 from linkrank.operators.pagerank import MAX_RANKINGS, as_rows, weighted_pagerank
 from linkrank.operators.report import REPORT_LENGTH, attach_titles
-from linkrank.plans.lineage import store
+from linkrank.plans.lineage import cut, store
 from linkrank.plans.numbering import number_rows, top_per_group
 from linkrank.sources.versions import KeyedTable
 
@@ -51,12 +51,18 @@ def link_table(spark: SparkSession, path: str) -> KeyedTable:
     return KeyedTable(spark, path, LINK_TABLE_SCHEMA, LINK)
 
 
+def newer_states(table: KeyedTable, states: DataFrame) -> DataFrame:
+    """Of one stored state per link, those later than what the table holds, and whether the link ``was_live``."""
+    held = table.read(matching=states).select(*LINK, _state().alias("held"))
+    newer = states.join(held, LINK, "left").where(F.col("held").isNull() | (_state() > F.col("held")))
+    return cut(newer.select(*states.columns, F.col("held.is_live").eqNullSafe(True).alias("was_live")))
+
+
 def merge_edits(table: KeyedTable, link_edits: DataFrame, version: int | None = None) -> None:
-    """Upsert the edits that are later than what the table holds; repeated or outdated ones change nothing."""
-    edited = last_states(edit_states(link_edits))
-    held = table.read(matching=edited.select(*LINK)).select(*LINK, _state().alias("held"))
-    newer = edited.join(held, LINK, "left").where(F.col("held").isNull() | (_state() > F.col("held")))
-    table.upsert(newer.drop("held"), version=version)
+    """Upsert the edits that are later than what the table holds; repeated or outdated ones write nothing."""
+    newer = newer_states(table, cut(last_states(edit_states(link_edits))))
+    if not newer.isEmpty():
+        table.upsert(newer.drop("was_live"), version=version)
 
 
 def live_links(states: DataFrame) -> DataFrame:

@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from linkrank.functions.time import HOUR, MINUTE, bucket_no, micros_between
+from linkrank.functions.time import HOUR, MINUTE, SECOND, bucket_no, micros_between
 from linkrank.operators.links import LINK
 
 SESSION_GAP = 30 * MINUTE
@@ -53,25 +53,39 @@ def link_use(additions: DataFrame, moves: DataFrame, hours: int = USE_WINDOW_HOU
     ``additions`` has ``edit_id``, ``src``, ``dst`` and ``edited_at``; ``moves`` has ``src``, ``dst`` and
     ``visited_at``, once per visit. Additions are never paired with visits, which would be quadratic on a
     busy link. A window is the rest of its first clock hour, whole hours, and the start of its last one.
-    The whole hours come from hourly totals, and the two ends from running counts within one hour.
+    The whole hours come from hourly totals, and the two ends from totals per second and running counts
+    within one second, so that no task sorts more than a second of a link's visits.
     """
     visits = moves.select(*LINK, F.col("visited_at").alias("at"), "visited_at")
     closes_at = F.timestamp_micros(F.unix_micros("edited_at") + hours * HOUR)
     marks = additions.select(
         "*", F.stack(F.lit(2), "edited_at", F.lit(True), closes_at, F.lit(False)).alias("at", "opens")
     )
-    timeline = marks.unionByName(visits, allowMissingColumns=True).withColumn("hour", bucket_no("at", HOUR))
+    periods = {"hour": bucket_no("at", HOUR), "second": bucket_no("at", SECOND)}
+    timeline = marks.unionByName(visits, allowMissingColumns=True).withColumns(periods)
+    totals = F.count("visited_at").alias("count"), F.min("visited_at").alias("first")
+    by_second = timeline.groupBy(*LINK, *periods).agg(*totals)
+    backwards = Window.partitionBy(*LINK, "hour").orderBy(F.desc("second"))
+    rest_of_hour = backwards.rowsBetween(Window.unboundedPreceding, -1)
+    after_second = by_second.select(
+        *LINK,
+        "second",
+        F.coalesce(F.sum("count").over(rest_of_hour), F.lit(0)).alias("later"),
+        F.min("first").over(rest_of_hour).alias("next"),
+    )
 
     # Latest first, and visits before a mark of the same instant: a mark sees the visits at or after it.
-    from_here_on = Window.partitionBy(*LINK, "hour").orderBy(F.desc("at"), F.desc("visited_at"))
-    ends = timeline.withColumns(
-        {"later": F.count("visited_at").over(from_here_on), "next": F.min("visited_at").over(from_here_on)}
-    ).dropna(subset="edit_id")
+    from_here_on = Window.partitionBy(*LINK, "second").orderBy(F.desc("at"), F.desc("visited_at"))
+    in_hour_from_here = {
+        "later": F.count("visited_at").over(from_here_on) + F.col("later"),
+        "next": F.coalesce(F.min("visited_at").over(from_here_on), "next"),
+    }
+    ends = timeline.join(after_second, [*LINK, "second"]).withColumns(in_hour_from_here).dropna(subset="edit_id")
 
     whole_hours = Window.partitionBy(*LINK).orderBy("hour").rangeBetween(1, hours - 1)
     hourly = (
-        timeline.groupBy(*LINK, "hour")
-        .agg(F.count("visited_at").alias("in_hour"), F.min("visited_at").alias("first_in_hour"))
+        by_second.groupBy(*LINK, "hour")
+        .agg(F.sum("count").alias("in_hour"), F.min("first").alias("first_in_hour"))
         .withColumn("in_whole_hours", F.coalesce(F.sum("in_hour").over(whole_hours), F.lit(0)))
         .withColumn("first_in_whole_hours", F.min("first_in_hour").over(whole_hours))
     )

@@ -10,7 +10,7 @@ import uuid
 from collections.abc import Sequence
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linkrank.plans.skew import join_in_pieces, sample_hot_keys
@@ -21,6 +21,14 @@ VERSION_FOLDER = re.compile(r"(\d+)-(full|changes)-[0-9a-f]+")
 # A keyed table is written out in full once it consists of this many versions.
 MAX_LIVE_VERSIONS = 16
 
+BUCKETS = 1 << 20
+
+# A lookup that touches more buckets would skip next to nothing, and scans the table instead.
+MAX_LOOKUP_BUCKETS = 2_000
+
+# The unit that Parquet's page index lets a lookup skip.
+PAGE_ROWS = 2_000
+
 
 class Version(NamedTuple):
     """One finished folder: a full table, or changes to the version before it."""
@@ -67,29 +75,55 @@ class VersionedFolder:
         if number > latest:
             name = f"{number:08d}-{'full' if is_full else 'changes'}-{uuid.uuid4().hex[:12]}"
             writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
-            writer.parquet(f"{self.path}/{name}")
+            writer.option("parquet.page.row.count.limit", PAGE_ROWS).parquet(f"{self.path}/{name}")
+
+
+class TableSet:
+    """Versioned tables that change together. A version counts once the last of ``names`` has it."""
+
+    def __init__(self, spark: SparkSession, path: str, names: Sequence[str]):
+        self._tables = {name: VersionedFolder(spark, f"{path}/{name}") for name in names}
+        self._last = self._tables[names[-1]]
+
+    def read(self, name: str) -> DataFrame:
+        """One table as of the newest version that all have."""
+        return self._tables[name].read(up_to=self._last.latest())
+
+    def write(self, **rows: DataFrame) -> None:
+        """Write the next version of every table."""
+        number = max(table.latest() for table in self._tables.values()) + 1
+        for name, table in self._tables.items():
+            table.write(rows[name], number)
 
 
 class KeyedTable:
-    """A table with one row per non-null key. An upsert writes only the changed rows; a key's newest row wins."""
+    """A table with one row per non-null key. An upsert writes only the changed rows; a key's newest row wins.
+
+    Every file is sorted by a hash bucket of the ``lookup`` columns, a part of the key or by default all of it.
+    Looking a few values up then reads only the Parquet pages that hold their buckets.
+    """
 
-    def __init__(self, spark: SparkSession, path: str, schema: str, key: Sequence[str]):
+    def __init__(self, spark: SparkSession, path: str, schema: str, key: Sequence[str], lookup: Sequence[str] = ()):
         self.versions = VersionedFolder(spark, path)
         self.key = list(key)
-        self._stored_schema = f"{schema}, _deleted boolean, _version bigint"
+        self.lookup = list(lookup or key)
+        self._stored_schema = f"{schema}, _deleted boolean, _version bigint, _bucket int"
 
     def read(self, matching: DataFrame | None = None) -> DataFrame:
-        """The current rows; with ``matching``, only those that agree with one of its rows of key columns."""
+        """The current rows; with ``matching``, only those that agree with one of its rows in the lookup columns."""
         history = self.versions.history()
-        rows = self._scan(history[-1:])
+        wanted = matching.select(*self.lookup) if matching is not None and history else None
+        in_buckets = "true" if wanted is None else self._bucket_filter(wanted)
+        rows = self._scan(history[-1:]).where(in_buckets)
         if len(history) > 1:
-            rows = self._apply(self._scan(history[:-1]), rows)
-        if matching is not None and history:
+            rows = self._apply(self._scan(history[:-1]).where(in_buckets), rows)
+        if wanted is not None:
+            hot = None
             # A whole key has one row, but a part of the key may be hot.
-            is_partial = len(matching.columns) < len(self.key)
-            hot = sample_hot_keys(self._scan(history).select(*matching.columns)) if is_partial else None
-            rows = join_in_pieces(rows, matching, matching.columns, "left_semi", hot).select(*rows.columns)
-        return rows.drop("_deleted", "_version")
+            if self.lookup != self.key:
+                hot = sample_hot_keys(self._scan(history).where(in_buckets).select(*self.lookup))
+            rows = join_in_pieces(rows, wanted.distinct(), self.lookup, "left_semi", hot).select(*rows.columns)
+        return rows.drop("_deleted", "_version", "_bucket")
 
     def upsert(self, rows: DataFrame, deleted: DataFrame | None = None, version: int | None = None) -> None:
         """Insert or replace ``rows`` and remove the keys in ``deleted``, all or nothing.
@@ -104,12 +138,18 @@ class KeyedTable:
         if deleted is not None and history:
             tombstones = deleted.select(*self.key, F.lit(True).alias("_deleted"))
             changes = changes.unionByName(tombstones, allowMissingColumns=True)
-        changes = changes.withColumn("_version", F.lit(version).cast("bigint"))
-        if len(history) < MAX_LIVE_VERSIONS:
-            self.versions.write(changes, version, is_full=not history)
-        else:
-            all_changes = self._scan(history[:-1]).unionByName(changes)
-            self.versions.write(self._apply(all_changes, self._scan(history[-1:])), version)
+        changes = changes.withColumns({"_version": F.lit(version).cast("bigint"), "_bucket": self._bucket()})
+        is_compacted = len(history) >= MAX_LIVE_VERSIONS
+        if is_compacted:
+            changes = self._apply(self._scan(history[:-1]).unionByName(changes), self._scan(history[-1:]))
+        self.versions.write(changes.sortWithinPartitions("_bucket"), version, is_full=is_compacted or not history)
+
+    def _bucket(self) -> Column:
+        return F.pmod(F.hash(*self.lookup), F.lit(BUCKETS))
+
+    def _bucket_filter(self, wanted: DataFrame) -> str:
+        buckets = [str(row[0]) for row in wanted.select(self._bucket()).distinct().take(MAX_LOOKUP_BUCKETS + 1)]
+        return "true" if len(buckets) > MAX_LOOKUP_BUCKETS else f"_bucket IN ({', '.join(buckets) or 'NULL'})"
 
     def _scan(self, versions: Sequence[Version]) -> DataFrame:
         return self.versions.spark.read.schema(self._stored_schema).parquet(*(version.path for version in versions))

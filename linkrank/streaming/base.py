@@ -70,10 +70,11 @@ class UpsertJob(StreamJob):
     name: str
     schema: str
     key: tuple[str, ...]
+    lookup: tuple[str, ...] = ()
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        self.table = KeyedTable(spark, f"{folder}/{self.name}", self.schema, self.key)
+        self.table = KeyedTable(spark, f"{folder}/{self.name}", self.schema, self.key, self.lookup)
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         self.table.upsert(batch, version=batch_id)

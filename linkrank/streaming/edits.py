@@ -9,8 +9,7 @@ from linkrank.operators.links import LINK
 from linkrank.operators.pagerank import link_pagerank
 from linkrank.operators.report import top_titled
 from linkrank.plans.lineage import cut
-from linkrank.plans.skew import skew_join
-from linkrank.sources.versions import VersionedFolder
+from linkrank.sources.versions import KeyedTable, VersionedFolder
 from linkrank.streaming.base import StreamJob, UpsertJob
 
 LATE_AFTER = 10 * MINUTE
@@ -72,7 +71,10 @@ class LinkBombAlerts(UpsertJob):
 
 
 class LiveInDegree(UpsertJob):
-    """Keeps each edited page's number of linkers, in the stored ``links`` and after all edits so far."""
+    """Keeps each edited page's number of linkers, in the stored ``links`` and after all edits so far.
+
+    The stored links are loaded and counted once. A batch then looks up only its own links and their pages.
+    """
 
     name = "in_degrees"
     schema = "page_id bigint, stored_linkers bigint, live_linkers bigint, last_edited_at timestamp"
@@ -81,27 +83,34 @@ class LiveInDegree(UpsertJob):
     def __init__(self, spark: SparkSession, folder: str, links: DataFrame):
         super().__init__(spark, folder)
         self._stored_links = links
-        self._edited_links = edits.link_table(spark, f"{folder}/edited_links")
+        self._links = edits.link_table(spark, f"{folder}/current_links")
+        self._stored_counts = KeyedTable(spark, f"{folder}/stored_counts", "page_id bigint, count bigint", self.key)
 
     def transform(self, link_edits: DataFrame) -> DataFrame:
-        return edits.last_states(edits.edit_states(link_edits))
+        return edits.edit_states(link_edits)
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        self._edited_links.upsert(batch, version=batch_id)
-        touched = batch.select("dst").distinct()
-        stored = skew_join(self._stored_links, touched, "dst", "left_semi").withColumn("is_stored", F.lit(True))
+        stored = edits.unedited_states(self._stored_links)
+        self._links.upsert(stored, version=0)
+        self._stored_counts.upsert(stored.groupBy(F.col("dst").alias("page_id")).count(), version=0)
+
+        newer = edits.newer_states(self._links, cut(edits.last_states(batch)))
+        change = F.sum(F.col("is_live").cast("int") - F.col("was_live").cast("int")).alias("change")
+        touched = cut(newer.groupBy(F.col("dst").alias("page_id")).agg(change, F.max("edited_at").alias("edited_at")))
+        stored_linkers = F.coalesce("count", F.lit(0))
         counts = (
-            stored.unionByName(self._edited_links.read(matching=touched), allowMissingColumns=True)
-            .groupBy(*LINK)
-            .agg(*(F.max(name).alias(name) for name in ("is_stored", "is_live", "edited_at")))
-            .groupBy(F.col("dst").alias("page_id"))
-            .agg(
-                F.count("is_stored").alias("stored_linkers"),
-                F.count_if(F.coalesce("is_live", "is_stored")).alias("live_linkers"),
-                F.max("edited_at").alias("last_edited_at"),
+            touched.join(self._stored_counts.read(matching=touched), "page_id", "left")
+            .join(self.table.read(matching=touched), "page_id", "left")
+            .select(
+                "page_id",
+                stored_linkers.alias("stored_linkers"),
+                (F.coalesce("live_linkers", stored_linkers) + F.col("change")).alias("live_linkers"),
+                F.greatest("last_edited_at", "edited_at").alias("last_edited_at"),
             )
         )
+        # The counts go first: once the links are written, a replayed batch would find no change in them.
         self.table.upsert(counts, version=batch_id)
+        self._links.upsert(newer.drop("was_live"), version=batch_id + 1)
 
 
 class TopTenRefresh(StreamJob):

@@ -19,12 +19,13 @@ class SurfSessions(UpsertJob):
         "entry_page_id bigint, exit_page_id bigint, first_visit_id bigint, last_visit_id bigint"
     )
     key = ("reader_id", "started_at")
+    lookup = ("reader_id",)
 
     def transform(self, page_visits: DataFrame) -> DataFrame:
         return page_visits.dropna(subset="reader_id").dropDuplicates(["visit_id"])
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        earlier = cut(self.table.read(matching=batch.select("reader_id").distinct()))
+        earlier = cut(self.table.read(matching=batch))
         sessions = cut(join_spans(earlier.unionByName(visit_spans(batch))))
         changed = sessions.join(earlier, [*self.key, "visit_count"], "left_anti")
         superseded = earlier.join(sessions, list(self.key), "left_anti")
@@ -45,11 +46,12 @@ class NewLinkUse(UpsertJob):
         "edit_id bigint, src bigint, dst bigint, edited_at timestamp, visit_count bigint, first_visited_at timestamp"
     )
     key = ("src", "dst", "edit_id")
+    lookup = ("src", "dst")
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
         move_schema = "src bigint, dst bigint, visit_id bigint, visited_at timestamp"
-        self._moves = KeyedTable(spark, f"{folder}/moves", move_schema, [*LINK, "visit_id"])
+        self._moves = KeyedTable(spark, f"{folder}/moves", move_schema, [*LINK, "visit_id"], LINK)
 
     def transform(self, link_edits: DataFrame, page_visits: DataFrame) -> DataFrame:
         additions = link_edits.where(F.col("edit_kind") == "add").select(*LINK, "edit_id", "edited_at")
@@ -60,10 +62,9 @@ class NewLinkUse(UpsertJob):
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         self._moves.upsert(batch.select(*LINK, "visit_id", "visited_at").dropna().distinct(), version=batch_id)
-        touched = batch.select(*LINK).distinct()
         new = batch.select(*LINK, "edit_id", "edited_at").dropna()
-        additions = self.table.read(matching=touched).select(*new.columns).union(new).distinct()
-        self.table.upsert(link_use(cut(additions), cut(self._moves.read(matching=touched))), version=batch_id)
+        additions = self.table.read(matching=batch).select(*new.columns).union(new).distinct()
+        self.table.upsert(link_use(cut(additions), cut(self._moves.read(matching=batch))), version=batch_id)
 
     def result(self) -> DataFrame:
         return self.table.read().drop("edited_at")
