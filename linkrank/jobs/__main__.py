@@ -8,6 +8,7 @@ from linkrank.jobs import (
     dump_checks,
     dump_conversion,
     dump_ranking,
+    files,
     first_iteration,
     graph_ranking,
     models,
@@ -30,6 +31,12 @@ JOB_MODULES = (
     models,
 )
 
+INPUTS = {
+    "data_dir": "folder that holds <table>.parquet for each input table",
+    "links_path": "file or folder of lines like '1: 2 3'",
+    "titles_path": "file or folder whose k-th line is the title of page k",
+}
+
 
 def all_jobs() -> dict[str, Callable]:
     """The public functions of the job modules, by name."""
@@ -45,17 +52,17 @@ def main(argv: Sequence[str] | None = None) -> None:
     """Run the job named on the command line, and print where its result is."""
     parser = Arguments(prog="linkrank.jobs", description=__doc__)
     commands = parser.add_subparsers(required=True, metavar="job")
-    for name, job in all_jobs().items():
+    for name, job in {"import_dump_files": files.import_dump_files, **all_jobs()}.items():
         summary = job.__doc__.splitlines()[0].replace("%", "%%")
         command = commands.add_parser(name, help=summary, description=job.__doc__)
-        command.add_argument("data_dir", help="folder that holds <table>.parquet for each input table")
+        for parameter in filter(INPUTS.get, inspect.signature(job).parameters):
+            command.add_argument(parameter, help=INPUTS[parameter])
         command.add_argument("output_dir", help="folder for the result and for whatever else the job stores")
         command.set_defaults(job=job)
     options = parser.parse_args(argv)
 
     spark = build_session()
-    stores_more = "output_dir" in inspect.signature(options.job).parameters
-    folders = [options.data_dir, options.output_dir] if stores_more else [options.data_dir]
+    folders = [getattr(options, name) for name in inspect.signature(options.job).parameters if name in options]
     results = VersionedFolder(spark, f"{options.output_dir}/result")
     results.write(options.job(spark, *folders))
     print(results.history()[0].path)

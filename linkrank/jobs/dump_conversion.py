@@ -1,13 +1,19 @@
 """Jobs that rewrite dumps, or compare the newest dump with the stored graph."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from linkrank.operators import dumps
+from linkrank.operators import dumps, identity, steps
+from linkrank.operators.links import link_ends, links_of
 from linkrank.operators.pagerank import link_pagerank, taxation_pagerank
 from linkrank.plans.lineage import store
+from linkrank.plans.skew import join_ends
 from linkrank.sources.dump import dump_lines, dump_titles
 from linkrank.sources.sinks import new_outputs, output_folder, quarantine_folder, write_lines, write_table
 from linkrank.sources.tables import read_table, stored_links
+from linkrank.sources.versions import TableSet
+
+STORE_TABLES = ("links", "retired_pages", "pages")
 
 
 def normalize_link_dump(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -52,5 +58,36 @@ def rank_change_between_dumps(spark: SparkSession, data_dir: str) -> DataFrame:
     return dumps.rank_changes(old_ranks, new_ranks, _matches(spark, data_dir))
 
 
+def load_dump_into_store(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Make the dump the stored graph, keeping the ids of the pages that their title or their links identify.
+
+    Writes the next version of the :class:`TableSet` of ``pages``, ``links`` and ``retired_pages``, the stored
+    pages without a match. Returns each dump page's ``match_kind``, its earlier ``stored_id`` and its ``link_count``.
+    """
+    output = output_folder(spark, output_dir)
+    lines, titles = dump_lines(spark, data_dir, quarantine_folder(output)), dump_titles(spark, data_dir)
+    page_links, page_titles = (read_table(spark, data_dir, name) for name in ("page_links", "page_titles"))
+    stored_pages = store(link_ends(page_links).union(page_titles.select("page_id")).distinct())
+
+    by_title = store(dumps.matched_ids(titles, page_titles))
+    by_links = identity.matched_by_links(links_of(lines), stored_links(spark, data_dir), by_title)
+    matches = by_title.withColumn("match_kind", F.lit("title")).union(by_links.withColumn("match_kind", F.lit("links")))
+    link_counts = lines.groupBy(F.col("src").alias("page_id")).agg(F.sum(F.size("dsts")).alias("link_count"))
+    dumped = steps.graph_pages(lines).join(link_counts, "page_id", "left").join(titles, "page_id", "full")
+    dumped = dumped.withColumnRenamed("page_id", "dump_id").join(matches, "dump_id", "left")
+    dumped = store(dumped.fillna({"match_kind": "new", "link_count": 0}).withColumnRenamed("page_id", "stored_id"))
+
+    fresh = identity.with_unused_ids(dumped.where("match_kind = 'new'"), stored_pages)
+    page_id = F.coalesce("stored_id", "page_id").alias("page_id")
+    pages = store(dumped.join(fresh, "dump_id", "left").select(page_id, "dump_id", "title"))
+    links = join_ends(links_of(lines), pages.select("dump_id", "page_id").toDF("page_id", "stored"))
+    TableSet(spark, output, STORE_TABLES).write(
+        links=links.select("src_stored", "dst_stored").toDF("src", "dst"),
+        retired_pages=stored_pages.join(pages, "page_id", "left_anti"),
+        pages=pages,
+    )
+    return dumped.select("dump_id", "match_kind", "stored_id", "link_count")
+
+
 def _matches(spark: SparkSession, data_dir: str) -> DataFrame:
     return dumps.matched_ids(dump_titles(spark, data_dir), read_table(spark, data_dir, "page_titles"))

@@ -75,3 +75,33 @@ RANK_CHANGE_BETWEEN_DUMPS = statement(
 SELECT m.page_id, dump_id, o.page_rank AS old_rank, n.page_rank AS new_rank, new_rank / old_rank AS rank_ratio
 FROM matches m JOIN ranks o ON o.page_id = m.page_id JOIN dump_ranks n ON n.page_id = dump_id""",
 )
+
+LOAD_DUMP_INTO_STORE = statement(
+    DUMP,
+    TITLES,
+    _MATCHES,
+    """
+known(side, id, stored_id) AS (SELECT 'dump', * FROM matches UNION ALL SELECT 'store', page_id, page_id FROM matches),
+sides(side, src, dst) AS (SELECT 'dump', src, dst FROM dump_links UNION SELECT 'store', src, dst FROM page_links),
+ties(side, id, forward, other) AS (
+  SELECT side, src, true, dst FROM sides UNION SELECT side, dst, false, src FROM sides),
+signatures AS MATERIALIZED (
+  SELECT t.side, t.id, forward, stored_id, count(*) OVER (PARTITION BY t.side, t.id) AS size
+  FROM (FROM ties ANTI JOIN known USING (side, id)) t JOIN known k ON k.side = t.side AND k.id = other
+  WHERE t.id IS NOT NULL),
+candidates AS (
+  SELECT d.id AS dump_id, s.id AS stored_id, count(*) / (d.size + s.size - count(*)) AS similarity
+  FROM (FROM signatures WHERE side = 'dump') d JOIN (FROM signatures WHERE side = 'store') s USING (forward, stored_id)
+  GROUP BY d.id, s.id, d.size, s.size HAVING count(*) >= 3 AND similarity >= 0.5),
+all_matches(dump_id, stored_id, match_kind) AS (
+  SELECT *, 'title' FROM matches
+  UNION ALL
+  SELECT dump_id, stored_id, 'links' FROM candidates
+  QUALIFY row_number() OVER (PARTITION BY dump_id ORDER BY similarity DESC, stored_id) = 1
+      AND row_number() OVER (PARTITION BY stored_id ORDER BY similarity DESC, dump_id) = 1)""",
+    select="""
+SELECT dump_id, coalesce(match_kind, 'new') AS match_kind, stored_id, coalesce(link_count, 0) AS link_count
+FROM (SELECT page_id AS dump_id FROM dump_pages UNION SELECT page_id FROM titles)
+LEFT JOIN all_matches USING (dump_id)
+LEFT JOIN (SELECT src AS dump_id, count(*) AS link_count FROM dump_links GROUP BY src) USING (dump_id)""",
+)

@@ -9,8 +9,11 @@ from pyspark.sql import functions as F
 from linkrank.operators.pagerank import DAMPING, ITERATIONS, both_variants, rank_lines
 from linkrank.operators.report import REPORT_LENGTH, format_ranking, top_titled
 from linkrank.plans.lineage import cut
+from linkrank.plans.numbering import total_before
 from linkrank.sources.dump import read_links, read_titles
+from linkrank.sources.folders import exists
 from linkrank.sources.sinks import new_outputs, quarantine_folder, write_ranking, write_table
+from linkrank.sources.text import read_lines
 
 VARIANTS = tuple(both_variants())
 
@@ -58,3 +61,27 @@ def load_titles(spark: SparkSession, titles_path: str, output_dir: str) -> DataF
     """Load title files into the table ``titles``, in which a page's id is its line number."""
     [table] = new_outputs(spark, output_dir, "titles")
     return write_table(read_titles(spark, titles_path), table)
+
+
+def import_dump_files(spark: SparkSession, links_path: str, titles_path: str, output_dir: str) -> DataFrame:
+    """Land a dump's text files, unchanged, as the tables ``link_lines`` and ``title_lines`` in a new folder.
+
+    The other dump jobs can then take that folder as their data folder. Returns one row per file that holds a line,
+    with its ``line_count``, ``first_line_no``, ``last_offset`` and ``line_checksum``, the sum of its lines' CRC-32.
+    """
+    if exists(spark, output_dir):
+        raise FileExistsError(f"Output {output_dir} already exists.")
+    inputs = [
+        ("links", read_lines(spark, links_path), "link_lines", "line_text"),
+        ("titles", read_lines(spark, titles_path), "title_lines", "title"),
+    ]
+    accounts = []
+    for kind, lines, table, column in inputs:
+        rows = lines.select("file_name", "byte_offset", F.col("line_text").alias(column))
+        files = write_table(rows, f"{output_dir}/{table}.parquet").groupBy(F.lit(kind).alias("file_kind"), "file_name")
+        checksum = F.sum(F.crc32(column)).alias("line_checksum")
+        extent = F.count("*").alias("line_count"), F.max("byte_offset").alias("last_offset")
+        accounts.append(files.agg(*extent, checksum))
+    files = reduce(DataFrame.union, accounts)
+    first_line_no = (total_before("line_count", ["file_kind"], ["file_name"]) + 1).alias("first_line_no")
+    return files.select("file_kind", "file_name", "line_count", first_line_no, "last_offset", "line_checksum")

@@ -16,3 +16,12 @@ SELECT file_name, byte_offset, row_number() OVER (ORDER BY file_name, byte_offse
 FROM link_lines"""
 READ_LINKS = statement(DUMP, select="SELECT * FROM lines")
 READ_TITLES = statement(TITLES, select="SELECT * FROM titles")
+
+# Without `line_checksum`, because DuckDB has no CRC-32.
+IMPORTED_FILES = """
+SELECT file_kind, file_name, count(*) AS line_count,
+       (sum(count(*)) OVER (PARTITION BY file_kind ORDER BY file_name) - count(*) + 1)::BIGINT AS first_line_no,
+       (sum(strlen(line) + 1) - strlen(max_by(line, byte_offset)) - 1)::BIGINT AS last_offset
+FROM (SELECT 'links' AS file_kind, file_name, byte_offset, line_text AS line FROM link_lines
+      UNION ALL SELECT 'titles', file_name, byte_offset, title FROM title_lines)
+GROUP BY file_kind, file_name"""

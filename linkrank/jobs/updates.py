@@ -2,11 +2,11 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from linkrank.operators import edits, recrawl
-from linkrank.operators.pagerank import link_pagerank
+from linkrank.operators import clicks, edits, recrawl
+from linkrank.operators.pagerank import link_pagerank, taxation_pagerank
 from linkrank.plans.lineage import store
 from linkrank.sources.dump import dump_lines
-from linkrank.sources.sinks import new_outputs, output_folder, quarantine_folder, write_table
+from linkrank.sources.sinks import new_outputs, output_folder, quarantine_folder, quarantine_new_rows, write_table
 from linkrank.sources.tables import read_table, stored_links
 from linkrank.sources.versions import VersionedFolder
 
@@ -21,7 +21,7 @@ def merge_recrawled_lines(spark: SparkSession, data_dir: str, output_dir: str |
     if table.latest() < 0:
         recrawl.load_line_table(table, dump_lines(spark, data_dir, quarantine_folder(output)))
     fetches = store(recrawl.parse_fetches(read_table(spark, data_dir, "recrawl_lines")))
-    write_table(recrawl.unusable_fetches(fetches), quarantine_folder(output, "unusable_fetches"))
+    quarantine_new_rows(recrawl.unusable_fetches(fetches), output, "unusable_fetches")
     recrawl.merge_fetches(table, fetches)
     return recrawl.current_lines(table)
 
@@ -35,7 +35,7 @@ def apply_link_edits(spark: SparkSession, data_dir: str, output_dir: str | None
     table = edits.link_table(spark, f"{output}/current_links")
     table.upsert(edits.unedited_states(stored_links(spark, data_dir)), version=0)
     link_edits = read_table(spark, data_dir, "link_edits")
-    write_table(link_edits.where(~edits.is_usable_edit()), quarantine_folder(output, "unusable_edits"))
+    quarantine_new_rows(link_edits.where(~edits.is_usable_edit()), output, "unusable_edits")
     edits.merge_edits(table, link_edits)
     return edits.live_links(table.read())
 
@@ -62,3 +62,18 @@ def weekly_top_ten(spark: SparkSession, data_dir: str) -> DataFrame:
     """Backfill the damped top ten as it stood at the end of every week of edits."""
     link_edits, page_titles = (read_table(spark, data_dir, name) for name in ("link_edits", "page_titles"))
     return edits.weekly_leaders(stored_links(spark, data_dir), link_edits, page_titles)
+
+
+def link_clickstream(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Store each link's clicks as table ``clickstream``, which shows unused links and moves that no link explains."""
+    [table] = new_outputs(spark, output_dir, "clickstream")
+    link_edits, page_visits = (read_table(spark, data_dir, name) for name in ("link_edits", "page_visits"))
+    return write_table(clicks.clicks_per_link(stored_links(spark, data_dir), link_edits, page_visits), table)
+
+
+def recrawl_schedule(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Order the dump's pages for fetching again, by rank, age and rate of change, as table ``schedule``."""
+    [table] = new_outputs(spark, output_dir, "schedule")
+    lines = dump_lines(spark, data_dir)
+    fetches = store(recrawl.parse_fetches(read_table(spark, data_dir, "recrawl_lines")))
+    return write_table(recrawl.fetch_schedule(lines, taxation_pagerank(lines), fetches), table)

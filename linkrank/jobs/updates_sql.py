@@ -1,6 +1,6 @@
 """The results of the update jobs in DuckDB SQL."""
 
-from linkrank.jobs.common_sql import DUMP, EDITS, LATEST_FETCHES, link_ranks, place, statement
+from linkrank.jobs.common_sql import DUMP, EDITS, LATEST_FETCHES, TAXATION, link_ranks, place, statement
 
 MERGE_RECRAWLED_LINES = statement(
     DUMP,
@@ -42,3 +42,46 @@ last_states AS (
 SELECT g AS week_start, {place(per="g")}::INT AS place, page_id, title, page_rank
 FROM ranks JOIN page_titles USING (page_id) WHERE title IS NOT NULL QUALIFY place <= 10""",
 )
+
+LINK_CLICKSTREAM = statement(
+    EDITS,
+    """
+moves AS (
+  SELECT m.src, m.dst, visited_at,
+         coalesce(last(edit_kind ORDER BY edited_at, edit_id) = 'add', count(s.src) > 0) AS is_click
+  FROM (SELECT visit_id, from_page_id AS src, page_id AS dst, visited_at FROM page_visits WHERE src IS NOT NULL) m
+  LEFT JOIN stored s ON s.src = m.src AND s.dst = m.dst
+  LEFT JOIN edits e ON e.src = m.src AND e.dst = m.dst AND edited_at <= visited_at
+  GROUP BY visit_id, m.src, m.dst, visited_at),
+pairs AS (FROM stored UNION SELECT src, dst FROM edits WHERE edit_kind = 'add' UNION SELECT src, dst FROM moves),
+counts AS (
+  SELECT src, dst, count(*) FILTER (is_click) AS click_count, count(*) FILTER (NOT is_click) AS unlinked_moves,
+         max(visited_at) FILTER (is_click) AS last_clicked_at
+  FROM pairs LEFT JOIN moves USING (src, dst) GROUP BY src, dst)""",
+    select="SELECT *, click_count / nullif(sum(click_count) OVER (PARTITION BY src), 0) AS click_share FROM counts",
+)
+
+RECRAWL_SCHEDULE = statement(
+    DUMP,
+    TAXATION,
+    LATEST_FETCHES,
+    """
+usable AS MATERIALIZED (
+  SELECT DISTINCT src, fetch_id, epoch_us(fetched_at) AS micros,
+         if(outcome = 'ok', list_sort(list_distinct(dsts)), []) AS found
+  FROM fetches WHERE fault IS NULL AND outcome IN ('ok', 'gone')),
+compared AS (
+  SELECT src, micros,
+         found <> coalesce(lag(found) OVER (PARTITION BY src ORDER BY micros, fetch_id), dumped, []) AS is_change
+  FROM usable LEFT JOIN (SELECT src, list_sort(list(DISTINCT dst)) AS dumped FROM dump_links GROUP BY src) USING (src)),
+queued AS (
+  SELECT page_id, page_rank, count(src) AS fetch_count, count(*) FILTER (is_change) AS change_count,
+         coalesce((latest - coalesce(max(micros), earliest)) / 3.6e9, 0) AS age_hours
+  FROM dump_ranks LEFT JOIN compared ON src = page_id,
+       (SELECT min(micros) AS earliest, max(micros) AS latest FROM usable)
+  WHERE page_id NOT IN (SELECT src FROM latest_fetches WHERE outcome = 'gone')
+  GROUP BY page_id, page_rank, earliest, latest)""",
+    select=f"""
+SELECT *, {place("fetch_priority")} AS place
+FROM (SELECT *, page_rank * age_hours * (change_count + 1) / (fetch_count + 2) AS fetch_priority FROM queued)""",
+)

@@ -22,9 +22,10 @@ def mirror_pairs(links: DataFrame, min_similarity: float = 0.8, min_links: int =
     Srikant, 2007). Popular destinations therefore pair nothing up, and no pair is missed.
     """
     links = store(simple_links(links))
-    copies = store(_exact_copies(links, min_links))
+    copies = store(exact_copies(links, min_links))
     originals = copies.where(F.col("src") == F.col("original")).select("src", "size")
-    similar = _similar_sets(store(skew_join(links, originals, "src")), Fraction(str(min_similarity)))
+    threshold = Fraction(str(min_similarity))
+    similar = similar_sets(store(skew_join(links, originals, "src")), threshold, F.col("first") < F.col("second"))
     identical = originals.select("src", "src", "size", F.lit(1.0))
 
     first, second = (copies.select("original", "src").toDF(side, f"{side}_copy") for side in ("first", "second"))
@@ -41,7 +42,7 @@ def mirror_pairs(links: DataFrame, min_similarity: float = 0.8, min_links: int =
     )
 
 
-def _exact_copies(links: DataFrame, min_links: int) -> DataFrame:
+def exact_copies(links: DataFrame, min_links: int) -> DataFrame:
     """Each large enough ``src``, its ``size``, and as ``original`` the lowest id with the same destinations."""
     sets = links.groupBy("src").agg(F.count("*").alias("size"), fingerprint("dst").alias("fingerprint"))
     sets = store(sets.where(F.col("size") >= min_links))
@@ -49,12 +50,15 @@ def _exact_copies(links: DataFrame, min_links: int) -> DataFrame:
     return skew_join(sets, originals, ["fingerprint", "size"]).drop("fingerprint")
 
 
-def _similar_sets(links: DataFrame, threshold: Fraction) -> DataFrame:
-    """``first``, ``second``, ``shared_links`` and ``similarity``, from links that carry their source's ``size``."""
+def similar_sets(links: DataFrame, threshold: Fraction, is_wanted: Column) -> DataFrame:
+    """``first``, ``second``, ``shared_links`` and ``similarity``, from links that carry their source's ``size``.
+
+    ``is_wanted`` tells which pairs of ``first`` and ``second`` to look at.
+    """
     first, second = (links.select(F.col("src").alias(side), "dst") for side in ("first", "second"))
     similarity = jaccard("shared_links", "first_size", "second_size").alias("similarity")
     return (
-        skew_join(first, store(_candidates(links, threshold)), "first")
+        skew_join(first, store(_candidates(links, threshold, is_wanted)), "first")
         .join(second, ["second", "dst"])
         .groupBy(*SIZED_PAIR)
         .agg(F.count("*").alias("shared_links"))
@@ -63,7 +67,7 @@ def _similar_sets(links: DataFrame, threshold: Fraction) -> DataFrame:
     )
 
 
-def _candidates(links: DataFrame, threshold: Fraction) -> DataFrame:
+def _candidates(links: DataFrame, threshold: Fraction, is_wanted: Column) -> DataFrame:
     """Pairs that share a destination so early, from rare to popular, that enough links are left to match."""
     popularity = links.groupBy("dst").agg(F.count("*").alias("popularity"))
     ordered = number_rows(skew_join(links, popularity, "dst"), ["popularity", "dst"], "position", within=["src"])
@@ -72,7 +76,7 @@ def _candidates(links: DataFrame, threshold: Fraction) -> DataFrame:
     first, second = (rarest.toDF("dst", side, f"{side}_size", f"{side}_left") for side in ("first", "second"))
     return (
         skew_join(first, second, "dst", fan_out=SELF_JOIN_FAN_OUT)
-        .where((F.col("first") < F.col("second")) & _overlap_suffices(F.least("first_left", "second_left"), threshold))
+        .where(is_wanted & _overlap_suffices(F.least("first_left", "second_left"), threshold))
         .select(*SIZED_PAIR)
         .distinct()
     )

@@ -3,7 +3,11 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from linkrank.functions.ordering import best_first
+from linkrank.functions.sets import fingerprint
+from linkrank.functions.time import HOUR
 from linkrank.plans.lineage import store
+from linkrank.plans.numbering import number_rows
 from linkrank.plans.skew import skew_join
 from linkrank.sources.dump import parse_lines
 from linkrank.sources.versions import VersionedFolder
@@ -64,3 +68,40 @@ def merge_fetches(table: VersionedFolder, fetches: DataFrame) -> None:
 def current_lines(table: VersionedFolder) -> DataFrame:
     """``src``, ``dsts`` and ``fetch_id`` (null for a line of the dump) of the pages that are not gone."""
     return table.read().where(~F.col("is_gone")).select("src", "dsts", "fetch_id")
+
+
+def fetch_schedule(lines: DataFrame, ranks: DataFrame, fetches: DataFrame) -> DataFrame:
+    """Every ranked page that is not gone, with its ``fetch_priority`` and its ``place`` in the queue.
+
+    Priority is rank, times the hours since the page was read, times the chance that a fetch finds it changed:
+    ``(change_count + 1) / (fetch_count + 2)``. The clock stands at the latest of all fetches, and a page that
+    was never fetched counts as read at the earliest.
+    """
+    usable = fetches.where(F.col("fault").isNull()).withColumn("micros", F.unix_micros("fetched_at"))
+    earliest, latest = (micros or 0 for micros in usable.agg(F.min("micros"), F.max("micros")).first())
+    history = latest_fetches(fetches).join(_change_counts(lines, usable), "src").withColumnRenamed("src", "page_id")
+    age = (latest - F.coalesce(F.unix_micros("fetched_at"), F.lit(earliest))) / HOUR
+    pages = (
+        ranks.join(history, "page_id", "left")
+        .fillna({"is_gone": False, "fetch_count": 0, "change_count": 0})
+        .where(~F.col("is_gone"))
+        .select("page_id", "page_rank", "fetch_count", "change_count", age.alias("age_hours"))
+        .withColumn("fetch_priority", F.expr("page_rank * age_hours * (change_count + 1) / (fetch_count + 2)"))
+    )
+    return number_rows(store(pages), best_first("fetch_priority"), "place")
+
+
+def _change_counts(lines: DataFrame, fetches: DataFrame) -> DataFrame:
+    """How many of a source's fetches found other destinations than the fetch before, or for the first, the dump."""
+    sources = fetches.select("src").distinct()
+    version = ["src", "fetched_at", "fetch_id"]
+    seen = fetches.select(*version, F.when(F.col("outcome") == "ok", F.col("dsts")).alias("dsts"))
+    for dumped in (skew_join(lines, sources, "src", "left_semi"), sources):
+        seen = seen.unionByName(dumped, allowMissingColumns=True)
+    # Every set gets one null member, so that an empty one has a row too.
+    members = F.explode_outer(F.array_append("dsts", F.lit(None).cast("bigint"))).alias("dst")
+    sets = seen.select(*version, members).distinct().groupBy(*version).agg(fingerprint("dst").alias("found"))
+    steps = number_rows(sets, version[1:], "step", within=["src"])
+    before = steps.select("src", (F.col("step") + 1).alias("step"), F.col("found").alias("found_before"))
+    changes = F.count_if(F.col("found") != F.col("found_before")).alias("change_count")
+    return steps.join(before, ["src", "step"]).groupBy("src").agg(changes)

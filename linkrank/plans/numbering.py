@@ -42,12 +42,7 @@ def number_rows(
     ranges before it, so the only window runs over one summary row per range. ``size_name`` also adds the
     group's row count. Group columns must not be null.
     """
-    sort_key = [*within, *order]
-    ranged = cut(
-        rows.repartitionByRange(*sort_key)
-        .sortWithinPartitions(*sort_key)
-        .withColumns({"_range": F.spark_partition_id(), "_position": F.monotonically_increasing_id()})
-    )
+    ranged = _in_ranges(rows, [*within, *order])
     ranges = ranged.groupBy("_range", *within).agg(F.count("*").alias("_rows"), F.min("_position").alias("_first"))
     shifts = ranges.withColumns(
         {
@@ -59,3 +54,21 @@ def number_rows(
     numbered = ranged.join(shifts if within else F.broadcast(shifts), ["_range", *within])
     size = [F.col("_size").alias(size_name)] if size_name else []
     return numbered.select(*rows.columns, (F.col("_position") + F.col("_shift")).alias(name), *size)
+
+
+def carry_forward(rows: DataFrame, order: Sequence[Column | str], name: str, within: Sequence[str]) -> DataFrame:
+    """Fill the nulls of column ``name`` with the last value before them in ``order``, in groups of any size."""
+    ranged, part = _in_ranges(rows, [*within, *order]), ["_range", *within]
+    last = F.max_by(name, F.when(F.col(name).isNotNull(), F.col("_position"))).alias("_last")
+    earlier_ranges = Window.partitionBy(*within).orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    inherited = ranged.groupBy(*part).agg(last).withColumn("_last", F.last("_last", True).over(earlier_ranges))
+    filled = F.coalesce(F.last(name, True).over(Window.partitionBy(*part).orderBy("_position")), "_last")
+    return ranged.join(inherited, part).withColumn(name, filled).select(*rows.columns)
+
+
+def _in_ranges(rows: DataFrame, sort_key: Sequence[Column | str]) -> DataFrame:
+    return cut(
+        rows.repartitionByRange(*sort_key)
+        .sortWithinPartitions(*sort_key)
+        .withColumns({"_range": F.spark_partition_id(), "_position": F.monotonically_increasing_id()})
+    )

@@ -35,6 +35,16 @@ def quarantine_folder(output_dir: str, name: str = "malformed_lines") -> str:
     return f"{output_dir}/{name}/run={time.strftime('%Y%m%dT%H%M%SZ', time.gmtime())}-{uuid.uuid4().hex[:8]}"
 
 
+def quarantine_new_rows(rows: DataFrame, output_dir: str, name: str) -> None:
+    """Add to the quarantine table ``name`` those of ``rows`` that it does not hold yet, counting repeats."""
+    spark, table = rows.sparkSession, f"{output_dir}/{name}"
+    if exists(spark, table):
+        rows = rows.exceptAll(spark.read.schema(rows.schema).parquet(table).select(*rows.columns))
+        if rows.isEmpty():
+            return
+    write_table(rows, quarantine_folder(output_dir, name))
+
+
 def write_table(rows: DataFrame, path: str) -> DataFrame:
     """Write a Parquet table and return it as read back from ``path``."""
     rows.write.parquet(path, mode="errorifexists")

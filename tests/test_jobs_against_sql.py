@@ -35,6 +35,9 @@ def test_awkward_tables_with_hot_keys(in_parallel, awkward_tables, name):
         "validate_link_files",
         "graph_profile",
         "dump_link_diff",
+        "load_dump_into_store",
+        "link_clickstream",
+        "recrawl_schedule",
         "merge_recrawled_lines",
         "link_validity_history",
         "title_search",

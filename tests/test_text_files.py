@@ -1,13 +1,14 @@
 """Reading dumps from text files and writing reports. The corrupt lines are made up for the tests."""
 
 import gzip
+import zlib
 
 import pyarrow.parquet as pq
 import pytest
 
 from linkrank import cli
 from linkrank.jobs import __main__ as job_runner
-from linkrank.jobs import dump_conversion, dump_ranking, files, files_sql
+from linkrank.jobs import dump_checks, dump_conversion, dump_ranking, files, files_sql
 from linkrank.operators import report
 from linkrank.operators.dumps import normalize_lines
 from linkrank.session import scoped_settings
@@ -83,7 +84,7 @@ def test_lines_are_located_across_files_and_splits(spark, tmp_path):
     for line_no in range(1, 5_001):
         name = "a b+c.txt" if line_no < 300 else "a.txt" if line_no < 4_000 else "b.txt"
         expected.append((name, len(contents[name]), line_no, f"é{line_no}"))
-        contents[name] += f"é{line_no}".encode() + (b"\n" if line_no % 3 else b"\r\n")
+        contents[name] += f"é{line_no}".encode() + (b"\r\n", b"\n", b"\r")[line_no % 3]
     with scoped_settings(spark, {"spark.sql.files.maxPartitionBytes": 3_001, "spark.sql.files.openCostInBytes": 0}):
         assert tuples(read_lines(spark, write_files(tmp_path / "text", contents))) == expected
 
@@ -160,6 +161,28 @@ def test_table_jobs_run_from_the_command_line(spark, awkward_tables, tmp_path, c
     assert spark.read.parquet(str(tmp_path / "malformed_lines")).count() == 10
 
 
+def test_imported_files_feed_the_other_dump_jobs(spark, tmp_path, capsys):
+    links = write_files(tmp_path / "link_files", {"b.txt": "3: 1", "a.txt": "1: 2 3\r\rbad\r\n2: 3\n", "c.txt": ""})
+    titles = write_files(tmp_path / "title_files", {"t.txt": "Oak\rÄsh\nElm\r"})
+    data_dir = str(tmp_path / "tables")
+    job_runner.main(["import_dump_files", links, f"{titles}/t.txt", data_dir])
+
+    def checksum(*lines):
+        return sum(zlib.crc32(line.encode()) for line in lines)
+
+    assert tuples(spark.read.parquet(capsys.readouterr().out.strip())) == [
+        ("links", "a.txt", 4, 1, 13, checksum("1: 2 3", "", "bad", "2: 3")),
+        ("links", "b.txt", 1, 5, 0, checksum("3: 1")),
+        ("titles", "t.txt", 3, 1, 9, checksum("Oak", "Äsh", "Elm")),
+    ]
+    assert dump_checks.preview_links(spark, data_dir).first().preview == "PageID 1 links: [2, 3]"
+    checked = dump_checks.validate_link_files(spark, data_dir)
+    assert tuples(checked.select("file_name", "first_bad_offset")) == [("a.txt", 7), ("b.txt", None)]
+    assert dump_ranking.full_ranking_export(spark, data_dir).where("place = 1").first().title == "Elm"
+    with pytest.raises(FileExistsError):
+        files.import_dump_files(spark, links, titles, data_dir)
+
+
 def test_an_existing_report_is_left_alone(spark, tiny_dump, tmp_path):
     write_files(tmp_path / "top10taxation", {"part-0": "earlier\n"})
     with pytest.raises(FileExistsError):

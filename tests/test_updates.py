@@ -4,19 +4,29 @@ import pytest
 from pyspark.errors import SparkRuntimeException
 from pyspark.sql import functions as F
 
-from linkrank.jobs import updates, updates_sql
+from linkrank.jobs import dump_conversion, updates, updates_sql
 from linkrank.operators import edits, recrawl
+from linkrank.session import scoped_settings
 from linkrank.sources import versions
 from linkrank.sources.dump import dump_lines
 from linkrank.sources.tables import read_table, stored_links
-from linkrank.sources.versions import KeyedTable, VersionedFolder
-from tests import brute_force
+from linkrank.sources.versions import KeyedTable, TableSet, VersionedFolder
+from tests import awkward_site, brute_force
 from tests.compare import assert_matches_sql, run_sql
 from tests.frames import frame, links_in, tuples
 
 SCHEMA = "id bigint, name string"
 
 
+def run_twice(job, spark, data_dir, folder):
+    """The result of the second run, which must leave exactly the files of the first."""
+    job(spark, data_dir, str(folder))
+    files = sorted(folder.rglob("*"))
+    result = job(spark, data_dir, str(folder))
+    assert sorted(folder.rglob("*")) == files
+    return result
+
+
 def test_the_newest_row_of_a_key_wins_across_compaction(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(versions, "MAX_LIVE_VERSIONS", 2)
     table = KeyedTable(spark, str(tmp_path), SCHEMA, ["id"])
@@ -31,6 +41,19 @@ def test_the_newest_row_of_a_key_wins_across_compaction(spark, tmp_path, monkeyp
     assert tuples(table.read()) == [(1, "back"), (2, None), (4, "d")]
 
 
+def test_a_lookup_reads_a_small_part_of_each_version(spark, tmp_path):
+    table = KeyedTable(spark, str(tmp_path), "reader bigint, id bigint", ["reader", "id"], lookup=["reader"])
+    for first in (0, 200_000):
+        table.upsert(spark.range(first, first + 200_000, 1, 2).selectExpr("id % 100000 AS reader", "id"))
+    with scoped_settings(spark, {"spark.sql.adaptive.enabled": "false"}):
+        found = table.read(matching=frame(spark, [(7,)], "reader bigint"))
+        assert tuples(found) == [(7, first + 7) for first in range(0, 400_000, 100_000)]
+    leaves = found._jdf.queryExecution().executedPlan().collectLeaves()
+    scans = [leaves.apply(number) for number in range(leaves.size())]
+    rows_read = [scan.metrics().apply("numOutputRows").value() for scan in scans if "parquet" in scan.nodeName()]
+    assert len(rows_read) == 3 and max(rows_read) <= 4 * versions.PAGE_ROWS
+
+
 def test_a_failed_write_leaves_the_table_readable(spark, tmp_path):
     table = KeyedTable(spark, str(tmp_path), SCHEMA, ["id"])
     table.upsert(frame(spark, [(1, "a")], SCHEMA))
@@ -49,9 +72,10 @@ def test_edits_merge_in_any_order_and_again(spark, awkward_tables, tmp_path):
         edits.merge_edits(table, feed.where(half))
     assert_matches_sql(edits.live_links(table.read()), updates_sql.APPLY_LINK_EDITS, awkward_tables)
 
-    again = updates.apply_link_edits(spark, awkward_tables, str(tmp_path))
+    merged = table.versions.latest()
+    again = run_twice(updates.apply_link_edits, spark, awkward_tables, tmp_path)
     assert_matches_sql(again, updates_sql.APPLY_LINK_EDITS, awkward_tables)
-    assert spark.read.parquet(table.versions.history()[0].path).isEmpty()
+    assert table.versions.latest() == merged
     unusable = feed.where("dst IS NULL OR edit_kind = 'Add'").count()
     assert spark.read.parquet(f"{tmp_path}/unusable_edits").count() == unusable > 0
 
@@ -64,7 +88,7 @@ def test_fetches_merge_in_any_order_and_again(spark, awkward_tables, tmp_path):
         recrawl.merge_fetches(table, fetches.where(half))
     merged = table.latest()
 
-    again = updates.merge_recrawled_lines(spark, awkward_tables, str(tmp_path))
+    again = run_twice(updates.merge_recrawled_lines, spark, awkward_tables, tmp_path)
     assert table.latest() == merged
     assert_matches_sql(again, updates_sql.MERGE_RECRAWLED_LINES, awkward_tables)
     faults = {row.fault for row in spark.read.parquet(f"{tmp_path}/unusable_fetches").collect()}
@@ -80,3 +104,30 @@ def test_refreshed_ranks_are_those_of_the_edited_graph(spark, awkward_tables, tm
     assert ranks == pytest.approx(brute_force.link_ranks(edited, iterations=200), rel=1e-3)
     first_version = VersionedFolder(spark, f"{tmp_path}/ranks").read(up_to=0)
     assert {row.page_id for row in first_version.collect()} == before
+
+
+@pytest.mark.parametrize(("highest", "new_ids"), [(90, [91, 92]), (awkward_site.HIGHEST, [0, 1])])
+def test_a_loaded_dump_keeps_known_ids_and_survives_a_stopped_load(spark, tmp_path, highest, new_ids):
+    """Pages 4 and 5 both link like the stored page 40, which was renamed, and the lower one inherits its id."""
+    lines = ["1: 2 2 1", "4: 1 2 3", "5: 1 2 3", "2: 6", "not a line"]
+    data_dir = awkward_site.write_tables(
+        tmp_path / "tables",
+        link_lines=[("links", offset, line) for offset, line in enumerate(lines)],
+        title_lines=[("titles", offset, title) for offset, title in enumerate(["A", "B", "C", "New name", "Twin"])],
+        page_titles=[(page, title, None) for page, title in {10: "A", 20: "B", 30: "C", 40: "Old name"}.items()],
+        page_links=[(40, dst, None) for dst in (10, 20, 30)] + [(highest, None, None)],
+    )
+    loaded = dump_conversion.load_dump_into_store(spark, data_dir, str(tmp_path))
+    matched = [(1, "title", 10, 3), (2, "title", 20, 1), (3, "title", 30, 0), (4, "links", 40, 3)]
+    assert tuples(loaded) == [*matched, (5, "new", None, 3), (6, "new", None, 0)]
+    assert spark.read.parquet(f"{tmp_path}/malformed_lines").count() == 1
+
+    tables = TableSet(spark, str(tmp_path), dump_conversion.STORE_TABLES)
+    with pytest.raises(SparkRuntimeException):
+        broken = spark.range(1).select(F.raise_error("stop").cast("int"))
+        tables.write(links=spark.range(1), retired_pages=spark.range(1), pages=broken)
+    twin, untitled = new_ids
+    links = [(10, 10), (10, 20), (10, 20), (20, untitled), *((src, dst) for src in (40, twin) for dst in (10, 20, 30))]
+    assert tuples(tables.read("links")) == sorted(links)
+    assert tuples(tables.read("pages").where("dump_id > 4")) == [(twin, 5, "Twin"), (untitled, 6, None)]
+    assert tuples(tables.read("retired_pages")) == [(highest,)]
