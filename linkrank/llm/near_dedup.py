@@ -7,11 +7,13 @@ Pairs are never written out, because a group of copies would square. Instead:
    one *neighborhood*, so each proposed pair lies in a neighborhood, and a set travels once to each of its own.
 3. A neighborhood is cut into blocks of bounded size. A task takes two blocks, estimates and confirms the pairs
    between them that are not connected yet, and returns only the links that connect something new.
-4. At first only the hub's block meets all blocks, which ties a group of copies together in linear work. Then
-   whatever is still outside the hub's group meets all blocks too, so no proposed pair goes unexamined.
+4. At first only the hub's block meets all blocks, which ties a group of copies together in linear work.
+5. Most of what is then outside the hub's group, such as texts that merely share boilerplate, has too many
+   shingles of its own to be similar to anything. The rest meets all blocks too, so no link is lost.
 """
 
-from collections.abc import Sequence
+import math
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from fractions import Fraction
 
@@ -20,7 +22,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from linkrank.llm.arrays import look_up, mix, offsets_of, row_sums, spread
+from linkrank.llm.arrays import look_up, mix, offsets_of, owners, row_sums, run_offsets, spread
 from linkrank.llm.batches import Texts, list_column, lists_in, map_texts, matrix_column
 from linkrank.llm.hyperminhash import BUCKETS, band_width, bands, estimate, may_reach, sketch, zero_count_odds
 from linkrank.llm.spans import TEXT_KEY, attach, keyed_texts
@@ -40,6 +42,11 @@ class Similarity:
     shingle_words: int
     threshold: float
 
+    def suffices(self, shared: np.ndarray | Column, both_sizes: np.ndarray | Column) -> np.ndarray | Column:
+        """Whether two sets that share so much reach the threshold, in integers so that no tie is rounded away."""
+        needed = Fraction(self.threshold).limit_denominator(10_000)
+        return (shared > 0) & (shared * needed.denominator >= (both_sizes - shared) * needed.numerator)
+
     def sets(self, texts: Texts) -> Hashes:
         return distinct(shingles(spaced_words(texts).hashes(), self.shingle_words))
 
@@ -86,8 +93,7 @@ class Similarity:
         sizes = sets.offsets[others + 1] - sets.offsets[others]
         theirs = sets.values[spread(sets.offsets[others], sizes)]
         shared = row_sums(look_up(sets.row(one), theirs) >= 0, offsets_of(sizes))
-        needed = Fraction(self.threshold).limit_denominator(10_000)
-        return (shared > 0) & (shared * needed.denominator >= (sizes + len(sets.row(one)) - shared) * needed.numerator)
+        return self.suffices(shared, sizes + len(sets.row(one)))
 
 
 def near_duplicate_groups(
@@ -180,14 +186,48 @@ def _components(texts: DataFrame, members: DataFrame, similarity: Similarity, bl
     large = members.where("blocks > 1")
     if large.isEmpty():
         return found
+    counts = _shareable_counts(contents, store(large.select("doc_id", "load").distinct()), block_shingles)
+    shareable, size = F.col("shareable"), F.col("size")
+    large = large.join(counts.where(similarity.suffices(shareable, size + shareable)), "doc_id")
     large = store(large.join(found, "doc_id", "left").withColumn("group", F.coalesce("component_id", "doc_id")))
-    hub_groups = large.where("doc_id = hub").select("hub", F.col("group").alias("hub_group")).distinct()
-    large = store(skew_join(large, hub_groups, "hub").withColumn("visits", F.expr("block > 0 AND group != hub_group")))
+    hub_group = F.max(F.when(F.col("doc_id") == F.col("hub"), F.col("group"))).alias("hub_group")
+    around_hubs = large.groupBy("hub").agg(hub_group, F.min(size).alias("smallest"))
+    visits = F.expr("block > 0 AND NOT group <=> hub_group") & similarity.suffices(shareable, size + F.col("smallest"))
+    large = store(skew_join(large, around_hubs, "hub").withColumn("visits", visits))
     visitors = large.where("visits").groupBy("hub").agg(n_blocks(F.col("load")).alias("visiting_blocks"))
     late_links = meet(skew_join(large, visitors, "hub"))
     return found if late_links.isEmpty() else components(links.union(late_links))
 
 
+def _shareable_counts(contents: DataFrame, chosen: DataFrame, block_shingles: int) -> DataFrame:
+    """Per ``chosen`` document, its set's ``size`` and how many of its shingles another one has too (``shareable``)."""
+    ranges = np.uint64(math.ceil(chosen.agg(F.sum("load")).first()[0] / block_shingles))
+
+    def cut_by_range(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            values, offsets = lists_in(batch["shingles"])
+            rows, numbers = owners(offsets), ((values.view(np.uint64) >> 32) * ranges >> 32).view(np.int64)
+            runs = run_offsets(rows, numbers)
+            rows, numbers = rows[runs[:-1]], numbers[runs[:-1]]
+            columns = [batch["doc_id"].take(rows), np.diff(offsets)[rows], numbers, list_column(values, runs)]
+            yield pa.record_batch(columns, names=["doc_id", "size", "range", "shingles"])
+
+    def count(pieces: pa.Table) -> pa.Table:
+        values, offsets = lists_in(pieces["shingles"])
+        _, positions, holders = np.unique(values, return_inverse=True, return_counts=True)
+        return pieces.select(["doc_id", "size"]).append_column("shareable", [row_sums(holders[positions] > 1, offsets)])
+
+    return (
+        contents.join(broadcast_if_few(chosen), "doc_id", "left_semi")
+        .select(F.col("doc_id").cast("bigint"), "shingles")
+        .mapInArrow(cut_by_range, "doc_id bigint, size bigint, range bigint, shingles array<bigint>")
+        .groupBy("range")
+        .applyInArrow(count, "doc_id bigint, size bigint, shareable bigint")
+        .groupBy("doc_id")
+        .agg(F.min("size").alias("size"), F.sum("shareable").alias("shareable"))
+    )
+
+
 def _meetings(members: DataFrame) -> DataFrame:
     """Each member once for every meeting, of a ``visiting`` block with a ``resident`` one, that it is part of."""
 

@@ -5,7 +5,7 @@ from itertools import combinations
 import numpy as np
 import pytest
 
-from linkrank.llm import hyperminhash
+from linkrank.llm import hyperminhash, near_dedup
 from linkrank.llm.arrays import offsets_of
 from linkrank.llm.near_dedup import drop_near_duplicates, near_duplicate_groups
 from linkrank.llm.words import Hashes
@@ -63,6 +63,17 @@ def test_equals_brute_force(in_parallel, case):
     in_parallel(check_case)
 
 
+def test_a_crowd_of_texts_that_are_not_quite_copies_is_not_compared_in_pairs(spark, monkeypatch):
+    """Any two of the crowd are 80% alike, so they share bands, but each has too many words of its own."""
+    seats, meetings = [], near_dedup._meetings
+    monkeypatch.setattr(near_dedup, "_meetings", lambda rows: seats.append(meetings(rows).count()) or meetings(rows))
+    rows = [(number, f"{prose('template', 82)} {prose(number, 10)}") for number in range(1000)]
+    rows += [(1000 + number, f"{text} again") for number, text in rows[:10]]
+    groups = near_duplicate_groups(docs_frame(spark, rows), 3, 0.85, block_shingles=30_000).where("NOT kept")
+    assert {(row.doc_id, row.component_id) for row in groups.collect()} == {(1000 + key, key) for key in range(10)}
+    assert seats[1] < 2 * seats[0] < 20 * len(rows)
+
+
 def test_of_odd_rows_only_copies_and_repeats_go(spark):
     kept = drop_near_duplicates(docs_frame(spark, ODD_ROWS), carry=["kept"]).collect()
     assert in_order(kept) == in_order({(*row, "clash") for row in ODD_ROWS if row[0] != 9011})
