@@ -9,7 +9,8 @@ per trigger, and no task ever holds the whole dictionary or parse:
 3. The other shards fetch the bytes of each distinct entry once, sort the suffixes of their dictionary and of
    their parse, and combine the two orders.
 
-The sorting thus grows with the variety of the repeated text, not with the number of its copies.
+The sorting thus grows with the variety of the repeated text, not with the number of its copies. A shard that is
+too large, as at the edge of boilerplate, is split by the suffixes' first ``min_length`` bytes instead.
 """
 
 import math
@@ -33,8 +34,8 @@ ENTRY_SCHEMA = "trigger bigint, content bigint, copies bigint, start int, n_suff
 # Equal entries within this much text are combined before the shuffle.
 COMBINED_BYTES = 1 << 24
 
-# Entries of a sampled shard that reveal it as too large.
-SAMPLES_PER_SHARD = 40
+# Sampled entries that reveal a crowded trigger.
+SAMPLES_PER_TRIGGER = 20
 
 
 def remove_repeated_strings(
@@ -54,8 +55,8 @@ def remove_repeated_strings(
     if min_length < 2 * HASH_WINDOW:
         raise ValueError(f"min_length must be at least {2 * HASH_WINDOW}.")
     texts = keyed_texts(docs)
-    entries = _entries(texts, min_length, _crowded_triggers(texts, min_length, shard_entries))
-    notes = store(_notes_per_text(entries))
+    entries = _entries(texts, min_length, _crowded_triggers(texts, min_length, shard_entries / 2))
+    notes = store(_notes_per_text(entries, shard_entries))
     unique_after_sorting = store(_sort_shards(texts, notes, min_length, shard_entries))
     noted = attach(attach(keyed_texts(docs, carry), notes.drop("to_sort")), unique_after_sorting)
 
@@ -69,18 +70,19 @@ def _entries(texts: DataFrame, depth: int, crowded: np.ndarray) -> DataFrame:
     return flat_map_texts(texts, partial(parse, depth=depth, crowded=crowded), ENTRY_SCHEMA, TEXT_KEY, COMBINED_BYTES)
 
 
-def _crowded_triggers(texts: DataFrame, depth: int, shard_entries: int) -> np.ndarray:
-    """The triggers with too many distinct entries for one task, such as those at the edge of boilerplate.
+def _crowded_triggers(texts: DataFrame, depth: int, limit: float) -> np.ndarray:
+    """A bounded list of triggers that a sample shows to have over ``limit`` distinct entries.
 
-    They are found in a sample and their number is bounded. They decide only how the suffixes are spread.
+    Their shards are split while parsing, which spreads them before any shuffle and needs only digests. A large
+    shard that is not on the list is split once its size is known, so the sample never affects the result.
     """
-    fraction = min(1.0, SAMPLES_PER_SHARD / shard_entries)
+    fraction = min(1.0, SAMPLES_PER_TRIGGER / limit)
     sample = _entries(texts.sample(fraction, seed=0), depth, np.empty(0, np.int64))
     sizes = sample.select("trigger", "content").distinct().groupBy("trigger").count()
-    return np.sort(hot_keys(sizes, ["trigger"], shard_entries * fraction).toArrow()["trigger"].to_numpy())
+    return np.sort(hot_keys(sizes, ["trigger"], limit * fraction).toArrow()["trigger"].to_numpy())
 
 
-def _notes_per_text(entries: DataFrame) -> DataFrame:
+def _notes_per_text(entries: DataFrame, shard_entries: int) -> DataFrame:
     """The ranges of suffixes that are alone in their shard, and in ``to_sort`` the entries to contribute."""
     place = F.struct(*TEXT_KEY, "start", "n_suffixes", "lead")
     distinct = (
@@ -88,10 +90,10 @@ def _notes_per_text(entries: DataFrame) -> DataFrame:
         .groupBy("trigger", "content")
         .agg((F.sum("copies") == 1).alias("is_single"), F.min(place).alias("place"))
         .select("trigger", "is_single", "place.*")
-        .withColumn("is_alone", F.count("*").over(Window.partitionBy("trigger")) == 1)
+        .withColumn("shard_size", F.count("*").over(Window.partitionBy("trigger")))
     )
-    is_alone = F.col("is_alone")
-    to_sort = F.when(~is_alone, F.struct("trigger", "is_single", "start", "n_suffixes", "lead"))
+    is_alone, is_split = F.col("shard_size") == 1, (F.col("shard_size") > shard_entries).alias("is_split")
+    to_sort = F.when(~is_alone, F.struct("trigger", "is_single", "start", "n_suffixes", "lead", is_split))
     notes = distinct.where(F.col("is_single") | ~is_alone).select(
         *TEXT_KEY, to_sort.alias("entry"), F.when(is_alone, F.col("start")).alias("start"), "n_suffixes"
     )
@@ -112,7 +114,7 @@ def _sort_shards(texts: DataFrame, notes: DataFrame, depth: int, shard_entries:
         return entry.withField("content", F.substring("bytes", entry["start"] + 1, entry["n_suffixes"] + depth - 1))
 
     sources = attach(texts.select(*TEXT_KEY, F.col("text").cast("binary").alias("bytes")), requests, "inner")
-    entries = sources.select(*TEXT_KEY, F.inline(F.transform("to_sort", with_content)))
+    entries = sources.select(*TEXT_KEY, F.inline(F.transform("to_sort", with_content))).transform(_split_shards)
 
     def unique_ranges(shards: pa.Table) -> pa.Table:
         repeated = repeated_suffixes(texts_in(shards["content"].combine_chunks()), shards["lead"].to_numpy(), depth)
@@ -128,3 +130,18 @@ def _sort_shards(texts: DataFrame, notes: DataFrame, depth: int, shard_entries:
     schema = entries.select(*TEXT_KEY, "start", F.col("start").alias("end")).schema
     ranges = entries.groupBy(F.pmod("trigger", F.lit(groups))).applyInArrow(unique_ranges, schema)
     return by_text(ranges, F.collect_list("start").alias("sorted_starts"), F.collect_list("end").alias("sorted_ends"))
+
+
+def _split_shards(entries: DataFrame) -> DataFrame:
+    """Make each suffix of the marked entries an entry of its own, in the shard of its whole prefix."""
+    is_split, further = F.col("is_split"), F.col("n_suffixes") - 1
+    prefix = F.substring("content", F.col("skipped") + 1, F.length("content") - further)
+    single = {
+        "trigger": F.xxhash64(prefix),
+        "content": prefix,
+        "start": F.col("start") + F.col("skipped"),
+        "n_suffixes": F.lit(1),
+        "lead": F.lit(0),
+    }
+    suffixes = entries.withColumn("skipped", F.explode(F.sequence(F.lit(0), F.when(is_split, further).otherwise(0))))
+    return suffixes.withColumns({name: F.when(is_split, new).otherwise(F.col(name)) for name, new in single.items()})

@@ -41,9 +41,10 @@ def patchwork():
     return list(enumerate(texts))
 
 
+# Rows, string length and entries per shard.
 CASES = {
     "patchwork": (patchwork(), 200, 2000),
-    "crowded shards": (patchwork(), 200, 2),
+    "crowded shards": (patchwork(), 200, 3),
     "short strings": (patchwork(), 17, 50),
     "odd rows": (ODD_ROWS, 200, 2000),
     "no rows": ([], 200, 2000),
@@ -62,6 +63,11 @@ def test_equals_brute_force(in_parallel, case):
     in_parallel(check_case)
 
 
+def test_crowded_shards_that_the_sample_misses_are_split_later(spark, monkeypatch):
+    monkeypatch.setattr("linkrank.llm.suffix_dedup._crowded_triggers", lambda *_: NO_TRIGGERS)
+    check_case(spark, "crowded shards")
+
+
 @given(repetitive_texts)
 def test_suffix_ranks_follow_the_order_of_the_suffixes(texts):
     data, offsets = pack_texts(texts)
