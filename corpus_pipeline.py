@@ -9,12 +9,14 @@ columns are passed on, and no rows give no rows. Of repeated rows, one is left a
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from linkrank.cli import Arguments
 from linkrank.llm.bpe import encode, load_vocabulary
 from linkrank.llm.chunk_dedup import remove_repeated_chunks
 from linkrank.llm.decontamination import as_questions, find_leaks
 from linkrank.llm.near_dedup import drop_near_duplicates
 from linkrank.llm.tables import DOCUMENT_COLUMNS, read_corpus_table, training_labels
 from linkrank.llm.toxicity import TOXIC_FROM, fit_toxicity, score_toxicity
+from linkrank.session import build_session
 from linkrank.sources.sinks import new_outputs, write_table
 
 
@@ -79,3 +81,11 @@ def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> Data
     for (_, stage), path in zip(STAGES, paths, strict=True):
         docs = write_table(stage(spark, docs, sf_dir), path)
     return docs
+
+
+if __name__ == "__main__":
+    parser = Arguments(description=__doc__.splitlines()[0])
+    parser.add_argument("data_dir", help="folder that holds documents.parquet, labels.parquet and benchmark.parquet")
+    parser.add_argument("output_dir", help="folder that gets one table per stage")
+    options = parser.parse_args()
+    run(build_session(), options.data_dir, options.output_dir)
