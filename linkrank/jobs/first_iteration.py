@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from linkrank.operators import report, steps
 from linkrank.sources import sinks
-from linkrank.sources.dump import dump_lines, dump_titles, parsed_dump, well_formed
+from linkrank.sources.dump import dump_lines, dump_titles, scan_dump_lines
 from linkrank.sources.text import read_lines
 
 
@@ -26,12 +26,12 @@ def _received(lines: DataFrame) -> DataFrame:
 
 def count_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row with ``page_count``, the N of the rankings: the number of well-formed lines."""
-    return well_formed(parsed_dump(spark, data_dir)).agg(F.count("*").alias("page_count"))
+    return scan_dump_lines(spark, data_dir).agg(F.count("*").alias("page_count"))
 
 
 def drop_dangling(spark: SparkSession, data_dir: str) -> DataFrame:
     """The lines that pass rank on, because they have a destination."""
-    return steps.drop_dangling(dump_lines(spark, data_dir))
+    return steps.drop_dangling(scan_dump_lines(spark, data_dir))
 
 
 def initial_ranks(spark: SparkSession, data_dir: str) -> DataFrame:

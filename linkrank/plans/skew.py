@@ -19,6 +19,9 @@ DEFAULT_ROWS_PER_PIECE = 50_000
 # millionth of the rows and is joined in one piece.
 MAX_HOT_KEYS = 1_000_000
 
+# Keys such as titles have no fixed width, so a list of them is bounded in bytes too.
+MAX_HOT_KEY_BYTES = 64 * 2**20
+
 MAX_BROADCAST_IDS = 2_000_000
 
 # Sampled rows that reveal a key of one full piece.
@@ -95,10 +98,12 @@ def sample_hot_keys(key_rows: DataFrame, fan_out: int = 1) -> DataFrame | None:
     piece_size = max(1, rows_per_piece(key_rows.sparkSession) // fan_out)
     fraction = min(1.0, SAMPLES_PER_PIECE / piece_size)
     sizes = key_rows.sample(fraction, seed=0).groupBy(*key_rows.columns).count()
-    if sizes.where(F.col("count") > piece_size * fraction).isEmpty():
+    key_bytes = F.octet_length(F.struct(*key_rows.columns).cast("string"))
+    widths = sizes.where(F.col("count") > piece_size * fraction).select(key_bytes.alias("bytes"))
+    if (widest := widths.orderBy(F.desc("bytes")).first()) is None:
         return None
     most_pieces = PIECES_PER_PARTITION * int(key_rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    hot = hot_keys(sizes, key_rows.columns, piece_size * fraction)
+    hot = hot_keys(sizes, key_rows.columns, piece_size * fraction).limit(MAX_HOT_KEY_BYTES // widest.bytes)
     return cut(hot.withColumn("pieces", F.least("pieces", F.lit(most_pieces))))
 
 

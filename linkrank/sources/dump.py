@@ -78,6 +78,11 @@ def dump_lines(spark: SparkSession, data_dir: str, quarantine_path: str | None =
     return well_formed(parsed_dump(spark, data_dir, quarantine_path)).select("src", "dsts")
 
 
+def scan_dump_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """As :func:`dump_lines` without the stored copy, for jobs that read the lines only once."""
+    return well_formed(parse_lines(read_table(spark, data_dir, "link_lines"))).select("src", "dsts")
+
+
 def leading_lines(link_lines: DataFrame, count: int, lookahead: int = 1_000) -> DataFrame:
     """Well-formed lines that include the first ``count`` in file order, mostly without reading all the text.
 
