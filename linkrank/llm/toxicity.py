@@ -28,6 +28,10 @@ STEM_BYTES = 5
 # The G statistics that chance exceeds once in ten thousand times, and once in ten million.
 MIN_ASSOCIATION, SURE_ASSOCIATION = 15.1, 28.4
 
+# How many times as common a term must be in toxic examples. Given enough examples, any word of a language that
+# has slightly more of them would pass the test, and such words would drown the insults and defeat pruning.
+MIN_RATIO = 5
+
 # Min-hashes by which near copies among the examples are recognized.
 COPY_HASHES = 16
 
@@ -166,7 +170,8 @@ def _telling_terms(examples: DataFrame, max_terms: int) -> tuple[np.ndarray, np.
     best = (
         terms.groupBy("term")
         .agg(F.sum("label").alias("toxic"), F.count("*").alias("total"))
-        .where((toxic * all_examples > total * all_toxic) & (association >= MIN_ASSOCIATION))
+        .where(toxic * (all_examples - all_toxic) > MIN_RATIO * (total - toxic) * all_toxic)
+        .where(association >= MIN_ASSOCIATION)
         .orderBy(association.desc(), "term")
         .limit(max_terms)
     )

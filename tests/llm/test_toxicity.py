@@ -18,6 +18,8 @@ def document(number):
     found = chance.choices(FILLERS, k=chance.randint(20, 300))
     if number % 5 == 0:
         found += chance.choices(INSULTS, k=chance.randint(2, 5))
+    # An everyday word that leans clearly, but only mildly, towards toxic texts.
+    found += ["you"] * (chance.random() < (0.9 if number % 5 == 0 else 0.5))
     return " ".join(chance.sample(found, len(found)))
 
 
@@ -42,7 +44,7 @@ def test_held_out_scores_are_right_and_sure(held_out):
     assert np.mean([(row.score - (row.doc_id % 5 == 0)) ** 2 for row in held_out]) < 0.01
 
 
-def test_words_of_a_much_copied_toxic_text_stay_harmless(model):
+def test_everyday_words_and_those_of_a_much_copied_toxic_text_stay_harmless(model):
     assert len(model.vocabulary) == len(INSULTS)
     assert model.score(as_texts([prose("copied", 80)]))[0] < 0.1
 
