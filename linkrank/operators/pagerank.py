@@ -116,14 +116,12 @@ def line_loop(lines: DataFrame, dampings: Mapping[str, float | None]) -> Iterato
 
     N counts lines. Lines that share a source are not merged: each passes on the source's whole rank.
     """
-    page_count = steps.count_pages(lines)
-    with adjacency(steps.drop_dangling(lines).select("src", F.size("dsts").alias("line_length"), "dsts")) as graph:
-        first_ranks = steps.initial_ranks(lines, page_count).withColumnRenamed("page_rank", "first_rank")
-        rankings = [
-            Ranking(name, F.col("first_rank"), 1 / F.col("line_length"), damping, one_in(page_count))
-            for name, damping in dampings.items()
-        ]
-        yield RankLoop(graph, store(graph.pages.join(first_ranks, "page_id", "full")), rankings, per_page=False)
+    each = one_in(steps.count_pages(lines))
+    first_rank = F.when(F.col("list_count") > 0, F.col("list_count") * each)
+    share = 1 / F.col("line_length")
+    rankings = [Ranking(name, first_rank, share, damping, each) for name, damping in dampings.items()]
+    with adjacency(lines.select("src", F.size("dsts").alias("line_length"), "dsts")) as graph:
+        yield RankLoop(graph, graph.pages, rankings, per_page=False)
 
 
 def rank_lines(lines: DataFrame, dampings: Mapping[str, float | None], iterations: int = ITERATIONS) -> DataFrame:

@@ -48,13 +48,18 @@ def _with_copies(links: DataFrame) -> DataFrame:
 
 
 def degrees(links: DataFrame) -> DataFrame:
-    """Every end of a link as ``page_id``, with its ``out_degree`` and ``in_degree``."""
+    """Every end of a link as ``page_id``, with its ``out_degree`` and ``in_degree``.
+
+    If the links come as lists, each page also gets its ``list_count``.
+    """
+    list_count = [F.count_if(F.col("end") == 0).alias("list_count")] if "dsts" in links.columns else []
     targets = F.col("dsts") if "dsts" in links.columns else F.array("dst")
     pages = F.posexplode(F.array_prepend(targets, F.col("src"))).alias("end", "page_id")
     ends = _with_copies(links).withColumn("targets", F.size(targets)).select(pages, "copies", "targets")
     return ends.groupBy("page_id").agg(
         F.sum(F.expr("IF(end = 0, copies * targets, 0)")).alias("out_degree"),
         F.sum(F.expr("IF(end = 0, 0, copies)")).alias("in_degree"),
+        *list_count,
     )
 
 
@@ -117,7 +122,8 @@ class Adjacency:
     def _group_links(self) -> DataFrame:
         links = self._links
         if "dsts" in links.columns:
-            return links if self._hubs is None else self._cut_lists(links)
+            lists = links.where(F.size("dsts") > 0)
+            return lists if self._hubs is None else self._cut_lists(lists)
         traits = [name for name in links.columns if name not in ("src", "dst", "copies")]
         if self._hubs is not None:
             # Copies of one link would all be dealt to the same piece, so they are merged first.
@@ -144,7 +150,7 @@ class Adjacency:
 def adjacency(links: DataFrame, state_bytes: int = PAGE_STATE_BYTES) -> Iterator[Adjacency]:
     """Lay out ``links`` (``src``, ``dst`` and any further columns) for the length of a ``with`` block.
 
-    Rows with a non-empty array ``dsts`` in place of ``dst`` are kept as lists, which saves shuffling every link.
+    Rows with an array ``dsts`` in place of ``dst`` are kept as lists, which saves shuffling every link.
     A column ``copies`` lets a row stand for that many links. ``links`` is read twice, so store it first if
     it is costly. ``state_bytes`` is the most state that the loop keeps per page. The block runs under
     ``LOOP_SETTINGS``; checkpoint its results before it ends.

@@ -149,7 +149,10 @@ class KeyedTable:
 
     def _bucket_filter(self, wanted: DataFrame) -> str:
         buckets = [str(row[0]) for row in wanted.select(self._bucket()).distinct().take(MAX_LOOKUP_BUCKETS + 1)]
-        return "true" if len(buckets) > MAX_LOOKUP_BUCKETS else f"_bucket IN ({', '.join(buckets) or 'NULL'})"
+        if len(buckets) > MAX_LOOKUP_BUCKETS:
+            return "true"
+        # Files from before tables had buckets lack the column, and are read whole.
+        return f"_bucket IN ({', '.join(buckets) or -1}) OR _bucket IS NULL"
 
     def _scan(self, versions: Sequence[Version]) -> DataFrame:
         return self.versions.spark.read.schema(self._stored_schema).parquet(*(version.path for version in versions))
