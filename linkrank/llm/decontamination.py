@@ -2,7 +2,8 @@
 
 The items form an inverted index that every task holds. Each document is cut into overlapping passages, and
 each passage is a query that retrieves, by block-max WAND, all items above a BM25 threshold. A retrieved item
-has *leaked* if the document holds most of its question or of its answer. The corpus is never shuffled.
+has *leaked* if the document holds most of its question, most of its answer, or a long stretch of it word for
+word. The corpus is never shuffled.
 """
 
 import math
@@ -13,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from linkrank.llm.arrays import look_up, offsets_of, owners, run_offsets
+from linkrank.llm.arrays import look_up, offsets_of, owners, row_sums, run_offsets
 from linkrank.llm.batches import Texts, list_column, map_texts, pack_texts
 from linkrank.llm.block_max import BlockMaxIndex, SparseRows, term_counts
 from linkrank.llm.words import Hashes, folded_words, shingles
@@ -32,6 +33,9 @@ GRAM_WORDS = 5
 # Fewer shared words than this happen by chance; a shorter item must be there in full.
 MIN_SHARED_WORDS = 12
 
+# An unbroken run of this many words is a quotation, whatever share of the item it is.
+QUOTED_WORDS = 13
+
 BLOCK_SIZE = 4
 
 
@@ -54,9 +58,9 @@ def find_leaks(
     """``carry`` and the ``leaks`` in ``text`` of ``items``, which has ``item_id``, ``question`` and ``answer``.
 
     A leak has the ``item_id``, its best BM25 ``score`` as a share of what a full copy gets, and the shares of
-    words found, ``question_overlap`` and ``answer_overlap``, of which one reaches ``min_overlap``. Case,
-    punctuation and spacing are ignored. A benchmark larger than ``max_index_bytes`` is searched in several
-    passes, one index at a time.
+    words found, ``question_overlap`` and ``answer_overlap``, of which one reaches ``min_overlap`` unless 13
+    words in a row are quoted. Case, punctuation and spacing are ignored. A benchmark larger than
+    ``max_index_bytes`` is searched in several passes, one index at a time.
 
     Every input row gives one row, whatever its id, and texts of any length are searched whole. Null and empty
     texts have no leaks, nor has any text if there are no items. Repeated items count once, a null question or
@@ -114,11 +118,11 @@ class ItemIndex:
         grams = shingles(words, GRAM_WORDS)
         for row in set(rows):
             grams.row(row).sort()
-        shared = np.array(list(map(self._shared_words, items, map(grams.row, rows)))).reshape(-1, 2)
-        lengths = self.part_lengths[items]
+        counts = np.array(list(map(self._shared_words, items, map(grams.row, rows)))).reshape(-1, 3)
+        shared, longest_run, lengths = counts[:, :2], counts[:, 2], self.part_lengths[items]
         overlaps = shared / np.maximum(lengths, 1)
         beyond_chance = shared.sum(axis=1) >= np.minimum(lengths.sum(axis=1), MIN_SHARED_WORDS)
-        is_leak = (overlaps.max(axis=1) >= self.min_overlap) & beyond_chance
+        is_leak = ((overlaps.max(axis=1) >= self.min_overlap) & beyond_chance) | (longest_run >= QUOTED_WORDS)
         fields = [self.ids.take(items[is_leak]), scores[is_leak], *overlaps[is_leak].T]
         leaks = pa.StructArray.from_arrays(fields, ["item_id", "score", "question_overlap", "answer_overlap"])
         return [list_column(leaks, np.searchsorted(rows[is_leak], np.arange(texts.n_rows + 1)))]
@@ -136,13 +140,15 @@ class ItemIndex:
         counts = term_counts(passages, np.tile(terms[known], 2), offsets[-1], len(self.terms))
         return counts._replace(weights=np.ones(len(counts.terms))), owners(offsets)
 
-    def _shared_words(self, item: int, sorted_grams: np.ndarray) -> tuple[int, int]:
-        """How many words of the item's question, and of its answer, a text with these grams shares."""
+    def _shared_words(self, item: int, sorted_grams: np.ndarray) -> tuple[int, int, int]:
+        """How many words a text with these grams shares with the item: of its question, of its answer, and in a row."""
         question_length, answer_length = self.part_lengths[item]
-        if question_length + answer_length < GRAM_WORDS:
-            return 0, 0
-        is_shared = np.convolve(look_up(sorted_grams, self.grams.row(item)) >= 0, np.ones(GRAM_WORDS)) > 0
-        return is_shared[:question_length].sum(), is_shared[question_length:].sum()
+        is_found = look_up(sorted_grams, self.grams.row(item)) >= 0
+        if question_length + answer_length < GRAM_WORDS or not is_found.any():
+            return 0, 0, 0
+        is_shared = np.convolve(is_found, np.ones(GRAM_WORDS)) > 0
+        longest_run = row_sums(is_found, run_offsets(is_found)).max() + GRAM_WORDS - 1
+        return is_shared[:question_length].sum(), is_shared[question_length:].sum(), longest_run
 
 
 def _segment_borders(part_offsets: np.ndarray) -> np.ndarray:

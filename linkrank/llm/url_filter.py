@@ -1,7 +1,8 @@
 """URL filtering by rules and, where no rule fits, by logistic regression on hashed character n-grams.
 
 Parsing, features, gradients and scores are all built-in expressions. Judging a table takes one scan and no
-shuffle, because the rules and the model's fixed number of weights are constants of the plan.
+shuffle, because the rules and the model's fixed number of weights are constants of the plan. That suits up
+to some hundreds of rules; a long block list is better given to the model as labelled URLs.
 """
 
 import json

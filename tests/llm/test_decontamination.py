@@ -33,6 +33,7 @@ TEXTS_AND_LEAKS = [
     (within(ANSWER), [1]),
     (within(" ".join([*words("question", 30)[:14], "changed", *words("question", 30)[15:]])), [1]),
     (within(prose("long question", 400)), [2]),
+    (within(" ".join(words("long question", 400)[100:190])), [2]),
     (f"{prose('short', 6)} {within(QUESTION, 50_000)}", [1, 3]),
     ("問題。東京は日本の首都ですか、それとも京都ですか。答え", [6]),
     (prose("nameless", 20), [None]),
