@@ -5,7 +5,6 @@ shuffle, because the rules and the model's fixed number of weights are constants
 to some hundreds of rules; a long block list is better given to the model as labelled URLs.
 """
 
-import json
 import string
 from collections.abc import Callable, Sequence
 from typing import NamedTuple
@@ -15,7 +14,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from linkrank.llm.expressions import given
+from linkrank.plans.adjacency import LOOP_SETTINGS, partition_count
 from linkrank.plans.lineage import store
+from linkrank.session import scoped_settings
 
 GRAM_SIZES = (3, 4, 5)
 
@@ -93,7 +94,10 @@ def fit_url_model(
             value += (total_loss or 0.0) / count
         return value, gradient
 
-    return UrlModel(_minimize(objective, np.zeros(buckets + 1), max_passes).tolist())
+    # Re-planning gains nothing on a bounded sample, and would log every pass's weights several times over.
+    partitions = partition_count(labelled.sparkSession, count)
+    with scoped_settings(labelled.sparkSession, LOOP_SETTINGS | {"spark.sql.shuffle.partitions": partitions}):
+        return UrlModel(_minimize(objective, np.zeros(buckets + 1), max_passes).tolist())
 
 
 def judge_urls(
@@ -141,7 +145,7 @@ def _buckets(host: Column, path: Column, buckets: int) -> Column:
 
 def _margin(weights: Sequence[float], buckets: Column) -> Column:
     """The log odds of blocking. Dividing by the root of the n-gram count keeps long URLs from dominating."""
-    table = F.from_json(F.lit(json.dumps(list(weights))), "array<double>")
+    table = F.split(F.lit(" ".join(f"{weight:.5f}" for weight in weights)), " ").cast("array<double>")
 
     def scaled_sum(terms: Column) -> Column:
         return F.aggregate(terms, F.lit(0.0), lambda total, term: total + term) / F.sqrt(F.size(terms))
