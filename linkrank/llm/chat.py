@@ -32,7 +32,10 @@ def format_chats(events: DataFrame, trained_role: str = "assistant", turns_per_p
 
 
 def fold_events(events: DataFrame, turns_per_part: int = 1024) -> DataFrame:
-    """The final messages of a log: ``conv_id``, ``part``, ``turn``, ``message_no`` (in its turn), ``role``, ``text``.
+    """The final messages of a log, with their ``role`` and ``text``.
+
+    A message's place is ``conv_id``, ``part``, ``turn`` and ``message_no``; ``is_whole`` marks the only part of
+    a conversation.
 
     An event delivered twice counts once, and one of a null or unknown kind is ignored. Null texts and roles
     are empty, a null turn is the last, a null ``seq`` the first, and null ids form one conversation. Events
@@ -60,17 +63,18 @@ def fold_events(events: DataFrame, turns_per_part: int = 1024) -> DataFrame:
     messages = numbered.groupBy(*PART, "turn", "message_no").agg(
         F.min_by("role", F.when(F.col("role").isNotNull(), F.col("step"))).alias("role"),
         F.sort_array(F.collect_list(F.struct("step", "version", "text"))).alias("pieces"),
+        F.bool_and("is_whole").alias("is_whole"),
         F.max("version").alias("final_version"),
         F.max(F.when(F.col("kind") == "delete", F.col("version"))).alias("deleted_version"),
     )
     text = F.array_join(F.filter("pieces", lambda piece: piece["version"] == F.col("final_version"))["text"], "")
     return messages.where(~F.col("final_version").eqNullSafe(F.col("deleted_version"))).select(
-        *PART, "turn", "message_no", F.coalesce("role", F.lit("")).alias("role"), text.alias("text")
+        *PART, "is_whole", "turn", "message_no", F.coalesce("role", F.lit("")).alias("role"), text.alias("text")
     )
 
 
 def render(messages: DataFrame, trained_role: str = "assistant") -> DataFrame:
-    """One row per ``conv_id`` and ``part``: its ``formatted`` text and the ``loss_spans`` to train on.
+    """One row per ``conv_id`` and ``part``: ``is_whole``, its ``formatted`` text and the ``loss_spans`` to train on.
 
     A conversation is its parts in order. The spans cover the texts of ``trained_role``, without their markers,
     as code point offsets from 0 in the part, with the end excluded. No role or text can forge a marker.
@@ -80,12 +84,13 @@ def render(messages: DataFrame, trained_role: str = "assistant") -> DataFrame:
     so_far = Window.partitionBy(*PART).orderBy("turn", "message_no")
     end = F.sum(F.length("rendered")).over(so_far) - len(footer)
     placed = (
-        messages.select(*PART, "turn", "message_no", "role", escape("text").alias("body"))
+        messages.select(*PART, "is_whole", "turn", "message_no", "role", escape("text").alias("body"))
         .withColumn("rendered", F.concat(header, "body", F.lit(footer)))
         .withColumn("end", end)
     )
     span = F.struct((F.col("end") - F.length("body")).alias("start"), "end")
     return placed.groupBy(*PART).agg(
+        F.bool_and("is_whole").alias("is_whole"),
         F.array_join(F.sort_array(F.collect_list(F.struct("end", "rendered")))["rendered"], "").alias("formatted"),
         F.sort_array(F.collect_list(F.when(F.col("role") == trained_role, span))).alias("loss_spans"),
     )
@@ -122,44 +127,42 @@ def summarize_chats(formatted: DataFrame) -> DataFrame:
     """Read formatted chats back, and give counts and digests by which each can be checked against its source.
 
     ``turns_sha256`` covers each message's role and text, each followed by a line feed, and ``loss_sha256`` the
-    text under the loss spans. SHA-256 cannot be taken piecewise, so here a conversation's parts meet in one row.
+    text under the loss spans. SHA-256 cannot be taken piecewise, so the texts of a conversation with several
+    parts meet in one row here. Any other is hashed where it is.
     """
     listing = F.transform("messages", lambda message: F.concat_ws("\n", message["role"], message["text"], F.lit("")))
-    trained = read_trained_text("formatted", "loss_spans")
-    part = F.struct("part", F.array_join(listing, "").alias("listing"), trained.alias("trained"))
-    chats = (
-        formatted.withColumn("messages", read_messages("formatted"))
-        .groupBy("conv_id")
-        .agg(
-            F.sum(F.size("messages")).alias("n_turns"),
-            F.sum(F.length("formatted")).alias("formatted_chars"),
-            F.sort_array(F.collect_list(part)).alias("parts"),
-        )
-    )
-    all_trained = F.array_join(F.col("parts.trained"), "")
-    return chats.select(
-        "conv_id",
-        "n_turns",
-        F.sha2(F.array_join(F.col("parts.listing"), ""), 256).alias("turns_sha256"),
-        F.length(all_trained).cast("bigint").alias("loss_chars"),
-        F.sha2(all_trained, 256).alias("loss_sha256"),
-        "formatted_chars",
+    texts = {"turns": F.array_join(listing, ""), "loss": read_trained_text("formatted", "loss_spans")}
+
+    def digest(name: str) -> Column:
+        in_parts = F.sort_array(F.collect_list(F.when(~F.col("is_whole"), F.struct("part", name))))[name]
+        whole = F.max(F.when(F.col("is_whole"), F.sha2(name, 256)))
+        return F.coalesce(whole, F.sha2(F.array_join(in_parts, ""), 256)).alias(f"{name}_sha256")
+
+    parts = formatted.withColumn("messages", read_messages("formatted")).withColumns(texts)
+    return parts.groupBy("conv_id").agg(
+        F.sum(F.size("messages")).alias("n_turns"),
+        digest("turns"),
+        F.sum(F.length("loss")).alias("loss_chars"),
+        digest("loss"),
+        F.sum(F.length("formatted")).alias("formatted_chars"),
     )
 
 
 def _without_abandoned(log: DataFrame) -> DataFrame:
     """The distinct events that no regeneration of an earlier turn came after.
 
-    The latest regeneration before each part is worked out on one summary row per part. It joins that
-    part's events as a row without a turn, which sorts before them all.
+    The latest regeneration before each part is worked out on one summary row per part. Where a conversation
+    has several, it joins that part's events as a row without a turn, which sorts before them all.
     """
     regenerated = F.max(F.when(F.col("kind") == "regenerate", F.col("time")))
-    earlier_parts = Window.partitionBy("conv_id").orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
+    all_parts = Window.partitionBy("conv_id")
+    earlier_parts = all_parts.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
     inherited = (
         log.groupBy(*PART)
         .agg(regenerated.alias("latest"))
-        .select(*PART, F.max("latest").over(earlier_parts).alias("time"), F.lit("regenerate").alias("kind"))
-        .where(F.col("time").isNotNull())
+        .withColumns({"time": F.max("latest").over(earlier_parts), "parts": F.count("*").over(all_parts)})
+        .where(F.col("parts") > 1)
+        .select(*PART, "time", F.lit("regenerate").alias("kind"))
     )
     # A turn's first row sees, in the rows before it, exactly the earlier turns.
     in_part = Window.partitionBy(*PART).orderBy("turn", "time", "role", "text")
@@ -168,6 +171,7 @@ def _without_abandoned(log: DataFrame) -> DataFrame:
         log.unionByName(inherited, allowMissingColumns=True)
         .repartition(*PART)
         .distinct()
+        .withColumn("is_whole", F.first("turn").over(in_part).isNotNull())
         .withColumn("rewound_at", regenerated.over(in_part.rowsBetween(Window.unboundedPreceding, -1)))
         .withColumn("rewound_at", F.first("rewound_at").over(in_turn))
         .where("turn IS NOT NULL AND (rewound_at IS NULL OR time >= rewound_at)")
