@@ -13,6 +13,7 @@ def spark(tmp_path_factory):
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("checkpoints")),
         "spark.sql.shuffle.partitions": "8",
         "spark.driver.memory": "4g",
+        "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:+UseTransparentHugePages",
         # Lets the sessions of parallel cases share their compiled code.
         "spark.sql.artifact.isolation.enabled": "false",
         "spark.ui.enabled": "false",
