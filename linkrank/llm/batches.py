@@ -59,6 +59,13 @@ def lists_in(column: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray
     return column.flatten().to_numpy(zero_copy_only=False), offsets_of(column.value_lengths().fill_null(0).to_numpy())
 
 
+def in_slices(batches: Iterator[pa.RecordBatch], name: str, limit: int) -> Iterator[pa.RecordBatch]:
+    """The batches, cut so that their lists in column ``name`` hold at most ``limit`` values or are a single list."""
+    for batch in batches:
+        for first, end in row_groups(batch[name].offsets.to_numpy().astype(np.int64), limit):
+            yield batch[first:end]
+
+
 def list_column(values: np.ndarray | pa.Array, offsets: np.ndarray) -> pa.Array:
     return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), values)
 

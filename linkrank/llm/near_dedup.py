@@ -23,7 +23,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from linkrank.llm.arrays import look_up, mix, offsets_of, owners, row_sums, run_offsets, spread
-from linkrank.llm.batches import Texts, list_column, lists_in, map_texts, matrix_column
+from linkrank.llm.batches import Texts, in_slices, list_column, lists_in, map_texts, matrix_column
 from linkrank.llm.hyperminhash import BUCKETS, band_width, bands, estimate, may_reach, sketch, zero_count_odds
 from linkrank.llm.spans import TEXT_KEY, attach, keyed_texts
 from linkrank.llm.words import Hashes, distinct, shingles, spaced_words
@@ -204,7 +204,7 @@ def _shareable_counts(contents: DataFrame, chosen: DataFrame, block_shingles: in
     ranges = np.uint64(math.ceil(chosen.agg(F.sum("load")).first()[0] / block_shingles))
 
     def cut_by_range(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in in_slices(batches, "shingles", block_shingles):
             values, offsets = lists_in(batch["shingles"])
             rows, numbers = owners(offsets), ((values.view(np.uint64) >> 32) * ranges >> 32).view(np.int64)
             runs = run_offsets(rows, numbers)

@@ -39,7 +39,7 @@ COPY_HASHES = 16
 MIN_DISTANCE = 0.05
 
 BLOCK_SIZE = 16
-SCORING_BYTES = 1 << 21
+SCORING_BYTES = 1 << 20
 EVIDENCE = "array<struct<example_id: string, cosine: double, toxic_share: double>>"
 
 
