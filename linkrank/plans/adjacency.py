@@ -31,6 +31,8 @@ LOOP_SETTINGS = {
     "spark.sql.autoBroadcastJoinThreshold": "-1",
     # Every iteration generates the same code; without ids in class names it is compiled once.
     "spark.sql.codegen.useIdInClassName": "false",
+    # The JVM never compiles a longer method, so stages over wide state run faster as several short ones.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
     # These two cost planning time on long chains and gain nothing there.
     "spark.sql.constraintPropagation.enabled": "false",
     "spark.sql.optimizer.runtime.bloomFilter.enabled": "false",

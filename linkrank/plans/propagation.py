@@ -32,7 +32,9 @@ class Propagation:
         self._graph = graph
         self._key = ["page_id", *per]
         self._gather = [aggregate.alias(name) for name, aggregate in gather.items()]
-        self._update = {**update, "active": F.coalesce(update["active"], F.lit(False))}
+        self._gathered = list(gather)
+        update = {**update, "active": F.coalesce(update["active"], F.lit(False))}
+        self._update = {name: value.alias(name) for name, value in update.items()}
         targets = F.coalesce(F.when(F.col("active"), F.col("dsts")), F.array())
         self._receivers = F.posexplode(F.array_prepend(targets, F.col("page_id"))).alias("slot", "page_id")
 
@@ -48,45 +50,43 @@ class Propagation:
                 *(f"IF(slot > 0, {name}, NULL) AS {name}" for name in heard),
             )
             .groupBy(*self._key)
-            .agg(*(F.expr(f"first(own_{name}, true) AS {name}") for name in own), *self._gather)
+            .agg(*(F.expr(f"max(own_{name}) AS {name}") for name in own), *self._gather)
         )
         if resting is not None:
-            at_rest = {name: f"resting_{name}" for name in resting.columns if name not in self._key}
-            found = resting.toDF(*(at_rest.get(name, name) for name in resting.columns))
-            woken = {name: f"IF(active IS NULL, {old}, {name}) AS {name}" for name, old in at_rest.items()}
-            columns = [woken.get(name, name) for name in rows.columns]
-            rows = rows.hint("shuffle_hash").join(found, self._key, "left").selectExpr(*columns)
-        return rows.withColumns(self._update).select(*self._key, *own)
+            found = resting.selectExpr(*self._key, *(f"{name} AS resting_{name}" for name in own))
+            woken = (f"IF(active IS NULL, resting_{name}, {name}) AS {name}" for name in own)
+            rows = rows.hint("shuffle_hash").join(found, self._key, "left")
+            rows = rows.selectExpr(*self._key, *woken, *self._gathered)
+        return rows.select(*self._key, *(self._update.get(name, name) for name in own))
 
     def settle(self, state: DataFrame, pause_after: float = math.inf) -> DataFrame:
         """Iterate until no page is active, or for ``pause_after`` iterations, and checkpoint the state of all."""
-        return self._run(state, pause_after, [])[0]
+        resting = None
+        while True:
+            touched, stride = state, min(STRIDE, pause_after)
+            for _ in range(stride):
+                touched = self.step(touched, resting)
+            touched, pause_after = cut(touched), pause_after - stride
+            state, resting = touched.where("active"), self._put_to_rest(touched, resting)
+            if not pause_after or is_settled(touched):
+                return resting
 
     def levels(self, state: DataFrame, names: Sequence[str], pause_after: float = math.inf) -> list[DataFrame]:
-        """Iterate likewise, and return for each iteration the pages active after it, with the columns ``names``."""
-        return self._run(state, pause_after, ["active", *names])[1]
-
-    def _run(self, state: DataFrame, iterations: float, recorded: list[str]) -> tuple[DataFrame, list[DataFrame]]:
+        """Iterate likewise, and checkpoint for each iteration the pages active after it, with the columns ``names``."""
         resting, levels = None, []
-        while True:
-            records = [{f"{name}_{turn}": name for name in recorded} for turn in range(min(STRIDE, iterations))]
-            touched = state
-            for record in records:
-                copies = (f"{name} AS {copy}" for copy, name in record.items())
-                touched = self.step(touched, resting).selectExpr("*", *copies)
-            touched, iterations = cut(touched), iterations - len(records)
-            for record in filter(None, records):
-                level = touched.select(*self._key, *record).toDF(*self._key, *recorded)
-                levels.append(level.where("active").drop("active"))
-            touched = touched.select(*state.columns)
-            if resting is None:
-                resting = touched
-            else:
-                untouched = resting.join(touched.hint("shuffle_hash"), self._key, "left_anti")
-                resting = cut(untouched.unionByName(touched))
-            if not iterations or is_settled(touched):
-                return resting, levels
-            state = touched.where("active")
+        while len(levels) < pause_after:
+            if levels and len(levels) % STRIDE == 0:
+                if is_settled(state):
+                    break
+                state, resting = state.where("active"), self._put_to_rest(state, resting)
+            state = cut(self.step(state, resting))
+            levels.append(state.where("active").select(*self._key, *names))
+        return levels
+
+    def _put_to_rest(self, touched: DataFrame, resting: DataFrame | None) -> DataFrame:
+        if resting is None:
+            return touched
+        return cut(resting.join(touched.hint("shuffle_hash"), self._key, "left_anti").unionByName(touched))
 
 
 def is_settled(state: DataFrame) -> bool:
