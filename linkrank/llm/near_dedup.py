@@ -176,9 +176,15 @@ def _components(texts: DataFrame, members: DataFrame, similarity: Similarity, bl
     def components(links: DataFrame) -> DataFrame:
         return store(linked_components(links).withColumnRenamed("page_id", "doc_id"))
 
-    sizes = members.groupBy("hub").agg(n_blocks(F.col("load")).alias("blocks"))
+    sizes = store(members.groupBy("hub").agg(n_blocks(F.col("load")).alias("blocks")))
+    hot = hot_keys(sizes.withColumnRenamed("blocks", "count"), ["hub"], 1)
+
+    def join_hubs(rows: DataFrame, per_hub: DataFrame) -> DataFrame:
+        """A neighborhood is joined in as many pieces as it has blocks, so no task gets the whole of a large one."""
+        return join_in_pieces(rows, per_hub, ["hub"], "inner", hot)
+
     block = F.when(F.col("doc_id") == F.col("hub"), 0).otherwise(F.pmod(F.hash("doc_id"), "blocks"))
-    members = store(skew_join(members, sizes, "hub").withColumn("block", block))
+    members = store(join_hubs(members, sizes).withColumn("block", block))
     first_visitors = {"group": F.col("doc_id"), "visits": F.col("block") == 0, "visiting_blocks": F.lit(1)}
     links = meet(members.withColumns(first_visitors))
     found = components(links)
@@ -193,9 +199,9 @@ def _components(texts: DataFrame, members: DataFrame, similarity: Similarity, bl
     hub_group = F.max(F.when(F.col("doc_id") == F.col("hub"), F.col("group"))).alias("hub_group")
     around_hubs = large.groupBy("hub").agg(hub_group, F.min(size).alias("smallest"))
     visits = F.expr("block > 0 AND NOT group <=> hub_group") & similarity.suffices(shareable, size + F.col("smallest"))
-    large = store(skew_join(large, around_hubs, "hub").withColumn("visits", visits))
+    large = store(join_hubs(large, around_hubs).withColumn("visits", visits))
     visitors = large.where("visits").groupBy("hub").agg(n_blocks(F.col("load")).alias("visiting_blocks"))
-    late_links = meet(skew_join(large, visitors, "hub"))
+    late_links = meet(join_hubs(large, visitors))
     return found if late_links.isEmpty() else components(links.union(late_links))
 
 
