@@ -22,6 +22,7 @@ MAX_HOT_KEYS = 1_000_000
 # Keys such as titles have no fixed width, so a list of them is bounded in bytes too.
 MAX_HOT_KEY_BYTES = 64 * 2**20
 
+# Size bound of other broadcast tables, as rows times columns.
 MAX_BROADCAST_IDS = 2_000_000
 
 # Sampled rows that reveal a key of one full piece.
@@ -50,8 +51,8 @@ def hot_keys(sizes: DataFrame, keys: Sequence[str], piece_size: float) -> DataFr
 
 
 def broadcast_if_few(ids: DataFrame) -> DataFrame:
-    """Mark a stored table of fixed-width ids for broadcast if it is short enough; else joins shuffle as usual."""
-    return F.broadcast(ids) if ids.count() <= MAX_BROADCAST_IDS else ids
+    """Mark a stored table of fixed-width ids for broadcast if it is small enough; else joins shuffle as usual."""
+    return F.broadcast(ids) if ids.count() * len(ids.columns) <= MAX_BROADCAST_IDS else ids
 
 
 def deal_to_pieces(rows: DataFrame, hot: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -12,7 +12,7 @@ from linkrank.plans.adjacency import LOOP_SETTINGS, adjacency
 from linkrank.plans.lineage import scratch_scope, shared_folder, store
 from linkrank.plans.numbering import number_rows, top_per_group
 from linkrank.plans.propagation import Propagation
-from linkrank.plans.skew import ROWS_PER_PIECE_SETTING, skew_join
+from linkrank.plans.skew import ROWS_PER_PIECE_SETTING, broadcast_if_few, skew_join
 from linkrank.session import scoped_settings
 from linkrank.sources import text
 from linkrank.sources.dump import MalformedLinkError, read_links
@@ -125,6 +125,14 @@ def test_skew_join_spreads_a_hot_key_and_keeps_the_rows(spark, how):
         assert joined.orderBy("id").collect() == large.join(other, "key", how).orderBy("id").collect()
 
 
+def test_a_broadcast_is_bounded_by_rows_and_columns(spark, monkeypatch, plan_of):
+    monkeypatch.setattr("linkrank.plans.skew.MAX_BROADCAST_IDS", 100)
+    sides = [spark.range(100), spark.range(101), spark.range(100).withColumn("other", F.col("id"))]
+    with scoped_settings(spark, SHUFFLED_JOINS):
+        plans = [plan_of(spark.range(1_000).join(broadcast_if_few(side), "id")) for side in sides]
+    assert ["Broadcast" in plan for plan in plans] == [True, False, False]
+
+
 def test_rows_are_numbered_across_ranges(spark):
     rows = spark.range(3_000).selectExpr("least(id % 5, 2) AS team", "id")
     with scoped_settings(spark, SHUFFLED_JOINS):
