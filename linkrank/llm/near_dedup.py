@@ -170,7 +170,8 @@ def _components(texts: DataFrame, members: DataFrame, similarity: Similarity, bl
         return F.least(F.ceil(F.sum(load) / block_shingles), F.count(load)).cast("int")
 
     def meet(rows: DataFrame) -> DataFrame:
-        meetings = _meetings(rows).join(contents, "doc_id").groupBy("hub", "visiting", "resident")
+        seats = broadcast_if_few(store(_meetings(rows)))
+        meetings = contents.join(seats, "doc_id").groupBy("hub", "visiting", "resident")
         return store(meetings.applyInArrow(lambda meeting: similarity.link(meeting), "src bigint, dst bigint"))
 
     def components(links: DataFrame) -> DataFrame:

@@ -9,6 +9,7 @@ from linkrank.llm import hyperminhash, near_dedup
 from linkrank.llm.arrays import offsets_of
 from linkrank.llm.near_dedup import drop_near_duplicates, near_duplicate_groups
 from linkrank.llm.words import Hashes
+from linkrank.session import scoped_settings
 from tests.llm.corpus import ODD_ROWS, docs_frame, in_order, prose, words
 
 
@@ -63,6 +64,12 @@ def test_equals_brute_force(in_parallel, case):
     in_parallel(check_case)
 
 
+def test_groups_are_the_same_where_candidates_are_too_many_to_broadcast(spark, monkeypatch):
+    monkeypatch.setattr("linkrank.plans.skew.MAX_BROADCAST_IDS", 0)
+    with scoped_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": -1}):
+        check_case(spark, "many blocks")
+
+
 def test_a_crowd_of_texts_that_are_not_quite_copies_is_not_compared_in_pairs(spark, monkeypatch):
     """Any two of the crowd are 80% alike, so they share bands, but each has too many words of its own."""
     seats, meetings = [], near_dedup._meetings
