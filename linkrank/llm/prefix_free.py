@@ -12,12 +12,15 @@ from typing import NamedTuple
 
 import numpy as np
 
-from linkrank.llm.arrays import RollingHash, look_up, offsets_of, owners, row_sums, run_offsets, sliding, spread
+from linkrank.llm.arrays import RollingHash, look_up, mix, offsets_of, owners, row_sums, run_offsets, sliding, spread
 from linkrank.llm.batches import Texts
 
 HASH_WINDOW = 8
 BLOCK_BYTES = 1 << 18
 
+# The suffixes per piece when a crowded phrase is cut, and when its pieces are still crowded.
+PIECE_SIZES = (16, 4, 1)
+
 
 class Entries(NamedTuple):
     """Entries of the parse: a phrase in the text, with the suffixes of ``depth`` bytes or more that start in it."""
@@ -44,8 +47,8 @@ def find_triggers(rolling: RollingHash, width: int) -> np.ndarray:
 def parse(texts: Texts, depth: int, crowded: np.ndarray) -> tuple[np.ndarray, Entries]:
     """The distinct entries of the texts, each with the number of a text that holds it.
 
-    A phrase that ends in one of the ``crowded`` triggers is broken up: each of its suffixes becomes an entry
-    whose trigger is all of its ``depth`` bytes.
+    A phrase that ends in one of the ``crowded`` triggers is cut into pieces with wider triggers, which tell
+    more of its variants apart. Only a piece whose own trigger is crowded too is cut again.
     """
     blocks = [_parse_block(texts, first, depth, crowded) for first in range(0, len(texts.data) + 1, BLOCK_BYTES)]
     entries = _combined(blocks)
@@ -63,21 +66,41 @@ def _parse_block(texts: Texts, first: int, depth: int, crowded: np.ndarray) -> E
     starts = np.maximum(np.append(0, triggers + 1)[:-1], borders[rows])
     sizes = np.minimum(triggers, borders[rows + 1] - depth) - starts + 1
     triggers, starts, sizes = (column[sizes > 0] for column in (triggers, starts, sizes))
+    trigger = rolling.digests(triggers, triggers + width).view(np.int64)
+    content = rolling.digests(starts, starts + sizes + depth - 1).view(np.int64)
+    entries = _combined([Entries(trigger, content, np.ones_like(starts), starts, sizes, triggers - starts)])
+    ordinary = []
+    for size in PIECE_SIZES:
+        is_crowded = look_up(crowded, entries.trigger) >= 0
+        ordinary.append(Entries(*(column[~is_crowded] for column in entries)))
+        entries = _pieces(Entries(*(column[is_crowded] for column in entries)), size, rolling, depth)
+    entries = _joined([*ordinary, entries])
+    return entries._replace(start=first + entries.start)
+
+
+def _pieces(entries: Entries, size: int, rolling: RollingHash, depth: int) -> Entries:
+    """Cut entries every ``size`` bytes before their trigger, so that equal suffixes fall into like pieces.
+
+    A piece's trigger is the old one together with all the bytes that any suffix of such a piece holds.
+    """
+    nearest, farthest = (entries.lead - entries.n_suffixes + 1) // size, entries.lead // size
+    numbers = spread(nearest, farthest - nearest + 1)
+    whole = Entries(*(np.repeat(column, farthest - nearest + 1) for column in entries))
+    triggers = whole.start + whole.lead - numbers * size
+    starts = np.maximum(triggers - size + 1, whole.start)
+    ends = np.minimum(triggers + 1, whole.start + whole.n_suffixes)
+    shared = rolling.digests(triggers, triggers - size + 1 + depth)
+    trigger = (shared + mix((whole.trigger + numbers).view(np.uint64))).view(np.int64)
+    content = rolling.digests(starts, ends + depth - 1).view(np.int64)
+    return Entries(trigger, content, whole.copies, starts, ends - starts, triggers - starts)
 
-    def entries(starts: np.ndarray, sizes: np.ndarray, triggers: np.ndarray, width: int) -> Entries:
-        trigger = rolling.digests(triggers, triggers + width).view(np.int64)
-        content = rolling.digests(starts, starts + sizes + depth - 1).view(np.int64)
-        return Entries(trigger, content, np.ones_like(starts), first + starts, sizes, triggers - starts)
 
-    whole = entries(starts, sizes, triggers, width)
-    is_crowded = look_up(crowded, whole.trigger) >= 0
-    singles = spread(starts[is_crowded], sizes[is_crowded])
-    ordinary = Entries(*(column[~is_crowded] for column in whole))
-    return _combined([ordinary, entries(singles, np.ones_like(singles), singles, depth)])
+def _joined(parts: list[Entries]) -> Entries:
+    return Entries(*map(np.concatenate, zip(*parts, strict=True)))
 
 
 def _combined(parts: list[Entries]) -> Entries:
-    entries = Entries(*map(np.concatenate, zip(*parts, strict=True)))
+    entries = _joined(parts)
     order = np.argsort(entries.content)
     runs = run_offsets(entries.content[order], entries.trigger[order])
     firsts = order[runs[:-1]]

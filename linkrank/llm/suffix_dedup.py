@@ -10,7 +10,7 @@ per trigger, and no task ever holds the whole dictionary or parse:
    their parse, and combine the two orders.
 
 The sorting thus grows with the variety of the repeated text, not with the number of its copies. A shard that is
-too large, as at the edge of boilerplate, is split by the suffixes' first ``min_length`` bytes instead.
+too large, as among near copies or at the edge of boilerplate, is split by more of its suffixes' bytes.
 """
 
 import math
@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 from linkrank.llm.arrays import offsets_of, owners, run_offsets
 from linkrank.llm.batches import flat_map_texts, texts_in
-from linkrank.llm.prefix_free import HASH_WINDOW, parse, repeated_suffixes
+from linkrank.llm.prefix_free import HASH_WINDOW, PIECE_SIZES, parse, repeated_suffixes
 from linkrank.llm.spans import TEXT_KEY, attach, by_text, byte_count, cut_spans, gaps, keyed_texts, listed, merged
 from linkrank.plans.lineage import store
 from linkrank.plans.skew import hot_keys
@@ -77,9 +77,14 @@ def _crowded_triggers(texts: DataFrame, depth: int, limit: float) -> np.ndarray:
     shard that is not on the list is split once its size is known, so the sample never affects the result.
     """
     fraction = min(1.0, SAMPLES_PER_TRIGGER / limit)
-    sample = _entries(texts.sample(fraction, seed=0), depth, np.empty(0, np.int64))
-    sizes = sample.select("trigger", "content").distinct().groupBy("trigger").count()
-    return np.sort(hot_keys(sizes, ["trigger"], limit * fraction).toArrow()["trigger"].to_numpy())
+    sample, crowded = texts.sample(fraction, seed=0), np.empty(0, np.int64)
+    for _ in PIECE_SIZES:
+        sizes = _entries(sample, depth, crowded).select("trigger", "content").distinct().groupBy("trigger").count()
+        found = hot_keys(sizes, ["trigger"], limit * fraction).toArrow()["trigger"].to_numpy()
+        if not len(found):
+            break
+        crowded = np.union1d(crowded, found)
+    return crowded
 
 
 def _notes_per_text(entries: DataFrame, shard_entries: int) -> DataFrame:

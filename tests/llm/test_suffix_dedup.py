@@ -41,10 +41,18 @@ def patchwork():
     return list(enumerate(texts))
 
 
+def near_copies(count):
+    """Made-up copies of one text, each with two words of its own."""
+    chance, words = random.Random(2), prose("copied", 300).split()
+    edits = [{chance.randrange(len(words)): f"{copy}x{edit}" for edit in range(2)} for copy in range(count)]
+    return list(enumerate(" ".join(edited.get(at, word) for at, word in enumerate(words)) for edited in edits))
+
+
 # Rows, string length and entries per shard.
 CASES = {
     "patchwork": (patchwork(), 200, 2000),
     "crowded shards": (patchwork(), 200, 3),
+    "near copies": (near_copies(150), 200, 6),
     "short strings": (patchwork(), 17, 50),
     "odd rows": (ODD_ROWS, 200, 2000),
     "no rows": ([], 200, 2000),
@@ -68,6 +76,32 @@ def test_crowded_shards_that_the_sample_misses_are_split_later(spark, monkeypatc
     check_case(spark, "crowded shards")
 
 
+def test_crowded_phrases_are_not_spelled_out_suffix_by_suffix():
+    texts = pack_texts([text.encode() for _, text in near_copies(300)])
+    _, whole = parse(texts, 200, NO_TRIGGERS)
+    triggers, sizes = np.unique(whole.trigger, return_counts=True)
+    _, pieces = parse(texts, 200, triggers[sizes > 5])
+    assert pieces.copies @ pieces.n_suffixes == whole.copies @ whole.n_suffixes
+    assert len(pieces.trigger) < 4 * len(whole.trigger)
+    assert np.unique(pieces.trigger, return_counts=True)[1].max() < sizes.max() / 2
+
+
+@settings(deadline=None)
+@given(repetitive_texts, st.integers(16, 50), st.integers(1, 3))
+def test_equal_suffixes_share_a_shard_however_often_it_is_cut(texts, depth, cuts):
+    texts, crowded = [text + texts[0] for text in texts], NO_TRIGGERS
+    for _ in range(cuts):
+        crowded = np.union1d(crowded, parse(pack_texts(texts), depth, crowded)[1].trigger)
+    rows, entries = parse(pack_texts(texts), depth, crowded)
+    places, counts = {}, Counter()
+    for row, trigger, _, copies, start, count, lead in zip(rows, *entries, strict=True):
+        for skipped in range(count):
+            prefix = texts[row][start + skipped :][:depth]
+            counts[prefix] += copies
+            assert places.setdefault(prefix, (trigger, lead - skipped)) == (trigger, lead - skipped)
+    assert counts == Counter(text[at : at + depth] for text in texts for at in range(len(text) - depth + 1))
+
+
 @given(repetitive_texts)
 def test_suffix_ranks_follow_the_order_of_the_suffixes(texts):
     data, offsets = pack_texts(texts)
