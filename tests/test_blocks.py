@@ -14,8 +14,8 @@ from linkrank.plans.lineage import LatestTable, store
 from linkrank.plans.skew import ROWS_PER_PIECE_SETTING
 from linkrank.session import scoped_settings
 from linkrank.sources.folders import exists
-from tests import awkward_site, brute_force
-from tests.frames import links_frame, tuples
+from tests import awkward_site, brute_force, expectations
+from tests.frames import dicts, links_frame, tuples
 
 AWKWARD = awkward_site.links()
 
@@ -61,3 +61,10 @@ def test_distances_add_up_over_the_parts_of_a_sketch(spark, monkeypatch, widths)
     found = reach.distance_distribution(links_frame(spark, pairwise(range(4))))
     assert tuples(found) == [(1, 3, False), (2, 5, False), (3, 6, True)]
     assert set(widths) == {256}
+
+
+def test_centrality_keeps_its_error_bound_when_sketches_grow_in_parts(spark, monkeypatch, widths):
+    links = [(page, -1 - page % 40) for page in range(6_000)] + [(-page, -50 - page % 3) for page in range(1, 41)]
+    monkeypatch.setattr(reach, "MAX_REGISTERS_PER_HOP", 256 * len(links))
+    expectations.check_harmonic_centrality(dicts(reach.harmonic_centrality(links_frame(spark, links))), links)
+    assert set(widths) == {256}
