@@ -1,5 +1,6 @@
 """Loops that keep their shuffles and scratch tables small, against plain versions of the same work."""
 
+import random
 from collections import Counter
 from itertools import pairwise
 
@@ -7,6 +8,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from linkrank.learning import recommender
 from linkrank.operators import reach
 from linkrank.plans.adjacency import adjacency
 from linkrank.plans.blocks import BlockGraph, Step
@@ -68,3 +70,15 @@ def test_centrality_keeps_its_error_bound_when_sketches_grow_in_parts(spark, mon
     monkeypatch.setattr(reach, "MAX_REGISTERS_PER_HOP", 256 * len(links))
     expectations.check_harmonic_centrality(dicts(reach.harmonic_centrality(links_frame(spark, links))), links)
     assert set(widths) == {256}
+
+
+def test_suggested_pairs_are_scored_without_being_stored(spark, monkeypatch):
+    rng, tables = random.Random(0), []
+    links = [(src, dst) for src in range(300) for dst in [0, *rng.sample(range(300), 15)]]
+    monkeypatch.setattr(recommender, "store", lambda rows: tables.append(store(rows)) or tables[-1])
+    advisor = recommender.LinkRecommender(links_frame(spark, links), links_frame(spark, pairwise(range(50))))
+    weights = advisor.fit(steps=1)
+    whole = tuples(advisor.recommend(weights))
+    assert max(table.count() for table in tables) <= 2 * len(links)
+    with scoped_settings(spark, {ROWS_PER_PIECE_SETTING: 100}):
+        assert tuples(advisor.recommend(weights)) == whole
