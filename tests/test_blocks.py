@@ -8,7 +8,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from linkrank.learning import recommender
+from linkrank.learning import embeddings, recommender
 from linkrank.operators import reach
 from linkrank.plans.adjacency import adjacency
 from linkrank.plans.blocks import BlockGraph, Step
@@ -82,3 +82,13 @@ def test_suggested_pairs_are_scored_without_being_stored(spark, monkeypatch):
     assert max(table.count() for table in tables) <= 2 * len(links)
     with scoped_settings(spark, {ROWS_PER_PIECE_SETTING: 100}):
         assert tuples(advisor.recommend(weights)) == whole
+
+
+def test_vectors_are_smoothed_a_few_axes_at_a_time(spark, widths):
+    noise = spark.range(4).select(*(F.xxhash64("id", F.lit(axis)) / 2.0**63 for axis in range(11))).collect()
+    near = np.eye(4) + np.eye(4, k=1) + np.eye(4, k=-1)
+    expected = np.linalg.matrix_power(near / near.sum(axis=1, keepdims=True), 2) @ np.array(noise)
+    found = tuples(embeddings.embed_pages(links_frame(spark, pairwise(range(4))), dimensions=11, steps=2))
+    lengths = np.linalg.norm(expected, axis=1, keepdims=True)
+    assert np.allclose([vector for _, vector in found], expected / lengths, rtol=0, atol=1e-12)
+    assert widths == [8, 8, 3, 3]
