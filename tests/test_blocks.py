@@ -9,15 +9,15 @@ import pytest
 from pyspark.sql import functions as F
 
 from linkrank.learning import embeddings, recommender
-from linkrank.operators import reach
-from linkrank.plans.adjacency import adjacency
+from linkrank.operators import reach, walks
+from linkrank.plans.adjacency import LOOP_SETTINGS, adjacency
 from linkrank.plans.blocks import BlockGraph, Step
 from linkrank.plans.lineage import LatestTable, store
 from linkrank.plans.skew import ROWS_PER_PIECE_SETTING
 from linkrank.session import scoped_settings
 from linkrank.sources.folders import exists
 from tests import awkward_site, brute_force, expectations
-from tests.frames import dicts, links_frame, tuples
+from tests.frames import dicts, frame, links_frame, tuples
 
 AWKWARD = awkward_site.links()
 
@@ -92,3 +92,14 @@ def test_vectors_are_smoothed_a_few_axes_at_a_time(spark, widths):
     lengths = np.linalg.norm(expected, axis=1, keepdims=True)
     assert np.allclose([vector for _, vector in found], expected / lengths, rtol=0, atol=1e-12)
     assert widths == [8, 8, 3, 3]
+
+
+def test_walks_stay_in_their_buckets_while_they_double(spark, capsys):
+    rows = [(page, *[[0] * 3 + [(page + 1) % 30] * 2] * 2) for page in range(30)]
+    with scoped_settings(spark, LOOP_SETTINGS | {"spark.sql.shuffle.partitions": 4}):
+        first = LatestTable((4, "src")).store(frame(spark, rows, "src long, moving array<long>, visits array<long>"))
+        doubled = walks._doubled(first, 6, 0)
+        doubled.explain()
+        assert capsys.readouterr().out.count("Exchange") == 2
+        with scoped_settings(spark, {ROWS_PER_PIECE_SETTING: 5}):
+            assert tuples(walks._doubled(first, 6, 0)) == tuples(doubled)
