@@ -103,3 +103,11 @@ def test_walks_stay_in_their_buckets_while_they_double(spark, capsys):
         assert capsys.readouterr().out.count("Exchange") == 2
         with scoped_settings(spark, {ROWS_PER_PIECE_SETTING: 5}):
             assert tuples(walks._doubled(first, 6, 0)) == tuples(doubled)
+
+
+def test_sketches_are_not_stored_after_the_last_hop(spark, monkeypatch):
+    links, states, settle = [(page, -1 - page % 100) for page in range(20_000)], [], BlockGraph.settle
+    monkeypatch.setattr(BlockGraph, "settle", lambda *arguments: states.append(settle(*arguments)) or states[-1])
+    counts = reach.supporter_counts(links_frame(spark, links), max_hops=1)
+    assert counts.agg(F.sum("supporters")).first()[0] == pytest.approx(len(links), rel=0.02)
+    assert states[0].agg(F.sum(F.length("data"))).first()[0] < 2_000
