@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from linkrank.learning import embeddings, recommender
-from linkrank.operators import reach, walks
+from linkrank.operators import reach, seeded, walks
 from linkrank.plans.adjacency import LOOP_SETTINGS, adjacency
 from linkrank.plans.blocks import BlockGraph, Step
 from linkrank.plans.lineage import LatestTable, store
@@ -111,3 +111,11 @@ def test_sketches_are_not_stored_after_the_last_hop(spark, monkeypatch):
     counts = reach.supporter_counts(links_frame(spark, links), max_hops=1)
     assert counts.agg(F.sum("supporters")).first()[0] == pytest.approx(len(links), rel=0.02)
     assert states[0].agg(F.sum(F.length("data"))).first()[0] < 2_000
+
+
+def test_seeded_ranks_travel_between_blocks(spark, widths):
+    seeds = frame(spark, [("art", 1), ("law", 2)], "topic string, page_id bigint")
+    with adjacency(links_frame(spark, [(1, 2), (1, 2), (1, 1), (1, 3), (2, 3)])) as graph:
+        ranks = tuples(seeded.seeded_pagerank(graph, seeds, "topic", iterations=1, damping=0.5))
+    assert ranks == [("art", 1, 0.625), ("art", 2, 0.25), ("art", 3, 0.125), ("law", 2, 0.5), ("law", 3, 0.5)]
+    assert widths == [2]
