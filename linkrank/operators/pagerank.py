@@ -30,6 +30,9 @@ CHECKPOINT_EVERY = 9
 # The most rankings that one loop carries side by side; wider rows fall out of code generation.
 MAX_RANKINGS = 16
 
+# Terms of a power series that pages carry along before they are stored.
+TERMS_PER_TABLE = 5
+
 
 class Ranking(NamedTuple):
     """One rank vector, kept as column ``name`` beside the columns of the page table.
@@ -161,6 +164,39 @@ def damped_ranks(
     return cut(pages.join(ranks.hint("shuffle_hash"), "page_id", "left"))
 
 
+def ranks_by_damping(
+    graph: Adjacency, ranking: Ranking, dampings: Mapping[str, float], iterations: int = ITERATIONS
+) -> DataFrame:
+    """``page_id`` and a column per entry of ``dampings``, which holds ``ranking`` under that damping.
+
+    After n iterations with damping d, a rank is ``d ** n`` times what n undamped iterations make of the first
+    ranks, plus ``(1 - d) * d ** k`` times what k of them make of the jumps, for each k below n. So only the
+    jumps and the first ranks travel along the links, however many dampings there are.
+    """
+    rankings = [ranking._replace(name=name, damping=damping) for name, damping in dampings.items()]
+    for each in rankings:
+        each.check()
+    series = [ranking] if ranking.start is ranking.jump else [ranking._replace(start=ranking.jump), ranking]
+    damping = np.array(list(dampings.values()), float)
+
+    def passed_on(pages: Arrays, received: np.ndarray) -> Arrays:
+        return {"rank": received, "terms": np.hstack([pages.get("terms", received[:, :0]), received[:, :1]])}
+
+    def columns(pages: Arrays, *states: Arrays) -> list[np.ndarray]:
+        terms = [pages["rank"][:, 0], *(term for state in states for term in state["terms"].T)]
+        jumped = sum(np.outer(damping**power, term) for power, term in enumerate(terms[:-1]))
+        started = np.outer(damping**iterations, (pages, *states)[-1]["rank"][:, -1])
+        return [pages["page_id"], *(started + (1 - damping[:, None]) * jumped)]
+
+    opening = Step(lambda pages: pages["rank"] * pages["share"], passed_on, np.zeros(len(series)))
+    further = opening._replace(remembered=["terms"])
+    blocks = BlockGraph(graph, 8 * len(series), [ranking.link_weight()], 8 * (iterations + 3 * len(dampings)))
+    packed, states = pack_rankings(blocks, graph.pages, series), [None]
+    for stride in _strides(iterations, TERMS_PER_TABLE):
+        states.append(store(blocks.plan(packed, states[-1], [opening, *[further] * (stride - 1)])))
+    return store(blocks.unpack([packed, *states[1:]], columns, _rank_schema(rankings)))
+
+
 def _rank_schema(rankings: Sequence[Ranking]) -> str:
     return ", ".join(["page_id bigint", *(f"`{ranking.name}` double" for ranking in rankings)])
 

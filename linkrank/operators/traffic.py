@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from linkrank.functions.ordering import best_first, rounded_key
 from linkrank.operators.links import counted_links
-from linkrank.operators.pagerank import RankLoop, plain_ranking, weighted_pagerank
+from linkrank.operators.pagerank import plain_ranking, ranks_by_damping, weighted_pagerank
 from linkrank.plans.adjacency import adjacency
 from linkrank.plans.lineage import store
 from linkrank.plans.numbering import number_rows
@@ -70,8 +70,7 @@ def fit_damping(links: DataFrame, page_visits: DataFrame, percents: Sequence[int
     """How likely the visits are under each damping factor, if pages are visited in proportion to rank."""
     names = {percent: f"rank_{percent}" for percent in percents}
     with adjacency(links) as graph:
-        rankings = [plain_ranking(graph, name, percent / 100) for percent, name in names.items()]
-        ranks = RankLoop(graph, graph.pages, rankings).run()
+        ranks = ranks_by_damping(graph, plain_ranking(graph), {name: percent / 100 for percent, name in names.items()})
     fits = [_likelihood(percent, name) for percent, name in names.items()]
     likelihoods = _rows_of_totals(with_views(ranks, page_visits), fits).dropna()
     place = F.row_number().over(Window.orderBy(*best_first("mean_log_likelihood", "damping_percent")))

@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from linkrank.learning import embeddings, recommender
-from linkrank.operators import reach, seeded, walks
+from linkrank.operators import pagerank, reach, seeded, walks
 from linkrank.plans.adjacency import LOOP_SETTINGS, adjacency
 from linkrank.plans.blocks import BlockGraph, Step
 from linkrank.plans.lineage import LatestTable, store
@@ -119,3 +119,11 @@ def test_seeded_ranks_travel_between_blocks(spark, widths):
         ranks = tuples(seeded.seeded_pagerank(graph, seeds, "topic", iterations=1, damping=0.5))
     assert ranks == [("art", 1, 0.625), ("art", 2, 0.25), ("art", 3, 0.125), ("law", 2, 0.5), ("law", 3, 0.5)]
     assert widths == [2]
+
+
+def test_all_dampings_of_a_link_table_share_one_number_per_page(spark, widths):
+    with adjacency(links_frame(spark, AWKWARD)) as graph:
+        dampings = {"none": 0.0, "half": 0.5, "usual": 0.85}
+        ranks = pagerank.ranks_by_damping(graph, pagerank.plain_ranking(graph), dampings, iterations=7)
+    assert dict(ranks.select("page_id", "usual").collect()) == pytest.approx(brute_force.link_ranks(AWKWARD, 7), 1e-9)
+    assert widths == [1] * 7
