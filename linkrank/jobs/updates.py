@@ -52,7 +52,7 @@ def refresh_rank_table(spark: SparkSession, data_dir: str, output_dir: str | Non
     links = stored_links(spark, data_dir)
     table = edits.rank_table(spark, f"{output_folder(spark, output_dir)}/ranks")
     if table.versions.latest() < 0:
-        table.upsert(link_pagerank(store(links.distinct())).select("page_id", "page_rank"))
+        table.upsert(link_pagerank(store(links.distinct()), in_blocks=True).select("page_id", "page_rank"))
     edited = edits.edited_links(links, read_table(spark, data_dir, "link_edits"))
     edits.refresh_ranks(table, store(edited.select("src", "dst")))
     return table.read()

@@ -267,10 +267,18 @@ def plain_ranking(graph: Adjacency, name: str = "page_rank", damping: float = DA
     return Ranking(name, each, equal_share(), damping, each)
 
 
-def link_pagerank(links: DataFrame, iterations: int = ITERATIONS, damping: float = DAMPING) -> DataFrame:
-    """``page_id``, ``out_degree``, ``in_degree`` and damped ``page_rank`` of every end of a link."""
+def link_pagerank(
+    links: DataFrame, iterations: int = ITERATIONS, damping: float = DAMPING, in_blocks: bool = False
+) -> DataFrame:
+    """``page_id``, ``out_degree``, ``in_degree`` and damped ``page_rank`` of every end of a link.
+
+    ``in_blocks`` gives the same ranks for far fewer shuffled bytes, but runs Python in every iteration's tasks.
+    """
     with adjacency(links) as graph:
-        return RankLoop(graph, graph.pages, [plain_ranking(graph, damping=damping)]).run(iterations)
+        rankings = [plain_ranking(graph, damping=damping)]
+        if in_blocks:
+            return damped_ranks(graph, graph.pages, rankings, iterations)
+        return RankLoop(graph, graph.pages, rankings).run(iterations)
 
 
 def weighted_pagerank(

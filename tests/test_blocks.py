@@ -127,3 +127,9 @@ def test_all_dampings_of_a_link_table_share_one_number_per_page(spark, widths):
         ranks = pagerank.ranks_by_damping(graph, pagerank.plain_ranking(graph), dampings, iterations=7)
     assert dict(ranks.select("page_id", "usual").collect()) == pytest.approx(brute_force.link_ranks(AWKWARD, 7), 1e-9)
     assert widths == [1] * 7
+
+
+def test_ranks_in_blocks_equal_those_by_brute_force(spark, widths):
+    ranks = pagerank.link_pagerank(links_frame(spark, AWKWARD), 3, in_blocks=True).select("page_id", "page_rank")
+    assert dict(ranks.collect()) == pytest.approx(brute_force.link_ranks(AWKWARD, 3), rel=1e-9)
+    assert widths == [1] * 3
