@@ -3,9 +3,10 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from linkrank.operators.pagerank import CHECKPOINT_EVERY, DAMPING, RankLoop, plain_ranking, side_by_side
+from linkrank.operators.pagerank import CHECKPOINT_EVERY, DAMPING, pack_rankings, plain_ranking, rank_step
 from linkrank.plans.adjacency import adjacency
-from linkrank.plans.lineage import cut
+from linkrank.plans.blocks import Arrays, BlockGraph
+from linkrank.plans.lineage import store
 
 MAX_ITERATIONS = 500
 
@@ -35,25 +36,31 @@ def settled_pagerank(
         raise ValueError("Ranks are only sure to settle for a damping below 1.")
     stride = max(min(CHECKPOINT_EVERY, max_iterations), 1)
     with adjacency(links) as graph:
-        ranking = plain_ranking(graph, damping=damping)
-        loop = RankLoop(graph, graph.pages, [ranking, ranking._replace(name="inflow", start=F.lit(0.0))])
-        before = loop.start()
+        pages, ranking = graph.pages, plain_ranking(graph, damping=damping)
         if earlier_ranks is not None:
-            earlier = earlier_ranks.select("page_id", F.col("page_rank").alias("earlier"))
-            head_start = F.coalesce("earlier", "page_rank")
-            before = cut(before.join(earlier, "page_id", "left").withColumn("page_rank", head_start))
-        ranks, done = loop.advance(before, stride), stride
-        inflow = ranks.select("page_id", F.col("inflow").alias("page_rank"))
-        while _still_moving(before, ranks, inflow, tolerance):
+            earlier = earlier_ranks.groupBy("page_id").agg(F.sum("page_rank").alias("earlier"))
+            pages = pages.join(earlier, "page_id", "left")
+            ranking = ranking._replace(start=F.coalesce("earlier", ranking.start))
+        with_inflow = [ranking, ranking._replace(name="inflow", start=F.lit(0.0))]
+        blocks = BlockGraph(graph, 8 * len(with_inflow), [ranking.link_weight()])
+        before = packed = pack_rankings(blocks, pages, with_inflow)
+        after = first = store(blocks.plan(packed, None, [rank_step(with_inflow)] * stride))
+        done, further = stride, [rank_step([ranking])] * stride
+        while _still_moving(blocks, [before, after, first], tolerance):
             if done + stride > max_iterations:
                 raise NotSettledError(f"Ranks are not yet within {tolerance} of the solution after {done} iterations.")
-            before, ranks, done = ranks, loop.only("page_rank").advance(ranks, stride), done + stride
-    return ranks.select("page_id", "page_rank", F.lit(done).alias("rounds_run"))
+            before, after, done = after, store(blocks.plan(packed, after, further)), done + stride
+        schema = "page_id bigint, page_rank double"
+        ranks = store(blocks.unpack([packed, after], lambda own, last: [own["page_id"], last["rank"][:, 0]], schema))
+    return ranks.withColumn("rounds_run", F.lit(done))
 
 
-def _still_moving(before: DataFrame, after: DataFrame, inflow: DataFrame, tolerance: float) -> bool:
-    ranks = side_by_side(before=before, after=after, inflow=inflow)
-    return not ranks.where(F.abs(F.col("after") - F.col("before")) > tolerance * F.col("inflow")).isEmpty()
+def _still_moving(blocks: BlockGraph, states: list[DataFrame], tolerance: float) -> bool:
+    def is_moving(before: Arrays, after: Arrays, first: Arrays) -> list:
+        change, inflow = abs(after["rank"][:, 0] - before["rank"][:, 0]), first["rank"][:, 1]
+        return [(change > tolerance * inflow).any(keepdims=True)]
+
+    return any(block.is_moving for block in blocks.unpack(states, is_moving, "is_moving boolean").collect())
 
 
 def probability_pagerank(

@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from linkrank.learning import embeddings, recommender
-from linkrank.operators import pagerank, reach, seeded, walks
+from linkrank.operators import convergence, pagerank, reach, seeded, walks
 from linkrank.plans.adjacency import LOOP_SETTINGS, adjacency
 from linkrank.plans.blocks import BlockGraph, Step
 from linkrank.plans.lineage import LatestTable, store
@@ -133,3 +133,9 @@ def test_ranks_in_blocks_equal_those_by_brute_force(spark, widths):
     ranks = pagerank.link_pagerank(links_frame(spark, AWKWARD), 3, in_blocks=True).select("page_id", "page_rank")
     assert dict(ranks.collect()) == pytest.approx(brute_force.link_ranks(AWKWARD, 3), rel=1e-9)
     assert widths == [1] * 3
+
+
+def test_settling_ranks_stay_in_blocks(spark, widths):
+    ranks = tuples(convergence.settled_pagerank(links_frame(spark, [(1, 2), (2, 3)]), 1e-4, damping=0.5))
+    assert ranks == [(1, 0.25, 18), (2, 0.375, 18), (3, 0.4375, 18)]
+    assert widths == [2] * 9 + [1] * 9
