@@ -140,4 +140,4 @@ class TopTenRefresh(StreamJob):
         return self.reports.read() if self.reports.latest() >= 0 else self._top_ten(self._stored_links.distinct())
 
     def _top_ten(self, links: DataFrame) -> DataFrame:
-        return top_titled(link_pagerank(cut(links.select(*LINK))), self._page_titles)
+        return top_titled(link_pagerank(cut(links.select(*LINK)), in_blocks=True), self._page_titles)

@@ -16,6 +16,7 @@ from linkrank.plans.lineage import LatestTable, store
 from linkrank.plans.skew import ROWS_PER_PIECE_SETTING
 from linkrank.session import scoped_settings
 from linkrank.sources.folders import exists
+from linkrank.streaming.edits import TopTenRefresh
 from tests import awkward_site, brute_force, expectations
 from tests.frames import dicts, frame, links_frame, tuples
 
@@ -139,3 +140,10 @@ def test_settling_ranks_stay_in_blocks(spark, widths):
     ranks = tuples(convergence.settled_pagerank(links_frame(spark, [(1, 2), (2, 3)]), 1e-4, damping=0.5))
     assert ranks == [(1, 0.25, 18), (2, 0.375, 18), (3, 0.4375, 18)]
     assert widths == [2] * 9 + [1] * 9
+
+
+def test_refreshed_top_ten_is_ranked_in_blocks(spark, tmp_path, widths):
+    titles = frame(spark, [(1, "Oak"), (2, "Ash")], "page_id bigint, title string")
+    report = TopTenRefresh(spark, str(tmp_path), links_frame(spark, [(1, 2)]), titles).result()
+    assert dict(report.select("title", "page_rank").collect()) == pytest.approx({"Oak": 0.15, "Ash": 0.2775})
+    assert widths == [1] * pagerank.ITERATIONS
