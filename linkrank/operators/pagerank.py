@@ -298,10 +298,10 @@ def weighted_pagerank(
         pages = store(totals)
         source_counts = pages.agg(*(F.count_if(F.col(f"{name}_out") > 0) for name in weights)).first()
         rankings = [
-            Ranking(f"{name}_rank", one_in(sources), F.try_divide(name, f"{name}_out"), damping, one_in(sources))
-            for name, sources in zip(weights, source_counts, strict=True)
+            Ranking(f"{name}_rank", each, F.try_divide(F.lit(1.0), f"{name}_out"), damping, each, F.col(name))
+            for name, each in zip(weights, map(one_in, source_counts), strict=True)
         ]
-        ranks = RankLoop(graph, pages, rankings).run(iterations)
+        ranks = damped_ranks(graph, pages, rankings, iterations)
     return ranks.select(
         "page_id", *(F.when(F.col(f"{name}_present"), F.col(f"{name}_rank")).alias(name) for name in weights)
     )

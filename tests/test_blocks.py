@@ -147,3 +147,10 @@ def test_refreshed_top_ten_is_ranked_in_blocks(spark, tmp_path, widths):
     report = TopTenRefresh(spark, str(tmp_path), links_frame(spark, [(1, 2)]), titles).result()
     assert dict(report.select("title", "page_rank").collect()) == pytest.approx({"Oak": 0.15, "Ash": 0.2775})
     assert widths == [1] * pagerank.ITERATIONS
+
+
+def test_each_weighted_ranking_keeps_its_own_links(spark, widths):
+    links = frame(spark, [(1, 2, 1, 0), (1, 3, 3, 1)], "src bigint, dst bigint, early int, late int")
+    ranks = tuples(pagerank.weighted_pagerank(links, ["early", "late"], iterations=1, damping=0.5))
+    assert ranks == [(1, 0.5, 0.5), (2, 0.625, None), (3, 0.875, 1.0)]
+    assert widths == [2]
