@@ -1,12 +1,14 @@
 """Hub and authority scores (Kleinberg, "Authoritative sources in a hyperlinked environment", 1999)."""
 
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from linkrank.operators.links import reversed_links, simple_links
+from linkrank.operators.links import simple_links
 from linkrank.operators.pagerank import ITERATIONS
 from linkrank.plans.adjacency import adjacency
-from linkrank.plans.lineage import cut, store
+from linkrank.plans.blocks import Arrays, BlockGraph, Step
+from linkrank.plans.lineage import LatestTable, store
 
 # An iteration multiplies a score by at most the number of links, so five cannot overflow a double.
 RESCALE_EVERY = 5
@@ -19,21 +21,30 @@ def hubs_and_authorities(links: DataFrame, iterations: int = ITERATIONS) -> Data
     """
     if iterations < 1:
         raise ValueError("Authority scores need at least one iteration.")
-    links = store(simple_links(links))
-    total = F.sum("score").alias("score")
-    with adjacency(links) as forward, adjacency(reversed_links(links)) as backward:
-        hubs = forward.pages.select("page_id", F.lit(1.0).alias("score"))
-        for done in range(1, iterations + 1):
-            authorities = forward.send(hubs, "score").groupBy("page_id").agg(total)
-            if done % RESCALE_EVERY == 0 or done == iterations:
-                authorities = _rescaled(authorities)
-            hubs = backward.send(authorities, "score").groupBy("page_id").agg(total)
-        hubs = _rescaled(hubs)
-    both = hubs.toDF("page_id", "hub_score").join(authorities.toDF("page_id", "authority_score"), "page_id", "full")
-    return both.fillna(0.0, ["hub_score", "authority_score"])
-
-
-def _rescaled(scores: DataFrame) -> DataFrame:
-    scores = cut(scores)
-    largest = scores.agg(F.max("score")).first()[0] or 1.0
-    return scores.withColumn("score", F.col("score") / largest)
+
+    def columns(pages: Arrays, state: Arrays) -> list[np.ndarray]:
+        return [pages["page_id"], state["hub"][:, 0], state["authority"][:, 0]]
+
+    names, schema = ("hub_score", "authority_score"), "page_id bigint, hub_score double, authority_score double"
+    with adjacency(store(simple_links(links))) as graph:
+        blocks, latest, state, largest = BlockGraph(graph, 8), LatestTable(), None, [1.0, 1.0]
+        pages = blocks.pack(graph.pages, hub=[F.lit(1.0)])
+        for done in range(0, iterations, RESCALE_EVERY):
+            further = _iteration(1.0) * (min(RESCALE_EVERY, iterations - done) - 1)
+            state = latest.store(blocks.plan(pages, state, _iteration(largest[0]) + further))
+            scores = blocks.unpack([pages, state], columns, schema)
+            largest = [score or 1.0 for score in scores.agg(*map(F.max, names)).first()]
+        return store(scores.withColumns({name: F.col(name) / top for name, top in zip(names, largest, strict=True)}))
+
+
+def _iteration(scale: float) -> list[Step]:
+    """From hub scores, divided by ``scale``, to authority scores and back."""
+    forward = Step(lambda pages: pages["hub"] / scale, lambda _, total: {"authority": total}, np.zeros(1))
+    backward = Step(
+        lambda pages: pages["authority"],
+        lambda pages, total: {"hub": total, "authority": pages["authority"]},
+        np.zeros(1),
+        remembered=["authority"],
+        backward=True,
+    )
+    return [forward, backward]

@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from linkrank.learning import embeddings, recommender
-from linkrank.operators import convergence, pagerank, reach, seeded, walks
+from linkrank.operators import convergence, hubs, pagerank, reach, seeded, walks
 from linkrank.plans.adjacency import LOOP_SETTINGS, adjacency
 from linkrank.plans.blocks import BlockGraph, Step
 from linkrank.plans.lineage import LatestTable, store
@@ -154,3 +154,9 @@ def test_each_weighted_ranking_keeps_its_own_links(spark, widths):
     ranks = tuples(pagerank.weighted_pagerank(links, ["early", "late"], iterations=1, damping=0.5))
     assert ranks == [(1, 0.5, 0.5), (2, 0.625, None), (3, 0.875, 1.0)]
     assert widths == [2]
+
+
+def test_hub_and_authority_scores_share_one_layout(spark, widths):
+    scores = tuples(hubs.hubs_and_authorities(links_frame(spark, [(1, 3), (2, 3), (2, 4)]), iterations=2))
+    assert np.allclose(scores, [(1, 5 / 8, 0), (2, 1, 0), (3, 0, 1), (4, 0, 3 / 5)], rtol=1e-12, atol=0)
+    assert widths == [1] * 4
