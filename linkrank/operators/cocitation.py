@@ -1,5 +1,7 @@
 """Related pages, judged by being linked from the same places."""
 
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -15,6 +17,9 @@ HUB_LINKS = 100
 # The most hubs of one page whose combinations are spelled out; under its others it is compared directly.
 MAX_COMBINED_HUBS = 16
 
+# Pairs that one task counts in memory.
+PAIRS_PER_TASK = 2_000_000
+
 LEANEST_FIRST = ["linkers", "page_id"]
 
 
@@ -60,12 +65,19 @@ class Citations:
     def pairs_by_ordinary_linkers(self) -> DataFrame:
         """Pairs and their shared ``ordinary`` linkers, wherever shared hubs could bring the count to two."""
         cited = store(skew_join(self._ordinary, self._pages.select("page_id", "bits"), "page_id"))
+        sizes, spark = cited.groupBy("linker").count(), cited.sparkSession
+        pair_count = sizes.agg(F.sum(F.col("count") * (F.col("count") - 1) / 2)).first()[0] or 0
+        # Pairs far outnumber the links that they come from, so the tasks are sized by their count.
+        tasks = max(spark.sparkContext.defaultParallelism, math.ceil(pair_count / PAIRS_PER_TASK))
+        cited = cited.repartition(tasks, "linker")
         one, other = (cited.withColumnsRenamed({"page_id": end, "bits": f"{end}_bits"}) for end in LINK)
         may_share_hub = F.col("src_bits").bitwiseAND(F.col("dst_bits")) != 0
         return (
             one.join(other, "linker")
             .where(F.col("src") < F.col("dst"))
-            .groupBy(*LINK, may_share_hub.alias("may_share_hub"))
+            .select(*LINK, may_share_hub.alias("may_share_hub"))
+            .repartition(tasks, *LINK)
+            .groupBy(*LINK, "may_share_hub")
             .agg(F.count("*").alias("ordinary"))
             .where((F.col("ordinary") > 1) | F.col("may_share_hub"))
             .drop("may_share_hub")

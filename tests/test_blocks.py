@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from linkrank.learning import embeddings, recommender
-from linkrank.operators import convergence, hubs, pagerank, reach, seeded, walks
+from linkrank.operators import cocitation, convergence, hubs, pagerank, reach, seeded, walks
 from linkrank.plans.adjacency import LOOP_SETTINGS, adjacency
 from linkrank.plans.blocks import BlockGraph, Step
 from linkrank.plans.lineage import LatestTable, store
@@ -160,3 +160,11 @@ def test_hub_and_authority_scores_share_one_layout(spark, widths):
     scores = tuples(hubs.hubs_and_authorities(links_frame(spark, [(1, 3), (2, 3), (2, 4)]), iterations=2))
     assert np.allclose(scores, [(1, 5 / 8, 0), (2, 1, 0), (3, 0, 1), (4, 0, 3 / 5)], rtol=1e-12, atol=0)
     assert widths == [1] * 4
+
+
+def test_cocited_pairs_are_counted_in_tasks_of_bounded_size(spark, monkeypatch):
+    monkeypatch.setattr(cocitation, "PAIRS_PER_TASK", 1_000)
+    links = [(-linker, linker // 2 * 20 + page) for linker in range(2, 202) for page in range(20)]
+    pairs = cocitation.Citations(links_frame(spark, links), hub_links=100).pairs_by_ordinary_linkers()
+    sizes = [size for _, size in pairs.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(sizes) == 100 * 190 and max(sizes) <= 1_000
