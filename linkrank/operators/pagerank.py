@@ -212,16 +212,27 @@ def line_loop(lines: DataFrame, dampings: Mapping[str, float | None]) -> Iterato
 
     N counts lines. Lines that share a source are not merged: each passes on the source's whole rank.
     """
+    ranking = _line_ranking(lines)
+    rankings = [ranking._replace(name=name, damping=damping) for name, damping in dampings.items()]
+    with adjacency(_with_lengths(lines)) as graph:
+        yield RankLoop(graph, graph.pages, rankings, per_page=False)
+
+
+def _line_ranking(lines: DataFrame) -> Ranking:
     each = one_in(steps.count_pages(lines))
     first_rank = F.when(F.col("list_count") > 0, F.col("list_count") * each)
-    share = 1 / F.col("line_length")
-    rankings = [Ranking(name, first_rank, share, damping, each) for name, damping in dampings.items()]
-    with adjacency(lines.select("src", F.size("dsts").alias("line_length"), "dsts")) as graph:
-        yield RankLoop(graph, graph.pages, rankings, per_page=False)
+    return Ranking("page_rank", first_rank, F.lit(1.0), None, each, weight=1 / F.col("line_length"))
+
+
+def _with_lengths(lines: DataFrame) -> DataFrame:
+    return lines.select("src", F.size("dsts").alias("line_length"), "dsts")
 
 
 def rank_lines(lines: DataFrame, dampings: Mapping[str, float | None], iterations: int = ITERATIONS) -> DataFrame:
     """``page_id`` of every source or destination, and one rank column per entry of ``dampings``."""
+    if len(dampings) > 1 and None not in dampings.values() and iterations:
+        with adjacency(_with_lengths(lines)) as graph:
+            return ranks_by_damping(graph, _line_ranking(lines), dampings, iterations)
     with line_loop(lines, dampings) as loop:
         return loop.run(iterations).select("page_id", *dampings)
 

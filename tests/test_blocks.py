@@ -18,7 +18,7 @@ from linkrank.session import scoped_settings
 from linkrank.sources.folders import exists
 from linkrank.streaming.edits import TopTenRefresh
 from tests import awkward_site, brute_force, expectations
-from tests.frames import dicts, frame, links_frame, tuples
+from tests.frames import dicts, frame, lines_frame, links_frame, tuples
 
 AWKWARD = awkward_site.links()
 
@@ -168,3 +168,11 @@ def test_cocited_pairs_are_counted_in_tasks_of_bounded_size(spark, monkeypatch):
     pairs = cocitation.Citations(links_frame(spark, links), hub_links=100).pairs_by_ordinary_linkers()
     sizes = [size for _, size in pairs.groupBy(F.spark_partition_id()).count().collect()]
     assert sum(sizes) == 100 * 190 and max(sizes) <= 1_000
+
+
+def test_all_dampings_of_dump_lines_share_two_numbers_per_page(spark, widths):
+    lines, dampings = [(1, [2, 3, 3]), (1, [1]), (2, [3, 9]), (3, [1]), (4, [])], {"none": 0, "half": 0.5, "all": 1}
+    ranks = dicts(pagerank.rank_lines(lines_frame(spark, lines), dampings, iterations=3))
+    for name, damping in dampings.items():
+        assert expectations.column(ranks, name) == pytest.approx(brute_force.line_ranks(lines, damping, 3), rel=1e-9)
+    assert widths == [2] * 3
