@@ -18,7 +18,7 @@ from linkrank.session import scoped_settings
 from linkrank.sources.folders import exists
 from linkrank.streaming.edits import TopTenRefresh
 from tests import awkward_site, brute_force, expectations
-from tests.frames import dicts, frame, lines_frame, links_frame, tuples
+from tests.frames import dicts, frame, lines_frame, links_frame, links_in, tuples
 
 AWKWARD = awkward_site.links()
 
@@ -36,6 +36,11 @@ def widths(monkeypatch):
     return seen
 
 
+@pytest.fixture
+def block_sketches(monkeypatch):
+    monkeypatch.setattr(reach, "MAX_BUILT_IN_REGISTERS", 0)
+
+
 @pytest.mark.parametrize("backward", [False, True])
 def test_rows_are_weighed_and_summed_along_every_link(spark, backward):
     expected = Counter()
@@ -59,6 +64,7 @@ def test_only_the_latest_state_of_a_loop_stays_on_disk(spark):
     assert second.count() == other.count() == 3
 
 
+@pytest.mark.usefixtures("block_sketches")
 def test_distances_add_up_over_the_parts_of_a_sketch(spark, monkeypatch, widths):
     monkeypatch.setattr(reach, "MAX_REGISTERS_PER_HOP", 3 * 256)
     found = reach.distance_distribution(links_frame(spark, pairwise(range(4))))
@@ -66,6 +72,7 @@ def test_distances_add_up_over_the_parts_of_a_sketch(spark, monkeypatch, widths)
     assert set(widths) == {256}
 
 
+@pytest.mark.usefixtures("block_sketches")
 def test_centrality_keeps_its_error_bound_when_sketches_grow_in_parts(spark, monkeypatch, widths):
     links = [(page, -1 - page % 40) for page in range(6_000)] + [(-page, -50 - page % 3) for page in range(1, 41)]
     monkeypatch.setattr(reach, "MAX_REGISTERS_PER_HOP", 256 * len(links))
@@ -73,6 +80,20 @@ def test_centrality_keeps_its_error_bound_when_sketches_grow_in_parts(spark, mon
     assert set(widths) == {256}
 
 
+@pytest.mark.usefixtures("block_sketches")
+@pytest.mark.parametrize(
+    ("estimate", "check"),
+    [
+        (reach.supporter_counts, expectations.check_supporters),
+        (reach.harmonic_centrality, expectations.check_harmonic_centrality),
+        (reach.distance_distribution, expectations.check_distance_distribution),
+    ],
+)
+def test_sketches_in_blocks_keep_their_error_bounds(spark, small_tables, estimate, check):
+    links = links_in(small_tables) + [(awkward_site.LOWEST, awkward_site.HIGHEST), (-5, -5)]
+    check(dicts(estimate(links_frame(spark, links))), links)
+
+
 def test_suggested_pairs_are_scored_without_being_stored(spark, monkeypatch):
     rng, tables = random.Random(0), []
     links = [(src, dst) for src in range(300) for dst in [0, *rng.sample(range(300), 15)]]
@@ -106,6 +127,7 @@ def test_walks_stay_in_their_buckets_while_they_double(spark, capsys):
             assert tuples(walks._doubled(first, 6, 0)) == tuples(doubled)
 
 
+@pytest.mark.usefixtures("block_sketches")
 def test_sketches_are_not_stored_after_the_last_hop(spark, monkeypatch):
     links, states, settle = [(page, -1 - page % 100) for page in range(20_000)], [], BlockGraph.settle
     monkeypatch.setattr(BlockGraph, "settle", lambda *arguments: states.append(settle(*arguments)) or states[-1])
