@@ -198,3 +198,13 @@ def test_all_dampings_of_dump_lines_share_two_numbers_per_page(spark, widths):
     for name, damping in dampings.items():
         assert expectations.column(ranks, name) == pytest.approx(brute_force.line_ranks(lines, damping, 3), rel=1e-9)
     assert widths == [2] * 3
+
+
+@pytest.mark.usefixtures("block_sketches")
+def test_finished_parts_leave_no_sketches_on_disk(spark, monkeypatch):
+    links, states, settle = [(page, -1 - page % 100) for page in range(20_000)], [], BlockGraph.settle
+    monkeypatch.setattr(reach, "MAX_REGISTERS_PER_HOP", 512 * len(links))
+    monkeypatch.setattr(BlockGraph, "settle", lambda *arguments: states.append(settle(*arguments)) or states[-1])
+    found = reach.harmonic_centrality(links_frame(spark, links))
+    assert found.agg(F.sum("centrality")).first()[0] == pytest.approx(len(links), rel=0.02)
+    assert [state.agg(F.sum(F.length("data"))).first()[0] < 2_000 for state in states] == [True, True]
