@@ -1,13 +1,24 @@
 """Communities of high modularity, by a parallel form of the Louvain method (Blondel et al., 2008)."""
 
+import sys
+from collections.abc import Iterator
+from functools import partial
+
+import numpy as np
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from linkrank.functions.hashing import id_hashes
 from linkrank.operators.components import weak_components
-from linkrank.operators.links import between_pages, link_ends, undirected
+from linkrank.operators.links import reversed_links, undirected
 from linkrank.plans.adjacency import Adjacency, adjacency
+from linkrank.plans.blocks import Arrays, Block, BlockGraph, Parcel, parcel_rows
 from linkrank.plans.lineage import store
-from linkrank.plans.skew import join_ends, skew_join
+from linkrank.plans.linkers import hub_ids, hub_linker_rows, labeled_links, linker_rows, source_mail
+from linkrank.plans.skew import join_ends, rows_per_piece, skew_join
+
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 # A page sits out one sweep in this many. If all moved at once, neighbors would keep swapping communities.
 REST_EVERY = 4
@@ -22,54 +33,176 @@ def find_communities(pairs: DataFrame, min_gain: float = 0.003) -> DataFrame:
     into their connected parts, which can only raise modularity.
     """
     total_degree = max(2 * pairs.count(), 1)
-    links = undirected(pairs).withColumn("copies", F.lit(1).cast("bigint"))
-    degrees = link_ends(pairs).groupBy("page_id").agg(F.count("*").alias("degree"))
-    moved, gain = _move_pages(links, degrees, total_degree, min_gain)
-    membership = moved.select("page_id", "community")
-    while gain >= min_gain:
-        merged = join_ends(links, moved).groupBy("src_community", "dst_community").agg(F.sum("copies"))
-        links = store(between_pages(merged.toDF("src", "dst", "copies")))
-        degrees = moved.groupBy("community").agg(F.sum("degree")).toDF("page_id", "degree")
-        moved, gain = _move_pages(links, degrees, total_degree, min_gain)
-        joined = skew_join(membership, moved.select("page_id", "community").toDF("community", "larger"), "community")
-        membership = store(joined.select("page_id", F.col("larger").alias("community")))
-    inner_pairs = store(join_ends(pairs, membership).where("src_community = dst_community").select("src", "dst"))
-    return weak_components(membership.select("page_id"), inner_pairs).toDF("page_id", "community_id", "community_size")
-
-
-def _move_pages(links: DataFrame, degrees: DataFrame, total_degree: int, min_gain: float) -> tuple[DataFrame, float]:
-    """``page_id``, ``degree`` and ``community`` after the best sweep, and its gain over every page being alone."""
-    state, reached = store(degrees.withColumn("community", F.col("page_id"))), []
-    with adjacency(links) as graph:
+    with adjacency(undirected(pairs), is_distinct=True) as graph:
+        lowest = level = Level(graph, graph.pages.selectExpr("page_id", "out_degree AS degree"))
+        moved, gain = level.move_pages(total_degree, min_gain)
+        membership = moved.select("page_id", "community")
+        while gain >= min_gain:
+            merged = level.merged_pairs()
+            with adjacency(merged.union(reversed_links(merged)), is_distinct=True) as coarser:
+                level = Level(coarser, moved.groupBy("community").agg(F.sum("degree")).toDF("page_id", "degree"))
+                moved, gain = level.move_pages(total_degree, min_gain)
+            larger = moved.select("page_id", "community").toDF("community", "larger")
+            membership = store(skew_join(membership, larger, "community").selectExpr("page_id", "larger AS community"))
+        inner_pairs = lowest.inner_pairs(membership)
+    parts = weak_components(membership.select("page_id"), inner_pairs, in_blocks=True)
+    return parts.toDF("page_id", "community_id", "community_size")
+
+
+class Level:
+    """The pages of one level with their ``degree``. Their links are laid out in blocks once, and then stay there.
+
+    A sweep shuffles each page's community and that community's *volume*, the sum of its degrees. From them a block
+    works out *ties*: rows of a page, a community on offer, its volume, and the page's links into it. The ties of a
+    hub are spread over all blocks by community, and only each block's best go back to the hub.
+    """
+
+    def __init__(self, graph: Adjacency, degrees: DataFrame):
+        self._blocks = BlockGraph(graph, 32, [F.col("copies")], hub_links=rows_per_piece(degrees.sparkSession))
+        self._pages = self._blocks.pack(degrees, degree=[F.col("degree")])
+        self._has_hubs = graph.has_hubs
+        self._best = None
+
+    def move_pages(self, total_degree: int, min_gain: float) -> tuple[DataFrame, float]:
+        """``page_id``, ``degree`` and ``community`` after the best sweep, and its gain over every page being alone."""
+        state, reached = None, []
         while len(reached) < 2 or reached[-1][0] - reached[-2][0] >= min_gain:
-            offers = store(_best_offers(graph, state, total_degree))
-            reached.append(((offers.agg(F.sum("fit")).first()[0] or 0) / total_degree, state))
-            rests = F.xxhash64("page_id", F.lit(len(reached))) % REST_EVERY == 0
-            community = F.when(rests, F.col("community")).otherwise(F.col("best")).alias("community")
-            state = offers.select("page_id", "degree", community)
-    level, best = max(reached, key=lambda sweep: sweep[0])
-    return best, level - reached[0][0]
+            state = store(self._sweep(state, len(reached), total_degree))
+            fit = parcel_rows(state, lambda block: [block["fit"]], "fit double").agg(F.sum("fit")).first()[0]
+            reached.append(((fit or 0) / total_degree, state))
+        level, self._best = max(reached, key=lambda sweep: sweep[0])
+        moved = self._blocks.unpack(
+            [self._pages, self._best],
+            lambda pages, best: [pages["page_id"], pages["degree"][:, 0], best["community"]],
+            "page_id bigint, degree bigint, community bigint",
+        )
+        return store(moved), level - reached[0][0]
+
+    def merged_pairs(self) -> DataFrame:
+        """The pairs of communities that links join after :meth:`move_pages`, with those links as ``copies``."""
+        links = labeled_links(self._blocks, self._pages, self._best, lambda pages: pages["community"][:, None], ["id"])
+        between = links.toDF("src", "dst", "copies").where("src < dst")
+        return store(between.groupBy("src", "dst").agg(F.sum("copies").alias("copies")))
+
+    def inner_pairs(self, membership: DataFrame) -> DataFrame:
+        """The neighbor pairs whose pages have the same ``community`` in ``membership``."""
+        pages = self._blocks.pack(membership, labels=[F.col("page_id").cast("bigint"), F.col("community")])
+        links = labeled_links(self._blocks, pages, None, lambda pages: pages["labels"], ["id", "community"])
+        inner = links.where("src_community = dst_community AND src_id < dst_id")
+        return store(inner.select("src_id", "dst_id").toDF("src", "dst"))
+
+    def _sweep(self, state: DataFrame | None, number: int, total_degree: int) -> DataFrame:
+        """Move the pages as ``state`` advises, and find each one's ``best`` community from there."""
+        exchange = partial(self._blocks.exchange, self._pages)
+        state = exchange(state, partial(_move, number), with_routes=False)
+        state = exchange(exchange(state, _sum_volumes, with_routes=False), _make_offers)
+        state = exchange(state, partial(_choose, total_degree))
+        for work in (_shortlist_for_hubs, _choose_for_hubs) if self._has_hubs else ():
+            state = exchange(state, partial(work, total_degree), with_routes=False)
+        return state
+
+
+def _move(sweep: int, block: Block) -> Iterator[Parcel]:
+    """Volumes are summed in the block of the page that a community is named after."""
+    community = block.pages["page_id"]
+    if block.state:
+        rests = id_hashes(block.pages["page_id"], sweep) % REST_EVERY == 0
+        community = np.where(rests, block.state["community"], block.state["best"])
+    volumes = _summed(np.column_stack([community, block.pages["degree"]]), keys=1)
+    yield from block.addressed("volumes", volumes, volumes[:, 0])
+    yield block.name, "state", 0, {"community": community}
+
+
+def _sum_volumes(block: Block) -> Iterator[Parcel]:
+    if asked := {peer: parcel["rows"] for peer, parcel in block.opened("volumes")}:
+        volumes = _summed(np.vstack(list(asked.values())), keys=1)
+        communities = volumes[:, 0].copy()
+        for peer, rows in asked.items():
+            yield peer, "volumes", block.name, {"rows": volumes[np.searchsorted(communities, rows[:, 0])]}
+    yield block.name, "state", 0, block.state
 
 
-def _best_offers(graph: Adjacency, state: DataFrame, total_degree: int) -> DataFrame:
-    """Add ``best``: of a page's own and its neighbors' communities, the one it is tied to most beyond chance.
+def _make_offers(block: Block) -> Iterator[Parcel]:
+    volumes = _summed(_gathered(block, "volumes"), keys=1)
+    offers = volumes[np.searchsorted(volumes[:, 0], block.state["community"])]
+    yield from source_mail(block, offers)
+    yield block.name, "state", 0, {"offers": offers}
 
-    ``fit`` is that excess for its own community; up to a constant, the pages' fits add up to modularity.
+
+def _choose(total_degree: int, block: Block) -> Iterator[Parcel]:
+    page_ids, offers = block.pages["page_id"], block.state["offers"]
+    pages = {"page_id": page_ids, "degree": block.pages["degree"][:, 0], "community": offers[:, 0]}
+    staying = np.column_stack([page_ids, offers, np.zeros_like(page_ids)])
+    is_hub, best, fit = np.isin(page_ids, hub_ids(block)), offers[:, 0].copy(), np.zeros(1)
+    hub_ties = [staying[is_hub], *hub_linker_rows(block, offers)]
+    for links in linker_rows(block):
+        slots = np.searchsorted(page_ids, links[:, 0])
+        hub_ties.append(links[is_hub[slots]])
+        is_linked = (np.bincount(slots, minlength=len(page_ids)) > 0) & ~is_hub
+        ties = _summed(np.vstack([links[~is_hub[slots]], staying[is_linked]]))
+        chosen, _, their_fit = _best_ties(ties, pages, total_degree)
+        best[is_linked], fit = ties[chosen, 1], fit + their_fit
+    ties = _summed(np.vstack(hub_ties))
+    yield from block.addressed("ties", ties, ties[:, 1])
+    for name in block.names if is_hub.any() else ():
+        yield name, "hubs", block.name, {"rows": np.column_stack([column[is_hub] for column in pages.values()])}
+    yield block.name, "state", 0, {"community": offers[:, 0], "best": best, "fit": fit}
+
+
+def _shortlist_for_hubs(total_degree: int, block: Block) -> Iterator[Parcel]:
+    if block.parts["ties"]:
+        ties, hubs = _summed(_gathered(block, "ties")), _summed(_gathered(block, "hubs"), keys=1)
+        chosen, is_own, _ = _best_ties(ties, dict(zip(("page_id", "degree", "community"), hubs.T)), total_degree)
+        yield from block.addressed("ties", ties[chosen | is_own], ties[chosen | is_own, 0])
+    if block.state:
+        yield block.name, "state", 0, block.state
+
+
+def _choose_for_hubs(total_degree: int, block: Block) -> Iterator[Parcel]:
+    page_ids, state = block.pages["page_id"], block.state
+    if block.parts["ties"]:
+        pages = {"page_id": page_ids, "degree": block.pages["degree"][:, 0], "community": state["community"]}
+        ties, best = _summed(_gathered(block, "ties")), state["best"].copy()
+        chosen, _, fit = _best_ties(ties, pages, total_degree)
+        best[np.searchsorted(page_ids, ties[chosen, 0])] = ties[chosen, 1]
+        state = state | {"best": best, "fit": state["fit"] + fit}
+    yield block.name, "state", 0, state
+
+
+def _best_ties(ties: np.ndarray, pages: Arrays, total_degree: int) -> tuple[np.ndarray, np.ndarray, float]:
+    """Which row of each page ties it most beyond chance, which is of its own community, and the pages' *fit*.
+
+    The fit is that excess for their own communities; up to a constant, all pages' fit is modularity.
     """
-    volumes = state.groupBy("community").agg(F.sum("degree").alias("volume"))
-    offers = skew_join(state, volumes, "community").select("page_id", F.col("community").alias("offer"), "volume")
-    staying = offers.withColumn("copies", F.lit(0).cast("bigint"))
-    ties = (
-        graph.send(offers, "offer", "volume", "copies")
-        .unionByName(staying)
-        .groupBy("page_id", "offer", "volume")
-        .agg(F.sum("copies").alias("ties"))
-    )
-    volume_of_others = F.col("volume") - F.when(F.col("offer") == F.col("community"), F.col("degree")).otherwise(0)
-    shortfall = F.col("degree") * (volume_of_others / total_degree) - F.col("ties")
-    best = F.min(F.struct(shortfall, F.xxhash64("offer"), "offer"))["offer"]
-    fit = F.sum(F.when(F.col("offer") == F.col("community"), -shortfall))
-    return graph.join_sources(ties, state).groupBy(*state.columns).agg(best.alias("best"), fit.alias("fit"))
+    page, offer, volume, links = ties.T
+    firsts = _run_starts(ties[:, :1])
+    sizes = np.diff(firsts, append=len(ties))
+    slots = np.repeat(np.searchsorted(pages["page_id"], page[firsts]), sizes)
+    degree, is_own = pages["degree"][slots], offer == pages["community"][slots]
+    shortfall = degree * ((volume - degree * is_own) / total_degree) - links
+    is_best = shortfall == np.repeat(np.minimum.reduceat(shortfall, firsts), sizes)
+    lots = np.where(is_best, id_hashes(offer), np.iinfo(np.int64).max)
+    return is_best & (lots == np.repeat(np.minimum.reduceat(lots, firsts), sizes)), is_own, -shortfall[is_own].sum()
+
+
+def _gathered(block: Block, part: str) -> np.ndarray:
+    return np.vstack([parcel["rows"] for _, parcel in block.opened(part)])
+
+
+def _summed(rows: np.ndarray, keys: int = 2) -> np.ndarray:
+    """One row per value of the first ``keys`` columns, in their order, with the sum of the last column."""
+    rows = rows.take(np.lexsort(rows.T[keys - 1 :: -1]), axis=0)
+    firsts = _run_starts(rows[:, :keys])
+    summed = rows.take(firsts, axis=0)
+    summed[:, -1] = np.add.reduceat(rows[:, -1], firsts)
+    return summed
+
+
+def _run_starts(keys: np.ndarray) -> np.ndarray:
+    is_first = np.arange(len(keys)) == 0
+    for key in keys.T:
+        is_first[1:] |= key[1:] != key[:-1]
+    return np.flatnonzero(is_first)
 
 
 def modularity(communities: DataFrame, pairs: DataFrame) -> float | None:

@@ -2,28 +2,49 @@
 
 Both work by spreading *labels*, which are hashes of the page ids. For 64-bit integers that hash is one to
 one, so a label stands for its page; and unlike ids, labels are in no order along a path.
+
+In a large graph most links join pages that are a few hops apart. Such pages can first be merged between blocks,
+where a hop is cheap, which leaves a small graph for the loops that follow paths of any length.
 """
 
+import sys
+from collections.abc import Sequence
 from functools import reduce
 
+import numpy as np
+from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from linkrank.operators.links import between_pages, both_ways, simple_links, undirected
 from linkrank.plans.adjacency import adjacency, degrees
+from linkrank.plans.blocks import Arrays, BlockGraph, Step
 from linkrank.plans.lineage import store
+from linkrank.plans.linkers import labeled_links
 from linkrank.plans.propagation import Propagation, is_settled, received
 from linkrank.plans.skew import join_ends, skew_join
 
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+# Hops over which nearby pages are merged, and how many of them run between two tests for the end.
+NEARBY_HOPS, NEARBY_STRIDE = 12, 6
+
 # Iterations after which a graph whose labels still move is contracted instead of followed further.
 CONTRACT_AFTER = 25
 
 LOWEST_LABEL = -(2**63)
 
 
-def weak_components(pages: DataFrame, links: DataFrame) -> DataFrame:
-    """Each ``page_id`` of ``pages`` with the lowest id and the size of its island, ignoring direction."""
-    return _with_loners(pages, _weak_groups(links))
+def weak_components(pages: DataFrame, links: DataFrame, in_blocks: bool = False) -> DataFrame:
+    """Each ``page_id`` of ``pages`` with the lowest id and the size of its island, ignoring direction.
+
+    ``in_blocks`` gives the same islands for far fewer shuffled bytes, but runs Python in the first hops' tasks.
+    """
+    if not in_blocks:
+        return _with_loners(pages, _weak_groups(links))
+    leaders, merged = _merge_nearby(links, ["around", "around"])
+    groups = linked_components(merged.drop("copies")).select("page_id", "component_id")
+    return _with_loners(pages, _with_followers(leaders, groups))
 
 
 def linked_components(links: DataFrame) -> DataFrame:
@@ -36,6 +57,57 @@ def strong_components(pages: DataFrame, links: DataFrame) -> DataFrame:
     return _with_loners(pages, _strong_groups(links))
 
 
+def _merge_nearby(links: DataFrame, sides: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+    """``page_id`` and ``leader`` of every end of a link, and the links between leaders with their ``copies``.
+
+    The highest id spreads along the links as the first of the ``sides``, and against them as the second. A page
+    that gets the same one on both sides follows that page, and any other leads itself. Ids are compared so that
+    the best connected page has the highest. Links within a leader's following become its self-links.
+    """
+
+    def labels(pages: Arrays, side: str) -> np.ndarray:
+        return pages.get(side, pages["page_id"][:, None])
+
+    def step(side: str, backward: bool) -> Step:
+        # The two columns of `due` tell whether a page has yet to pass a label on along the links, and against them.
+        told = np.array([other == side for other in sides])
+        waiting = np.array([backward, not backward])
+
+        def send(pages: Arrays) -> np.ndarray:
+            is_due = pages["due"][:, [int(backward)]] if "due" in pages else True
+            return (labels(pages, side) ^ ~center).view(np.uint64) * is_due
+
+        def update(pages: Arrays, heard: np.ndarray) -> Arrays:
+            known = {name: labels(pages, name) for name in sides}
+            is_higher = heard > (known[side] ^ ~center).view(np.uint64)
+            due = pages.get("due", True) & waiting | is_higher & told
+            known[side] = np.where(is_higher, heard.view(np.int64) ^ ~center, known[side])
+            return known | {"due": due, "active": due[:, 0] | due[:, 1]}
+
+        return Step(send, update, np.zeros(1, np.uint64), np.maximum, [*sides, "due"], backward, is_weighed=False)
+
+    def leader(pages: Arrays) -> np.ndarray:
+        return np.where(pages[sides[0]] == pages[sides[1]], pages[sides[0]], pages["page_id"][:, None])
+
+    with adjacency(links) as graph:
+        center = graph.pages.agg(F.max_by("page_id", F.least("in_degree", "out_degree"))).first()[0] or 0
+        blocks = BlockGraph(graph, 8, [F.col("copies")])
+        pages = blocks.pack(graph.pages)
+        steps = [step(sides[0], backward=False), step(sides[1], backward=True)]
+        state = blocks.settle(pages, steps, NEARBY_STRIDE, NEARBY_STRIDE, NEARBY_HOPS)
+        leaders = blocks.unpack(
+            [pages, state], lambda own, last: [own["page_id"], *leader(own | last).T], "page_id bigint, leader bigint"
+        )
+        led = labeled_links(blocks, pages, state, leader, ["leader"]).toDF("src", "dst", "copies")
+        return store(leaders), store(led.groupBy("src", "dst").agg(F.sum("copies").alias("copies")))
+
+
+def _with_followers(leaders: DataFrame, groups: DataFrame) -> DataFrame:
+    """``page_id`` and the ``group`` of its leader. A leader that is in none of the ``groups`` has its own."""
+    joined = skew_join(leaders, groups.toDF("leader", "group"), "leader", "left")
+    return store(joined.select("page_id", F.coalesce("group", "leader").alias("group")))
+
+
 def _weak_groups(links: DataFrame) -> DataFrame:
     """``page_id`` and ``group`` for the pages that have a neighbor; connected pages share their group.
 
