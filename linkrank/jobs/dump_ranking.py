@@ -75,4 +75,4 @@ def rank_contributors(spark: SparkSession, data_dir: str) -> DataFrame:
 def spider_traps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the closed groups of pages that soak up undamped rank, and how much each holds."""
     lines = dump_lines(spark, data_dir)
-    return regions.spider_traps(links_of(lines), pagerank.ideal_pagerank(lines))
+    return regions.spider_traps(links_of(lines), pagerank.ideal_pagerank(lines, in_blocks=True))

@@ -57,6 +57,18 @@ def strong_components(pages: DataFrame, links: DataFrame) -> DataFrame:
     return _with_loners(pages, _strong_groups(links))
 
 
+def condensation(links: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The :func:`strong_components` of all ends of links, and the links between those components.
+
+    The second table has the ids of two components as ``src`` and ``dst``, and the ``copies`` of links from one to
+    the other. The links inside a component are its self-link.
+    """
+    leaders, merged = _merge_nearby(links, ["upstream", "downstream"])
+    components = store(_named(_with_followers(leaders, _strong_groups(merged))))
+    between = join_ends(merged, components.drop("component_size")).groupBy("src_component_id", "dst_component_id")
+    return components, store(between.agg(F.sum("copies")).toDF("src", "dst", "copies"))
+
+
 def _merge_nearby(links: DataFrame, sides: Sequence[str]) -> tuple[DataFrame, DataFrame]:
     """``page_id`` and ``leader`` of every end of a link, and the links between leaders with their ``copies``.
 

@@ -237,9 +237,16 @@ def rank_lines(lines: DataFrame, dampings: Mapping[str, float | None], iteration
         return loop.run(iterations).select("page_id", *dampings)
 
 
-def ideal_pagerank(lines: DataFrame, iterations: int = ITERATIONS) -> DataFrame:
-    """Undamped ``page_rank`` of the pages that still hold rank at the end; there may be none."""
-    return rank_lines(lines, {"page_rank": None}, iterations).dropna()
+def ideal_pagerank(lines: DataFrame, iterations: int = ITERATIONS, in_blocks: bool = False) -> DataFrame:
+    """Undamped ``page_rank`` of the pages that still hold rank at the end; there may be none.
+
+    ``in_blocks`` is as for :func:`link_pagerank`.
+    """
+    if not in_blocks:
+        return rank_lines(lines, {"page_rank": None}, iterations).dropna()
+    with adjacency(_with_lengths(lines)) as graph:
+        ranks = damped_ranks(graph, graph.pages, [_line_ranking(lines)._replace(damping=1.0)], iterations)
+    return ranks.select("page_id", "page_rank").where("page_rank > 0")
 
 
 def taxation_pagerank(lines: DataFrame, iterations: int = ITERATIONS, damping: float = DAMPING) -> DataFrame:

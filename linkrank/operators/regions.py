@@ -3,8 +3,8 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from linkrank.operators.components import strong_components
-from linkrank.operators.links import both_ways, counted_links, link_ends, simple_links
+from linkrank.operators.components import condensation, strong_components
+from linkrank.operators.links import both_ways, link_ends, simple_links
 from linkrank.plans.adjacency import adjacency
 from linkrank.plans.lineage import store
 from linkrank.plans.propagation import Propagation
@@ -56,11 +56,10 @@ def _reach_flags(links: DataFrame, core: DataFrame) -> DataFrame:
 
 def spider_traps(links: DataFrame, ranks: DataFrame) -> DataFrame:
     """The strong components that have a link inside and none leaving, with the ``page_rank`` they hold."""
-    links = store(counted_links(links))
-    components = store(strong_components(link_ends(links), links).select("page_id", "component_id"))
-    ends = join_ends(links, components).select(
-        F.posexplode(F.array("src_component_id", "dst_component_id")).alias("end", "trap_id"),
-        (F.col("src_component_id") != F.col("dst_component_id")).alias("crosses"),
+    components, between = condensation(links.select("src", "dst"))
+    ends = between.select(
+        F.posexplode(F.array("src", "dst")).alias("end", "trap_id"),
+        (F.col("src") != F.col("dst")).alias("crosses"),
         "copies",
     )
     crosses, starts_here = F.col("crosses"), F.col("end") == 0

@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 
 from linkrank.functions.hashing import id_hashes
 from linkrank.learning import communities
-from linkrank.operators import components
-from linkrank.operators.links import link_ends, neighbor_pairs
+from linkrank.operators import components, pagerank, regions
+from linkrank.operators.links import link_ends, links_of, neighbor_pairs
 from linkrank.plans.adjacency import Adjacency, adjacency
 from linkrank.plans.blocks import BlockGraph
 from linkrank.plans.lineage import store
@@ -19,7 +19,7 @@ from linkrank.plans.linkers import labeled_links
 from linkrank.plans.skew import ROWS_PER_PIECE_SETTING
 from linkrank.session import scoped_settings
 from tests import awkward_site, brute_force, expectations
-from tests.frames import dicts, frame, links_frame, tuples
+from tests.frames import dicts, frame, lines_frame, links_frame, tuples
 
 AWKWARD = awkward_site.links()
 
@@ -69,3 +69,12 @@ def test_communities_shuffle_no_links_and_do_not_depend_on_how_hubs_are_cut(spar
     in_pieces, whole = threads.map(find, (2, 50_000))
     expectations.check_communities(whole, AWKWARD)
     assert in_pieces == whole and not any(joined_links)
+
+
+def test_traps_are_ranked_and_found_without_shuffling_the_links_of_the_core(spark, joined_links):
+    lines = [(src, sorted(dsts)) for src, dsts in brute_force.targets_of(dense_core()).items()]
+    lines += [(5_000, [1, 1, 3, 4]), (1, [2]), (2, [1, 1]), (3, [3]), (4, []), (9, [2, 5_001])]
+    dump = lines_frame(spark, lines)
+    traps = regions.spider_traps(links_of(dump), pagerank.ideal_pagerank(dump, in_blocks=True)).collect()
+    assert {row[0]: pytest.approx(row[1:], rel=1e-9) for row in traps} == brute_force.spider_traps(lines)
+    assert len(traps) == 2 and max(joined_links) < 50
