@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from linkrank.functions.hashing import id_hashes
-from linkrank.learning import communities
+from linkrank.learning import communities, topics
 from linkrank.operators import components, pagerank, regions
 from linkrank.operators.links import link_ends, links_of, neighbor_pairs
 from linkrank.plans.adjacency import Adjacency, adjacency
@@ -78,3 +78,13 @@ def test_traps_are_ranked_and_found_without_shuffling_the_links_of_the_core(spar
     traps = regions.spider_traps(links_of(dump), pagerank.ideal_pagerank(dump, in_blocks=True)).collect()
     assert {row[0]: pytest.approx(row[1:], rel=1e-9) for row in traps} == brute_force.spider_traps(lines)
     assert len(traps) == 2 and max(joined_links) < 50
+
+
+def test_evidence_for_topics_is_weighed_without_shuffling_it(spark, capsys):
+    tags = frame(spark, [(1, "art"), (3, "law"), (5, "law")], "page_id bigint, topic string")
+    with scoped_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": -1}):
+        predicted = topics.predict_topics(links_frame(spark, [(1, 2), (2, 3), (5, 6)]), tags, steps=1)
+        predicted.explain("formatted")
+        shuffles = [node for node in capsys.readouterr().out.split("\n\n") if ") Exchange" in node]
+        assert shuffles and not any("page_rank" in node or "evidence" in node for node in shuffles)
+        assert tuples(predicted.where("page_id IN (2, 6)")) == [(2, False, "art", 0.5), (6, False, "law", 1.0)]
