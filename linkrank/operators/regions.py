@@ -3,12 +3,11 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from linkrank.operators.components import condensation, strong_components
-from linkrank.operators.links import both_ways, link_ends, simple_links
+from linkrank.operators.components import condensation
+from linkrank.operators.links import between_pages, both_ways
 from linkrank.plans.adjacency import adjacency
-from linkrank.plans.lineage import store
 from linkrank.plans.propagation import Propagation
-from linkrank.plans.skew import join_ends
+from linkrank.plans.skew import skew_join
 
 
 def bow_tie_regions(links: DataFrame) -> DataFrame:
@@ -16,14 +15,13 @@ def bow_tie_regions(links: DataFrame) -> DataFrame:
 
     The regions are core, in (reaches the core), out (is reached from it), tube (on a path from in to out),
     tendril (otherwise connected) and disconnected. Of equally large components the lowest id is the core.
+    The pages of a strong component share their region, so paths are followed between whole components.
     """
-    links = store(simple_links(links))
-    components = store(strong_components(link_ends(links), links))
+    components, between = condensation(between_pages(links).select("src", "dst"))
     largest_first = F.struct(-F.col("component_size"), "component_id")
     core_id = components.agg(F.min_by("component_id", largest_first)).first()[0]
-    pages = components.select("page_id", F.col("component_id").eqNullSafe(core_id).alias("in_core"))
-    outer_links = store(join_ends(links, pages).where("NOT (src_in_core AND dst_in_core)").select("src", "dst"))
-    flags = _reach_flags(outer_links, pages.where("in_core"))
+    pages = components.select("page_id", "component_id", F.col("component_id").eqNullSafe(core_id).alias("in_core"))
+    flags = _reach_flags(between, pages.where("in_core AND page_id = component_id"))
     region = (
         F.when(F.col("in_core"), "core")
         .when(F.col("to_core"), "in")
@@ -32,7 +30,8 @@ def bow_tie_regions(links: DataFrame) -> DataFrame:
         .when(F.col("connected"), "tendril")
         .otherwise("disconnected")
     )
-    return pages.join(flags, "page_id", "left").select("page_id", region.alias("bow_tie_region"))
+    flagged = skew_join(pages, flags.withColumnRenamed("page_id", "component_id"), "component_id", "left")
+    return flagged.select("page_id", region.alias("bow_tie_region"))
 
 
 def _reach_flags(links: DataFrame, core: DataFrame) -> DataFrame:

@@ -88,3 +88,9 @@ def test_evidence_for_topics_is_weighed_without_shuffling_it(spark, capsys):
         shuffles = [node for node in capsys.readouterr().out.split("\n\n") if ") Exchange" in node]
         assert shuffles and not any("page_rank" in node or "evidence" in node for node in shuffles)
         assert tuples(predicted.where("page_id IN (2, 6)")) == [(2, False, "art", 0.5), (6, False, "law", 1.0)]
+
+
+def test_bow_tie_follows_paths_between_whole_components(spark, joined_links):
+    links = [*dense_core(), (1, 2), (2, 1), (2, 5_000), (5_001, 3), (3, 4), (4, 3), (1, 6), (6, 4), (2, 7), (8, 9)]
+    expectations.check_bow_tie(dicts(regions.bow_tie_regions(links_frame(spark, links))), links)
+    assert max(joined_links) < 50
