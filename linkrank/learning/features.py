@@ -30,7 +30,7 @@ def page_features(links: DataFrame) -> DataFrame:
     set of pages that a page both links to and is linked from; the target of a link farm has a large one.
     """
     links = store(simple_links(links))
-    ranks = link_pagerank(links)
+    ranks = link_pagerank(links, in_blocks=True)
     ties = store(
         both_ways(links)
         .groupBy(F.col("src").alias("page_id"), F.col("dst").alias("neighbor"))

@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from linkrank.functions.hashing import id_hashes
-from linkrank.learning import communities, topics
+from linkrank.learning import communities, features, topics
 from linkrank.operators import components, pagerank, regions
 from linkrank.operators.links import link_ends, links_of, neighbor_pairs
 from linkrank.plans.adjacency import Adjacency, adjacency
@@ -94,3 +94,10 @@ def test_bow_tie_follows_paths_between_whole_components(spark, joined_links):
     links = [*dense_core(), (1, 2), (2, 1), (2, 5_000), (5_001, 3), (3, 4), (4, 3), (1, 6), (6, 4), (2, 7), (8, 9)]
     expectations.check_bow_tie(dicts(regions.bow_tie_regions(links_frame(spark, links))), links)
     assert max(joined_links) < 50
+
+
+def test_the_rank_feature_is_computed_in_blocks(spark, joined_links):
+    ranks = brute_force.link_ranks(list(brute_force.simple(AWKWARD)))
+    found = dict(features.page_features(links_frame(spark, AWKWARD)).select("page_id", "log_rank").collect())
+    assert found == pytest.approx({page: np.log1p(rank * len(ranks)) for page, rank in ranks.items()}, rel=1e-9)
+    assert not joined_links
