@@ -54,7 +54,8 @@ def linked_components(links: DataFrame) -> DataFrame:
 
 def strong_components(pages: DataFrame, links: DataFrame) -> DataFrame:
     """Each ``page_id`` of ``pages`` with the lowest id and the size of its set of mutually reachable pages."""
-    return _with_loners(pages, _strong_groups(links))
+    leaders, merged = _merge_nearby(links, ["upstream", "downstream"])
+    return _with_loners(pages, _with_followers(leaders, _strong_groups(merged)))
 
 
 def condensation(links: DataFrame) -> tuple[DataFrame, DataFrame]:

@@ -101,3 +101,11 @@ def test_the_rank_feature_is_computed_in_blocks(spark, joined_links):
     found = dict(features.page_features(links_frame(spark, AWKWARD)).select("page_id", "log_rank").collect())
     assert found == pytest.approx({page: np.log1p(rank * len(ranks)) for page, rank in ranks.items()}, rel=1e-9)
     assert not joined_links
+
+
+def test_strong_components_merge_short_cycles_first_and_still_find_long_ones(spark, joined_links):
+    detour = [5_000, *range(100, 103 + 2 * components.NEARBY_HOPS), 5_001]
+    links = [*dense_core(), *pairwise(detour), (1, 5_000), (5_000, awkward_site.LOWEST)]
+    graph = links_frame(spark, links)
+    expectations.check_strong_components(dicts(components.strong_components(link_ends(graph), graph)), links)
+    assert max(joined_links) < 100
