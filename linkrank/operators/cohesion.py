@@ -2,18 +2,22 @@
 
 from functools import reduce
 
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from linkrank.operators.links import link_ends, neighbor_pairs, undirected
 from linkrank.plans.adjacency import Adjacency, adjacency
+from linkrank.plans.blocks import Arrays, BlockGraph, Step
 from linkrank.plans.lineage import store
-from linkrank.plans.propagation import Propagation, received
 from linkrank.plans.skew import join_ends, skew_join
 
 # Core numbers that one pass over the graph peels side by side.
 CORES_PER_PASS = 16
 
+# Waves of peeling between two tests for its end, while many pages leave and while few do.
+BUSY_WAVES, QUIET_WAVES = 5, 10
+
 
 def triangle_clustering(links: DataFrame) -> DataFrame:
     """Per page with a neighbor: ``neighbor_count``, ``triangle_count`` and the ``clustering`` coefficient.
@@ -44,7 +48,7 @@ def core_numbers(links: DataFrame) -> DataFrame:
     """
     passes, pairs = [], store(neighbor_pairs(links))
     while True:
-        with adjacency(undirected(pairs)) as graph:
+        with adjacency(undirected(pairs), is_distinct=True) as graph:
             lowest = graph.pages.agg(F.min("out_degree")).first()[0] or 0
             passes.append(store(_peel(graph, lowest)))
         survivors = passes[-1].where(F.col("core_number") == lowest + CORES_PER_PASS).select("page_id")
@@ -61,23 +65,32 @@ def core_numbers(links: DataFrame) -> DataFrame:
 def _peel(graph: Adjacency, lowest: int) -> DataFrame:
     """Core numbers from ``lowest``, the least degree, capped at ``lowest + CORES_PER_PASS``.
 
-    For each k a page counts its neighbors that may still be in the k-core. It tells them only when its
-    own estimate falls, so that late iterations touch few links.
+    For each k a page counts its ``slack``: the neighbors it has to lose to leave the k-core. It tells them only
+    when it leaves, so that late waves touch few links.
     """
-    highest = lowest + CORES_PER_PASS
-    support = {k: f"support_{k}" for k in range(lowest + 1, highest + 1)}
-    gather, update = {}, {"announced": F.col("core_number")}
-    for k, name in support.items():
-        gather[f"left_{k}"] = received(((F.col("core_number") < k) & (F.col("announced") >= k)).cast("int"))
-        update[name] = F.col(name) - F.col(f"left_{k}")
-    update["core_number"] = lowest + sum((update[name] >= k).cast("bigint") for k, name in support.items())
-    update["active"] = update["core_number"] < F.col("core_number")
-    degree = F.col("out_degree")
-    state = graph.pages.select(
-        "page_id",
-        *(degree.alias(name) for name in ["neighbor_count", *support.values()]),
-        F.lit(highest).cast("bigint").alias("announced"),
-        F.least(degree, F.lit(highest)).alias("core_number"),
-        (degree < highest).alias("active"),
-    )
-    return Propagation(graph, gather, update).settle(state).select("page_id", "neighbor_count", "core_number")
+    cores, count_type = lowest + 1 + np.arange(CORES_PER_PASS), np.min_scalar_type(-graph.page_count - 1)
+
+    def slack_of(pages: Arrays) -> np.ndarray:
+        return pages["slack"] if "slack" in pages else np.maximum(pages["degree"] - cores + 1, 0).astype(count_type)
+
+    def departures(pages: Arrays) -> np.ndarray:
+        if "left" not in pages:
+            return (slack_of(pages) == 0).astype(count_type)
+        rows = np.zeros(pages["slack"].shape, count_type)
+        rows[pages["touched"]] = pages["left"]
+        return rows
+
+    def lose(pages: Arrays, lost: np.ndarray) -> Arrays:
+        slack, touched = slack_of(pages).copy(), np.flatnonzero(lost.any(axis=1))
+        before, after = slack[touched], np.maximum(slack[touched] - lost[touched], 0)
+        slack[touched], left = after, (before > 0) & (after == 0)
+        return {"slack": slack, "touched": touched, "left": left, "active": left.any(axis=1)}
+
+    def columns(pages: Arrays, state: Arrays) -> list[np.ndarray]:
+        return [pages["page_id"], pages["degree"][:, 0], lowest + (state["slack"] > 0).sum(axis=1)]
+
+    wave = Step(departures, lose, np.zeros(CORES_PER_PASS, count_type), remembered=["slack"])
+    blocks = BlockGraph(graph, wave.nothing.nbytes)
+    pages = blocks.pack(graph.pages, degree=[F.col("out_degree")])
+    state = blocks.settle(pages, [wave], BUSY_WAVES, QUIET_WAVES)
+    return blocks.unpack([pages, state], columns, "page_id bigint, neighbor_count bigint, core_number bigint")

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from linkrank.functions.hashing import id_hashes
 from linkrank.learning import communities, features, topics
-from linkrank.operators import components, pagerank, regions
+from linkrank.operators import cohesion, components, pagerank, regions
 from linkrank.operators.links import link_ends, links_of, neighbor_pairs
 from linkrank.plans.adjacency import Adjacency, adjacency
 from linkrank.plans.blocks import BlockGraph
@@ -109,3 +109,9 @@ def test_strong_components_merge_short_cycles_first_and_still_find_long_ones(spa
     graph = links_frame(spark, links)
     expectations.check_strong_components(dicts(components.strong_components(link_ends(graph), graph)), links)
     assert max(joined_links) < 100
+
+
+def test_cores_are_peeled_in_blocks_over_any_number_of_waves(spark, joined_links):
+    links = [*AWKWARD, *dense_core(), *pairwise(range(5_199, 5_220)), *((3, page) for page in range(5_000, 5_200))]
+    expectations.check_core_numbers(dicts(cohesion.core_numbers(links_frame(spark, links))), links)
+    assert not joined_links
