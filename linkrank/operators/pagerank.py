@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from linkrank.operators import steps
 from linkrank.operators.steps import DAMPING, one_in
 from linkrank.plans.adjacency import Adjacency, adjacency
-from linkrank.plans.blocks import Arrays, BlockGraph, Step
+from linkrank.plans.blocks import Arrays, BlockGraph, Step, widest_row
 from linkrank.plans.lineage import LatestTable, cut, store
 
 ITERATIONS = 25
@@ -152,15 +152,23 @@ def damped_ranks(
     """The table ``pages``, which has one row per end of a link, with a column for each damped ranking.
 
     This is the result of a :class:`RankLoop`. Since no single iteration has to be seen as a table, the ranks
-    travel between blocks of pages, in a fraction of the bytes.
+    travel between blocks of pages, in a fraction of the bytes. On a large graph, rankings that share their link
+    weights take turns, which keeps the blocks few.
     """
     weighing = rankings[:1] if all(ranking.weight is rankings[0].weight for ranking in rankings) else rankings
-    blocks = BlockGraph(graph, 8 * len(rankings), [ranking.link_weight() for ranking in weighing])
-    packed, latest, state = pack_rankings(blocks, pages, rankings), LatestTable(), None
-    for stride in _strides(iterations):
-        state = latest.store(blocks.plan(packed, state, [rank_step(rankings)] * stride))
-    tables = [packed, packed if state is None else state]
-    ranks = blocks.unpack(tables, lambda own, last: [own["page_id"], *last["rank"].T], _rank_schema(rankings))
+    width = len(rankings) if len(weighing) > 1 else max(1, min(len(rankings), widest_row(graph) // 8))
+    blocks, states = BlockGraph(graph, 8 * width, [ranking.link_weight() for ranking in weighing]), []
+    for first in range(0, len(rankings), width):
+        turn = rankings[first : first + width]
+        packed, latest, state = pack_rankings(blocks, pages, turn), LatestTable(), None
+        for stride in _strides(iterations):
+            state = latest.store(blocks.plan(packed, state, [rank_step(turn)] * stride))
+        states.append(packed if state is None else state)
+
+    def columns(own: Arrays, *lasts: Arrays) -> list[np.ndarray]:
+        return [own["page_id"], *(rank for last in lasts for rank in last["rank"].T)]
+
+    ranks = blocks.unpack([packed, *states], columns, _rank_schema(rankings))
     return cut(pages.join(ranks.hint("shuffle_hash"), "page_id", "left"))
 
 

@@ -204,6 +204,13 @@ class BlockGraph:
         return rows.repartition(self._count, "block")
 
 
+def widest_row(graph: Adjacency) -> int:
+    """The most ``row_bytes`` that need no further blocks. More blocks would take more messages for the same links."""
+    count = partition_count(graph.pages.sparkSession, graph.link_count)
+    by_pages = count * MAX_PAGE_BYTES_PER_BLOCK // max(graph.page_count, 1)
+    return min(by_pages, count * MAX_LINK_BYTES_PER_BLOCK // max(graph.link_count, 1))
+
+
 def parcel_rows(parcels: DataFrame, columns: Callable[[Arrays], Iterable], schema: str) -> DataFrame:
     """The ``columns`` of each parcel's arrays as ordinary rows, without a shuffle."""
     names = StructType.fromDDL(schema).names

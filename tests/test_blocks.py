@@ -208,3 +208,13 @@ def test_finished_parts_leave_no_sketches_on_disk(spark, monkeypatch):
     found = reach.harmonic_centrality(links_frame(spark, links))
     assert found.agg(F.sum("centrality")).first()[0] == pytest.approx(len(links), rel=0.02)
     assert [state.agg(F.sum(F.length("data"))).first()[0] < 2_000 for state in states] == [True, True]
+
+
+def test_rankings_take_turns_where_wider_rows_would_need_more_blocks(spark, monkeypatch, widths):
+    seeds = frame(spark, [("art", 1), ("law", 2), ("zoo", 3)], "topic string, page_id bigint")
+    with adjacency(links_frame(spark, AWKWARD)) as graph:
+        together = tuples(seeded.seeded_pagerank(graph, seeds, "topic", iterations=2))
+        monkeypatch.setattr("linkrank.plans.blocks.MAX_LINK_BYTES_PER_BLOCK", 8 * graph.link_count)
+        in_turns = tuples(seeded.seeded_pagerank(graph, seeds, "topic", iterations=2))
+    assert in_turns == [(topic, page, pytest.approx(rank, rel=1e-12)) for topic, page, rank in together]
+    assert widths == [3, 3, 2, 2, 1, 1]
