@@ -7,20 +7,29 @@ centrality", 2001), but only on the links that lie on a sampled pair's shortest
 
 import math
 import statistics
+import sys
 from collections.abc import Iterable
 from functools import reduce
 from operator import or_
 
+import numpy as np
+from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from linkrank.functions.sampling import uniform
 from linkrank.operators.links import reversed_links, simple_links
 from linkrank.plans.adjacency import Adjacency, adjacency
-from linkrank.plans.lineage import cut, store
+from linkrank.plans.blocks import Arrays, BlockGraph, Step, parcel_rows
+from linkrank.plans.lineage import LatestTable, store
 from linkrank.plans.numbering import number_rows
-from linkrank.plans.propagation import Propagation, path_sums
-from linkrank.plans.skew import skew_join
+from linkrank.plans.propagation import path_sums
+from linkrank.plans.skew import broadcast_if_few, skew_join
+
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+# Hops of a search that are stored together while it reaches many pages, and while it reaches few.
+BUSY_HOPS, QUIET_HOPS = 3, 12
 
 WORD_BITS = 64
 
@@ -50,6 +59,130 @@ class StartSets:
         )
 
 
+class Search:
+    """Searches from many starts at once, between blocks of pages.
+
+    A block notes what it finds as *marks*: rows of a page id, a number of hops and the words of a set of starts.
+    """
+
+    def __init__(self, graph: Adjacency, sets: StartSets):
+        self._sets = sets
+        self._nothing = np.zeros(len(sets.words), np.int64)
+        self._mark_schema = ", ".join(f"{name} bigint" for name in ("page_id", "hops", *sets.words))
+        self._blocks = BlockGraph(graph, self._nothing.nbytes, result_bytes=2 * BUSY_HOPS * self._nothing.nbytes)
+        self._pages = self._blocks.pack(graph.pages)
+
+    def starts(self) -> DataFrame:
+        """The pages from which two links lead to another page. No other adds anything."""
+
+        def bounds(pages: Arrays) -> np.ndarray:
+            return pages.get("bounds", np.column_stack([pages["page_id"], ~pages["page_id"]]).view(np.uint64))
+
+        def leading_on(pages: Arrays, last: Arrays) -> list[np.ndarray]:
+            return [pages["page_id"][last["bounds"].any(axis=1) & (last["bounds"] != bounds(pages)).any(axis=1)]]
+
+        # Two steps give each page the highest and the lowest id two links away.
+        step = Step(bounds, lambda _, heard: {"bounds": heard}, np.zeros(2, np.uint64), np.maximum, backward=True)
+        tables = [self._pages, self._blocks.plan(self._pages, None, [step, step])]
+        return store(self._blocks.unpack(tables, leading_on, "page_id bigint"))
+
+    def levels(self, starts: DataFrame) -> dict[range, DataFrame]:
+        """For ranges of hops, the stored blocks that mark the pages so far from some start."""
+        pages = self._blocks.extended(self._pages, self._packed(starts.withColumn("hops", F.lit(0)), "origins"))
+        levels, state, hops, busiest = {}, None, range(1 + BUSY_HOPS), 0
+        while True:
+            steps = [_step_out(hop, hops, self._nothing) for hop in hops if hop]
+            state = levels[hops] = store(self._blocks.plan(pages, state, steps))
+            if not (active := state.agg(F.sum("active")).first()[0]):
+                return levels
+            busiest = max(busiest, active)
+            hops = range(hops.stop, hops.stop + min(QUIET_HOPS, BUSY_HOPS * busiest // active))
+
+    def connected(self, levels: dict[range, DataFrame]) -> DataFrame:
+        """``page_id``, ``hops`` and ``start`` of the pairs that are more than one link apart."""
+        marks = self._marks(reduce(DataFrame.union, levels.values()), "levels")
+        return self._sets.by_member(marks.where("hops > 1"))
+
+    def totals(self, levels: dict[range, DataFrame]) -> DataFrame:
+        """For each ``start`` of :meth:`connected`, the pages inside one shortest path per pair, and its pairs."""
+        schema = "start bigint, inside bigint, goals bigint"
+        counts = parcel_rows(reduce(DataFrame.union, levels.values()), _totals_by_start, schema)
+        return counts.where("goals > 0").groupBy("start").agg(F.sum("inside"), F.sum("goals"))
+
+    def stops(self, levels: dict[range, DataFrame], pairs: DataFrame) -> DataFrame:
+        """Walk back from the goals of ``pairs``: per page and ``hops``, the starts on whose shortest paths it lies."""
+        goals, farthest = self._packed(pairs, "goals"), pairs.agg(F.max("hops")).first()[0] or 1
+        latest, state = LatestTable(), None
+        for hops, table in reversed(levels.items()):
+            if steps := [_step_back(hop, self._nothing) for hop in reversed(hops) if hop < farthest]:
+                state = latest.store(self._blocks.plan(self._blocks.extended(self._pages, goals, table), state, steps))
+        return store(self._merged(self._marks(state, "stops").union(self._marks(goals, "goals"))))
+
+    def _merged(self, marks: DataFrame) -> DataFrame:
+        return marks.groupBy("page_id", "hops").agg(*(F.bit_or(word).alias(word) for word in self._sets.words))
+
+    def _packed(self, rows: DataFrame, name: str) -> DataFrame:
+        marks = self._merged(rows.select("page_id", "hops", *self._sets.of_start()))
+        return self._blocks.pack(marks, **{name: [F.col(column) for column in marks.columns]})
+
+    def _marks(self, blocks: DataFrame, name: str) -> DataFrame:
+        return parcel_rows(blocks, lambda block: block[name].T, self._mark_schema)
+
+
+def _sets_at(pages: Arrays, hops: int, nothing: np.ndarray, *names: str) -> np.ndarray:
+    """Every page's set at ``hops``, from those of the named marks that the block has."""
+    sets = np.zeros((len(pages["page_id"]), len(nothing)), np.int64)
+    for name in pages.keys() & names:
+        marks = pages[name][pages[name][:, 1] == hops]
+        sets[np.searchsorted(pages["page_id"], marks[:, 0])] |= marks[:, 2:]
+    return sets
+
+
+def _as_marks(pages: Arrays, hops: int, sets: np.ndarray) -> np.ndarray:
+    slots = np.flatnonzero(sets.any(axis=1))
+    return np.column_stack([pages["page_id"][slots], np.full(len(slots), hops), sets[slots]])
+
+
+def _step_out(hops: int, stored_together: range, nothing: np.ndarray) -> Step:
+    """The step that marks the pages ``hops`` links from a start."""
+
+    def frontier(pages: Arrays) -> np.ndarray:
+        return _sets_at(pages, hops - 1, nothing, "origins", "levels")
+
+    def arrive(pages: Arrays, heard: np.ndarray) -> Arrays:
+        seen = pages["seen"] if hops > 1 else frontier(pages)
+        marks = _as_marks(pages, hops, heard & ~seen)
+        earlier = pages.get("levels", marks[:0]) if hops > 1 else _as_marks(pages, 0, seen)
+        return {"seen": seen | heard, "levels": np.vstack([earlier, marks]), "active": np.array([len(marks)])}
+
+    remembered = ["seen", "levels"] if hops > stored_together.start else ["seen"]
+    return Step(frontier, arrive, nothing, np.bitwise_or, remembered)
+
+
+def _step_back(hops: int, nothing: np.ndarray) -> Step:
+    """The step that marks as stops the pages ``hops`` links from a start that link to its stops or goals."""
+
+    def wanted(pages: Arrays) -> np.ndarray:
+        return _sets_at(pages, hops + 1, nothing, "stops", "goals")
+
+    def arrive(pages: Arrays, heard: np.ndarray) -> Arrays:
+        marks = _as_marks(pages, hops, heard & _sets_at(pages, hops, nothing, "levels"))
+        return {"stops": np.vstack([pages.get("stops", marks[:0]), marks])}
+
+    return Step(wanted, arrive, nothing, np.bitwise_or, ["stops"], backward=True)
+
+
+def _totals_by_start(block: Arrays) -> list[np.ndarray]:
+    marks = block["levels"][block["levels"][:, 1] > 1]
+    bits = np.unpackbits(np.arange(256, dtype=np.uint8)[:, None], axis=1, bitorder="little").astype(np.int64)
+    octets, inside = marks[:, 2:].astype("<i8", order="C").view(np.uint8).T.copy(), marks[:, 1] - 1.0
+    totals = (
+        np.concatenate([np.bincount(octet, weights, 256).astype(np.int64) @ bits for octet in octets])
+        for weights in (inside, None)
+    )
+    return [np.arange(8 * len(octets)), *totals]
+
+
 def estimate_betweenness(
     links: DataFrame, relative_error: float = 0.15, batch_starts: int = 512, batch_pairs: int = 8_192
 ) -> DataFrame:
@@ -61,24 +194,23 @@ def estimate_betweenness(
     """
     links = store(simple_links(links))
     sets, totals, shares = StartSets(batch_starts), [], []
-    starts = _starts_in_random_order(links)
-    start_count = starts.count()
-    with adjacency(links) as forward, adjacency(reversed_links(links)) as backward:
+    with adjacency(links, is_distinct=True) as forward:
+        search = Search(forward, sets)
+        starts = number_rows(search.starts(), [F.xxhash64("page_id")], "draw")
+        start_count = starts.count()
         while len(totals) < start_count and not _is_precise(totals, start_count, relative_error):
             size = min(batch_starts, start_count - len(totals))
             number = F.col("draw") - len(totals) - 1
             batch = starts.where(number.between(0, size - 1)).select("page_id", number.cast("int").alias("start"))
-            levels = _search_levels(forward, batch, sets)
-            connected = sets.by_member(reduce(DataFrame.union, levels).where("hops > 1"))
+            levels = search.levels(batch)
             # The pages inside a shortest path are one fewer than its links, so each start's total is known exactly.
-            per_start = connected.groupBy("start").agg(F.sum(F.col("hops") - 1), F.count("*")).collect()
+            per_start = search.totals(levels).collect()
             totals += [total for _, total, _ in per_start] + [0] * (size - len(per_start))
             if per_start:
                 rate = min(1.0, batch_pairs / sum(goals for _, _, goals in per_start))
-                drawn = connected.where(uniform("start", "page_id", F.lit(len(totals))) < rate)
+                drawn = search.connected(levels).where(uniform("start", "page_id", F.lit(len(totals))) < rate)
                 pairs = store(drawn.repartition("page_id"))
-                farthest = pairs.agg(F.max("hops")).first()[0] or 1
-                routes = store(_route_links(backward, levels[: farthest + 1], pairs, sets))
+                routes = store(_route_links(links, search.stops(levels, pairs), sets))
                 shares.append(_path_shares(routes, pairs).withColumn("shares", F.col("shares") / rate))
 
     scale = start_count / max(len(totals) * forward.page_count * (forward.page_count - 1), 1)
@@ -86,13 +218,6 @@ def estimate_betweenness(
     return credited.groupBy("page_id").agg(F.least(F.sum("shares") * scale, F.lit(1.0)).alias("betweenness"))
 
 
-def _starts_in_random_order(links: DataFrame) -> DataFrame:
-    """The pages from which two links lead to another page, numbered from 1 in ``draw``. No other adds anything."""
-    onward = links.groupBy(F.col("src").alias("via")).agg(F.min("dst").alias("lowest"), F.max("dst").alias("highest"))
-    leading_on = skew_join(links.toDF("page_id", "via"), onward, "via").where("lowest <> page_id OR highest <> page_id")
-    return number_rows(leading_on.select("page_id").distinct(), [F.xxhash64("page_id")], "draw")
-
-
 def _is_precise(totals: list[int], start_count: int, relative_error: float) -> bool:
     if len(totals) < 2 or not any(totals):
         return False
@@ -100,38 +225,15 @@ def _is_precise(totals: list[int], start_count: int, relative_error: float) -> b
     return 3 * math.sqrt(variance) <= relative_error * statistics.fmean(totals)
 
 
-def _search_levels(graph: Adjacency, starts: DataFrame, sets: StartSets) -> list[DataFrame]:
-    """For each number of ``hops``, the pages that far from some start, with the set of those starts."""
-    gather, update = {}, {}
-    for word in sets.words:
-        gather[f"heard_{word}"] = F.coalesce(F.bit_or(word), F.lit(0))
-        seen, heard = F.coalesce(f"seen_{word}", F.lit(0)), F.col(f"heard_{word}")
-        update |= {word: heard.bitwiseAND(F.bitwise_not(seen)), f"seen_{word}": heard.bitwiseOR(seen)}
-    update["active"] = _any_bit(update[word] for word in sets.words)
-
-    origins = cut(starts.select("page_id", *sets.of_start()))
-    state = origins.withColumns({**{f"seen_{word}": F.col(word) for word in sets.words}, "active": F.lit(True)})
-    levels = [origins, *Propagation(graph, gather, update).levels(state, sets.words)]
-    return [level.withColumn("hops", F.lit(hops)) for hops, level in enumerate(levels)]
-
-
-def _route_links(backward: Adjacency, levels: list[DataFrame], pairs: DataFrame, sets: StartSets) -> DataFrame:
-    """Walk back from the goals, level by level, keeping for each start the links that lead one hop nearer."""
-    wanted = {word: f"wanted_{word}" for word in sets.words}
-    wanted_sets = [F.bit_or(word).alias(wanted[word]) for word in wanted]
-    shared_sets = [F.col(word).bitwiseAND(F.col(wanted[word])).alias(word) for word in wanted]
-    any_shared = _any_bit(map(F.col, sets.words))
-    goals = pairs.select("page_id", "hops", *sets.of_start())
-    steps = []
-    for hops in range(len(levels) - 1, 0, -1):
-        on_route = goals.where(F.col("hops") == hops)
-        if steps:
-            on_route = on_route.unionByName(steps[-1].drop("next_id"))
-        requests = on_route.groupBy("page_id").agg(*wanted_sets)
-        linkers = backward.send(requests, F.col("src").alias("next_id"), *wanted.values())
-        nearer = linkers.join(levels[hops - 1].hint("shuffle_hash"), "page_id")
-        steps.append(cut(nearer.select("page_id", "next_id", "hops", *shared_sets).where(any_shared)))
-    per_start = reduce(DataFrame.union, steps).repartition("page_id", "next_id")
+def _route_links(links: DataFrame, stops: DataFrame, sets: StartSets) -> DataFrame:
+    """For each start, the links between two of its ``stops`` that lead one hop farther."""
+    passed = broadcast_if_few(stops.select(F.col("page_id").alias("src")))
+    leaving = store(links.join(passed, "src", "left_semi").toDF("page_id", "next_id"))
+    wanted = (f"{word} AS wanted_{word}" for word in sets.words)
+    farther = stops.selectExpr("page_id AS next_id", "hops - 1 AS hops", *wanted)
+    steps = skew_join(store(skew_join(leaving, stops, "page_id")), farther, ["next_id", "hops"])
+    shared = steps.selectExpr("page_id", "next_id", "hops", *(f"{word} & wanted_{word} {word}" for word in sets.words))
+    per_start = shared.where(_any_bit(map(F.col, sets.words))).repartition("page_id", "next_id")
     return sets.by_member(per_start).select(
         _stop("page_id").alias("src"), _stop("next_id").alias("dst"), "hops", F.lit(1.0).alias("weight")
     )

@@ -145,6 +145,11 @@ class BlockGraph:
         rows = self._dealt(pages.select(self._block_of("page_id").alias("block"), page_id, *named))
         return cut(self._dealt(rows.groupBy("block").applyInArrow(as_block, PARCEL_SCHEMA)))
 
+    def extended(self, pages: DataFrame, *tables: DataFrame) -> DataFrame:
+        """The packed ``pages`` with the further arrays of ``tables``, which are packed rows or stored states."""
+        further = (rows.withColumns({"part": F.lit("pages"), "peer": F.lit(-1 - at)}) for at, rows in enumerate(tables))
+        return pages.union(cut(self._dealt(reduce(DataFrame.union, further).to(pages.schema))))
+
     def exchange(self, pages: DataFrame, parcels: DataFrame | None, work: Work, with_routes: bool = True) -> DataFrame:
         """One shuffle: deliver the ``parcels``, and let each block's ``work`` make the next ones."""
         layout = pages.union(self._routes) if with_routes else pages

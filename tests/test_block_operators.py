@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from linkrank.functions.hashing import id_hashes
 from linkrank.learning import communities, features, topics
-from linkrank.operators import cohesion, components, pagerank, regions
+from linkrank.operators import betweenness, cohesion, components, pagerank, regions
 from linkrank.operators.links import link_ends, links_of, neighbor_pairs
 from linkrank.plans.adjacency import Adjacency, adjacency
 from linkrank.plans.blocks import BlockGraph
@@ -115,3 +115,12 @@ def test_cores_are_peeled_in_blocks_over_any_number_of_waves(spark, joined_links
     links = [*AWKWARD, *dense_core(), *pairwise(range(5_199, 5_220)), *((3, page) for page in range(5_000, 5_200))]
     expectations.check_core_numbers(dicts(cohesion.core_numbers(links_frame(spark, links))), links)
     assert not joined_links
+
+
+def test_betweenness_joins_only_the_links_on_drawn_paths(spark, joined_links):
+    """Pages that all link to each other have no page between them, so their links are only searched."""
+    clique = [(src, dst) for src in range(100, 160) for dst in range(100, 160)]
+    links = [*clique, *pairwise(range(9)), (2, -7), (-7, 4), (20, 21), (21, 20)]
+    found = dict(betweenness.estimate_betweenness(links_frame(spark, links)).collect())
+    assert found == pytest.approx(brute_force.betweenness(links))
+    assert max(joined_links) < 100
