@@ -1,12 +1,14 @@
 """What the link graph alone says about each page, as numbers that a linear model can use."""
 
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from linkrank.operators.links import both_ways, simple_links
+from linkrank.operators.links import between_pages, link_ends, reversed_links
 from linkrank.operators.pagerank import link_pagerank
+from linkrank.plans.adjacency import adjacency
+from linkrank.plans.blocks import Arrays, BlockGraph, Step
 from linkrank.plans.lineage import store
-from linkrank.plans.skew import skew_join
 
 FEATURES = (
     "log_rank",
@@ -29,39 +31,54 @@ def page_features(links: DataFrame) -> DataFrame:
     Besides a page's own rank and degrees, they average those of its linkers and targets. A *ring* is the
     set of pages that a page both links to and is linked from; the target of a link farm has a large one.
     """
-    links = store(simple_links(links))
-    ranks = link_pagerank(links, in_blocks=True)
-    ties = store(
-        both_ways(links)
-        .groupBy(F.col("src").alias("page_id"), F.col("dst").alias("neighbor"))
-        .agg(F.bool_or("forward").alias("is_target"), F.bool_or(~F.col("forward")).alias("is_linker"))
+    pairs = store(
+        between_pages(links)
+        .select(F.least("src", "dst").alias("src"), F.greatest("src", "dst").alias("dst"), F.expr("src < dst AS rises"))
+        .groupBy("src", "dst")
+        .agg(F.bool_or("rises").alias("rises"), F.bool_or(~F.col("rises")).alias("falls"))
     )
-    rings = ties.groupBy("page_id").agg(F.count_if(F.col("is_target") & F.col("is_linker")).alias("ring"))
-    mutual_share = F.col("ring") / (F.col("in_degree") + F.col("out_degree") - F.col("ring"))
-    own = store(
-        ranks.join(rings, "page_id").select(
-            "page_id",
-            F.log1p(F.col("page_rank") * ranks.count()).alias("log_rank"),
-            F.log1p("in_degree").alias("log_in_degree"),
-            F.log1p("out_degree").alias("log_out_degree"),
-            mutual_share.alias("mutual_share"),
-            (mutual_share * F.log(F.greatest("ring", F.lit(1)))).alias("ring_size"),
-        )
+    links = pairs.where("rises").union(reversed_links(pairs.where("falls"))).select("src", "dst")
+    ranks = link_pagerank(links, in_blocks=True)
+    rings = link_ends(pairs.where("rises AND falls")).groupBy("page_id").agg(F.count("*").alias("ring"))
+    ring = F.coalesce("ring", F.lit(0))
+    mutual_share = ring / (F.col("in_degree") + F.col("out_degree") - ring)
+    own = ranks.join(rings, "page_id", "left").withColumns(
+        {
+            "log_rank": F.log1p(F.col("page_rank") * ranks.count()),
+            "log_in_degree": F.log1p("in_degree"),
+            "log_out_degree": F.log1p("out_degree"),
+            "mutual_share": mutual_share,
+            "ring_size": mutual_share * F.log(F.greatest(ring, F.lit(1))),
+        }
     )
+    squares = {f"{name}_squared": F.col(name) ** 2 for name in ("log_rank", "log_out_degree")}
+    return _with_surroundings(links, own).withColumns(squares).select("page_id", *FEATURES)
 
-    def among(role: str, name: str, combine=F.avg):
-        return F.coalesce(combine(F.when(F.col(f"is_{role}"), F.col(name))), F.lit(0.0)).alias(f"{role}_{name}")
 
-    around = (
-        skew_join(ties, own.withColumnRenamed("page_id", "neighbor"), "neighbor")
-        .groupBy("page_id")
-        .agg(
-            among("linker", "log_in_degree"),
-            among("linker", "log_out_degree"),
-            among("linker", "mutual_share"),
-            among("target", "log_in_degree"),
-            among("target", "ring_size", F.max),
-        )
-    )
-    squares = {f"{name}_squared": F.col(name) ** 2 for name in ("log_rank", "log_out_degree")}
-    return own.withColumns(squares).join(around, "page_id").select("page_id", *FEATURES)
+def _with_surroundings(links: DataFrame, own: DataFrame) -> DataFrame:
+    """The pages' ``own`` features beside those of their linkers and targets, which travel between blocks."""
+    averaged = ["log_in_degree", "log_out_degree", "mutual_share"]
+    matrices = {
+        "linker": averaged,
+        "target": ["log_in_degree"],
+        "ring": ["ring_size"],
+        "rank": ["log_rank"],
+        "degrees": ["in_degree", "out_degree"],
+    }
+
+    def step(name: str, combine: np.ufunc, backward: bool) -> Step:
+        nothing = np.zeros(len(matrices[name]))
+        return Step(lambda pages: pages[name], lambda _, heard: {"heard": heard}, nothing, combine, backward=backward)
+
+    def columns(pages: Arrays, linkers: Arrays, targets: Arrays, rings: Arrays) -> list[np.ndarray]:
+        in_degree, out_degree = np.maximum(pages["degrees"], 1).T
+        around = [*linkers["heard"].T / in_degree, *targets["heard"].T / out_degree, *rings["heard"].T]
+        return [pages["page_id"], *pages["rank"].T, *pages["linker"].T, *around]
+
+    steps = [step("linker", np.add, False), step("target", np.add, True), step("ring", np.maximum, True)]
+    heard = [*(f"linker_{name}" for name in averaged), "target_log_in_degree", "target_ring_size"]
+    schema = ", ".join(["page_id bigint", *(f"{name} double" for name in ("log_rank", *averaged, *heard))])
+    with adjacency(links, is_distinct=True) as graph:
+        blocks = BlockGraph(graph, 8 * len(averaged), result_bytes=16 * len(FEATURES))
+        pages = blocks.pack(own, **{name: list(map(F.col, names)) for name, names in matrices.items()})
+        return store(blocks.unpack([pages, *(blocks.plan(pages, None, [each]) for each in steps)], columns, schema))

@@ -2,7 +2,7 @@
 
 import random
 from collections import Counter
-from itertools import pairwise
+from itertools import combinations, pairwise
 
 import numpy as np
 import pytest
@@ -60,14 +60,17 @@ def test_islands_merged_in_blocks_include_long_paths(spark):
 
 
 def test_communities_shuffle_no_links_and_do_not_depend_on_how_hubs_are_cut(spark, threads, joined_links):
+    cliques = [link for first in range(700, 780, 10) for link in combinations(range(first, first + 10), 2)]
+    links = [*AWKWARD, *cliques, *((page, 3) for page in range(700, 780, 3))]
+
     def find(piece_size):
         session = spark.newSession()
         with scoped_settings(session, {ROWS_PER_PIECE_SETTING: piece_size}):
-            found = communities.find_communities(store(neighbor_pairs(links_frame(session, AWKWARD))))
+            found = communities.find_communities(store(neighbor_pairs(links_frame(session, links))))
             return dicts(found.orderBy("page_id"))
 
     in_pieces, whole = threads.map(find, (2, 50_000))
-    expectations.check_communities(whole, AWKWARD)
+    expectations.check_communities(whole, links)
     assert in_pieces == whole and not any(joined_links)
 
 
@@ -124,3 +127,25 @@ def test_betweenness_joins_only_the_links_on_drawn_paths(spark, joined_links):
     found = dict(betweenness.estimate_betweenness(links_frame(spark, links)).collect())
     assert found == pytest.approx(brute_force.betweenness(links))
     assert max(joined_links) < 100
+
+
+def test_features_of_linkers_and_targets_travel_between_blocks(spark, monkeypatch):
+    steps, plan = [], BlockGraph.plan
+    monkeypatch.setattr(BlockGraph, "plan", lambda *arguments: steps.extend(arguments[-1]) or plan(*arguments))
+    links = brute_force.simple(AWKWARD)
+    found = {row["page_id"]: row for row in dicts(features.page_features(links_frame(spark, AWKWARD)))}
+    linkers = {page: {src for src, dst in links if dst == page} for page in found}
+    targets = {page: {dst for src, dst in links if src == page} for page in found}
+    rings = {page: len(linkers[page] & targets[page]) for page in found}
+
+    def mean(pages, name):
+        return pytest.approx(sum(found[page][name] for page in pages) / max(len(pages), 1))
+
+    for page, row in found.items():
+        assert row["mutual_share"] == rings[page] / len(linkers[page] | targets[page])
+        for name in ("log_in_degree", "log_out_degree", "mutual_share"):
+            assert row[f"linker_{name}"] == mean(linkers[page], name)
+        assert row["target_log_in_degree"] == mean(targets[page], "log_in_degree")
+        sizes = [found[target]["mutual_share"] * np.log(max(rings[target], 1)) for target in targets[page]]
+        assert row["target_ring_size"] == pytest.approx(max(sizes, default=0))
+    assert sum(step.backward for step in steps) == 2
