@@ -2,7 +2,7 @@
 
 import math
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linkrank.functions.sets import fingerprint, jaccard
@@ -10,6 +10,7 @@ from linkrank.operators.links import LINK, between_pages, simple_links
 from linkrank.plans.lineage import store
 from linkrank.plans.numbering import top_per_group
 from linkrank.plans.skew import SELF_JOIN_FAN_OUT, join_ends, skew_join
+from linkrank.session import scoped_settings
 
 # A linker with more links than this is a hub, whose destinations are never paired up one by one.
 HUB_LINKS = 100
@@ -17,8 +18,8 @@ HUB_LINKS = 100
 # The most hubs of one page whose combinations are spelled out; under its others it is compared directly.
 MAX_COMBINED_HUBS = 16
 
-# Pairs that one task counts in memory.
-PAIRS_PER_TASK = 2_000_000
+# Pairs that one task counts or sorts in memory, where each takes up to 200 bytes.
+PAIRS_PER_TASK = 500_000
 
 LEANEST_FIRST = ["linkers", "page_id"]
 
@@ -31,19 +32,33 @@ def cocited_pages(links: DataFrame, k: int = 5, hub_links: int = HUB_LINKS) -> D
     """
     citations = Citations(links, hub_links)
     by_hubs = citations.best_pairs_by_hubs(k).select(F.least(*LINK), F.greatest(*LINK), F.lit(0))
-    pairs = citations.pairs_by_ordinary_linkers().union(by_hubs).groupBy(*LINK).agg(F.sum("ordinary").alias("ordinary"))
-    scored = (
-        citations.with_shared_hubs(store(pairs))
-        .withColumn("shared_linkers", F.col("ordinary") + F.col("shared_hubs"))
-        .where(F.col("shared_linkers") > 1)
-        .select(
-            F.stack(F.lit(2), "src", "dst", "dst", "src").alias("page_id", "related_id"),
-            "shared_linkers",
-            jaccard("shared_linkers", "src_linkers", "dst_linkers").alias("similarity"),
+    pairs = store(citations.pairs_by_ordinary_linkers())
+    may_share_hub = F.col("may_share_hub")
+    near_hubs = pairs.where(may_share_hub).select(*LINK, "ordinary").union(by_hubs)
+    near_hubs = store(near_hubs.groupBy(*LINK).agg(F.sum("ordinary").alias("ordinary")))
+
+    # Every pair is ranked twice, once for each of its pages.
+    with scoped_settings(links.sparkSession, _room_for(links.sparkSession, 2 * pairs.count())):
+        credited = citations.with_shared_hubs(near_hubs)
+        others = citations.with_linkers(pairs.where(~may_share_hub)).withColumn("shared_hubs", F.lit(0))
+        scored = (
+            credited.unionByName(others, allowMissingColumns=True)
+            .withColumn("shared_linkers", F.col("ordinary") + F.col("shared_hubs"))
+            .where(F.col("shared_linkers") > 1)
+            .select(
+                F.stack(F.lit(2), "src", "dst", "dst", "src").alias("page_id", "related_id"),
+                "shared_linkers",
+                jaccard("shared_linkers", "src_linkers", "dst_linkers").alias("similarity"),
+            )
         )
-    )
-    best = top_per_group(scored, ["page_id"], [F.desc("similarity"), "related_id"], k)
-    return best.select("page_id", "place", "related_id", "shared_linkers", "similarity")
+        best = top_per_group(scored, ["page_id"], [F.desc("similarity"), "related_id"], k)
+        return store(best.select("page_id", "place", "related_id", "shared_linkers", "similarity"))
+
+
+def _room_for(spark: SparkSession, pair_count: int) -> dict[str, str | int]:
+    """Settings that size shuffles by their number of pairs; merging by compressed bytes would overfill the tasks."""
+    tasks = max(int(spark.conf.get("spark.sql.shuffle.partitions")), math.ceil(pair_count / PAIRS_PER_TASK))
+    return {"spark.sql.shuffle.partitions": tasks, "spark.sql.adaptive.coalescePartitions.enabled": "false"}
 
 
 class Citations:
@@ -63,7 +78,7 @@ class Citations:
         self._pages = store(cited.join(hub_sets, "page_id", "left").fillna(0, ["hubs", "bits"]))
 
     def pairs_by_ordinary_linkers(self) -> DataFrame:
-        """Pairs and their shared ``ordinary`` linkers, wherever shared hubs could bring the count to two."""
+        """Pairs and their shared ``ordinary`` linkers, if these are two or more or the pair ``may_share_hub``."""
         cited = store(skew_join(self._ordinary, self._pages.select("page_id", "bits"), "page_id"))
         sizes, spark = cited.groupBy("linker").count(), cited.sparkSession
         pair_count = sizes.agg(F.sum(F.col("count") * (F.col("count") - 1) / 2)).first()[0] or 0
@@ -80,7 +95,6 @@ class Citations:
             .groupBy(*LINK, "may_share_hub")
             .agg(F.count("*").alias("ordinary"))
             .where((F.col("ordinary") > 1) | F.col("may_share_hub"))
-            .drop("may_share_hub")
         )
 
     def best_pairs_by_hubs(self, k: int) -> DataFrame:
@@ -127,6 +141,10 @@ class Citations:
         met = skew_join(entries, others, "linker", fan_out=SELF_JOIN_FAN_OUT).select(both_ways).where("asks")
         return led.union(met.select(*LINK)).distinct()
 
+    def with_linkers(self, pairs: DataFrame) -> DataFrame:
+        """Add both pages' numbers of linkers, as ``src_linkers`` and ``dst_linkers``."""
+        return join_ends(pairs, self._pages.select("page_id", "linkers"))
+
     def with_shared_hubs(self, pairs: DataFrame) -> DataFrame:
         """Add both pages' columns, and ``shared_hubs`` by looking up the hubs of the page that has fewer."""
         sized = store(join_ends(pairs, self._pages))

@@ -192,6 +192,40 @@ def test_cocited_pairs_are_counted_in_tasks_of_bounded_size(spark, monkeypatch):
     assert sum(sizes) == 100 * 190 and max(sizes) <= 1_000
 
 
+def test_cocited_pairs_are_ranked_in_tasks_of_bounded_size(spark, monkeypatch):
+    monkeypatch.setattr(cocitation, "PAIRS_PER_TASK", 1_000)
+    sizes, top_per_group = [], cocitation.top_per_group
+
+    def measured(rows, *arguments):
+        if "similarity" in rows.columns:
+            sizes.extend(size for _, size in rows.groupBy(F.spark_partition_id()).count().collect())
+        return top_per_group(rows, *arguments)
+
+    monkeypatch.setattr(cocitation, "top_per_group", measured)
+    links = [(-linker, linker // 2 * 20 + page) for linker in range(2, 202) for page in range(20)]
+    with scoped_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": -1}):
+        assert cocitation.cocited_pages(links_frame(spark, links)).count() == 2_000 * 5
+    assert sum(sizes) == 100 * 380 and max(sizes) <= 2_000
+    assert spark.conf.get("spark.sql.shuffle.partitions") == "8"
+
+
+def test_only_cocited_pairs_that_may_share_a_hub_look_hubs_up(spark, monkeypatch):
+    """Page 1 is a hub. Null ends, repeats and self-links count for nothing."""
+    looked_up, with_shared_hubs = [], cocitation.Citations.with_shared_hubs
+
+    def recorded(citations, pairs):
+        looked_up.extend(tuples(pairs.select("src", "dst")))
+        return with_shared_hubs(citations, pairs)
+
+    monkeypatch.setattr(cocitation.Citations, "with_shared_hubs", recorded)
+    links = [(1, 10), (1, 11), (1, 12), (2, 10), (2, 11), (3, 20), (3, 21), (4, 20), (4, 21)]
+    odd = [(3, 20), (20, 20), (3, None), (4, None), (None, 20), (None, 21)]
+    related = cocitation.cocited_pages(links_frame(spark, links + odd), hub_links=2)
+    assert tuples(related) == [(page, 1, other, 2, 1.0) for page, other in ((10, 11), (11, 10), (20, 21), (21, 20))]
+    assert looked_up == [(10, 11)]
+    assert cocitation.cocited_pages(links_frame(spark, [])).isEmpty()
+
+
 def test_all_dampings_of_dump_lines_share_two_numbers_per_page(spark, widths):
     lines, dampings = [(1, [2, 3, 3]), (1, [1]), (2, [3, 9]), (3, [1]), (4, [])], {"none": 0, "half": 0.5, "all": 1}
     ranks = dicts(pagerank.rank_lines(lines_frame(spark, lines), dampings, iterations=3))
