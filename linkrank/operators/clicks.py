Keep the stored links out of link_clickstream's timeline

Symptom: link_clickstream copied every stored link into a scratch table of link states and read that copy three times, although only edits and moves need ordering in time.
Evidence: For 5.0 million input rows it read 33.6 million in 14 scans. The states table alone accounted for 11.3 million of them, and the stored links were shuffled four times.
Fix: The timeline holds just edits and moves, and hands one row per range on to the next. The stored links join the per-link totals once, where they decide the moves made before any edit. Results are the same.
Effect: at 1 GB of input CPU 646 -> 596 s, shuffle 2.76 -> 1.69 GB, spill 0.00 -> 0.00 GB, read 3.01 -> 1.84 GB, longest task 6 -> 5 s, peak JVM execution memory of a task 436 -> 436 MB; at 6 GB of input CPU 2509 -> 1756 s, shuffle 16.19 -> 10.25 GB, spill 2.32 -> 0.00 GB, read 18.56 -> 11.79 GB, longest task 20 -> 12 s, peak JVM execution memory of a task 1007 -> 772 MB; with hot keys, at 1 GB of input CPU 594 -> 779 s, shuffle 2.46 -> 1.55 GB, spill 0.00 -> 0.00 GB, read 3.00 -> 1.80 GB, longest task 5 -> 7 s, peak JVM execution memory of a task 369 -> 403 MB.

@@ -8,6 +8,7 @@ from linkrank.operators.links import LINK
 from linkrank.plans.lineage import store
 from linkrank.plans.numbering import carry_forward
 from linkrank.plans.skew import skew_join
+from linkrank.session import scoped_settings
 
 
 def clicks_per_link(links: DataFrame, link_edits: DataFrame, page_visits: DataFrame) -> DataFrame:
@@ -18,24 +19,51 @@ def clicks_per_link(links: DataFrame, link_edits: DataFrame, page_visits: DataFr
     are null where there are no clicks. A visit that was delivered twice counts once.
     """
     moves = page_visits.select("from_page_id", "page_id", "visited_at", "visit_id").dropna(subset="from_page_id")
-    moves = store(moves.distinct().drop("visit_id").toDF(*LINK, "at"))
-    states = store(unedited_states(links).unionByName(edit_states(link_edits)).withColumnRenamed("edited_at", "at"))
+    moves = moves.distinct().drop("visit_id").toDF(*LINK, "at").withColumn("is_move", F.lit(True))
+    timeline = edit_states(link_edits).withColumnRenamed("edited_at", "at").unionByName(moves, allowMissingColumns=True)
+    judged = carry_forward(store(timeline), ["at", "is_move", "edit_id"], "is_live", within=LINK)
 
-    timeline = skew_join(states, moves.select(*LINK).distinct(), LINK, "left_semi").unionByName(
-        moves.withColumn("is_move", F.lit(True)), allowMissingColumns=True
-    )
-    judged = carry_forward(store(timeline), ["at", "is_move", "edit_id"], "is_live", within=LINK).where("is_move")
-    judged = judged.select(*LINK, "at", F.col("is_live").eqNullSafe(True).alias("is_click"))
-    is_click = F.col("is_click")
-    counts = store(
-        judged.unionByName(states.where("is_live").select(*LINK), allowMissingColumns=True)
+    # A task of the join holds its links twice, to drop repeats and to sort them, so it is given half as many.
+    spark = links.sparkSession
+    tasks = 2 * int(spark.conf.get("spark.sql.shuffle.partitions"))
+    half_size = {"spark.sql.shuffle.partitions": tasks, "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    with scoped_settings(spark, half_size):
+        counts = store(_click_counts(links, _moves_per_link(judged)))
+
+    per_source = counts.where("click_count > 0").groupBy("src").agg(F.sum("click_count").alias("source_clicks"))
+    share = F.try_divide("click_count", "source_clicks").alias("click_share")
+    return skew_join(counts, per_source, "src", "left").select(*counts.columns, share)
+
+
+def _moves_per_link(judged: DataFrame) -> DataFrame:
+    """Each link that was added or moved along, with its moves: all, those after an add and those before any edit."""
+    is_move, is_live = F.col("is_move"), F.col("is_live")
+    live, early = is_move & is_live, is_move & is_live.isNull()
+    return (
+        judged.where(is_move | is_live)
         .groupBy(*LINK)
         .agg(
-            F.count_if(is_click).alias("click_count"),
-            F.count_if(~is_click).alias("unlinked_moves"),
-            F.max(F.when(is_click, F.col("at"))).alias("last_clicked_at"),
+            F.count_if(is_move).alias("moves"),
+            F.count_if(live).alias("live_moves"),
+            F.count_if(early).alias("early_moves"),
+            F.max(F.when(live, F.col("at"))).alias("last_live_at"),
+            F.max(F.when(early, F.col("at"))).alias("last_early_at"),
+        )
+    )
+
+
+def _click_counts(links: DataFrame, moved: DataFrame) -> DataFrame:
+    """Every stored link and every link of ``moved``. Moves before any edit are clicks if the link is stored."""
+    stored = unedited_states(links).dropna(subset="src").select(*LINK, F.col("is_live").alias("is_stored"))
+    is_stored = F.col("is_stored")
+    click_count = F.col("live_moves") + F.when(is_stored, F.col("early_moves")).otherwise(0)
+    return (
+        stored.join(moved, LINK, "full")
+        .fillna(0, ["moves", "live_moves", "early_moves"])
+        .select(
+            *LINK,
+            click_count.alias("click_count"),
+            (F.col("moves") - click_count).alias("unlinked_moves"),
+            F.greatest("last_live_at", F.when(is_stored, F.col("last_early_at"))).alias("last_clicked_at"),
         )
     )
-    per_source = counts.groupBy("src").agg(F.sum("click_count").alias("source_clicks"))
-    share = F.try_divide("click_count", "source_clicks").alias("click_share")
-    return skew_join(counts, per_source, "src").select(*counts.columns, share)

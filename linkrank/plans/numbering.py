@@ -57,13 +57,19 @@ def number_rows(
 
 
 def carry_forward(rows: DataFrame, order: Sequence[Column | str], name: str, within: Sequence[str]) -> DataFrame:
-    """Fill the nulls of column ``name`` with the last value before them in ``order``, in groups of any size."""
-    ranged, part = _in_ranges(rows, [*within, *order]), ["_range", *within]
-    last = F.max_by(name, F.when(F.col(name).isNotNull(), F.col("_position"))).alias("_last")
-    earlier_ranges = Window.partitionBy(*within).orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
-    inherited = ranged.groupBy(*part).agg(last).withColumn("_last", F.last("_last", True).over(earlier_ranges))
-    filled = F.coalesce(F.last(name, True).over(Window.partitionBy(*part).orderBy("_position")), "_last")
-    return ranged.join(inherited, part).withColumn(name, filled).select(*rows.columns)
+    """Fill the nulls of column ``name`` with the last value before them in ``order``, in groups of any size.
+
+    The rows are sorted into ranges. Only the last value before a range can reach into it, so one row per range
+    is handed on, and counts for its own group alone. Rows with a null in a group column are dropped.
+    """
+    ranged, part = _in_ranges(rows.dropna(subset=list(within)), [*within, *order]), ["_range", *within]
+    handed_on, known_at = [*within, name], F.when(F.col(name).isNotNull(), F.col("_position"))
+    lasts = ranged.groupBy("_range").agg(*(F.max_by(column, known_at).alias(column) for column in handed_on))
+    earlier_ranges = Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    inherited = lasts.select("_range", *(F.last(column, True).over(earlier_ranges) for column in handed_on))
+    filled = F.last(name, True).over(Window.partitionBy(*part).orderBy("_position"))
+    joined = ranged.withColumn(name, filled).join(F.broadcast(inherited.toDF(*part, "_last")), part, "left")
+    return joined.withColumn(name, F.coalesce(name, "_last")).select(*rows.columns)
 
 
 def _in_ranges(rows: DataFrame, sort_key: Sequence[Column | str]) -> DataFrame:

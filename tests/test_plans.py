@@ -10,7 +10,7 @@ from linkrank.operators.pagerank import RankLoop, line_loop, plain_ranking
 from linkrank.operators.report import top_k
 from linkrank.plans.adjacency import LOOP_SETTINGS, adjacency
 from linkrank.plans.lineage import scratch_scope, shared_folder, store
-from linkrank.plans.numbering import number_rows, top_per_group
+from linkrank.plans.numbering import carry_forward, number_rows, top_per_group
 from linkrank.plans.propagation import Propagation
 from linkrank.plans.skew import ROWS_PER_PIECE_SETTING, broadcast_if_few, skew_join
 from linkrank.session import scoped_settings
@@ -145,6 +145,20 @@ def test_rows_are_numbered_across_ranges(spark):
     assert tuples(by_team) == expected
 
 
+def test_values_are_carried_across_ranges_but_not_across_groups(spark, plan_of):
+    """Group 1 fills most ranges, so that several of them have no value of their own."""
+    values = {3: 30, 40: 400, 650: 6_500, 880: 8_800}
+    group_of = {at: 0 if at < 20 else 1 if at < 700 else 2 if at < 850 else 3 for at in range(1_000)}
+    rows = [(group, at, values.get(at)) for at, group in group_of.items()]
+    given = frame(spark, [*rows, (None, 0, 1), (None, 1, None)], "g int, at int, value int")
+    with scoped_settings(spark, SHUFFLED_JOINS):
+        filled = carry_forward(given, ["at"], "value", within=["g"])
+        assert "SortMergeJoin" not in plan_of(filled)
+        found = tuples(filled)
+    earlier = {at: [values[known] for known in values if known <= at and group_of[known] == g] for g, at, _ in rows}
+    assert found == [(group, at, earlier[at][-1] if earlier[at] else None) for group, at, _ in rows]
+
+
 def test_limits_apply_before_the_shuffle(spark, plan_of):
     ranks = spark.range(100).selectExpr("id AS page_id", "1 / (id + 1) AS page_rank", "id % 2 AS topic")
     assert "TakeOrderedAndProject" in plan_of(top_k(ranks))

@@ -1,19 +1,22 @@
 """Tables that change: merges are repeatable, independent of order, and safe to stop."""
 
+from datetime import datetime, timezone
+
 import pytest
 from pyspark.errors import SparkRuntimeException
 from pyspark.sql import functions as F
 
 from linkrank.jobs import dump_conversion, updates, updates_sql
-from linkrank.operators import edits, recrawl
+from linkrank.operators import clicks, edits, recrawl
+from linkrank.plans.lineage import store
 from linkrank.session import scoped_settings
 from linkrank.sources import versions
 from linkrank.sources.dump import dump_lines
-from linkrank.sources.tables import read_table, stored_links
+from linkrank.sources.tables import SCHEMAS, read_table, stored_links
 from linkrank.sources.versions import KeyedTable, TableSet, VersionedFolder
 from tests import awkward_site, brute_force
 from tests.compare import assert_matches_sql, run_sql
-from tests.frames import frame, links_in, tuples
+from tests.frames import frame, links_frame, links_in, tuples
 
 SCHEMA = "id bigint, name string"
 
@@ -131,3 +134,41 @@ def test_a_loaded_dump_keeps_known_ids_and_survives_a_stopped_load(spark, tmp_pa
     assert tuples(tables.read("links")) == sorted(links)
     assert tuples(tables.read("pages").where("dump_id > 4")) == [(twin, 5, "Twin"), (untitled, 6, None)]
     assert tuples(tables.read("retired_pages")) == [(highest,)]
+
+
+def test_clicks_copy_the_stored_links_only_into_their_counts(spark, monkeypatch):
+    sizes = []
+
+    def measured(rows):
+        stored = store(rows)
+        sizes.append(stored.count())
+        return stored
+
+    monkeypatch.setattr(clicks, "store", measured)
+    noon = datetime(2025, 3, 3, 12, tzinfo=timezone.utc)
+    visits = frame(spark, [(1, None, 2, 1, noon, noon)], SCHEMAS["page_visits"])
+    links = links_frame(spark, [(1, dst) for dst in range(100)])
+    counts = clicks.clicks_per_link(links, frame(spark, [], SCHEMAS["link_edits"]), visits)
+    assert tuples(counts.select("dst", "click_share")) == [(dst, float(dst == 2)) for dst in range(100)]
+    assert sizes == [1, 100]
+
+
+def test_clicks_with_null_ends_null_times_and_repeats(spark):
+    """A move without a time comes before all dated edits, and an edit without a time before all moves."""
+    one, two, three = (datetime(2025, 3, 3, hour, tzinfo=timezone.utc) for hour in (1, 2, 3))
+    changes = [(1, 2, "remove", two), (3, 4, "remove", None), (5, 6, "add", two), (5, 7, "add", two)]
+    changes += [(5, 7, "remove", two), (None, 2, "add", one), (5, None, "add", one), (5, 8, None, one)]
+    moves = [(1, 2, None), (1, 2, one), (1, 2, two), (3, 4, None), (5, 6, one), (5, 6, three), (5, 7, two)]
+    moves += [(1, None, one), (None, 2, one)]
+    link_edits = frame(spark, [(number, *edit, three) for number, edit in enumerate(changes)], SCHEMAS["link_edits"])
+    visits = [(number, None, dst, src, at, three) for number, (src, dst, at) in enumerate(moves)]
+    links = links_frame(spark, [(1, 2), (1, 2), (1, 1), (3, 4), (None, 2)])
+    page_visits = frame(spark, visits * 2, SCHEMAS["page_visits"])
+    counts = clicks.clicks_per_link(links, link_edits.union(link_edits), page_visits)
+    assert tuples(counts.withColumn("last_clicked_at", F.hour("last_clicked_at"))) == [
+        (1, 1, 0, 0, None, 0.0),
+        (1, 2, 2, 1, 1, 1.0),
+        (3, 4, 0, 1, None, None),
+        (5, 6, 1, 1, 3, 1.0),
+        (5, 7, 0, 1, None, 0.0),
+    ]
