Read only unmatched pages' links in load_dump_into_store

Symptom: load_dump_into_store read the stored links four times and shuffled every link of both graphs in both directions, only to keep those of the few pages that no title identifies.
Evidence: For 4.6 million input rows it read 29.0 million. Each graph was sampled twice for hot keys, and of 13.7 million shuffled link rows 0.5 million were kept.
Fix: The pages without a title match are found first. One pass over each graph keeps their links, one plan builds the signatures of both sides, and new ids and retired pages come from those pages alone. Results and written tables are the same.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1133 -> 843 s, shuffle 3.97 -> 2.43 GB, spill 0.00 -> 0.00 GB, read 3.30 -> 2.65 GB, longest task 7 -> 6 s, peak JVM execution memory of a task 579 -> 310 MB; at 6 GB of input CPU 3770 -> 3092 s, shuffle 24.11 -> 15.01 GB, spill 0.00 -> 0.00 GB, read 19.26 -> 15.92 GB, longest task 13 -> 12 s, peak JVM execution memory of a task 612 -> 604 MB; with hot keys, at 1 GB of input CPU 1049 -> 853 s, shuffle 3.83 -> 2.33 GB, spill 0.00 -> 0.00 GB, read 3.27 -> 2.62 GB, longest task 7 -> 6 s, peak JVM execution memory of a task 579 -> 310 MB.

@@ -70,23 +70,33 @@ def load_dump_into_store(spark: SparkSession, data_dir: str, output_dir: str | N
     stored_pages = store(link_ends(page_links).union(page_titles.select("page_id")).distinct())
 
     by_title = store(dumps.matched_ids(titles, page_titles))
-    by_links = identity.matched_by_links(links_of(lines), stored_links(spark, data_dir), by_title)
-    matches = by_title.withColumn("match_kind", F.lit("title")).union(by_links.withColumn("match_kind", F.lit("links")))
+    matches = by_title.withColumn("match_kind", F.lit("title"))
     link_counts = lines.groupBy(F.col("src").alias("page_id")).agg(F.sum(F.size("dsts")).alias("link_count"))
     dumped = steps.graph_pages(lines).join(link_counts, "page_id", "left").join(titles, "page_id", "full")
     dumped = dumped.withColumnRenamed("page_id", "dump_id").join(matches, "dump_id", "left")
-    dumped = store(dumped.fillna({"match_kind": "new", "link_count": 0}).withColumnRenamed("page_id", "stored_id"))
+    dumped = store(dumped.fillna({"link_count": 0}))
 
-    fresh = identity.with_unused_ids(dumped.where("match_kind = 'new'"), stored_pages)
-    page_id = F.coalesce("stored_id", "page_id").alias("page_id")
-    pages = store(dumped.join(fresh, "dump_id", "left").select(page_id, "dump_id", "title"))
+    # Titles identify most pages. Only the rest, and only their links, take part in the matching by links.
+    dump_rest = store(dumped.where("page_id IS NULL").drop("page_id"))
+    stored_rest = store(stored_pages.join(by_title, "page_id", "left_anti"))
+    by_links = identity.matched_by_links(
+        links_of(lines), stored_links(spark, data_dir), by_title, dump_rest.select("dump_id"), stored_rest
+    )
+    match_kind = F.when(F.col("page_id").isNotNull(), "links").when(F.col("match_kind").isNull(), "new")
+    rest = dump_rest.join(by_links, "dump_id", "left").withColumn("match_kind", match_kind)
+    rest = store(rest.where("match_kind IN ('links', 'new')"))
+
+    fresh = identity.with_unused_ids(rest.where("match_kind = 'new'"), stored_pages).toDF("dump_id", "fresh_id")
+    placed = rest.join(fresh, "dump_id", "left").withColumn("page_id", F.coalesce("page_id", "fresh_id"))
+    pages = store(dumped.where("match_kind = 'title'").unionByName(placed.drop("fresh_id")))
     links = join_ends(links_of(lines), pages.select("dump_id", "page_id").toDF("page_id", "stored"))
     TableSet(spark, output, STORE_TABLES).write(
         links=links.select("src_stored", "dst_stored").toDF("src", "dst"),
-        retired_pages=stored_pages.join(pages, "page_id", "left_anti"),
-        pages=pages,
+        retired_pages=stored_rest.join(rest, "page_id", "left_anti"),
+        pages=pages.select("page_id", "dump_id", "title"),
     )
-    return dumped.select("dump_id", "match_kind", "stored_id", "link_count")
+    stored_id = F.when(F.col("match_kind") != "new", F.col("page_id")).alias("stored_id")
+    return pages.select("dump_id", "match_kind", stored_id, "link_count")
 
 
 def _matches(spark: SparkSession, data_dir: str) -> DataFrame:

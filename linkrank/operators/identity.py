@@ -13,24 +13,26 @@ from linkrank.operators.links import both_ways
 from linkrank.operators.mirrors import exact_copies, similar_sets
 from linkrank.plans.lineage import store
 from linkrank.plans.numbering import number_rows, top_per_group
-from linkrank.plans.skew import join_ends, skew_join
+from linkrank.plans.skew import broadcast_if_few, skew_join
 
 MIN_SHARED_LINKS = 3
 MIN_SIMILARITY = Fraction(1, 2)
 HIGHEST_ID = 2**63 - 1
 
 
-def matched_by_links(dump_links: DataFrame, stored_links: DataFrame, by_title: DataFrame) -> DataFrame:
+def matched_by_links(
+    dump_links: DataFrame, stored_links: DataFrame, by_title: DataFrame, dump_rest: DataFrame, stored_rest: DataFrame
+) -> DataFrame:
     """``dump_id`` and ``page_id`` of the pages outside ``by_title`` that are each other's most similar candidate.
 
-    Candidates share three elements of their signatures and half of all. The lower id wins a tie, so of pages
-    with the same signature only the lowest is compared at all.
+    ``dump_rest`` and ``stored_rest`` are stored tables of those pages' ids. Candidates share three elements of their
+    signatures and half of all. The lower id wins a tie, so of pages with the same signature only the lowest is
+    compared at all.
     """
-    dumped = _signatures(dump_links, by_title.select("dump_id", "page_id"), is_stored=False)
-    stored = _signatures(stored_links, by_title.select("page_id", "page_id"), is_stored=True)
+    ties = _ties(dump_links, dump_rest, is_stored=False).union(_ties(stored_links, stored_rest, is_stored=True))
     across = ~F.col("first.is_stored") & F.col("second.is_stored")
     candidates = store(
-        similar_sets(store(dumped.union(stored)), MIN_SIMILARITY, across)
+        similar_sets(store(_signatures(store(ties), by_title)), MIN_SIMILARITY, across)
         .where(F.col("shared_links") >= MIN_SHARED_LINKS)
         .selectExpr("first.id AS dump_id", "second.id AS page_id", "similarity")
     )
@@ -54,14 +56,23 @@ def with_unused_ids(new_pages: DataFrame, stored_pages: DataFrame) -> DataFrame:
     return numbered.join(number_rows(gaps, ["page_id"], "number"), "number").select("dump_id", "page_id")
 
 
-def _signatures(links: DataFrame, known: DataFrame, is_stored: bool) -> DataFrame:
-    """The distinct signatures of one side, as links from ``src`` to each element, with their ``size``."""
-    ties = join_ends(both_ways(links), known.toDF("page_id", "stored_id"), "left")
+def _ties(links: DataFrame, pages: DataFrame, is_stored: bool) -> DataFrame:
+    """The links of one side from and to ``pages``, with that page as ``src``. They are read in a single pass."""
+    ties = both_ways(links).join(broadcast_if_few(pages.toDF("src")), "src", "left_semi")
+    return ties.withColumn("is_stored", F.lit(is_stored))
+
+
+def _signatures(ties: DataFrame, by_title: DataFrame) -> DataFrame:
+    """The distinct signatures of each side, as links from ``src`` to each element, with their ``size``."""
+    sides = F.stack(F.lit(2), F.lit(False), "dump_id", F.lit(True), "page_id").alias("is_stored", "dst")
+    known = by_title.dropna().select(sides, F.col("page_id").alias("dst_stored_id"))
+    page = F.struct("is_stored", F.col("src").alias("id"))
     elements = store(
-        ties.where("src_stored_id IS NULL AND dst_stored_id IS NOT NULL")
-        .select("src", F.struct("forward", "dst_stored_id").alias("dst"))
+        skew_join(ties, known, ["is_stored", "dst"])
+        .select(page.alias("src"), F.struct("forward", "dst_stored_id").alias("dst"))
         .distinct()
     )
-    originals = exact_copies(elements, MIN_SHARED_LINKS).where("src = original").select("src", "size")
-    page = F.struct(F.lit(is_stored).alias("is_stored"), F.col("src").alias("id"))
-    return skew_join(elements, originals, "src").select(page.alias("src"), "dst", "size")
+    # Pages of different sides are no copies of each other, however alike their signatures are.
+    sided = elements.withColumn("dst", F.struct("src.is_stored", "dst"))
+    originals = exact_copies(sided, MIN_SHARED_LINKS).where("src = original").select("src", "size")
+    return skew_join(elements, originals, "src")

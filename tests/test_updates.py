@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from linkrank.jobs import dump_conversion, updates, updates_sql
 from linkrank.operators import clicks, edits, recrawl
+from linkrank.plans import lineage, skew
 from linkrank.plans.lineage import store
 from linkrank.session import scoped_settings
 from linkrank.sources import versions
@@ -136,6 +137,53 @@ def test_a_loaded_dump_keeps_known_ids_and_survives_a_stopped_load(spark, tmp_pa
     assert tuples(tables.read("retired_pages")) == [(highest,)]
 
 
+@pytest.fixture
+def odd_dump(tmp_path):
+    """Pages 4 and 5 share a title and link like the untitled stored page 40. The stored page "Lost" has no id."""
+    lines = ["4: 1 2 3 3 4", "4: 1", "5: 1 2 3", "6: 1 2", "1: 6 7", "7"]
+    titles = {10: "A", 20: "B", 30: "C", 40: None, 50: "Gone", None: "Lost"}
+    return awkward_site.write_tables(
+        tmp_path / "tables",
+        link_lines=[("links", offset, line) for offset, line in enumerate(lines)],
+        title_lines=[("titles", offset, title) for offset, title in enumerate(["A", "B", "C", "Twin", "Twin", "Lost"])],
+        page_titles=[(page, title, None) for page, title in titles.items()],
+        page_links=[(40, dst, None) for dst in (10, 20, 30, 30, 40, None)] + [(None, 10, None)],
+    )
+
+
+def test_a_load_reads_the_stored_links_once_for_pages_and_once_for_ties(spark, odd_dump, tmp_path, monkeypatch):
+    readers = []
+
+    def record(owner, name):
+        original = getattr(owner, name)
+
+        def recorded(rows, *arguments):
+            if any("page_links.parquet" in path for path in rows.inputFiles()):
+                readers.append(name)
+            return original(rows, *arguments)
+
+        monkeypatch.setattr(owner, name, recorded)
+
+    record(lineage, "_write_scratch")
+    record(skew, "sample_hot_keys")
+    dump_conversion.load_dump_into_store(spark, odd_dump, str(tmp_path))
+    assert readers == ["_write_scratch"] * 2
+
+
+@pytest.mark.parametrize(("broadcast_ids", "rows_per_piece"), [(100, 50_000), (0, 2)])
+def test_a_load_with_nulls_and_repeats(spark, odd_dump, tmp_path, monkeypatch, broadcast_ids, rows_per_piece):
+    monkeypatch.setattr(skew, "MAX_BROADCAST_IDS", broadcast_ids)
+    with scoped_settings(spark, {skew.ROWS_PER_PIECE_SETTING: rows_per_piece}):
+        loaded = tuples(dump_conversion.load_dump_into_store(spark, odd_dump, str(tmp_path)))
+    matched = [(1, "title", 10, 2), (2, "title", 20, 0), (3, "title", 30, 0), (4, "links", 40, 6)]
+    assert loaded == [*matched, (5, "new", None, 3), (6, "title", None, 2), (7, "new", None, 0)]
+    tables = TableSet(spark, str(tmp_path), dump_conversion.STORE_TABLES)
+    pages = tables.read("pages").where("dump_id > 3").select("dump_id", "page_id", "title")
+    assert tuples(pages) == [(4, 40, "Twin"), (5, 51, "Twin"), (6, None, "Lost"), (7, 52, None)]
+    assert {row.page_id for row in tables.read("retired_pages").collect()} == {50, None}
+    assert tables.read("links").count() == 13
+
+
 def test_clicks_copy_the_stored_links_only_into_their_counts(spark, monkeypatch):
     sizes = []
 
